@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.analytics.star import fact_totals, in_event
 from pricetide.functions.exact import Ratio, percentage, total
 from pricetide.functions.predicates import present
-from pricetide.operators.ranking import across_summary
+from pricetide.operators.listings import HASHED_LISTING, listing_so_far, with_listing_hash
+from pricetide.operators.ranking import whole_summary
 from pricetide.schema import DIM_PRODUCT, FIGURE, LISTING, LOW_STOCK, OUT_OF_STOCK, PRODUCT
 
 
@@ -16,7 +17,7 @@ def stock_status_mix(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """The number and share of fact rows per stock status."""
     statuses = fact_totals(warehouse, ["stock_status_name"], snapshot_count=F.count("*"))
     rows = F.col("snapshot_count")
-    share = percentage(rows, across_summary(F.sum(rows)))
+    share = percentage(rows, F.sum(rows).over(whole_summary()))
     return statuses.withColumn("share_pct", share.rounded(FIGURE))
 
 
@@ -52,25 +53,20 @@ def supply_pressure_products(warehouse: Mapping[str, DataFrame]) -> DataFrame:
 def stockout_spells(history: DataFrame) -> DataFrame:
     """Each unbroken run of a listing's observed days on which all its rows are out of stock.
 
-    Unobserved days neither break a spell nor count. Reducing rows to days first bounds each
-    listing's window by the calendar.
+    Unobserved days neither break a spell nor count. `restock_date` is the next observed day.
     """
     days = (
         history.where(present("date", *LISTING, "stock_status"))
         .groupBy(*LISTING, "date")
         .agg(F.bool_and(F.col("stock_status") == OUT_OF_STOCK).alias("is_out"))
     )
-    from_last_day = (
-        Window.partitionBy(*LISTING)
-        .orderBy(F.desc("date"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     # The days of one spell are those that wait for the same day with stock.
-    restock = F.min(F.when(~F.col("is_out"), F.col("date"))).over(from_last_day)
+    restock = F.min(F.when(~F.col("is_out"), F.col("date"))).over(listing_so_far(F.desc("date")))
     spells = (
-        days.withColumn("restock_date", restock)
+        with_listing_hash(days)
+        .withColumn("restock_date", restock)
         .where("is_out")
-        .groupBy(*LISTING, "restock_date")
+        .groupBy(*HASHED_LISTING, "restock_date")
         .agg(
             F.min("date").alias("start_date"),
             F.max("date").alias("last_out_date"),

@@ -4,34 +4,24 @@ A lift is the mean discount of event rows minus that of the other rows. Nothing
 `promotions` has the like-for-like comparison.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.analytics.star import fact_totals, in_event
-from pricetide.functions.exact import Ratio, percentage, total
+from pricetide.functions.exact import Mean, mean_of, mean_parts, percentage, total
 from pricetide.functions.predicates import present
-from pricetide.operators.ranking import across_summary
+from pricetide.operators.ranking import whole_summary
 from pricetide.schema import AMOUNT, FIGURE
 
 
-def _event_totals(warehouse: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
-    return fact_totals(
-        warehouse,
-        [*by, "sale_event_name"],
-        present("discount_pct"),
-        rows=F.count("*"),
-        discount_sum=F.sum("discount_pct"),
-    )
-
-
-def _pooled_mean(events: Column, scope: Callable[[Column], Column] = lambda each: each) -> Ratio:
-    """The mean discount over the `_event_totals` of several events, grouped or within `scope`."""
-    return Ratio(*(scope(F.sum(F.when(events, F.col(part)))) for part in ("discount_sum", "rows")))
+def _event_totals(warehouse: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    parts = mean_parts("discount_pct")
+    return fact_totals(warehouse, [*by, "sale_event_name"], present("discount_pct"), **parts)
 
 
-def _lift_columns(event: Ratio, baseline: Ratio) -> list[Column]:
+def _lift_columns(event: Mean, baseline: Mean) -> list[Column]:
     return [
         event.rounded(FIGURE).alias("event_discount_pct"),
         baseline.rounded(FIGURE).alias("non_event_discount_pct"),
@@ -40,25 +30,26 @@ def _lift_columns(event: Ratio, baseline: Ratio) -> list[Column]:
 
 
 def _lift_of_all_events(warehouse: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    discount = mean_of("discount_pct")
     return (
         _event_totals(warehouse, by)
         .groupBy(*by)
         .agg(
-            total("rows", in_event()).alias("event_rows"),
-            total("rows", ~in_event()).alias("non_event_rows"),
-            *_lift_columns(_pooled_mean(in_event()), _pooled_mean(~in_event())),
+            total(discount.denominator, in_event()).alias("event_rows"),
+            total(discount.denominator, ~in_event()).alias("non_event_rows"),
+            *_lift_columns(discount.pooled(in_event()), discount.pooled(~in_event())),
         )
     )
 
 
-def _lift_of_each_event(
-    warehouse: Mapping[str, DataFrame], by: Sequence[str], scope: Callable[[Column], Column]
-) -> DataFrame:
+def _lift_of_each_event(warehouse: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    discount = mean_of("discount_pct")
+    baseline = discount.pooled(~in_event()).over(Window.partitionBy(*by) if by else whole_summary())
     lifts = _event_totals(warehouse, by).select(
         *by,
         "sale_event_name",
-        F.col("rows").alias("event_rows"),
-        *_lift_columns(Ratio.of("discount_sum", "rows"), _pooled_mean(~in_event(), scope)),
+        discount.denominator.alias("event_rows"),
+        *_lift_columns(discount, baseline),
     )
     return lifts.where(in_event())
 
@@ -76,14 +67,13 @@ def event_lift_by_category(warehouse: Mapping[str, DataFrame]) -> DataFrame:
 def event_lift_by_event(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Each event's lift over all rows outside events, and its gap to the strongest event."""
     lift = F.col("event_lift_pp")
-    gap = (across_summary(F.max(lift)) - lift).cast(AMOUNT)
-    return _lift_of_each_event(warehouse, [], across_summary).withColumn("gap_to_best_pp", gap)
+    gap = (F.max(lift).over(whole_summary()) - lift).cast(AMOUNT)
+    return _lift_of_each_event(warehouse, by=[]).withColumn("gap_to_best_pp", gap)
 
 
 def event_lift_by_platform(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Each event's lift on each platform, over that platform's own rows outside events."""
-    platform = Window.partitionBy("platform_name")
-    return _lift_of_each_event(warehouse, ["platform_name"], lambda part: part.over(platform))
+    return _lift_of_each_event(warehouse, by=["platform_name"])
 
 
 def event_coverage(warehouse: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from pricetide.analytics.star import AGE, fact_totals, has_age, mean_of, mean_parts
-from pricetide.functions.exact import Ratio, mean, percentage
+from pricetide.analytics.star import AGE, fact_totals, has_age
+from pricetide.functions.exact import Ratio, mean, mean_of, mean_parts, percentage
 from pricetide.functions.periods import age_bucket, months_elapsed
 from pricetide.functions.predicates import present
 from pricetide.operators.cleaning import clean_observations
 from pricetide.operators.joins import lookup
-from pricetide.operators.ranking import across_summary
+from pricetide.operators.ranking import whole_summary
 from pricetide.schema import AMOUNT, BLANK_EVENT, FACT, FIGURE, FINE_FIGURE, LOOKUPS, PRODUCT
 
 LIFECYCLE_VIEW = "product_lifecycle"
@@ -126,7 +126,7 @@ def lifecycle_price_index(warehouse: Mapping[str, DataFrame]) -> DataFrame:
 def category_retention_gap(warehouse: Mapping[str, DataFrame], age: int = 36) -> DataFrame:
     """Each category's price index at one age, and how far it is behind the best category's."""
     index = F.col("price_index")
-    gap = (across_summary(F.max(index)) - index).cast(AMOUNT)
+    gap = (F.max(index).over(whole_summary()) - index).cast(AMOUNT)
     at_age = _price_index(warehouse, F.col(AGE) == age)
     return at_age.select("product_category", index, gap.alias("gap_to_best"))
 
@@ -144,7 +144,7 @@ def rolling_discount(warehouse: Mapping[str, DataFrame], months: int = 3) -> Dat
     )
     recent = Window.partitionBy("product_category").orderBy(AGE).rangeBetween(1 - months, 0)
     at_age = mean_of("discount_pct")
-    rolling = Ratio(F.sum(at_age.numerator).over(recent), F.sum(at_age.denominator).over(recent))
+    rolling = at_age.pooled().over(recent)
     return ages.select(
         "product_category",
         AGE,

@@ -3,10 +3,13 @@
 Time runs from a product's first appearance in the data, which need not be its launch.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from pricetide.frames import named
 from pricetide.functions.exact import mean
 from pricetide.functions.periods import months_elapsed
 from pricetide.functions.predicates import present
@@ -15,12 +18,24 @@ from pricetide.schema import FIGURE, PRODUCT
 MARKDOWN_PCT = 20
 
 
-def product_days(history: DataFrame, threshold: int = MARKDOWN_PCT) -> DataFrame:
-    """Per product and date, whether the rounded mean discount reaches the threshold.
+def _daily_discount() -> Column:
+    """Aggregate: the mean over all platforms and conditions, rounded, so 19.995 counts as 20."""
+    return mean("discount_pct").rounded(FIGURE)
 
-    The mean spans all platforms and conditions. It also works on a stream.
-    """
-    reached = mean("discount_pct").rounded(FIGURE) >= threshold
+
+def _month_statistics(months: Column) -> list[Column]:
+    """Spark's median keeps a counter per distinct value, so the calendar bounds its state."""
+    return named(
+        model_count=F.count("*"),
+        reached_model_count=F.count(months),
+        first_month_model_count=F.count_if(months == 0),
+        median_months=F.median(months).cast(DecimalType(10, 1)),
+    )
+
+
+def product_days(history: DataFrame, threshold: int = MARKDOWN_PCT) -> DataFrame:
+    """Per product and date, whether the discount reaches the threshold. It also takes a stream."""
+    reached = _daily_discount() >= threshold
     return history.groupBy(*PRODUCT, "date").agg(reached.alias("is_marked_down"))
 
 
@@ -56,16 +71,30 @@ def time_to_discount(history: DataFrame, threshold: int = MARKDOWN_PCT) -> DataF
 
 
 def median_months_to_discount(history: DataFrame, threshold: int = MARKDOWN_PCT) -> DataFrame:
-    """The exact median of the months to the threshold, over the products that reach it.
+    """The exact median of the months to the threshold, over the products that reach it."""
+    months = months_elapsed("first_seen_date", "markdown_date")
+    return milestones(product_days(history, threshold)).agg(*_month_statistics(months))
 
-    Spark's median keeps one counter per distinct value, so its state is bounded by the calendar.
+
+def markdown_ladder(history: DataFrame, thresholds: Sequence[int] = (10, 20, 30, 40)) -> DataFrame:
+    """Per category and threshold, how many products get there and after how many months.
+
+    A single threshold says little where most products start above it or never reach it. All of
+    them are evaluated in one pass.
     """
-    months = months_elapsed("first_seen_date", "markdown_date")
-    return milestones(product_days(history, threshold)).agg(
-        F.count("*").alias("model_count"),
-        F.count(months).alias("reached_model_count"),
-        F.count_if(months == 0).alias("first_month_model_count"),
-        F.median(months).cast(DecimalType(10, 1)).alias("median_months"),
+    days = history.groupBy(*PRODUCT, "date").agg(_daily_discount().alias("discount"))
+
+    def rung(threshold: int) -> Column:
+        reached = F.min(F.when(F.col("discount") >= threshold, F.col("date")))
+        months = months_elapsed(F.min("date"), reached)
+        return F.struct(*named(threshold_pct=F.lit(threshold), months=months))
+
+    return (
+        days.groupBy(*PRODUCT)
+        .agg(F.array(*map(rung, thresholds)).alias("rungs"))
+        .select("product_category", F.inline("rungs"))
+        .groupBy("product_category", "threshold_pct")
+        .agg(*_month_statistics(F.col("months")))
     )
 
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.frames import named
-from pricetide.functions.exact import Ratio, mean, percentage
+from pricetide.functions.exact import mean, percentage, total
 from pricetide.functions.periods import month_start
 from pricetide.functions.predicates import present
+from pricetide.operators.listings import along_listing, with_listing_hash
 from pricetide.operators.ranking import top_dense_ranks
 from pricetide.schema import AMOUNT, FIGURE, LISTING, MAIN_PLATFORMS, PRODUCT
 
@@ -24,16 +25,18 @@ def _column_prefix(platform: str) -> str:
 
 def dataset_profile(history: DataFrame) -> DataFrame:
     """Row count, date range and numbers of labels. Models are counted by name alone."""
-    # Three distinct counts triple their input, so they run on label combinations, not on rows.
-    combinations = history.groupBy(*PRODUCT, "platform").agg(
+    # Several distinct counts multiply their input. So the many model names are counted on their
+    # own, and the other two labels among their few combinations. No column is read twice.
+    models = history.agg(F.count_distinct("model_name"))
+    combinations = history.groupBy("product_category", "platform").agg(
         *named(rows=F.count("*"), first_date=F.min("date"), last_date=F.max("date"))
     )
     return combinations.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("total_rows"),
+        total("rows").alias("total_rows"),
         F.min("first_date").alias("begin_date"),
         F.max("last_date").alias("end_date"),
         F.count_distinct("product_category").alias("total_category"),
-        F.count_distinct("model_name").alias("total_models"),
+        models.scalar().alias("total_models"),
         F.count_distinct("platform").alias("total_platforms"),
     )
 
@@ -111,6 +114,32 @@ def platform_same_day_gap(
     )
 
 
+def condition_price_gap(history: DataFrame, base_condition: str = "New") -> DataFrame:
+    """What each condition costs against `base_condition`, per category, as an index of 100.
+
+    Only the same product on the same platform in the same month is compared, each side at its
+    lowest price. A plain mean would mostly show that used items are older models.
+    """
+    market = (*PRODUCT, "platform", "month_start")
+    prices = (
+        history.where(present("date", *LISTING) & (F.col("current_price_usd") > 0))
+        .groupBy(*LISTING, month_start("date").alias("month_start"))
+        .agg(F.min("current_price_usd").alias("price"))
+    )
+    is_base = F.col("condition") == base_condition
+    base_prices = prices.where(is_base).select(*market, F.col("price").alias("base_price"))
+    return (
+        prices.where(~is_base)
+        .join(base_prices, list(market))
+        .groupBy("product_category", "condition")
+        .agg(
+            F.count("*").alias("comparison_count"),
+            F.count_if(F.col("price") >= F.col("base_price")).alias("not_cheaper_count"),
+            percentage(F.sum("price"), F.sum("base_price")).rounded(AMOUNT).alias("price_index"),
+        )
+    )
+
+
 def monthly_means(history: DataFrame) -> DataFrame:
     """Each category's rounded mean price and discount per month. It also works on a stream."""
     return history.groupBy("product_category", month_start("date").alias("month_start")).agg(
@@ -147,12 +176,13 @@ def matched_monthly_price_change(history: DataFrame) -> DataFrame:
         .groupBy(*LISTING, month_start("date").alias("month_start"))
         .agg(mean("current_price_usd").rounded(AMOUNT).alias("price"))
     )
-    by_month = Window.partitionBy(*LISTING).orderBy("month_start")
+    by_month = along_listing("month_start")
     adjacent = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
     price, price_before = F.col("price"), F.col("price_before")
     change = percentage(F.sum(price - price_before), F.sum(price_before))
     return (
-        listing_months.withColumn("price_before", F.when(adjacent, F.lag(price).over(by_month)))
+        with_listing_hash(listing_months)
+        .withColumn("price_before", F.when(adjacent, F.lag(price).over(by_month)))
         .groupBy("product_category", "month_start")
         .agg(
             F.count("*").alias("listing_count"),

@@ -1,13 +1,12 @@
 """Headline figures of the stored warehouse. Means are over fact rows, repeats included."""
 
 from collections.abc import Mapping
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.analytics.star import fact_totals, mean_of, mean_parts
-from pricetide.functions.exact import total
+from pricetide.analytics.star import fact_totals
+from pricetide.functions.exact import mean_of, mean_parts, total
 from pricetide.functions.predicates import present
 from pricetide.operators.ranking import top_rows
 from pricetide.schema import AMOUNT, FIGURE, PRODUCT, RATING
@@ -62,23 +61,38 @@ def top_priced_models(warehouse: Mapping[str, DataFrame], count: int = 10) -> Da
     return ranked.select("price_rank", *priced.columns)
 
 
+def _also_unfiltered(rows: DataFrame, *filters: str) -> DataFrame:
+    """Each row once for every subset of `filters`, with null in the others.
+
+    Unlike `cube`, this keeps the rows' partitioning, so they can be grouped where they are.
+    """
+    for name in filters:
+        rows = rows.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    return rows
+
+
 def dashboard_cube(warehouse: Mapping[str, DataFrame]) -> DataFrame:
-    """The overview figures under every combination of the four dashboard filters; null means all.
+    """The overview figures under every combination of the dashboard's filters; null means all.
 
-    A plain cube with a distinct count would multiply every fact row by sixteen. Instead the fact is
-    first summed up per product, and only those totals are spread over the slices. A product has one
-    category, so product counts add up across categories and that filter is applied last.
+    A plain cube with a distinct count would multiply every fact row by sixteen. Here the measures
+    are summed once and spread over the slices afterwards, and each product's slices are listed in
+    the task that holds the product. A product has one category, so product counts add up across
+    categories like any other total.
     """
-    product = ["product_key", "product_category"]
-    others = [name for name in DASHBOARD_FILTERS if name not in product]
-    subsets = [subset for size in range(len(others) + 1) for subset in combinations(others, size)]
-    product_slices = (
-        fact_totals(warehouse, [*product, *others], **_totals(*HEADLINE_MEANS))
-        .groupingSets([[*product, *subset] for subset in subsets], *product, *others)
-        .agg(*_added_up())
+    others = [name for name in DASHBOARD_FILTERS if name != "product_category"]
+    measures = fact_totals(warehouse, DASHBOARD_FILTERS, **_totals(*HEADLINE_MEANS))
+    presences = fact_totals(warehouse, ["product_key", *DASHBOARD_FILTERS], rows=F.count("*"))
+    product_counts = (
+        _also_unfiltered(presences.repartition("product_key"), *others)
+        .groupBy(*DASHBOARD_FILTERS)
+        .agg(F.count_distinct("product_key").alias("product_count"))
+    )
+    slices = product_counts.unionByName(
+        _also_unfiltered(measures, *others), allowMissingColumns=True
     )
     return (
-        product_slices.groupingSets([DASHBOARD_FILTERS, others], *DASHBOARD_FILTERS)
-        .agg(F.count("*").alias("product_count"), *_added_up())
+        _also_unfiltered(slices, "product_category")
+        .groupBy(*DASHBOARD_FILTERS)
+        .agg(total("product_count").alias("product_count"), *_added_up())
         .select(*DASHBOARD_FILTERS, "snapshot_count", "product_count", *_means(*HEADLINE_MEANS))
     )

@@ -1,17 +1,27 @@
 """What sale events do to prices, compared like for like, from the typed source.
 
-Labels are compared as they are stored. Only the label `None` marks an ordinary day here; any other
-non-null label is an event.
+Labels are compared as they are stored. In the comparisons only the label `None` marks an ordinary
+day, and any other non-null label is an event.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.functions.exact import Ratio, mean, percentage, share
+from pricetide.frames import named
+from pricetide.functions.exact import mean, mean_of, mean_parts, percentage, share
 from pricetide.functions.periods import month_start
 from pricetide.functions.predicates import present
-from pricetide.operators.ranking import across_summary
-from pricetide.schema import AMOUNT, FIGURE, FINE_FIGURE, LISTING, ORDINARY_EVENT, OUT_OF_STOCK
+from pricetide.operators.listings import listing_so_far, with_listing_hash
+from pricetide.operators.ranking import whole_summary
+from pricetide.schema import (
+    AMOUNT,
+    BLANK_EVENT,
+    FIGURE,
+    FINE_FIGURE,
+    LISTING,
+    ORDINARY_EVENT,
+    OUT_OF_STOCK,
+)
 
 CAMPAIGN = ("product_category", "sale_event")
 STRATUM = (*LISTING, "month_start")
@@ -44,17 +54,13 @@ def matched_cells(history: DataFrame) -> DataFrame:
         "month_start", month_start("date")
     )
     ordinary = F.col("sale_event") == ORDINARY_EVENT
-    baselines = (
-        rows.where(ordinary)
-        .groupBy(*STRATUM)
-        .agg(F.sum("discount_pct").alias("baseline_sum"), F.count("*").alias("baseline_rows"))
-    )
+    baselines = rows.where(ordinary).groupBy(*STRATUM).agg(*named(**mean_parts("discount_pct")))
     events = (
         rows.where(~ordinary)
         .groupBy(*STRATUM, "sale_event")
         .agg(mean("discount_pct").rounded(FINE_FIGURE).alias("event_discount"))
     )
-    baseline = Ratio.of("baseline_sum", "baseline_rows").rounded(FINE_FIGURE)
+    baseline = mean_of("discount_pct").rounded(FINE_FIGURE)
     return events.join(baselines, list(STRATUM)).select(
         *events.columns,
         baseline.alias("baseline_discount"),
@@ -95,15 +101,10 @@ def event_lift_raw_vs_controlled(history: DataFrame) -> DataFrame:
             mean("controlled_event_lift_pp").rounded(AMOUNT).alias("controlled_lift_pp"),
         )
     )
-    events = history.groupBy("sale_event").agg(
-        F.sum("discount_pct").alias("discount_sum"), F.count("discount_pct").alias("discount_rows")
-    )
-    ordinary = F.col("sale_event") == ORDINARY_EVENT
-    baseline = Ratio(
-        across_summary(F.max(F.when(ordinary, F.col("discount_sum")))),
-        across_summary(F.max(F.when(ordinary, F.col("discount_rows")))),
-    )
-    raw_lift = (Ratio.of("discount_sum", "discount_rows") - baseline).rounded(AMOUNT)
+    events = history.groupBy("sale_event").agg(*named(**mean_parts("discount_pct")))
+    discount = mean_of("discount_pct")
+    baseline = discount.pooled(F.col("sale_event") == ORDINARY_EVENT).over(whole_summary())
+    raw_lift = (discount - baseline).rounded(AMOUNT)
     mix_effect = (F.col("raw_lift_pp") - F.col("controlled_lift_pp")).cast(AMOUNT)
     plain = events.select("sale_event", raw_lift.alias("raw_lift_pp"))
     return controlled.join(plain, "sale_event").withColumn("mix_effect_pp", mix_effect)
@@ -112,8 +113,7 @@ def event_lift_raw_vs_controlled(history: DataFrame) -> DataFrame:
 def event_price_vs_prior(history: DataFrame, lookback_days: int = 30) -> DataFrame:
     """Event prices against the same listing's last ordinary price of the `lookback_days` before.
 
-    An offer is a listing's lowest price for one day and event. Reducing rows to offers first bounds
-    each listing's window by the calendar, however often the listing was observed.
+    An offer is a listing's lowest price for one day and event, so repeated rows do not matter.
     """
     offers = (
         history.where(present("date", *LISTING, "sale_event") & (F.col("current_price_usd") > 0))
@@ -122,16 +122,13 @@ def event_price_vs_prior(history: DataFrame, lookback_days: int = 30) -> DataFra
     )
     ordinary = F.col("sale_event") == ORDINARY_EVENT
     # A day's ordinary offer sorts after its event offers, so it is not their prior.
-    so_far = (
-        Window.partitionBy(*LISTING)
-        .orderBy("date", ordinary)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = listing_so_far("date", ordinary)
     latest = F.last(F.when(ordinary, F.struct("date", "price")), ignorenulls=True).over(so_far)
     is_recent = F.datediff("date", "latest.date") <= lookback_days
     price, prior = F.col("price"), F.when(is_recent, F.col("latest.price"))
     return (
-        offers.withColumn("latest", latest)
+        with_listing_hash(offers)
+        .withColumn("latest", latest)
         .where(~ordinary)
         .groupBy("platform", "sale_event")
         .agg(
@@ -141,3 +138,33 @@ def event_price_vs_prior(history: DataFrame, lookback_days: int = 30) -> DataFra
             percentage(F.sum(price - prior), F.sum(prior)).rounded(AMOUNT).alias("price_change_pct"),
         )
     )
+
+
+def event_calendar(history: DataFrame, max_pause_days: int = 7) -> DataFrame:
+    """When each sale event ran on each platform, with the mean discount of each run.
+
+    The source names events but not their dates. A run ends when more than `max_pause_days` pass
+    without a row of the event.
+    """
+    campaign = ("platform", "sale_event")
+    is_campaign = ~F.col("sale_event").isin(ORDINARY_EVENT, BLANK_EVENT)
+    days = (
+        history.where(present("date", "platform") & is_campaign)
+        .groupBy(*campaign, "date")
+        .agg(*named(rows=F.count("*"), **mean_parts("discount_pct")))
+    )
+    by_date = Window.partitionBy(*campaign).orderBy("date")
+    pause = F.datediff("date", F.lag("date").over(by_date)) - 1
+    return (
+        days.withColumn("starts_run", pause > max_pause_days)
+        .withColumn("run", F.count_if("starts_run").over(by_date))
+        .groupBy(*campaign, "run")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("end_date"),
+            F.count("*").alias("observed_days"),
+            F.sum("rows").alias("row_count"),
+            mean_of("discount_pct").pooled().rounded(FIGURE).alias("avg_discount_pct"),
+        )
+        .drop("run")
+    )

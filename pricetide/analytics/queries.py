@@ -12,6 +12,7 @@ from pricetide.analytics import (
     promotions,
     sketches,
 )
+from pricetide.operators.cleaning import clean_observations
 from pricetide.schema import DIM_PRODUCT
 from pricetide.sources.data_folder import DataFolder, published
 
@@ -44,6 +45,11 @@ def platform_same_day_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.platform_same_day_gap(DataFolder(spark, data_dir).history())
 
 
+def condition_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What used and refurbished items cost against the same product new, with labels trimmed."""
+    return market.condition_price_gap(clean_observations(DataFolder(spark, data_dir).history()))
+
+
 def monthly_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly mean price and discount, with month-over-month changes."""
     return market.monthly_price_change(DataFolder(spark, data_dir).history())
@@ -64,6 +70,11 @@ def median_months_to_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     return markdowns.median_months_to_discount(DataFolder(spark, data_dir).history())
 
 
+def markdown_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a category's products reach 10%, 20%, 30% and 40% off, and how soon."""
+    return markdowns.markdown_ladder(clean_observations(DataFolder(spark, data_dir).history()))
+
+
 def markdown_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each category's products not yet discounted by 20%, by age."""
     return markdowns.markdown_survival(DataFolder(spark, data_dir).history())
@@ -89,6 +100,11 @@ def event_price_vs_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.event_price_vs_prior(DataFolder(spark, data_dir).history())
 
 
+def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates on which each sale event ran on each marketplace, with labels trimmed."""
+    return promotions.event_calendar(clean_observations(DataFolder(spark, data_dir).history()))
+
+
 def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the stored fact."""
     return overview.overview_kpis(DataFolder(spark, data_dir).warehouse())

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.functions.exact import Ratio
 from pricetide.operators.joins import totals_by
 from pricetide.schema import BLANK_EVENT, DIMENSIONS, FACT, ORDINARY_EVENT
 
@@ -32,17 +31,6 @@ def fact_totals(
     return totals_by(fact, dimensions, by, **totals)
 
 
-def mean_parts(*measures: str) -> dict[str, Column]:
-    """The totals from which `mean_of` makes each measure's mean. Unlike means, they add up."""
-    sums = {f"{measure}_sum": F.sum(measure) for measure in measures}
-    return sums | {f"{measure}_count": F.count(measure) for measure in measures}
-
-
-def mean_of(measure: str) -> Ratio:
-    """The mean of a measure, from its `mean_parts`."""
-    return Ratio.of(f"{measure}_sum", f"{measure}_count")
-
-
 def in_event() -> Column:
     """Whether `sale_event_name` is a campaign. The warehouse has two members that are none."""
     return ~F.col("sale_event_name").isin(ORDINARY_EVENT, BLANK_EVENT)

@@ -1,6 +1,6 @@
 """Small ways of building and combining DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -17,6 +17,12 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def literal_map(values: Mapping[str, int | float], value_type: str) -> Column:
+    """A small dictionary as a constant map column."""
+    keys = F.lit(list(values)).cast("array<string>")
+    return F.map_from_arrays(keys, F.lit(list(values.values())).cast(f"array<{value_type}>"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames that have the same column names."""
     return reduce(DataFrame.unionByName, frames)

@@ -12,9 +12,11 @@ from pyspark.sql.types import DataType, DecimalType
 
 ISO_DATE = "yyyy-MM-dd"
 
-_DATE_FIELDS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "dd": "[0-9]{2}"}
-_PLAIN_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN_INTEGER = r"[+-]?[0-9]++"
+_DATE_FIELDS = ("yyyy", "MM", "dd")
+
+# These only keep out other characters, which is quick. The cast rejects a second sign or point.
+_DECIMAL_CHARACTERS = r"[ +-]*+[.0123456789]++ *+"
+_INTEGER_CHARACTERS = r"[ +-]*+[0123456789]++ *+"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -22,21 +24,21 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def parse_date(text: Column, layout: str = ISO_DATE) -> Column:
-    """The real day that `text` names in `layout`, outer spaces ignored.
+    """The real day in the years 1 to 9999 that `text` names in `layout`, outer spaces ignored.
 
     A layout holds `yyyy`, `MM` and `dd` once each; its other characters stand for themselves.
     """
     if any(layout.count(field) != 1 for field in _DATE_FIELDS):
         raise ValueError(f"date layout {layout!r} must hold yyyy, MM and dd once each")
-    pattern = re.sub("|".join(_DATE_FIELDS), lambda hit: _DATE_FIELDS[hit[0]], re.escape(layout))
-    text = F.trim(text)
-    fields = [F.substring(text, layout.index(field) + 1, len(field)) for field in _DATE_FIELDS]
+    pattern = re.sub("|".join(_DATE_FIELDS), lambda hit: rf"\d{{{len(hit[0])}}}", re.escape(layout))
+    trimmed = F.trim(text)
+    fields = [F.substring(trimmed, layout.index(field) + 1, len(field)) for field in _DATE_FIELDS]
     iso_text = text if layout == ISO_DATE else F.concat_ws("-", *fields)
-    return F.when(_matches(text, pattern), iso_text.try_cast("date"))
+    in_year_zero = iso_text.contains("0000")
+    return F.when(_matches(trimmed, pattern) & ~in_year_zero, iso_text.try_cast("date"))
 
 
 def parse_number(text: Column, kind: DataType) -> Column:
     """`text` as a plain decimal or integer of type `kind`, rounded half away from zero."""
-    text = F.trim(text)
-    pattern = _PLAIN_DECIMAL if isinstance(kind, DecimalType) else _PLAIN_INTEGER
+    pattern = _DECIMAL_CHARACTERS if isinstance(kind, DecimalType) else _INTEGER_CHARACTERS
     return F.when(_matches(text, pattern), text.try_cast(kind))

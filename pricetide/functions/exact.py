@@ -13,6 +13,12 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
+from pyspark.sql.window import WindowSpec
+
+
+def _only(value: Column | str, where: Column | None) -> Column:
+    column = F.col(value) if isinstance(value, str) else value
+    return column if where is None else F.when(where, column)
 
 
 def _times(left: Column, right: Column) -> Column:
@@ -27,11 +33,6 @@ class Ratio:
     numerator: Column
     denominator: Column
 
-    @classmethod
-    def of(cls, numerator: str, denominator: str) -> Ratio:
-        """The quotient of two named columns."""
-        return cls(F.col(numerator), F.col(denominator))
-
     def __sub__(self, other: Ratio) -> Ratio:
         return Ratio(
             _times(self.numerator, other.denominator) - _times(other.numerator, self.denominator),
@@ -48,20 +49,50 @@ class Ratio:
         Cutting it off at half of the last digit's unit loses nothing that rounding depends on.
         """
         halves_per_unit = 2 * 10**kind.scale
-        halves = F.call_function("div", self.numerator * halves_per_unit, self.denominator)
-        return F.when(self.denominator != 0, halves * F.lit(1 / Decimal(halves_per_unit))).cast(kind)
+        halves = self._whole_quotient(self.numerator * halves_per_unit)
+        half_unit = F.lit(1 / Decimal(halves_per_unit))
+        return F.when(self.denominator != 0, halves * half_unit).cast(kind)
 
     def as_double(self) -> Column:
         """The quotient in floating point, for statistical work."""
         return F.try_divide(self.numerator.cast("double"), self.denominator)
 
+    def _whole_quotient(self, dividend: Column) -> Column:
+        return F.call_function("div", dividend, self.denominator)
+
+
+class Mean(Ratio):
+    """A sum over a count."""
+
+    def pooled(self, where: Column | None = None) -> Mean:
+        """Aggregate: the mean over all rows of several groups, or of those that meet `where`."""
+        return Mean(F.sum(_only(self.numerator, where)), F.sum(_only(self.denominator, where)))
+
+    def over(self, window: WindowSpec) -> Mean:
+        """This aggregate as a window function."""
+        return Mean(self.numerator.over(window), self.denominator.over(window))
 
-def mean(value: Column | str, where: Column | None = None) -> Ratio:
+    def _whole_quotient(self, dividend: Column) -> Column:
+        """A count is whole, so 64-bit division gives the same much sooner wherever it fits."""
+        divide = super()._whole_quotient
+        return F.coalesce(divide(dividend.try_cast("long")), divide(dividend))
+
+
+def mean(value: Column | str, where: Column | None = None) -> Mean:
     """Aggregate: the mean of the non-null values, over the rows that meet `where` if given."""
-    column = F.col(value) if isinstance(value, str) else value
-    if where is not None:
-        column = F.when(where, column)
-    return Ratio(F.sum(column), F.count(column))
+    column = _only(value, where)
+    return Mean(F.sum(column), F.count(column))
+
+
+def mean_parts(*measures: str) -> dict[str, Column]:
+    """Aggregates, by name, from which `mean_of` makes each mean. Unlike means, they add up."""
+    sums = {f"{measure}_sum": F.sum(measure) for measure in measures}
+    return sums | {f"{measure}_count": F.count(measure) for measure in measures}
+
+
+def mean_of(measure: str) -> Mean:
+    """The mean of a measure, from the columns of its `mean_parts`."""
+    return Mean(F.col(f"{measure}_sum"), F.col(f"{measure}_count"))
 
 
 def percentage(part: Column, whole: Column) -> Ratio:
@@ -74,7 +105,6 @@ def share(condition: Column) -> Ratio:
     return percentage(F.count_if(condition), F.count("*"))
 
 
-def total(counts: str, where: Column | None = None) -> Column:
+def total(counts: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of a column of counts, which like any count is 0 without rows."""
-    column = F.col(counts) if where is None else F.when(where, F.col(counts))
-    return F.coalesce(F.sum(column), F.lit(0))
+    return F.coalesce(F.sum(_only(counts, where)), F.lit(0))

@@ -9,7 +9,7 @@ from pricetide.analytics.star import AGE, fact_totals, has_age, in_event
 from pricetide.functions.periods import age_bucket
 from pricetide.functions.predicates import present
 from pricetide.models.erosion import discount_moments, fit_knees
-from pricetide.operators.ranking import across_summary
+from pricetide.operators.ranking import whole_summary
 from pricetide.workspace import materialize
 
 MARKET = ("product_category", "platform_name")
@@ -86,7 +86,7 @@ def promotion_plan(
         "event_rows",
         "event_lift_pp",
         dependable.alias("dependable_lift_pp"),
-        F.try_divide(100 * merit, across_summary(F.sum(merit))).alias("budget_share_pct"),
+        F.try_divide(100 * merit, F.sum(merit).over(whole_summary())).alias("budget_share_pct"),
     )
     return (
         budgets.fillna(0.0, "budget_share_pct")

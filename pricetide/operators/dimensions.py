@@ -1,178 +1,211 @@
-"""The members that observations call for, and the rows by which a stored dimension must change.
+"""The members that observations call for, and the rows by which stored dimensions must change.
 
-A refresh has three steps. `sightings` reduces the source to a summary; `dimension_changes` compares
-the summary with one stored dimension; `apply_changes` gives that dimension's new content. Members
-are never deleted and keys never change, so facts that were loaded earlier stay valid.
+Members of all dimensions are handled together, identified by `table_name` and the array `labels`,
+so one join and one sort serve a whole refresh. Members are never deleted and keys never change,
+which keeps facts that were loaded earlier valid.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.errors import NoValidDateError
-from pricetide.functions.predicates import filled, present
-from pricetide.frames import apply_updates
+from pricetide.frames import apply_updates, named, union_all
+from pricetide.functions.predicates import any_of, filled, present
+from pricetide.operators.calendar import calendar_covering
 from pricetide.operators.ranking import number_rows
 from pricetide.schema import (
     BLANK_EVENT,
     DIM_DATE,
     DIM_PRODUCT,
-    DIM_SALE_EVENT,
     DIMENSIONS,
     LOOKUPS,
     PRODUCT,
     Table,
 )
 
+MEMBER = ("table_name", "labels")
 SEEN_RANGE = ("first_seen_date", "last_seen_date")
-CALENDAR_DAYS_PER_TASK = 100_000
 
 
-def sightings(
-    observations: DataFrame, dimensions: Sequence[Table] = DIMENSIONS, per: Sequence[str] = ()
-) -> DataFrame:
-    """All that `dimensions` need to know of the cleaned observations, for each value of `per`.
+@dataclass(frozen=True)
+class DimensionChange:
+    """The rows to insert into one dimension or to replace in it, with their numbers."""
 
-    One kind of row holds a product with its first and last date, the other a combination of lookup
-    labels, with blank ones as empty text. The two read different source columns, and keeping them
-    apart stops the number of products from multiplying with the number of combinations.
-    """
-    product = PRODUCT if DIM_PRODUCT in dimensions else ()
-    ranges = observations.groupBy(*per, *product).agg(
-        F.min("date").alias("first_seen_date"), F.max("date").alias("last_seen_date")
-    )
-    labels = [label for table in dimensions if table in LOOKUPS for label in table.labels]
-    if not labels:
-        return ranges
-    combinations = observations.select(*per, *labels).distinct().fillna("", labels)
-    if DIM_DATE not in dimensions and DIM_PRODUCT not in dimensions:
-        return combinations
-    return ranges.unionByName(combinations, allowMissingColumns=True)
+    table: Table
+    rows: DataFrame
+    inserted: int = 0
+    updated: int = 0
+    inserted_over_long: int = 0
 
+    @property
+    def is_empty(self) -> bool:
+        return self.inserted + self.updated == 0
 
-def calendar(seen: DataFrame) -> DataFrame:
-    """Every day from the first sighting to the end of the year of the last, with its attributes.
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The dimension's content after the change."""
+        if self.updated:
+            return apply_updates(stored, [self.rows], [self.table.key])
+        return stored.unionByName(self.rows)
+
+
+def _seen_range(earliest: str = "date", latest: str = "date") -> list[Column]:
+    return named(first_seen_date=F.min(earliest), last_seen_date=F.max(latest))
 
-    Raises `NoValidDateError` if nothing was seen on a valid date.
-    """
-    year_end = F.make_date(F.year(F.max("last_seen_date")), F.lit(12), F.lit(31))
-    first, last = seen.agg(F.unix_date(F.min("first_seen_date")), F.unix_date(year_end)).first()
-    if first is None:
-        raise NoValidDateError("the source has no valid date")
-    tasks = (last - first) // CALENDAR_DAYS_PER_TASK + 1
-    days = seen.sparkSession.range(first, last + 1, numPartitions=tasks)
-    day = F.col("date_key")
-    return days.select(F.date_from_unix_date("id").alias("date_key")).select(
-        day,
-        F.year(day).alias("year"),
-        F.quarter(day).alias("quarter_number"),
-        F.date_format(day, "QQQ").alias("quarter_name"),
-        F.month(day).alias("month_number"),
-        F.date_format(day, "MMMM").alias("month_name"),
-        F.date_format(day, "yyyy-MM").alias("year_month"),
-        F.date_format(day, "yyyyMM").cast("int").alias("year_month_number"),
-        F.dayofmonth(day).alias("day_number"),
-        F.date_format(day, "EEEE").alias("day_name"),
-        (F.weekday(day) + 1).alias("day_of_week_number"),
-        F.weekofyear(day).alias("week_number"),
-        (F.weekday(day) >= 5).alias("is_weekend"),
-    )
 
+def _member(table: Table, columns: Sequence[str]) -> list[Column]:
+    return named(table_name=F.lit(table.name), labels=F.array(*columns).cast("array<string>"))
 
-def products(seen: DataFrame) -> DataFrame:
+
+def product_ranges(observations: DataFrame) -> DataFrame:
     """Each product that has both labels and a valid date, with its first and last date."""
-    usable = filled(*PRODUCT) & present("first_seen_date")
-    return seen.where(usable).select(*PRODUCT, *SEEN_RANGE)
+    ranges = observations.groupBy(*PRODUCT).agg(*_seen_range())
+    return ranges.where(filled(*PRODUCT) & present("first_seen_date"))
 
 
-def lookup_names(seen: DataFrame, table: Table, blank_event: str = BLANK_EVENT) -> DataFrame:
-    """The distinct names for a lookup dimension, from all rows, even those without a valid date.
+def sightings(
+    observations: DataFrame,
+    dimensions: Sequence[Table] = DIMENSIONS,
+    per: Sequence[str] = (),
+    blank_event: str = BLANK_EVENT,
+) -> DataFrame:
+    """One row for each member that the cleaned observations call for, for each value of `per`.
 
-    A blank sale event becomes the member `blank_event`; other blank labels are no members.
+    Products need a valid date and have a seen range, as does the one row, without labels, that
+    stands for the calendar. Lookup names come from all rows. A blank sale event becomes the member
+    `blank_event`; other blank labels are no members.
     """
-    (label,), (name_column,) = table.labels, table.natural_key
-    name = F.col(label)
-    if table == DIM_SALE_EVENT:
-        name = F.when(name == "", blank_event).otherwise(name)
-    return seen.select(name.alias(name_column)).where(filled(name_column)).distinct()
+    observations = observations.fillna(blank_event, "sale_event")
+
+    def summarised(tables: list[Table], seen_range: list[Column]) -> DataFrame:
+        labels = [label for table in tables for label in table.labels]
+        members = F.array(*(F.struct(*_member(table, table.labels)) for table in tables))
+        combinations = observations.groupBy(*per, *labels).agg(*seen_range)
+        return combinations.select(*per, F.inline(members), *SEEN_RANGE)
+
+    # The two summaries read different columns. One for both would multiply products with lookups.
+    parts = []
+    if dated := [table for table in dimensions if table not in LOOKUPS]:
+        parts.append(summarised(dated, _seen_range()).where(present("first_seen_date")))
+    if lookups := [table for table in dimensions if table in LOOKUPS]:
+        parts.append(summarised(lookups, _no_range()))
+    return (
+        union_all(parts)
+        .where(F.forall("labels", lambda label: label != ""))
+        .groupBy(*per, *MEMBER)
+        .agg(*_seen_range(*SEEN_RANGE))
+    )
 
 
-def assign_keys(members: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Fill in the null keys of `members`, and flag those rows as `is_new`.
+def _no_range() -> list[Column]:
+    return [F.lit(None).cast("date").alias(bound) for bound in SEEN_RANGE]
 
-    New keys continue from the largest stored key in natural-key order, so they do not depend on
-    row order or partitioning, and gaps among the stored keys are not reused.
-    """
-    key = F.col(table.key)
-    largest = F.coalesce(stored.agg(F.max(key)).scalar(), F.lit(0))
-    numbered = number_rows(members, [key.isNotNull(), *table.natural_key], "position")
-    return numbered.withColumns(
-        {"is_new": key.isNull(), table.key: F.coalesce(key, largest + F.col("position"))}
-    ).drop("position")
-
-
-def product_changes(stored: DataFrame, seen: DataFrame, run_time: datetime) -> DataFrame:
-    """New products, and stored ones whose seen range widens or gains a missing bound."""
-    observed = products(seen).toDF(*PRODUCT, "first_observed", "last_observed")
-    first = F.least("first_seen_date", "first_observed")
-    last = F.greatest("last_seen_date", "last_observed")
-    same_first = first.eqNullSafe(F.col("first_seen_date"))
-    same_last = last.eqNullSafe(F.col("last_seen_date"))
-    changed = (
-        observed.join(stored, list(PRODUCT), "left")
-        .where(~(same_first & same_last))
-        .select(
-            "product_key",
-            *PRODUCT,
-            first.alias("first_seen_date"),
-            last.alias("last_seen_date"),
-            F.coalesce("created_at", F.lit(run_time)).alias("created_at"),
-            F.when(present("product_key"), F.lit(run_time)).alias("updated_at"),
+
+def _stored_members(warehouse: Mapping[str, DataFrame], tables: Sequence[Table]) -> DataFrame:
+    return union_all(
+        warehouse[table.name].select(
+            *_member(table, table.natural_key),
+            F.col(table.key).alias("stored_key"),
+            F.struct(*(SEEN_RANGE if table == DIM_PRODUCT else _no_range())).alias("stored_range"),
+            "created_at",
         )
+        for table in tables
     )
-    return assign_keys(changed, stored, DIM_PRODUCT)
 
 
-def dimension_changes(
-    table: Table,
-    stored: DataFrame,
-    seen: DataFrame,
-    run_time: datetime,
-    blank_event: str = BLANK_EVENT,
-) -> DataFrame:
-    """The rows to insert into the dimension (`is_new`) or to replace in it."""
-    if table == DIM_PRODUCT:
-        return product_changes(stored, seen, run_time)
-    if table == DIM_DATE:
-        missing = calendar(seen).join(stored, table.key, "left_anti")
-        return missing.withColumns({"created_at": F.lit(run_time), "is_new": F.lit(True)})
-    names = lookup_names(seen, table, blank_event)
-    unseen = names.join(stored, list(table.natural_key), "left_anti").withColumns(
-        {table.key: F.lit(None).cast("long"), "created_at": F.lit(run_time)}
+def _changed_members(stored: DataFrame, seen: DataFrame) -> DataFrame:
+    """Sightings that are new or widen a seen range, with their `member_key`.
+
+    New keys continue from the largest stored key in the order of the labels, so they do not depend
+    on row order or partitioning, and gaps among the stored keys are not reused.
+    """
+    is_new = ~present("stored_key")
+    widest = {
+        "first_seen_date": F.least("first_seen_date", "stored_range.first_seen_date"),
+        "last_seen_date": F.greatest("last_seen_date", "stored_range.last_seen_date"),
+    }
+    # One row per dimension, whatever the size of the data.
+    largest_keys = stored.groupBy("table_name").agg(F.max("stored_key").alias("largest_key"))
+    changed = (
+        seen.join(stored, list(MEMBER), "left")
+        .withColumns({"is_new": is_new, **widest})
+        .where(is_new | (F.struct(*SEEN_RANGE) != F.col("stored_range")))
+        .join(F.broadcast(largest_keys), "table_name", "left")
     )
-    return assign_keys(unseen, stored, table)
+    numbered = number_rows(changed, [F.desc("is_new"), "labels"], "position", within="table_name")
+    next_key = F.coalesce("largest_key", F.lit(0)) + F.col("position")
+    return numbered.withColumn("member_key", F.coalesce("stored_key", next_key))
+
+
+def _members_of(table: Table, members: DataFrame) -> DataFrame:
+    """One dimension's share of `_changed_members`, with key and labels under its own names."""
+    labels = {name: F.col("labels")[n] for n, name in enumerate(table.natural_key)}
+    own = members.where(F.col("table_name") == table.name)
+    return own.withColumns({table.key: F.col("member_key"), **labels})
+
+
+def _keyed_changes(
+    members: DataFrame, tables: Sequence[Table], run_time: datetime
+) -> list[DimensionChange]:
+    is_new = F.col("is_new")
+    over_long = any_of(
+        (F.col("table_name") == table.name) & (F.length(F.get("labels", n)) > limit)
+        for table in tables
+        for n, limit in enumerate(table.length_limits.values())
+    )
+    tallies = members.groupBy("table_name").agg(
+        F.count_if(is_new), F.count_if(~is_new), F.count_if(is_new & over_long)
+    )
+    counts = {name: numbers for name, *numbers in tallies.collect()}
+    stamped = members.withColumns(
+        {
+            "created_at": F.coalesce("created_at", F.lit(run_time)),
+            "updated_at": F.when(~is_new, F.lit(run_time)),
+        }
+    )
+    return [
+        DimensionChange(
+            table, _members_of(table, stamped).select(*table.columns), *counts.get(table.name, ())
+        )
+        for table in tables
+    ]
 
 
-def apply_changes(table: Table, stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The dimension's content after the changes. Only products are ever updated."""
-    changes = changes.select(*table.columns)
-    if table == DIM_PRODUCT:
-        return apply_updates(stored, [changes], [table.key])
-    return stored.unionByName(changes)
+def _calendar_change(stored: DataFrame, seen: DataFrame, run_time: datetime) -> DimensionChange:
+    days = calendar_covering(seen.where(F.col("table_name") == DIM_DATE.name), *SEEN_RANGE)
+    missing = days.join(stored, DIM_DATE.key, "left_anti").withColumn("created_at", F.lit(run_time))
+    return DimensionChange(DIM_DATE, missing, inserted=missing.count())
 
 
-def product_keys(source_products: DataFrame, stored: DataFrame) -> DataFrame:
-    """The key of every stored product, and the key that each new product would get."""
-    columns = [DIM_PRODUCT.key, *PRODUCT]
-    unseen = source_products.join(stored, list(PRODUCT), "left_anti")
-    unkeyed = unseen.withColumn(DIM_PRODUCT.key, F.lit(None).cast("long")).select(*columns)
-    known = stored.select(*columns, F.lit(False).alias("is_new"))
-    return known.unionByName(assign_keys(unkeyed, stored, DIM_PRODUCT))
+def dimension_changes(
+    warehouse: Mapping[str, DataFrame],
+    seen: DataFrame,
+    run_time: datetime,
+    dimensions: Sequence[Table] = DIMENSIONS,
+) -> list[DimensionChange]:
+    """How each stored dimension must change to cover the `sightings`, which are computed once."""
+    changes = []
+    if keyed := [table for table in dimensions if table != DIM_DATE]:
+        # The calendar's sighting matches no stored member, so it is among these.
+        seen = _changed_members(_stored_members(warehouse, keyed), seen)
+        changes = _keyed_changes(seen, keyed, run_time)
+    if DIM_DATE in dimensions:
+        changes.insert(0, _calendar_change(warehouse[DIM_DATE.name], seen, run_time))
+    return changes
+
+
+def product_keys(observations: DataFrame, stored: DataFrame) -> DataFrame:
+    """The key of every stored product, and the key that a refresh gives each new one."""
+    members = _stored_members({DIM_PRODUCT.name: stored}, [DIM_PRODUCT])
+    changed = _changed_members(members, sightings(observations, [DIM_PRODUCT]))
+    known, new = stored.withColumn("is_new", F.lit(False)), changed.where("is_new")
+    parts = (known, _members_of(DIM_PRODUCT, new))
+    return union_all(part.select(DIM_PRODUCT.key, *PRODUCT, "is_new") for part in parts)
 
 
 def flag_new_members(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The dimension's later content, with `is_new` on the members that the earlier one lacks."""
+    """The dimension's later content, with `is_new` on members whose keys were issued since."""
     largest = before.agg(F.max(table.key)).scalar()
     return after.withColumn("is_new", F.coalesce(F.col(table.key) > largest, F.lit(True)))

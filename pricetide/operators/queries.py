@@ -2,38 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.operators import dimensions
+from pricetide.operators.calendar import calendar_covering
 from pricetide.operators.cleaning import clean_observations, date_layout_counts
+from pricetide.operators.dimensions import product_keys, product_ranges
 from pricetide.operators.facts import fact_rows
-from pricetide.schema import DIM_DATE, DIM_PRODUCT
+from pricetide.schema import DIM_PRODUCT
 from pricetide.sources.data_folder import DataFolder
 
 
+def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw source as it is stored, once it is known to exist and to have all its columns."""
+    return DataFolder(spark, data_dir).raw()
+
+
 def clean_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw source as typed rows, with trimmed labels and null for unreadable values."""
-    return clean_observations(DataFolder(spark, data_dir).raw())
+    return clean_observations(source_scan(spark, data_dir))
 
 
 def date_format_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows each accepted date layout reads, per day."""
-    return date_layout_counts(DataFolder(spark, data_dir).raw())
+    return date_layout_counts(source_scan(spark, data_dir))
 
 
 def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar that covers the raw source through the end of its last year."""
-    return dimensions.calendar(dimensions.sightings(clean_snapshots(spark, data_dir), [DIM_DATE]))
+    return calendar_covering(clean_snapshots(spark, data_dir))
 
 
 def dim_product_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product of the raw source with the first and last day on which it was seen."""
-    seen = dimensions.sightings(clean_snapshots(spark, data_dir), [DIM_PRODUCT])
-    return dimensions.products(seen)
+    return product_ranges(clean_snapshots(spark, data_dir))
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product keys, followed by consecutive keys for the raw source's new products."""
     stored = DataFolder(spark, data_dir).warehouse()[DIM_PRODUCT.name]
-    return dimensions.product_keys(dim_product_build(spark, data_dir), stored)
+    return product_keys(clean_snapshots(spark, data_dir), stored)
 
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

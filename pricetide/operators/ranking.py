@@ -1,33 +1,39 @@
 """Positions and ranks in a global order, without sorting all rows in one task."""
 
+from collections import Counter
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
+from pricetide.frames import literal_map
 from pricetide.workspace import materialize
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Add the column `name`, which counts from 1 in the given order.
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, within: str | None = None
+) -> DataFrame:
+    """Add the column `name`, which counts from 1 in the given order, anew for each `within`.
 
     The rows are sorted into ranges and frozen in a checkpoint, so that no retry can number them
-    differently. Each range then counts on from the sizes of the ranges before it, and only those
-    sizes are collected.
+    differently. Each range then counts on from the sizes of the ranges before it. Only those sizes
+    are collected, so `within` must be a text column with few values; each may have any number of
+    rows.
     """
+    group = F.col(within) if within else F.lit("")
+    range_id = F.spark_partition_id()
     placed = materialize(
-        rows.orderBy(*order).withColumns(
-            {"range_id": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
+        rows.orderBy(group, *order).withColumns(
+            {"piece": F.concat_ws(":", range_id, group), "row_id": F.monotonically_increasing_id()}
         )
     )
-    ranges = sorted(placed.groupBy("range_id").agg(F.count("*"), F.min("row_id")).collect())
-    starts = accumulate((size for _, size, _ in ranges), initial=1)
-    shifts = F.map_from_arrays(
-        F.lit([range_id for range_id, _, _ in ranges]).cast("array<int>"),
-        F.lit([start - row_id for (_, _, row_id), start in zip(ranges, starts)]).cast("array<long>"),
-    )
-    position = F.col("row_id") + shifts[F.col("range_id")]
+    pieces = placed.groupBy("piece", group).agg(F.min("row_id").alias("first_id"), F.count("*"))
+    counted, shifts = Counter(), {}
+    for piece, value, first_id, size in sorted(pieces.collect(), key=lambda row: row.first_id):
+        shifts[piece] = counted[value] + 1 - first_id
+        counted[value] += size
+    position = F.col("row_id") + literal_map(shifts, "long")[F.col("piece")]
     return placed.select(*rows.columns, position.alias(name))
 
 
@@ -46,10 +52,10 @@ def top_dense_ranks(rows: DataFrame, score: str, ranks: int, name: str) -> DataF
     return rows.join(F.broadcast(best_scores), score)
 
 
-def across_summary(aggregate: Column) -> Column:
-    """An aggregate over all rows of a finished summary, such as one row per sale event.
+def whole_summary() -> WindowSpec:
+    """A window over all rows of a finished summary, such as one row per sale event.
 
     It saves a second pass over the data behind the summary. The summary meets in one task, so it
     must have one row per member of a short list of labels, never one per product or observation.
     """
-    return aggregate.over(Window.partitionBy())
+    return Window.partitionBy()

@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.frames import literal_frame, union_all
+from pricetide.operators.dimensions import flag_new_members
+from pricetide.operators.facts import labelled_fact
 from pricetide.plans import deliveries, reports
 from pricetide.plans.recovery_drill import rehearse_recovery
-from pricetide.plans.warehouse import create_missing_tables, load_warehouse, refresh_dimensions
-from pricetide.operators.facts import labelled_fact
+from pricetide.plans.warehouse import (
+    create_missing_tables,
+    load_warehouse,
+    refresh_dimensions,
+    refresh_report,
+)
 from pricetide.quality.constraints import row_counts
 from pricetide.schema import (
     DIM_CONDITION,
@@ -26,7 +32,6 @@ from pricetide.schema import (
     STAR_SCHEMA,
     Table,
 )
-from pricetide.operators.dimensions import flag_new_members
 from pricetide.sources.data_folder import RAW, RUN_TIME, DataFolder, new_store
 
 
@@ -80,13 +85,8 @@ def refresh_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the six stored dimensions from the raw source, and count what changed in each."""
     data = DataFolder(spark, data_dir)
     store = data.warehouse_copy(DIMENSIONS)
-    before = row_counts(store.snapshot(), DIMENSIONS).toDF("table_name", "rows_before")
-    outcomes = refresh_dimensions(data.raw(), store, RUN_TIME)
-    changes = literal_frame(
-        spark, outcomes, "table_name string, rows_inserted long, rows_updated long"
-    )
-    after = row_counts(store.snapshot(), DIMENSIONS).toDF("table_name", "rows_after")
-    return before.join(changes, "table_name").join(after, "table_name")
+    changes = refresh_dimensions(data.raw(), store, RUN_TIME)
+    return refresh_report(changes, store.snapshot())
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,29 +14,24 @@ from pyspark.sql import functions as F
 
 from pricetide.errors import LabelTooLongError
 from pricetide.frames import literal_frame
-from pricetide.functions.predicates import filled, too_long
+from pricetide.functions.predicates import filled
 from pricetide.operators.cleaning import clean_observations
-from pricetide.operators.dimensions import apply_changes, dimension_changes, sightings
+from pricetide.operators.dimensions import DimensionChange, dimension_changes, sightings
 from pricetide.operators.facts import fact_rows, stamp_fact_rows
-from pricetide.quality.constraints import enforce_dimension_constraints, enforce_fact_constraints
+from pricetide.quality.constraints import (
+    enforce_dimension_constraints,
+    enforce_fact_constraints,
+    row_counts,
+)
 from pricetide.schema import DIMENSIONS, FACT, REQUIRED_LABELS, STAR_SCHEMA, Table
 from pricetide.session import run_concurrently
-from pricetide.sources.store import TableStore, Transaction
-from pricetide.workspace import materialize
+from pricetide.sources.store import Snapshot, TableStore
 
 logger = logging.getLogger(__name__)
 
 FACT_PARTITION = "snapshot_year"
 
 
-class DimensionRefresh(NamedTuple):
-    """What a refresh did to one dimension."""
-
-    table_name: str
-    rows_inserted: int
-    rows_updated: int
-
-
 class FactLoad(NamedTuple):
     """The rows that a fact load read and stored. Their difference is what it lost."""
 
@@ -57,22 +52,13 @@ def create_missing_tables(store: TableStore, tables: Sequence[Table] = STAR_SCHE
     return [table.name for table in missing]
 
 
-def _stage_dimension(
-    transaction: Transaction, table: Table, seen: DataFrame, run_time: datetime, check_lengths: bool
-) -> DimensionRefresh:
-    stored = transaction[table.name]
-    changes = dimension_changes(table, stored, seen, run_time)
-    is_new = F.col("is_new")
-    inserted, updated, over_long = changes.agg(
-        F.count_if(is_new), F.count_if(~is_new), F.count_if(is_new & too_long(table.length_limits))
-    ).first()
-    if check_lengths and over_long:
-        raise LabelTooLongError(
-            f"{over_long} new members of {table.name} exceed the limits {table.length_limits}"
-        )
-    if inserted or updated:
-        transaction.replace(table.name, apply_changes(table, stored, changes))
-    return DimensionRefresh(table.name, inserted, updated)
+def _refuse_over_long_labels(changes: Sequence[DimensionChange]) -> None:
+    for change in changes:
+        if change.inserted_over_long:
+            raise LabelTooLongError(
+                f"{change.inserted_over_long} new members of {change.table.name} have labels "
+                f"longer than {change.table.length_limits}"
+            )
 
 
 def refresh_from_sightings(
@@ -81,19 +67,23 @@ def refresh_from_sightings(
     run_time: datetime,
     dimensions: Sequence[Table] = DIMENSIONS,
     check_lengths: bool = True,
-) -> list[DimensionRefresh]:
+) -> list[DimensionChange]:
     """`refresh_dimensions` for a source that has been reduced to its `sightings` already."""
     create_missing_tables(store, dimensions)
     with store.transaction() as transaction:
-        outcomes = run_concurrently(
-            store.spark,
-            lambda table: _stage_dimension(transaction, table, seen, run_time, check_lengths),
-            dimensions,
-        )
+
+        def rewrite(change: DimensionChange) -> None:
+            name = change.table.name
+            transaction.replace(name, change.applied_to(transaction[name]))
+
+        changes = dimension_changes(transaction, seen, run_time, dimensions)
+        if check_lengths:
+            _refuse_over_long_labels(changes)
+        run_concurrently(store.spark, rewrite, (each for each in changes if not each.is_empty))
         enforce_dimension_constraints(transaction, dimensions)
-    for outcome in outcomes:
-        logger.info("%s: %d rows inserted, %d updated", *outcome)
-    return outcomes
+    for change in changes:
+        logger.info("%s: %d inserted, %d updated", change.table.name, change.inserted, change.updated)
+    return changes
 
 
 def refresh_dimensions(
@@ -102,18 +92,29 @@ def refresh_dimensions(
     run_time: datetime | None = None,
     dimensions: Sequence[Table] = DIMENSIONS,
     check_lengths: bool = True,
-) -> list[DimensionRefresh]:
+) -> list[DimensionChange]:
     """Bring the dimensions up to date with the source, all of them or none.
 
     Only tables that change are rewritten, so a second run publishes nothing. Raises
     `NoValidDateError`, `LabelTooLongError` (unless `check_lengths` is off) or `ConstraintError`.
     """
-    seen = materialize(sightings(clean_observations(source), dimensions))
+    seen = sightings(clean_observations(source), dimensions)
     return refresh_from_sightings(
         seen, store, run_time or current_run_time(), dimensions, check_lengths
     )
 
 
+def refresh_report(changes: Sequence[DimensionChange], refreshed: Snapshot) -> DataFrame:
+    """Per dimension, the rows before a refresh, those it inserted and updated, and those after."""
+    sizes = dict(row_counts(refreshed, [change.table for change in changes]).collect())
+    rows = []
+    for change in changes:
+        name, inserted = change.table.name, change.inserted
+        rows.append((name, sizes[name] - inserted, inserted, change.updated, sizes[name]))
+    counts = "rows_before long, rows_inserted long, rows_updated long, rows_after long"
+    return literal_frame(refreshed.spark, rows, f"table_name string, {counts}")
+
+
 def reload_fact(source: DataFrame, store: TableStore, run_time: datetime | None = None) -> FactLoad:
     """Replace the whole fact with the source's rows, keyed by the published dimensions.
 

@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 from pricetide.errors import ConstraintError
 from pricetide.frames import literal_frame, named, union_all
 from pricetide.functions.predicates import present, too_long
-from pricetide.schema import DIM_DATE, DIMENSIONS, FACT, FOREIGN_KEYS, STAR_SCHEMA, Table
+from pricetide.schema import (
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIMENSIONS,
+    FACT,
+    FOREIGN_KEYS,
+    KEYED_DIMENSIONS,
+    LOOKUPS,
+    STAR_SCHEMA,
+    Table,
+)
 
 CONSTRAINT = ("table_name", "constraint_kind")
 
@@ -34,30 +44,35 @@ def _key_constraints(table: Table) -> dict[str, tuple[str, ...]]:
 
 def _key_value(table: Table, kind: str) -> list[Column]:
     """A row's value for one key constraint, in columns that fit every table."""
-    key = F.to_json(F.struct(*_key_constraints(table)[kind]))
+    key = F.array(*_key_constraints(table)[kind]).cast("array<string>")
     return named(table_name=F.lit(table.name), constraint_kind=F.lit(kind), key_value=key)
 
 
-def _repeats(keys: DataFrame) -> DataFrame:
-    counts = keys.groupBy(*keys.columns).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
-
-
-def _repeated_dimension_keys(
+def _dimension_key_values(
     warehouse: Mapping[str, DataFrame], dimensions: Sequence[Table]
 ) -> DataFrame:
-    def key_values(table: Table) -> DataFrame:
-        values = [F.struct(*_key_value(table, kind)) for kind in _key_constraints(table)]
-        return warehouse[table.name].select(F.inline(F.array(*values)))
+    """Each key value, with its row count and whether those rows have all required columns."""
+
+    def of(table: Table) -> DataFrame:
+        values = F.array(*(F.struct(*_key_value(table, kind)) for kind in _key_constraints(table)))
+        is_complete = present(*table.required_columns).alias("is_complete")
+        return warehouse[table.name].select(F.inline(values), is_complete)
 
-    return _repeats(union_all(key_values(table) for table in dimensions))
+    return (
+        union_all(map(of, dimensions))
+        .groupBy(*CONSTRAINT, "key_value")
+        .agg(F.count("*").alias("row_count"), F.bool_and("is_complete").alias("is_complete"))
+    )
 
 
 def repeated_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:
-    """Each primary or unique key value that is on more than one row, as JSON, with its row count."""
-    in_fact = _repeats(warehouse[FACT.name].select(FACT.key))
-    return _repeated_dimension_keys(warehouse, DIMENSIONS).unionByName(
-        in_fact.select(*_key_value(FACT, "primary"), "row_count")
+    """Each primary or unique key value that is on more than one row, with its row count."""
+    in_fact = warehouse[FACT.name].groupBy(FACT.key).agg(F.count("*").alias("row_count"))
+    return (
+        _dimension_key_values(warehouse, DIMENSIONS)
+        .drop("is_complete")
+        .unionByName(in_fact.select(*_key_value(FACT, "primary"), "row_count"))
+        .where(F.col("row_count") > 1)
     )
 
 
@@ -99,26 +114,30 @@ def column_violations(
 
 
 def _link(dimension: Table) -> list[Column]:
-    """A key of any dimension as two numbers, so that all six are checked in one pass."""
+    """A key of any dimension as two numbers, so that all six are checked in one join."""
     value = F.unix_date(dimension.key) if dimension == DIM_DATE else F.col(dimension.key)
     return named(link=F.lit(DIMENSIONS.index(dimension)), key_value=value.cast("long"))
 
 
-def _unmatched_foreign_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:
-    """Each foreign key value without a parent, null included, with its number of fact rows."""
-    links = F.array(*(F.struct(*_link(dimension)) for dimension in DIMENSIONS))
-    used = warehouse[FACT.name].select(F.inline(links)).groupBy("link", "key_value").count()
+def _orphaned_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    """Each foreign key value without a parent, with its number of fact rows. Null is no orphan."""
+
+    def usage(tables: Sequence[Table]) -> DataFrame:
+        combinations = warehouse[FACT.name].groupBy(*(table.key for table in tables)).count()
+        links = F.array(*(F.struct(*_link(table)) for table in tables))
+        return combinations.select(F.inline(links), "count")
+
+    # Each summary reads its own columns, and each shrinks well before its shuffle.
+    used = union_all(map(usage, ([DIM_DATE], [DIM_PRODUCT], LOOKUPS)))
     parents = union_all(warehouse[table.name].select(*_link(table)) for table in DIMENSIONS)
-    return used.join(parents, ["link", "key_value"], "left_anti").select(
-        F.get(F.lit(list(FOREIGN_KEYS)), "link").alias("foreign_key"),
-        "key_value",
-        F.col("count").alias("row_count"),
-    )
+    orphans = used.where(present("key_value")).join(parents, ["link", "key_value"], "left_anti")
+    foreign_key = F.get(F.lit(list(FOREIGN_KEYS)), "link").alias("foreign_key")
+    return orphans.groupBy(foreign_key, "key_value").agg(F.sum("count").alias("row_count"))
 
 
 def orphan_foreign_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:
-    """Per foreign key, the fact rows and the distinct values without a parent. Null is no orphan."""
-    orphans = _unmatched_foreign_keys(warehouse).where(present("key_value"))
+    """Per foreign key, the fact rows and the distinct values without a parent."""
+    orphans = _orphaned_keys(warehouse)
     counts = orphans.groupBy("foreign_key").agg(
         F.sum("row_count").alias("row_count"), F.count("*").alias("missing_key_count")
     )
@@ -126,8 +145,26 @@ def orphan_foreign_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     return every_key.join(counts, "foreign_key", "left").fillna(0)
 
 
+def unused_members(warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    """The products and lookup members that no fact row points to.
+
+    A refresh never deletes, so retired and misspelt members pile up in filter lists.
+    """
+
+    def of(table: Table) -> DataFrame:
+        used = warehouse[FACT.name].select(table.key).distinct()
+        columns = named(
+            table_name=F.lit(table.name),
+            member_key=F.col(table.key),
+            member_name=F.concat_ws(" - ", *table.natural_key),
+        )
+        return warehouse[table.name].join(used, table.key, "left_anti").select(*columns)
+
+    return union_all(map(of, KEYED_DIMENSIONS))
+
+
 def _key_blocks_with_repeats(fact: DataFrame) -> DataFrame:
-    """The blocks of 64 neighbouring row keys in which a key repeats or is null.
+    """The blocks of 64 neighbouring row keys in which a key repeats.
 
     A block's keys fold into the bits of one number before the shuffle. A load issues neighbouring
     keys, so this exact test moves a sixty-fourth of the rows that grouping by key would.
@@ -135,18 +172,14 @@ def _key_blocks_with_repeats(fact: DataFrame) -> DataFrame:
     key = F.col(FACT.key)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
     blocks = fact.groupBy(F.shiftright(key, 6)).agg(
-        (F.count("*") > F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))).alias("has_repeat")
+        (F.count(key) > F.bit_count(F.bit_or(bit))).alias("has_repeat")
     )
     return blocks.where("has_repeat")
 
 
-def _nulls(warehouse: Mapping[str, DataFrame], table: Table) -> DataFrame:
-    incomplete = warehouse[table.name].where(~present(*table.required_columns))
-    return incomplete.select(F.lit(f"{table.name} has a null in a required column"))
-
-
-def _raise_if_any(problems: Iterable[DataFrame]) -> None:
-    found = union_all(frame.toDF("problem") for frame in problems).distinct().collect()
+def _raise_if_any(*problems: DataFrame) -> None:
+    """Raise the distinct messages in these one-column frames, if there are any."""
+    found = union_all(frame.toDF("problem") for frame in problems).dropna().distinct().collect()
     if found:
         raise ConstraintError("; ".join(sorted(row.problem for row in found)))
 
@@ -155,23 +188,19 @@ def enforce_dimension_constraints(
     warehouse: Mapping[str, DataFrame], dimensions: Sequence[Table] = DIMENSIONS
 ) -> None:
     """Raise `ConstraintError` unless primary, unique and not-null constraints all hold."""
-    repeats = _repeated_dimension_keys(warehouse, dimensions)
-    _raise_if_any(
-        [
-            repeats.select(F.format_string("%s repeats a %s key", *CONSTRAINT)),
-            *(_nulls(warehouse, table) for table in dimensions),
-        ]
-    )
+    repeated = F.format_string("%s repeats a %s key", *CONSTRAINT)
+    incomplete = F.format_string("%s has a null in a required column", "table_name")
+    problem = F.when(F.col("row_count") > 1, repeated).when(~F.col("is_complete"), incomplete)
+    _raise_if_any(_dimension_key_values(warehouse, dimensions).select(problem))
 
 
 def enforce_fact_constraints(warehouse: Mapping[str, DataFrame]) -> None:
     """Raise `ConstraintError` unless the fact's primary, not-null and foreign keys all hold."""
     repeats = _key_blocks_with_repeats(warehouse[FACT.name])
-    orphans = _unmatched_foreign_keys(warehouse)
+    incomplete = warehouse[FACT.name].where(~present(*FACT.required_columns))
+    orphans = _orphaned_keys(warehouse)
     _raise_if_any(
-        [
-            repeats.select(F.lit(f"{FACT.name} repeats a primary key")),
-            orphans.select(F.format_string(f"{FACT.name}.%s has no parent", "foreign_key")),
-            _nulls(warehouse, FACT),
-        ]
+        repeats.select(F.lit(f"{FACT.name} repeats a primary key")),
+        incomplete.select(F.lit(f"{FACT.name} has a null in a required column")),
+        orphans.select(F.format_string(f"{FACT.name}.%s has no parent", "foreign_key")),
     )

@@ -9,7 +9,7 @@ from pricetide.functions.exact import total
 from pricetide.functions.periods import month_index, months_elapsed
 from pricetide.functions.predicates import filled, present
 from pricetide.operators.cleaning import ORIGINAL, clean_keeping_original, clean_observations
-from pricetide.operators.dimensions import products, sightings
+from pricetide.operators.dimensions import product_ranges
 from pricetide.operators.facts import resolve_keys
 from pricetide.schema import (
     DIM_PRODUCT,
@@ -72,7 +72,7 @@ def age_restatement(arrivals: DataFrame, warehouse: Mapping[str, DataFrame]) ->
     before it is joined.
     """
     old, new = F.col("old_first_seen_date"), F.col("new_first_seen_date")
-    arrived = products(sightings(clean_observations(arrivals), [DIM_PRODUCT]))
+    arrived = product_ranges(clean_observations(arrivals))
     moved = (
         warehouse[DIM_PRODUCT.name]
         .select("product_key", *PRODUCT, F.col("first_seen_date").alias("old_first_seen_date"))

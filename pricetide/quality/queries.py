@@ -46,6 +46,11 @@ def orphan_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.orphan_foreign_keys(DataFolder(spark, data_dir).warehouse())
 
 
+def unused_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored products and lookup members without a single fact row."""
+    return constraints.unused_members(DataFolder(spark, data_dir).warehouse())
+
+
 def raw_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows a fact load keeps, with and without refreshing the dimensions first."""
     data = DataFolder(spark, data_dir)
@@ -82,3 +87,13 @@ def label_case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_price_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated discounts that the prices do not bear out, per category and platform."""
     return source_checks.discount_price_mismatch(DataFolder(spark, data_dir).history())
+
+
+def implausible_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free and inflated prices per category, with the mean price with and without them."""
+    return source_checks.implausible_prices(DataFolder(spark, data_dir).history())
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's redelivered, late and undated rows."""
+    return source_checks.delivery_audit(DataFolder(spark, data_dir).arrivals())

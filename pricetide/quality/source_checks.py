@@ -2,16 +2,17 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.frames import named
-from pricetide.functions.exact import share
+from pricetide.functions.exact import mean, share, total
 from pricetide.functions.predicates import filled, present
-from pricetide.operators.cleaning import ORIGINAL, clean_keeping_original
-from pricetide.schema import FIGURE, LABELS, LISTING, MEASURES, SOURCE_COLUMNS
+from pricetide.operators.cleaning import ORIGINAL, clean_keeping_original, clean_observations
+from pricetide.schema import AMOUNT, FIGURE, LABELS, LISTING, MEASURES, SOURCE_COLUMNS
 
 CONVERTED_COLUMNS = ("date", *MEASURES)
+SECONDS_PER_DAY = 24 * 60 * 60
 
 
 def conversion_losses(raw: DataFrame) -> DataFrame:
@@ -57,11 +58,17 @@ def label_case_collisions(raw: DataFrame) -> DataFrame:
 
     The main spelling is the most frequent one, or the smallest of those that tie.
     """
+
+    def uses(labels: list[str]) -> DataFrame:
+        return raw.groupBy(*labels).count().unpivot("count", labels, "column_name", "text")
+
+    # The labels with few values are counted together, and only then taken apart.
+    few_valued = [label for label in LABELS if label != "model_name"]
     spellings = (
-        raw.select(*(F.trim(label).alias(label) for label in LABELS))
-        .unpivot([], list(LABELS), "column_name", "spelling")
-        .groupBy("column_name", "spelling")
-        .count()
+        uses(["model_name"])
+        .unionByName(uses(few_valued))
+        .groupBy("column_name", F.trim("text").alias("spelling"))
+        .agg(F.sum("count").alias("count"))
         .where(filled("spelling"))
     )
     # Under the Unicode collation, lower case does not depend on the locale of the machine.
@@ -97,3 +104,50 @@ def discount_price_mismatch(history: DataFrame, tolerance_pp: Decimal | int = 1)
             share(mismatch).rounded(FIGURE).alias("mismatch_pct"),
         )
     )
+
+
+def implausible_prices(history: DataFrame, launch_multiple: int = 2) -> DataFrame:
+    """Per category, the prices that cannot be real and what they do to the mean price.
+
+    A price is implausible if it is not positive, or above `launch_multiple` times a known launch
+    price, as after a slipped decimal point. Every mean in the reports includes such prices.
+    """
+    launch, price = F.col("launch_price_usd"), F.col("current_price_usd")
+    free = price <= 0
+    inflated = present("launch_price_usd") & (launch > 0) & (price > launch * launch_multiple)
+    reported, plausible = mean(price), mean(price, ~free & ~inflated)
+    return (
+        history.where(present("current_price_usd"))
+        .groupBy("product_category")
+        .agg(
+            F.count("*").alias("priced_rows"),
+            F.count_if(free).alias("free_rows"),
+            F.count_if(inflated).alias("inflated_rows"),
+            reported.rounded(AMOUNT).alias("avg_price_usd"),
+            plausible.rounded(AMOUNT).alias("plausible_avg_price_usd"),
+        )
+    )
+
+
+def delivery_audit(arrivals: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per delivery, its rows that came in an earlier delivery already, are late or have no date.
+
+    The load does not remove repeats, so a row that is delivered again counts twice. A row is late
+    if its date is more than `late_after_days` before the day of its delivery in UTC.
+    """
+    copies = arrivals.groupBy("delivered_at", *SOURCE_COLUMNS).count()
+    first_delivery = F.min("delivered_at").over(Window.partitionBy(*SOURCE_COLUMNS))
+    delivery_day = F.floor(F.unix_seconds("delivered_at") / SECONDS_PER_DAY)
+    delay = delivery_day - F.unix_date("date")
+    marked = copies.withColumn("came_before", first_delivery < F.col("delivered_at"))
+    return (
+        clean_observations(marked)
+        .groupBy("delivered_at")
+        .agg(
+            total("count").alias("row_count"),
+            total("count", F.col("came_before")).alias("redelivered_rows"),
+            total("count", delay > late_after_days).alias("late_rows"),
+            total("count", ~present("date")).alias("undated_rows"),
+            F.max(delay).alias("longest_delay_days"),
+        )
+    )

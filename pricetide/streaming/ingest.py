@@ -8,16 +8,9 @@ from pyspark.sql.types import StructType
 
 from pricetide.functions.predicates import filled, present, too_long
 from pricetide.operators.cleaning import ORIGINAL, clean_keeping_original, clean_observations
-from pricetide.operators.dimensions import product_changes, sightings
+from pricetide.operators.dimensions import dimension_changes, sightings
 from pricetide.plans.warehouse import create_missing_tables, current_run_time
-from pricetide.schema import (
-    ARRIVALS_SCHEMA,
-    DIM_PRODUCT,
-    HISTORY_SCHEMA,
-    LABEL_LIMITS,
-    PRODUCT,
-    REQUIRED_LABELS,
-)
+from pricetide.schema import ARRIVALS_SCHEMA, DIM_PRODUCT, HISTORY_SCHEMA, LABEL_LIMITS, REQUIRED_LABELS
 from pricetide.sources.store import TableStore, Transaction
 from pricetide.streaming.runner import publish_batches, resumable_writer
 
@@ -65,11 +58,10 @@ def upsert_products(
     create_missing_tables(store, [DIM_PRODUCT])
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        stored, seen = transaction[DIM_PRODUCT.name], sightings(batch, [DIM_PRODUCT])
-        changes = product_changes(stored, seen, run_time or current_run_time())
-        if not changes.isEmpty():
-            transaction.upsert(DIM_PRODUCT.name, changes.drop("is_new"), [DIM_PRODUCT.key])
+        seen, stamp = sightings(batch, [DIM_PRODUCT]), run_time or current_run_time()
+        (change,) = dimension_changes(transaction, seen, stamp, [DIM_PRODUCT])
+        if not change.is_empty:
+            transaction.upsert(DIM_PRODUCT.name, change.rows, [DIM_PRODUCT.key])
 
     storable = clean_observations(arrivals).where(~too_long(DIM_PRODUCT.length_limits))
-    rows = storable.select("date", *PRODUCT)
-    return publish_batches(rows, store, DIM_PRODUCT.name, apply_batch, every, "append")
+    return publish_batches(storable, store, DIM_PRODUCT.name, apply_batch, every, "append")
