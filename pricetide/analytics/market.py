@@ -162,7 +162,7 @@ def month_over_month(monthly: DataFrame) -> DataFrame:
 
 
 def monthly_price_change(history: DataFrame) -> DataFrame:
-    """Monthly means per category with their changes. Undated rows form a month before all others."""
+    """Monthly means per category with their changes. Undated rows form the very first month."""
     return month_over_month(monthly_means(history)).orderBy("product_category", "month_start")
 
 

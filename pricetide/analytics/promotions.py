@@ -126,6 +126,7 @@ def event_price_vs_prior(history: DataFrame, lookback_days: int = 30) -> DataFra
     latest = F.last(F.when(ordinary, F.struct("date", "price")), ignorenulls=True).over(so_far)
     is_recent = F.datediff("date", "latest.date") <= lookback_days
     price, prior = F.col("price"), F.when(is_recent, F.col("latest.price"))
+    change = percentage(F.sum(price - prior), F.sum(prior))
     return (
         with_listing_hash(offers)
         .withColumn("latest", latest)
@@ -135,7 +136,7 @@ def event_price_vs_prior(history: DataFrame, lookback_days: int = 30) -> DataFra
             F.count("*").alias("event_offers"),
             F.count(prior).alias("matched_offers"),
             F.count_if(price >= prior).alias("not_cheaper_offers"),
-            percentage(F.sum(price - prior), F.sum(prior)).rounded(AMOUNT).alias("price_change_pct"),
+            change.rounded(AMOUNT).alias("price_change_pct"),
         )
     )
 

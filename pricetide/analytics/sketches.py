@@ -64,7 +64,7 @@ def active_listings(monthly_sketches: DataFrame) -> DataFrame:
 
 
 def approx_lifecycle_quantiles(warehouse: Mapping[str, DataFrame]) -> DataFrame:
-    """The spread of discounts per category and age bucket. Each quantile is a discount that occurs."""
+    """Discount quantiles per category and age bucket. Each is a discount that occurs there."""
     rows = lookup(
         warehouse[FACT.name].where(has_age() & present("discount_pct")),
         warehouse[DIM_PRODUCT.name].select("product_key", "product_category"),

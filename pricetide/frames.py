@@ -28,7 +28,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def literal_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+def literal_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A handful of rows, such as a job's report, as a DataFrame that needs no Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -1,8 +1,8 @@
 """Means, shares and changes that are exact until they are rounded once, half away from zero.
 
 Rounded means feed ranks, thresholds and month-over-month changes, so an error in the last digit
-changes answers. Spark's `avg` and decimal division both round on their own, and a later cast would
-then round a second time. A `Ratio` keeps numerator and denominator apart until the end.
+changes answers. The results of Spark's `avg` and decimal division are rounded already, so casting
+them means rounding twice. A `Ratio` keeps numerator and denominator apart until the end.
 """
 
 from __future__ import annotations

@@ -66,7 +66,8 @@ def discount_moments() -> dict[str, Column]:
 def _arm(side: WindowSpec) -> Column:
     """Sums over the ages on one side of a knee, in terms of their distance from it."""
     knee, rows, excess = F.col(AGE).cast("long"), F.col("rows"), F.col("excess")
-    count, first, second = (F.sum(term).over(side) for term in (rows, rows * knee, rows * knee * knee))
+    moments = (rows, rows * knee, rows * knee * knee)
+    count, first, second = (F.sum(moment).over(side) for moment in moments)
     return F.struct(
         *named(
             ages=F.count("*").over(side) - 1,
@@ -114,7 +115,9 @@ def fit_knees(ages: DataFrame) -> DataFrame:
         )
     )
     error = F.col("variation") - slope_before * before.response - slope_after * after.response
-    fits = arms.withColumns({"fit": F.when(is_candidate, fit), "error": F.when(is_candidate, error)})
+    fits = arms.withColumns(
+        {"fit": F.when(is_candidate, fit), "error": F.when(is_candidate, error)}
+    )
 
     least = F.min("error").over(category)
     margin = F.abs(least) * TIE_TOLERANCE + (1 + F.col("variation")) * NOISE_TOLERANCE
@@ -133,4 +136,5 @@ def markdown_phase_onset(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     of those that tie. It is null for a category seen at too few ages.
     """
     usable = has_age() & present("discount_pct")
-    return fit_knees(fact_totals(warehouse, ["product_category", AGE], usable, **discount_moments()))
+    ages = fact_totals(warehouse, ["product_category", AGE], usable, **discount_moments())
+    return fit_knees(ages)

@@ -48,17 +48,16 @@ class _Split(NamedTuple):
 def _split(history: DataFrame, source: str, outcome: Column, cutoff: date) -> _Split:
     """The training rows, and the later rows summed up per offer, both with the product's age."""
     rows = history.where(present(*OFFER, source)).select(*OFFER, outcome.alias("outcome"))
-    launches = materialize_as_table(
-        history.where(present("date", *PRODUCT)).groupBy(*PRODUCT).agg(F.min("date").alias("launch")),
-        "launches",
-    )
+    products = history.where(present("date", *PRODUCT)).groupBy(*PRODUCT)
+    launches = materialize_as_table(products.agg(F.min("date").alias("launch")), "launches")
 
     def with_age(dated: DataFrame) -> DataFrame:
         return lookup(dated, launches, PRODUCT).withColumn("age", months_elapsed("launch", "date"))
 
     later = F.col("date") >= F.lit(cutoff)
     totals = named(row_count=F.count("*"), outcome_sum=F.sum("outcome"))
-    return _Split(with_age(rows.where(~later)), with_age(rows.where(later).groupBy(*OFFER).agg(*totals)))
+    offers = rows.where(later).groupBy(*OFFER).agg(*totals)
+    return _Split(with_age(rows.where(~later)), with_age(offers))
 
 
 def _years_past(age: int) -> Column:

@@ -37,7 +37,7 @@ def _timing(cells: DataFrame, steep_slope_pp: float) -> DataFrame:
 
 
 def _responses(cells: DataFrame) -> DataFrame:
-    """Each placement's lift over ordinary rows of the same market and age bucket, with its error."""
+    """Each placement's lift over ordinary rows of its market and age bucket, with its error."""
     staged = _added_up(cells.withColumn("stage", age_bucket(F.col(AGE))), *PLACEMENT, "stage")
     market, stratum = Window.partitionBy(*MARKET), Window.partitionBy(*MARKET, "stage")
     count, total, squares = (

@@ -1,7 +1,6 @@
 """Generalised linear models over labels, fitted with MLlib and applied as a column expression."""
 
 from collections.abc import Sequence
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +8,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.frames import literal_map
+
 # A label needs this share of the rows to get a coefficient of its own. That bounds the size of the
 # model however many labels there are; rarer and unseen labels are predicted from the other terms.
 MIN_LABEL_SHARE = 0.0025
@@ -50,7 +51,9 @@ def fit_linear_predictor(
         return F.lit(None).cast("double")
 
     def indicators(term: Term, labels: list[str]) -> Column:
-        return F.transform(F.lit(labels), lambda own: (own == term.label).cast("double") * term.scale)
+        return F.transform(
+            F.lit(labels), lambda label: F.when(label == term.label, term.scale).otherwise(0.0)
+        )
 
     features = array_to_vector(F.concat(*(indicators(term, labels) for term, labels in used)))
     model = GeneralizedLinearRegression(
@@ -60,6 +63,6 @@ def fit_linear_predictor(
     predictor = F.lit(model.intercept)
     coefficients = iter(model.coefficients.toArray().tolist())
     for term, labels in used:
-        by_label = F.map_from_arrays(F.lit(labels), F.lit(list(islice(coefficients, len(labels)))))
+        by_label = literal_map({label: next(coefficients) for label in labels}, "double")
         predictor += F.coalesce(by_label[term.label], F.lit(0.0)) * term.scale
     return predictor

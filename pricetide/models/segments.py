@@ -85,7 +85,8 @@ def _replenished(profiles: DataFrame, centres: list[Point], segments: int) -> li
     """The centres, with each one that lost all members replaced by the most outlying profile."""
     while len(centres) < segments:
         remoteness = F.array_min(F.array(*map(_squared_distance, centres)))
-        centres.append(tuple(profiles.select(*PROFILE).orderBy(remoteness.desc(), *PROFILE).first()))
+        outlier = profiles.select(*PROFILE).orderBy(remoteness.desc(), *PROFILE).first()
+        centres.append(tuple(outlier))
     return centres
 
 

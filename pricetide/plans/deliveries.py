@@ -100,6 +100,7 @@ def product_changes_between(
         after[DIM_PRODUCT.name]
         .join(earlier, "product_key", "left")
         .join(facts, "product_key", "left")
-        .select(*PRODUCT, *SEEN_RANGE, change_kind.alias("change_kind"), "fact_rows", "age_month_sum")
+        .withColumn("change_kind", change_kind)
+        .select(*PRODUCT, *SEEN_RANGE, "change_kind", "fact_rows", "age_month_sum")
         .fillna(0)
     )

@@ -33,7 +33,7 @@ class _CrashesInFact(TableStore):
 
 
 class _CrashesInDimensions(_CrashesInFact):
-    """Dies when the changed dimensions are on disk but not published; in the fact if none changed."""
+    """Dies when changed dimensions are written but not published; without any, in the fact."""
 
     def commit(self, transaction: Transaction) -> None:
         raise _Crash

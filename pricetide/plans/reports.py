@@ -92,13 +92,13 @@ def findings(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     )
     erosion = lifecycle.early_late_erosion(warehouse)
     phases = ("early_discount_pct", "late_discount_pct", "early_price_usd", "late_price_usd")
-    lift = event_lift.event_lift_overall(warehouse)
+    lift = event_lift.event_lift_overall(warehouse).drop("event_rows", "non_event_rows")
     return union_all(
         [
             _metrics("overview", kpis, *kpis.columns),
             _metrics("overview", stock, *stock.columns),
             _metrics("lifecycle", erosion, *phases),
-            _metrics("events", lift, "event_discount_pct", "non_event_discount_pct", "event_lift_pp"),
+            _metrics("events", lift, *lift.columns),
             _metrics("events", event_lift.event_coverage(warehouse), "event_coverage_pct"),
         ]
     )

@@ -77,7 +77,7 @@ def repeated_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def key_constraint_summary(warehouse: Mapping[str, DataFrame], repeated: DataFrame) -> DataFrame:
-    """One row per primary and unique key, also where it holds, from the result of `repeated_keys`."""
+    """One row per primary and unique key, also where it holds, given the `repeated_keys`."""
     constraints = literal_frame(
         repeated.sparkSession,
         [(table.name, kind) for table in STAR_SCHEMA for kind in _key_constraints(table)],

@@ -31,11 +31,12 @@ def column_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in required columns and over-long labels, in stored tables and in arriving rows."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse()
+    fact, products = warehouse[FACT.name], warehouse[DIM_PRODUCT.name]
     violations = constraints.column_violations
     return union_all(
         [
-            violations(FACT.name, warehouse[FACT.name], FOREIGN_KEYS),
-            violations(DIM_PRODUCT.name, warehouse[DIM_PRODUCT.name], (), DIM_PRODUCT.length_limits),
+            violations(FACT.name, fact, FOREIGN_KEYS),
+            violations(DIM_PRODUCT.name, products, length_limits=DIM_PRODUCT.length_limits),
             violations(ARRIVALS, data.arrivals(), ("date", *REQUIRED_LABELS), LABEL_LIMITS),
         ]
     )

@@ -84,7 +84,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
 
 class Transaction(Snapshot):
-    """The next version while it is being written. It reads its own writes, so they can be checked."""
+    """The next version while it is being written. It reads its own writes, for checking them."""
 
     def __init__(self, store: TableStore, base: Snapshot) -> None:
         super().__init__(store.spark, base.stored, base.version + 1)

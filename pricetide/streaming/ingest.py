@@ -10,7 +10,13 @@ from pricetide.functions.predicates import filled, present, too_long
 from pricetide.operators.cleaning import ORIGINAL, clean_keeping_original, clean_observations
 from pricetide.operators.dimensions import dimension_changes, sightings
 from pricetide.plans.warehouse import create_missing_tables, current_run_time
-from pricetide.schema import ARRIVALS_SCHEMA, DIM_PRODUCT, HISTORY_SCHEMA, LABEL_LIMITS, REQUIRED_LABELS
+from pricetide.schema import (
+    ARRIVALS_SCHEMA,
+    DIM_PRODUCT,
+    HISTORY_SCHEMA,
+    LABEL_LIMITS,
+    REQUIRED_LABELS,
+)
 from pricetide.sources.store import TableStore, Transaction
 from pricetide.streaming.runner import publish_batches, resumable_writer
 
@@ -22,7 +28,9 @@ INGESTED_SCHEMAS = {
 }
 
 
-def ingest_arrivals(arrivals: DataFrame, root: str, every: str | None = None) -> list[StreamingQuery]:
+def ingest_arrivals(
+    arrivals: DataFrame, root: str, every: str | None = None
+) -> list[StreamingQuery]:
     """Append each arriving row exactly once to one of two tables under `root`.
 
     Rows that the warehouse can take go to `observations`, cleaned. Those with no valid date, a

@@ -14,7 +14,9 @@ from pricetide.sources.store import TableStore, Transaction
 CHECKPOINTS_FOLDER = "_checkpoints"
 
 
-def resumable_writer(stream: DataFrame, root: str, name: str, every: str | None) -> DataStreamWriter:
+def resumable_writer(
+    stream: DataFrame, root: str, name: str, every: str | None
+) -> DataStreamWriter:
     """A writer that carries on where the last run of `name` under `root` stopped.
 
     It looks for new rows at the interval `every`, such as `5 minutes`. Without one it processes

@@ -18,7 +18,7 @@ STORED_AT = datetime(2024, 1, 1, tzinfo=UTC)
 
 COMMON_LABELS = {
     "product_category": ["Phone", "Cases, Bands"],
-    "model_name": ["Alpha", 'Beta 13"', "Émeraude", "Gamma", "～ wide", "\U0001f4f1 astral"],
+    "model_name": ["Alpha", 'Beta 13"', "Émeraude", "Gamma", "\uff5e wide", "\U0001f4f1 astral"],
     "platform": ["Amazon", "Flipkart", "Corner Shop"],
     "condition": ["New", "New", "Used"],
     "sale_event": ["None", "None", "None", "Spring Sale", "Fête"],
@@ -31,8 +31,9 @@ DAYS = [
 ]
 BAD_DATES = [None, "", "soon", "2023-02-29", "2021-3-04", "2021-03", "2021-03-04T", "0000-01-01"]
 OTHER_DATES = ["2021/03/04", "20210304", "03/04/2021", "13/01/2021", "2021-03-04\n", " 2019-05-05 "]
-ODD_NUMBERS = [None, "", " ", "-", ".", "n/a", "$5", "1,299.00", "1e2", "12%", "1.2.3", "+-1", "- 1"]
-EDGE_NUMBERS = ["5\t", "５", " +.5 ", "7.", "-0.005", "19.99495", "99.995", "007", "9" * 40]
+ODD_NUMBERS = [None, "", " ", "-", ".", "n/a", "$5", "1,299.00", "1e2", "12%", "1.2.3"]
+MISPLACED_SIGNS = ["+-1", "- 1"]
+EDGE_NUMBERS = ["5\t", "\uff15", " +.5 ", "7.", "-0.005", "19.99495", "99.995", "007", "9" * 40]
 NUMBERS = {
     "launch_price_usd": ["100.00", "100.00", "300.00", "0.00"],
     "launch_price_inr": ["8300.00"],
@@ -47,7 +48,7 @@ AGES = [None, -1, 0, 1, 6, 7, 12, 13, 24, 25, 35, 36, 36, 37, 60]
 
 def _label(rng: random.Random, column: str) -> str | None:
     label = rng.choice(COMMON_LABELS[column])
-    spoilt = [None, "", "  ", f" {label} ", label.upper(), f"{label}\t", f"{label} "]
+    spoilt = [None, "", "  ", f" {label} ", label.upper(), f"{label}\t", f"{label}\u00a0"]
     if column == "sale_event":
         spoilt.append("No Event")
     return rng.choice(spoilt) if rng.random() < 0.08 else label
@@ -66,9 +67,11 @@ def _history_row(rng: random.Random) -> dict:
 
 def _raw_row(rng: random.Random) -> dict:
     row = {column: _label(rng, column) for column in schema.LABELS}
-    row["date"] = rng.choice(BAD_DATES + OTHER_DATES if rng.random() < 0.15 else list(map(str, DAYS)))
+    is_odd = rng.random() < 0.15
+    row["date"] = rng.choice(BAD_DATES + OTHER_DATES) if is_odd else str(rng.choice(DAYS))
+    unusual = ODD_NUMBERS + MISPLACED_SIGNS + EDGE_NUMBERS
     for name, choices in NUMBERS.items():
-        row[name] = rng.choice(ODD_NUMBERS + EDGE_NUMBERS if rng.random() < 0.3 else choices)
+        row[name] = rng.choice(unusual if rng.random() < 0.3 else choices)
     return row
 
 

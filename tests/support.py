@@ -14,6 +14,9 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StructType
 
 from pricetide import schema
 from pricetide.frames import literal_frame
+from pricetide.operators.joins import BROADCAST_LIMIT_SETTING
+
+NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 MONDAY = datetime(2026, 1, 5, tzinfo=UTC)
 TUESDAY = datetime(2026, 1, 6, tzinfo=UTC)
@@ -77,7 +80,8 @@ def star(
     """A fact and the named dimensions, whose members get the keys 1, 2 and so on."""
     tables = {schema.FACT.name: _frame(spark, schema.FACT.schema, FACT_ROW, facts)}
     for table in schema.KEYED_DIMENSIONS:
-        labels = [(name,) if isinstance(name, str) else name for name in members.get(table.name, [])]
+        names = members.get(table.name, [])
+        labels = [(name,) if isinstance(name, str) else name for name in names]
         records = [dict(zip(table.columns, (key, *own))) for key, own in enumerate(labels, start=1)]
         tables[table.name] = _frame(spark, table.schema, {"created_at": MONDAY}, records)
     return tables

@@ -3,14 +3,11 @@
 import pytest
 
 from pricetide.catalog import equivalent_sql, named_queries
-from pricetide.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import NO_BROADCAST, assert_same_table, run_sql, settings
 
 QUERIES = named_queries()
 SQL = equivalent_sql()
 
-NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("folder_fixture", ["sample_folder", "awkward_folder"])

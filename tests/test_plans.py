@@ -1,0 +1,43 @@
+"""Properties of physical plans that decide whether a query survives a large input."""
+
+import re
+
+import pytest
+
+from pricetide.analytics import queries as analytics
+from pricetide.catalog import named_queries
+from pricetide.operators.queries import fact_key_lookup
+from tests.support import NO_BROADCAST, physical_plan, settings
+
+ANALYSES = [query for query in named_queries().values() if query.__module__ == analytics.__name__]
+
+
+@pytest.mark.parametrize("query", ANALYSES)
+def test_analyses_stay_in_the_jvm_and_join_only_on_keys(spark, sample_folder, query):
+    plan = physical_plan(query(spark, sample_folder))
+    assert not re.search("Python|Pandas|Arrow|CartesianProduct|NestedLoopJoin", plan)
+    assert "price_inr" not in plan
+
+
+def test_resolving_keys_against_small_dimensions_shuffles_nothing(spark, sample_folder):
+    assert not re.search(r"\bExchange\b", physical_plan(fact_key_lookup(spark, sample_folder)))
+
+
+def test_a_large_dimension_is_joined_only_after_the_fact_is_summed_up(spark, sample_folder):
+    with settings(spark, NO_BROADCAST):
+        plan = physical_plan(analytics.lifecycle_price_index(spark, sample_folder))
+    assert "Broadcast" not in plan
+    assert "HashAggregate" in plan.partition("SortMergeJoin")[2]
+
+
+@pytest.mark.parametrize(
+    ("query", "pushed_filter"),
+    [
+        (analytics.category_retention_gap, "EqualTo(product_age_month,36)"),
+        (analytics.controlled_event_lift, "EqualTo(sale_event,None)"),
+        (analytics.platform_same_day_gap, "In(platform, [Amazon,Flipkart])"),
+    ],
+)
+def test_filters_reach_the_scan(spark, sample_folder, query, pushed_filter):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert pushed_filter in physical_plan(query(spark, sample_folder))
