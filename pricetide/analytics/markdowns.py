@@ -48,6 +48,11 @@ def milestones(days: DataFrame) -> DataFrame:
     )
 
 
+def markdown_date_column(threshold: int) -> str:
+    """The name under which the first marked-down date is reported."""
+    return f"first_{threshold}pct_discount_date"
+
+
 def describe_milestones(products: DataFrame, threshold: int = MARKDOWN_PCT) -> DataFrame:
     """The `milestones` with durations and a status, in columns named after the threshold."""
     first_seen, markdown = F.col("first_seen_date"), F.col("markdown_date")
@@ -57,7 +62,7 @@ def describe_milestones(products: DataFrame, threshold: int = MARKDOWN_PCT) -> D
     return products.select(
         *PRODUCT,
         first_seen,
-        markdown.alias(f"first_{threshold}pct_discount_date"),
+        markdown.alias(markdown_date_column(threshold)),
         F.datediff(markdown, first_seen).alias(f"day_to_{threshold}pct_discount"),
         months_elapsed(first_seen, markdown).alias(f"month_to_{threshold}pct_discount"),
         status.alias("markdown_status"),

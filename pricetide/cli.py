@@ -1,159 +1,89 @@
 """Load a retail price warehouse, report on it, and keep its tables current from streams."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetide import jobs
 from pricetide.catalog import named_queries
 from pricetide.errors import PricetideError
-from pricetide.plans import deliveries, reports, warehouse
-from pricetide.quality.constraints import row_counts
-from pricetide.schema import (
-    ARRIVALS_SCHEMA,
-    DIMENSIONS,
-    HISTORY_SCHEMA,
-    SOURCE_COLUMNS,
-    STAR_SCHEMA,
-)
+from pricetide.schema import DIMENSIONS
 from pricetide.session import build_session
-from pricetide.sources.observations import SOURCE_FORMATS, read_source, stream_source
+from pricetide.sources.observations import SOURCE_FORMATS
 from pricetide.sources.store import TableStore
-from pricetide.streaming import ingest, monitors
-from pricetide.streaming.runner import await_all
 
 logger = logging.getLogger(__name__)
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
-
-# Each stream that keeps a table of a store current, with the schema of the files that it reads.
-STREAMS = {
-    "products": (ingest.upsert_products, ARRIVALS_SCHEMA),
-    "latest-prices": (monitors.track_latest_prices, ARRIVALS_SCHEMA),
-    "event-stockouts": (monitors.track_event_stockouts, HISTORY_SCHEMA),
-    "monthly-changes": (monitors.track_monthly_changes, HISTORY_SCHEMA),
-    "markdowns": (monitors.track_markdowns, HISTORY_SCHEMA),
-}
-
-OPTIONS = {
-    "--source": {"required": True, "help": "path of the observations, or a catalog table"},
-    "--arrivals": {"required": True, "help": "new observations, with a delivered_at column"},
-    "--format": {"choices": SOURCE_FORMATS, "default": "parquet", "help": "format of --source"},
-    "--store": {"required": True, "help": "folder of the published tables"},
-    "--only": {"nargs": "+", "choices": [table.name for table in DIMENSIONS]},
-    "--every": {"help": "keep running at this interval, such as '5 minutes'"},
-    "--data": {"required": True, "help": "folder that holds each table as <name>.parquet"},
-    "--output": {"help": "write the whole result to this new folder, as Parquet"},
-    "stream": {"choices": list(STREAMS)},
-    "table": {},
-    "name": {"choices": list(named_queries()), "metavar": "name"},
-}
-
-
-def _source(
-    spark: SparkSession, args: argparse.Namespace, columns: Sequence[str] = SOURCE_COLUMNS
-) -> DataFrame:
-    return read_source(spark, args.source, args.format, columns)
-
-
-def _arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_source(spark, args.arrivals, columns=ARRIVALS_SCHEMA.names)
-
-
-def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Create missing tables, refresh the dimensions and rebuild the fact."""
-    source, store = _source(spark, args), TableStore(spark, args.store)
-    warehouse.load_warehouse(source, store)
-    return row_counts(store.snapshot(), STAR_SCHEMA)
-
-
-def refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Refresh all dimensions, or only some, and leave the fact as it is."""
-    source, store = _source(spark, args), TableStore(spark, args.store)
-    tables = [table for table in DIMENSIONS if not args.only or table.name in args.only]
-    changes = warehouse.refresh_dimensions(source, store, dimensions=tables)
-    return warehouse.refresh_report(changes, store.snapshot())
-
-
-def refresh_per_delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Refresh the dimensions from each delivery in turn, rolling back those that fail."""
-    return deliveries.refresh_per_delivery(_arrivals(spark, args), TableStore(spark, args.store))
 
-
-def load_new_data(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load the source together with new arrivals, setting aside those that cannot be stored."""
-    store = TableStore(spark, args.store)
-    deliveries.load_new_data(_source(spark, args), _arrivals(spark, args), store)
-    return row_counts(store.snapshot(), STAR_SCHEMA)
-
-
-def analyst_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Publish the answers to the seven analyst questions over a typed source."""
-    history = _source(spark, args, reports.ANALYST_COLUMNS)
-    answers = reports.publish_analyst_report(history, TableStore(spark, args.store))
-    return reports.control_totals(answers)
-
-
-def findings_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load the warehouse and publish its headline figures."""
-    return reports.publish_findings(_source(spark, args), TableStore(spark, args.store))
-
-
-def ingest_arrivals(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream arrivals into a table of typed observations and a quarantine."""
-    arrivals = stream_source(spark, args.arrivals, ARRIVALS_SCHEMA)
-    await_all(*ingest.ingest_arrivals(arrivals, args.store, args.every))
-
-
-def track(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a table current from the Parquet files that appear in the source folder."""
-    start, schema = STREAMS[args.stream]
-    rows = stream_source(spark, args.source, schema)
-    await_all(start(rows, TableStore(spark, args.store), args.every))
-
-
-def show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def show(spark: SparkSession, store: str, table: str) -> DataFrame:
     """Show or export a published table."""
-    return TableStore(spark, args.store).read(args.table)
+    return TableStore(spark, store).read(table)
 
 
-def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+def superseded(spark: SparkSession, store: str) -> None:
     """List the folders of a store that its current tables no longer use."""
-    print(*TableStore(spark, args.store).superseded_folders(), sep="\n")
+    for folder in TableStore(spark, store).superseded_folders():
+        print(folder)
 
 
-def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     """Run a named query over a data folder."""
-    return named_queries()[args.name](spark, args.data)
-
-
-COMMANDS: dict[Command, tuple[str, ...]] = {
-    load: ("--source", "--format", "--store"),
-    refresh: ("--source", "--format", "--store", "--only"),
-    refresh_per_delivery: ("--arrivals", "--store", "--output"),
-    load_new_data: ("--source", "--format", "--arrivals", "--store"),
-    analyst_report: ("--source", "--format", "--store"),
-    findings_report: ("--source", "--format", "--store"),
-    ingest_arrivals: ("--arrivals", "--store", "--every"),
-    track: ("stream", "--source", "--store", "--every"),
-    show: ("table", "--store", "--output"),
-    superseded: ("--store",),
-    query: ("name", "--data", "--output"),
+    return named_queries()[name](spark, data)
+
+
+COMMANDS = (
+    jobs.load,
+    jobs.refresh,
+    jobs.refresh_per_delivery,
+    jobs.load_new_data,
+    jobs.analyst_report,
+    jobs.findings_report,
+    jobs.ingest_arrivals,
+    jobs.track,
+    show,
+    superseded,
+    query,
+)
+
+# Each parameter of a command becomes the option of the same name.
+OPTIONS = {
+    "source": {"help": "path of the observations, or the name of a catalog table"},
+    "source_format": {"choices": SOURCE_FORMATS},
+    "arrivals": {"help": "Parquet files of new observations, with a delivered_at column"},
+    "store": {"help": "folder of the published tables"},
+    "run_time": {"type": datetime.fromisoformat, "help": "audit time of new rows; now by default"},
+    "only": {"nargs": "+", "choices": [table.name for table in DIMENSIONS]},
+    "stream": {"choices": list(jobs.STREAMS)},
+    "every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
+    "table": {"help": "name of a published table"},
+    "name": {"choices": list(named_queries()), "metavar": "QUERY"},
+    "data": {"help": "folder that holds each table as <name>.parquet"},
 }
 
 
+def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
+    signature = inspect.signature(command)
+    for name, parameter in list(signature.parameters.items())[1:]:
+        required = parameter.default is parameter.empty
+        flag = f"--{name.replace('_', '-')}"
+        parser.add_argument(flag, required=required, default=argparse.SUPPRESS, **OPTIONS[name])
+    if signature.return_annotation is DataFrame:
+        parser.add_argument("--output", help="write the result to this new folder, as Parquet")
+        parser.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
+    parser.set_defaults(command=command)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricetide", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
-    parser.add_argument("--rows", type=int, default=50, help="how many rows of a result to print")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command, options in COMMANDS.items():
-        name = command.__name__.replace("_", "-")
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command, output=None)
-        for option in options:
-            subparser.add_argument(option, **OPTIONS[option])
+    for command in COMMANDS:
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        _describe(subparsers.add_parser(name, help=summary, description=summary), command)
     return parser
 
 
@@ -162,12 +92,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pricetide").setLevel(logging.INFO)
+    options = {name: value for name, value in vars(args).items() if name in OPTIONS}
     try:
-        result = args.command(build_session(args.master), args)
+        result = args.command(build_session(args.master), **options)
     except PricetideError as error:
         logger.error("%s", error)
         return 1
-    if args.output:
+    if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
         result.show(args.rows, truncate=40)

@@ -21,6 +21,10 @@ class ConstraintError(PricetideError):
     """A table breaks a primary, unique, not-null or foreign key constraint."""
 
 
+class MissingTableError(PricetideError, KeyError):
+    """A store has no published table of this name."""
+
+
 class ConcurrentWriteError(PricetideError):
     """Another writer published to the same store first."""
 

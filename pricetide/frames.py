@@ -1,6 +1,7 @@
 """Small ways of building and combining DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -17,10 +18,9 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def literal_map(values: Mapping[str, int | float], value_type: str) -> Column:
-    """A small dictionary as a constant map column."""
-    keys = F.lit(list(values)).cast("array<string>")
-    return F.map_from_arrays(keys, F.lit(list(values.values())).cast(f"array<{value_type}>"))
+def constant(value: list | dict, kind: str) -> Column:
+    """A small list or dictionary as a literal. It travels in one call, not one per element."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

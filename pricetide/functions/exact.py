@@ -55,7 +55,7 @@ class Ratio:
 
     def as_double(self) -> Column:
         """The quotient in floating point, for statistical work."""
-        return F.try_divide(self.numerator.cast("double"), self.denominator)
+        return F.try_divide(self.numerator, self.denominator).cast("double")
 
     def _whole_quotient(self, dividend: Column) -> Column:
         return F.call_function("div", dividend, self.denominator)

@@ -48,11 +48,12 @@ class _Split(NamedTuple):
 def _split(history: DataFrame, source: str, outcome: Column, cutoff: date) -> _Split:
     """The training rows, and the later rows summed up per offer, both with the product's age."""
     rows = history.where(present(*OFFER, source)).select(*OFFER, outcome.alias("outcome"))
-    products = history.where(present("date", *PRODUCT)).groupBy(*PRODUCT)
-    launches = materialize_as_table(products.agg(F.min("date").alias("launch")), "launches")
+    first_dates = rows.groupBy(*PRODUCT).agg(F.min("date").alias("first_seen_date"))
+    first_seen = materialize_as_table(first_dates, "first_seen")
+    age = months_elapsed("first_seen_date", "date")
 
     def with_age(dated: DataFrame) -> DataFrame:
-        return lookup(dated, launches, PRODUCT).withColumn("age", months_elapsed("launch", "date"))
+        return lookup(dated, first_seen, PRODUCT).withColumn("age", age)
 
     later = F.col("date") >= F.lit(cutoff)
     totals = named(row_count=F.count("*"), outcome_sum=F.sum("outcome"))

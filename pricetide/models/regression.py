@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.frames import literal_map
+from pricetide.frames import constant
 
 # A label needs this share of the rows to get a coefficient of its own. That bounds the size of the
 # model however many labels there are; rarer and unseen labels are predicted from the other terms.
@@ -63,6 +63,6 @@ def fit_linear_predictor(
     predictor = F.lit(model.intercept)
     coefficients = iter(model.coefficients.toArray().tolist())
     for term, labels in used:
-        by_label = literal_map({label: next(coefficients) for label in labels}, "double")
+        by_label = constant({label: next(coefficients) for label in labels}, "map<string, double>")
         predictor += F.coalesce(by_label[term.label], F.lit(0.0)) * term.scale
     return predictor

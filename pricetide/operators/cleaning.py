@@ -14,31 +14,42 @@ UNREADABLE = "unreadable"
 ORIGINAL = "original"
 
 
-def clean_observations(
+def convert_values(
     source: DataFrame,
     date_layouts: Sequence[str] = (ISO_DATE,),
     discount_type: DecimalType = FIGURE,
 ) -> DataFrame:
-    """Trim the labels and convert the date and the measures; what cannot be read becomes null.
+    """Give the date and the measures their declared types; what cannot be read becomes null.
 
-    No row is dropped, because each consumer has its own idea of a usable row. An empty sale event
-    becomes null, other empty labels stay empty, and further columns pass through. Columns that are
-    typed already are only cast, so cleaning twice changes nothing.
+    Columns that are not text are only cast, and all other columns pass through.
     """
-    text_columns = {field.name for field in source.schema if isinstance(field.dataType, StringType)}
 
     def converted(name: str, kind: DataType) -> Column:
-        if name not in text_columns:
+        if not isinstance(source.schema[name].dataType, StringType):
             return F.col(name).try_cast(kind)
         if isinstance(kind, DateType):
             return F.coalesce(*(parse_date(F.col(name), layout) for layout in date_layouts))
         return parse_number(F.col(name), kind)
 
     types = {"date": DateType(), **MEASURE_TYPES, "discount_pct": discount_type}
-    columns = {name: converted(name, kind) for name, kind in types.items()}
-    columns |= {label: F.trim(label) for label in LABELS}
-    columns["sale_event"] = F.nullif(columns["sale_event"], F.lit(""))
-    return source.withColumns(columns)
+    return source.withColumns(
+        {name: converted(name, types[name]) for name in source.columns if name in types}
+    )
+
+
+def clean_observations(
+    source: DataFrame,
+    date_layouts: Sequence[str] = (ISO_DATE,),
+    discount_type: DecimalType = FIGURE,
+) -> DataFrame:
+    """Trim the labels and `convert_values`. Cleaning twice changes nothing.
+
+    No row is dropped, because each consumer has its own idea of a usable row. An empty sale event
+    becomes null, while other empty labels stay empty.
+    """
+    labels = {label: F.trim(label) for label in LABELS}
+    labels["sale_event"] = F.nullif(labels["sale_event"], F.lit(""))
+    return convert_values(source, date_layouts, discount_type).withColumns(labels)
 
 
 def clean_keeping_original(source: DataFrame) -> DataFrame:

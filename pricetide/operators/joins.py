@@ -4,12 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pricetide.frames import named
 from pricetide.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.pricetide.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# Files this many times smaller than the limit are broadcast without being measured first.
+EXPANSION_ALLOWANCE = 200
 
 # The share of rows that is looked at to find hot keys. All rows are joined, whatever it finds.
 HOT_KEY_PROBE_FRACTION = 0.01
@@ -17,14 +20,25 @@ HOT_KEY_PROBE_FRACTION = 0.01
 SLICES_PER_PARTITION = 4
 
 
+def _measured_bytes(frame: DataFrame) -> int:
+    """The size of the rows in memory: a word for each column and for the nulls, and all text."""
+    texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
+    row_bytes = 8 * (len(frame.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
+    return frame.agg(F.sum(row_bytes)).first()[0] or 0
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the stored bytes behind `frame` are within the session's broadcast limit.
+    """Whether the uncompressed rows of `frame` are within the session's broadcast limit.
 
-    The size comes from Spark's plan statistics, so no job runs. A frame of unknown size counts as
-    too large.
+    The size of its files settles the matter if they are tiny or beyond the limit themselves. In
+    between, compression could hide too much, so the rows are measured.
     """
-    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= int(limit)
+    conf = frame.sparkSession.conf
+    limit = int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    stored_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored_bytes > limit:
+        return False
+    return stored_bytes * EXPANSION_ALLOWANCE <= limit or _measured_bytes(frame) <= limit
 
 
 def lookup(

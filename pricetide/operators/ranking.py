@@ -1,13 +1,12 @@
 """Positions and ranks in a global order, without sorting all rows in one task."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from pricetide.frames import literal_map
+from pricetide.frames import constant
 from pricetide.workspace import materialize
 
 
@@ -22,18 +21,21 @@ def number_rows(
     rows.
     """
     group = F.col(within) if within else F.lit("")
-    range_id = F.spark_partition_id()
     placed = materialize(
         rows.orderBy(group, *order).withColumns(
-            {"piece": F.concat_ws(":", range_id, group), "row_id": F.monotonically_increasing_id()}
+            {"range_id": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
         )
     )
-    pieces = placed.groupBy("piece", group).agg(F.min("row_id").alias("first_id"), F.count("*"))
-    counted, shifts = Counter(), {}
-    for piece, value, first_id, size in sorted(pieces.collect(), key=lambda row: row.first_id):
-        shifts[piece] = counted[value] + 1 - first_id
-        counted[value] += size
-    position = F.col("row_id") + literal_map(shifts, "long")[F.col("piece")]
+    pieces = placed.groupBy("range_id", group).agg(F.min("row_id").alias("first_id"), F.count("*"))
+    rows_before, range_shifts, group_starts = 0, {}, {}
+    for range_id, value, first_id, size in sorted(pieces.collect(), key=lambda row: row.first_id):
+        range_shifts.setdefault(range_id, rows_before - first_id)
+        group_starts.setdefault(value, rows_before)
+        rows_before += size
+
+    shifts = [range_shifts.get(range_id, 0) for range_id in range(max(range_shifts, default=0) + 1)]
+    overall = F.col("row_id") + constant(shifts, "array<long>")[F.col("range_id")]
+    position = overall - constant(group_starts, "map<string, long>")[group] + 1
     return placed.select(*rows.columns, position.alias(name))
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +16,21 @@ from pricetide.plans.warehouse import (
     FactLoad,
     create_missing_tables,
     current_run_time,
-    load_warehouse,
     refresh_from_sightings,
+    reload_fact,
 )
 from pricetide.quality.constraints import row_counts
-from pricetide.schema import DIM_PRODUCT, DIMENSIONS, FACT, LABEL_LIMITS, PRODUCT, SOURCE_COLUMNS
+from pricetide.schema import (
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIMENSIONS,
+    FACT,
+    LABEL_LIMITS,
+    PRODUCT,
+    SOURCE_COLUMNS,
+)
 from pricetide.sources.store import TableStore
-from pricetide.workspace import materialize
+from pricetide.workspace import materialize_as_table
 
 logger = logging.getLogger(__name__)
 
@@ -31,11 +39,14 @@ COMMITTED = "committed"
 FAILURE_STATUSES = {NoValidDateError: "no_valid_date", LabelTooLongError: "label_too_long"}
 
 
-def _refresh_one_delivery(seen: DataFrame, store: TableStore, run_time: datetime) -> str:
+def _refresh_one_delivery(
+    seen: DataFrame, delivery: int, store: TableStore, run_time: datetime
+) -> str:
     try:
-        refresh_from_sightings(seen, store, run_time)
+        refresh_from_sightings(seen.where(F.col("delivery") == delivery), store, run_time)
     except tuple(FAILURE_STATUSES) as error:
-        logger.warning("delivery rolled back: %s", error)
+        delivered_at = datetime.fromtimestamp(delivery / 1e6, UTC)
+        logger.warning("delivery of %s rolled back: %s", delivered_at, error)
         return FAILURE_STATUSES[type(error)]
     return COMMITTED
 
@@ -47,16 +58,16 @@ def refresh_per_delivery(
 
     A delivery is all rows with one `delivered_at`. One that fails leaves no member behind and does
     not hold up later ones. The report has the dimensions' sizes as readers saw them afterwards.
-    All deliveries are summarised in one pass, so the rows are not read again for each.
+    All deliveries are summarised in one pass, and each refresh reads only its own summary.
     """
     run_time = run_time or current_run_time()
     create_missing_tables(store, DIMENSIONS)
     rows = clean_observations(arrivals).withColumn("delivery", F.unix_micros("delivered_at"))
-    seen = materialize(sightings(rows, per=["delivery"]))
+    seen = materialize_as_table(sightings(rows, per=["delivery"]), "sightings", ["delivery"])
 
     outcomes = []
     for delivery, source_rows in sorted(rows.groupBy("delivery").count().collect()):
-        status = _refresh_one_delivery(seen.where(F.col("delivery") == delivery), store, run_time)
+        status = _refresh_one_delivery(seen, delivery, store, run_time)
         sizes = dict(row_counts(store.snapshot(), DIMENSIONS).collect())
         outcomes.append((delivery, status, source_rows, *(sizes[t.name] for t in DIMENSIONS)))
 
@@ -69,15 +80,20 @@ def refresh_per_delivery(
 def load_new_data(
     source: DataFrame, arrivals: DataFrame, store: TableStore, run_time: datetime | None = None
 ) -> FactLoad:
-    """Load the source together with new arrivals, restating the ages that late rows change.
+    """Take arrivals into a warehouse loaded from `source`, restating the ages that they change.
 
     Arrivals with an over-long label would fail the whole load, so they go to a quarantine table.
+    The dimensions cover `source` already, so only the arrivals are searched for new members.
     """
+    run_time = run_time or current_run_time()
     over_long = too_long(LABEL_LIMITS)
     store.publish({QUARANTINE: arrivals.where(over_long)})
-    parts = (source, arrivals.where(~over_long))
-    stored, accepted = (clean_observations(part).select(*SOURCE_COLUMNS) for part in parts)
-    return load_warehouse(stored.unionByName(accepted), store, run_time)
+    loaded = clean_observations(source).select(*SOURCE_COLUMNS)
+    accepted = clean_observations(arrivals.where(~over_long)).select(*SOURCE_COLUMNS)
+    # The calendar must also close any gap between the source's days and those of the arrivals.
+    seen = sightings(accepted).unionByName(sightings(loaded, [DIM_DATE]))
+    refresh_from_sightings(seen, store, run_time)
+    return reload_fact(loaded.unionByName(accepted), store, run_time)
 
 
 def product_changes_between(

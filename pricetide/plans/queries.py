@@ -9,19 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.frames import literal_frame, union_all
+from pricetide import jobs
+from pricetide.frames import union_all
 from pricetide.operators.dimensions import flag_new_members
 from pricetide.operators.facts import labelled_fact
-from pricetide.plans import deliveries, reports
+from pricetide.plans import deliveries
 from pricetide.plans.recovery_drill import rehearse_recovery
-from pricetide.plans.warehouse import (
-    create_missing_tables,
-    load_warehouse,
-    refresh_dimensions,
-    refresh_report,
-)
+from pricetide.plans.warehouse import create_missing_tables, load_warehouse, refresh_dimensions
 from pricetide.quality.constraints import row_counts
 from pricetide.schema import (
+    ARRIVALS,
     DIM_CONDITION,
     DIM_DATE,
     DIM_PLATFORM,
@@ -29,10 +26,13 @@ from pricetide.schema import (
     DIM_SALE_EVENT,
     DIM_STOCK_STATUS,
     DIMENSIONS,
+    HISTORY,
+    RAW,
     STAR_SCHEMA,
     Table,
 )
-from pricetide.sources.data_folder import RAW, RUN_TIME, DataFolder, new_store
+from pricetide.sources.data_folder import RUN_TIME, DataFolder, new_store
+from pricetide.workspace import work_folder
 
 
 def _refreshed(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> list[DataFrame]:
@@ -85,16 +85,13 @@ def refresh_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the six stored dimensions from the raw source, and count what changed in each."""
     data = DataFolder(spark, data_dir)
     store = data.warehouse_copy(DIMENSIONS)
-    changes = refresh_dimensions(data.raw(), store, RUN_TIME)
-    return refresh_report(changes, store.snapshot())
+    return jobs.refresh(spark, data.location(RAW), store.root, run_time=RUN_TIME)
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw source into an empty warehouse, and count the rows of source and tables."""
-    store = new_store(spark, "warehouse")
-    load = load_warehouse(DataFolder(spark, data_dir).raw(), store, RUN_TIME)
-    counts = row_counts(store.snapshot(), STAR_SCHEMA)
-    return counts.unionByName(literal_frame(spark, [(RAW, load.source_rows)], counts.schema))
+    source = DataFolder(spark, data_dir).location(RAW)
+    return jobs.load(spark, source, work_folder(spark, "warehouse"), run_time=RUN_TIME)
 
 
 def fact_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +116,7 @@ def delivery_refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored dimensions delivery by delivery, rolling back those that fail."""
     data = DataFolder(spark, data_dir)
     store = data.warehouse_copy(DIMENSIONS)
-    return deliveries.refresh_per_delivery(data.arrivals(), store, RUN_TIME)
+    return jobs.refresh_per_delivery(spark, data.location(ARRIVALS), store.root, RUN_TIME)
 
 
 def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,12 +127,11 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analyst_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the answers to the seven analyst questions, and return their control totals."""
-    history = DataFolder(spark, data_dir).history()
-    answers = reports.publish_analyst_report(history, new_store(spark, "analyst_report"))
-    return reports.control_totals(answers)
+    source = DataFolder(spark, data_dir).location(HISTORY)
+    return jobs.analyst_report(spark, source, work_folder(spark, "analyst_report"))
 
 
 def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw source into an empty warehouse and publish its headline figures."""
-    source = DataFolder(spark, data_dir).raw()
-    return reports.publish_findings(source, new_store(spark, "warehouse"), RUN_TIME)
+    source = DataFolder(spark, data_dir).location(RAW)
+    return jobs.findings_report(spark, source, work_folder(spark, "warehouse"), run_time=RUN_TIME)

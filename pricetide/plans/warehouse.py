@@ -23,7 +23,7 @@ from pricetide.quality.constraints import (
     enforce_fact_constraints,
     row_counts,
 )
-from pricetide.schema import DIMENSIONS, FACT, REQUIRED_LABELS, STAR_SCHEMA, Table
+from pricetide.schema import BLANK_EVENT, DIMENSIONS, FACT, REQUIRED_LABELS, STAR_SCHEMA, Table
 from pricetide.session import run_concurrently
 from pricetide.sources.store import Snapshot, TableStore
 
@@ -82,7 +82,7 @@ def refresh_from_sightings(
         run_concurrently(store.spark, rewrite, (each for each in changes if not each.is_empty))
         enforce_dimension_constraints(transaction, dimensions)
     for change in changes:
-        logger.info("%s: %d inserted, %d updated", change.table.name, change.inserted, change.updated)
+        logger.info("%s: %d new, %d updated", change.table.name, change.inserted, change.updated)
     return changes
 
 
@@ -92,13 +92,14 @@ def refresh_dimensions(
     run_time: datetime | None = None,
     dimensions: Sequence[Table] = DIMENSIONS,
     check_lengths: bool = True,
+    blank_event: str = BLANK_EVENT,
 ) -> list[DimensionChange]:
     """Bring the dimensions up to date with the source, all of them or none.
 
     Only tables that change are rewritten, so a second run publishes nothing. Raises
     `NoValidDateError`, `LabelTooLongError` (unless `check_lengths` is off) or `ConstraintError`.
     """
-    seen = sightings(clean_observations(source), dimensions)
+    seen = sightings(clean_observations(source), dimensions, blank_event=blank_event)
     return refresh_from_sightings(
         seen, store, run_time or current_run_time(), dimensions, check_lengths
     )
@@ -128,20 +129,23 @@ def reload_fact(source: DataFrame, store: TableStore, run_time: datetime | None
         by_year = fact.withColumn(FACT_PARTITION, F.year("date_key"))
         transaction.replace(FACT.name, by_year, partition_by=[FACT_PARTITION])
         enforce_fact_constraints(transaction)
-    load = FactLoad(*run_concurrently(store.spark, _count, [source, transaction[FACT.name]]))
+    load = FactLoad(source.count(), transaction[FACT.name].count())
     logger.info("%s: %d source rows gave %d fact rows", FACT.name, *load)
     return load
 
 
-def _count(rows: DataFrame) -> int:
-    return rows.count()
-
-
 def load_warehouse(
-    source: DataFrame, store: TableStore, run_time: datetime | None = None
+    source: DataFrame,
+    store: TableStore,
+    run_time: datetime | None = None,
+    blank_event: str = BLANK_EVENT,
 ) -> FactLoad:
-    """Run the whole load, into an empty store or one that was loaded before."""
+    """Run the whole load, into an empty store or one that was loaded before.
+
+    `blank_event` is the member made of a blank sale event. Fact rows with a blank event look up
+    `None`, so choosing that name makes sure that none of them is lost.
+    """
     run_time = run_time or current_run_time()
     create_missing_tables(store)
-    refresh_dimensions(source, store, run_time)
+    refresh_dimensions(source, store, run_time, blank_event=blank_event)
     return reload_fact(source, store, run_time)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.frames import union_all
 from pricetide.quality import constraints, load_checks, source_checks
 from pricetide.schema import (
+    ARRIVALS,
     DIM_PRODUCT,
     DIMENSIONS,
     FACT,
@@ -12,7 +13,7 @@ from pricetide.schema import (
     LABEL_LIMITS,
     REQUIRED_LABELS,
 )
-from pricetide.sources.data_folder import ARRIVALS, DataFolder, published
+from pricetide.sources.data_folder import DataFolder, published
 
 
 def dimension_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

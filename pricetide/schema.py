@@ -15,6 +15,11 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+# The three forms of the source: as text, typed, and as text with a delivery time.
+RAW = "price_raw"
+HISTORY = "price_history"
+ARRIVALS = "price_arrivals"
+
 # Label values that carry a meaning of their own.
 ORDINARY_EVENT = "None"
 BLANK_EVENT = "No Event"

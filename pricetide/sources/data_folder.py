@@ -6,16 +6,20 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetide.schema import ARRIVALS_SCHEMA, HISTORY_SCHEMA, STAR_SCHEMA, Table
+from pricetide.schema import (
+    ARRIVALS,
+    ARRIVALS_SCHEMA,
+    HISTORY,
+    HISTORY_SCHEMA,
+    RAW,
+    STAR_SCHEMA,
+    Table,
+)
 from pricetide.sources.files import FileSystem
-from pricetide.sources.observations import read_source, stream_source
+from pricetide.sources.observations import read_arrivals, read_source, stream_source
 from pricetide.sources.store import Snapshot, StoredTable, TableStore
 from pricetide.workspace import work_folder
 
-RAW = "price_raw"
-HISTORY = "price_history"
-ARRIVALS = "price_arrivals"
-
 # Named queries stamp new rows with a fixed audit time, so that a rerun gives the same result.
 RUN_TIME = datetime(2026, 2, 1, tzinfo=UTC)
 
@@ -50,7 +54,7 @@ class DataFolder:
 
     def arrivals(self) -> DataFrame:
         """New observations as text, each with the time of its delivery."""
-        return read_source(self.spark, self.location(ARRIVALS), columns=ARRIVALS_SCHEMA.names)
+        return read_arrivals(self.spark, self.location(ARRIVALS))
 
     def history_stream(self) -> DataFrame:
         return stream_source(self.spark, self.location(HISTORY), HISTORY_SCHEMA)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pricetide.errors import SourceError
-from pricetide.schema import SOURCE_COLUMNS
+from pricetide.schema import ARRIVALS_SCHEMA, SOURCE_COLUMNS
 from pricetide.sources.files import FileSystem
 
 SOURCE_FORMATS = ("parquet", "orc", "csv", "table")
@@ -64,6 +64,11 @@ def read_source(
     return source.select(*columns)
 
 
+def read_arrivals(spark: SparkSession, location: str) -> DataFrame:
+    """Parquet files of new observations, each row with the time of its delivery."""
+    return read_source(spark, location, columns=ARRIVALS_SCHEMA.names)
+
+
 def read_csv(
     spark: SparkSession,
     location: str,

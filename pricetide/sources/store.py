@@ -22,7 +22,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pricetide.errors import ConcurrentWriteError
+from pricetide.errors import ConcurrentWriteError, MissingTableError
 from pricetide.frames import apply_updates
 from pricetide.session import run_concurrently
 from pricetide.sources.files import FileSystem, OwnFolder
@@ -68,6 +68,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self._frames: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.stored:
+            raise MissingTableError(f"no table {name} among {sorted(self.stored)}")
         table = self.stored[name]
         if table.folders not in self._frames:
             self._frames[table.folders] = table.read(self.spark)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetide.analytics import markdowns, market
+from pricetide.frames import named, union_all
 from pricetide.functions.exact import mean, share
 from pricetide.functions.predicates import filled, present
 from pricetide.operators.cleaning import clean_observations
 from pricetide.schema import FIGURE, LISTING, LOW_STOCK, OUT_OF_STOCK, PRODUCT
 from pricetide.sources.store import TableStore, Transaction
 from pricetide.streaming.runner import publish_batches, publish_updates
+from pricetide.workspace import materialize_as_table
 
 LATEST_PRICES = "latest_prices"
 DAILY_EVENT_FIGURES = "daily_event_figures"
@@ -18,6 +20,8 @@ MONTHLY_FIGURES = "monthly_figures"
 PRODUCT_DAYS = "product_days"
 MILESTONES = "markdown_milestones"
 
+PRODUCT_DAY = [*PRODUCT, "date"]
+
 
 def track_latest_prices(
     arrivals: DataFrame, store: TableStore, every: str | None = None
@@ -78,6 +82,28 @@ def track_monthly_changes(
     return publish_batches(monthly, store, MONTHLY_FIGURES, apply_batch, every, "complete")
 
 
+def _deciding_days(changed: DataFrame, known: DataFrame, all_days: DataFrame) -> DataFrame:
+    """The product days from which the milestones of the products in `changed` follow.
+
+    Mostly these are the changed days and the two that decided the `known` milestones. Only a
+    product whose markdown day fell back below the threshold needs `all_days`.
+    """
+
+    def decided_by(column: str, is_marked_down: bool) -> DataFrame:
+        day = named(date=F.col(column), is_marked_down=F.lit(is_marked_down))
+        return known.select(*PRODUCT, *day)
+
+    markdown_days = decided_by("markdown_date", True)
+    fallen = changed.where(~F.col("is_marked_down")).join(markdown_days, PRODUCT_DAY, "left_semi")
+    withdrawn = materialize_as_table(fallen.select(*PRODUCT), "withdrawn_milestones")
+    standing = (
+        markdown_days.unionByName(decided_by("first_seen_date", False))
+        .join(changed.select(*PRODUCT).distinct(), list(PRODUCT), "left_semi")
+        .join(withdrawn, list(PRODUCT), "left_anti")
+    )
+    return union_all([changed, standing, all_days.join(withdrawn, list(PRODUCT), "left_semi")])
+
+
 def track_markdowns(
     history: DataFrame,
     store: TableStore,
@@ -86,17 +112,18 @@ def track_markdowns(
 ) -> StreamingQuery:
     """Keep the day on which each product first reached the threshold in `markdown_milestones`.
 
-    A late row can pull that day back below the threshold, and the milestone then falls to a day
-    seen earlier. So the table `product_days` is kept as well, and the products that a batch touches
-    are worked out again from it.
+    A late row can pull that day back below the threshold, and the milestone then passes to a day
+    that an earlier batch brought. So the table `product_days` is kept as well.
     """
 
     def apply_batch(transaction: Transaction, changed_days: DataFrame) -> None:
-        written = transaction.upsert(PRODUCT_DAYS, changed_days, (*PRODUCT, "date"))
-        touched = written.select(*PRODUCT).distinct()
-        days = transaction[PRODUCT_DAYS].join(touched, list(PRODUCT), "left_semi")
+        days = transaction.upsert(PRODUCT_DAYS, changed_days, PRODUCT_DAY)
+        if MILESTONES in transaction:
+            markdown_column = markdowns.markdown_date_column(threshold)
+            known = transaction[MILESTONES].withColumnRenamed(markdown_column, "markdown_date")
+            days = _deciding_days(days, known, transaction[PRODUCT_DAYS])
         milestones = markdowns.describe_milestones(markdowns.milestones(days), threshold)
         transaction.upsert(MILESTONES, milestones, PRODUCT)
 
-    days = markdowns.product_days(history.where(present("date", *PRODUCT)), threshold)
-    return publish_batches(days, store, MILESTONES, apply_batch, every)
+    product_days = markdowns.product_days(history.where(present(*PRODUCT_DAY)), threshold)
+    return publish_batches(product_days, store, MILESTONES, apply_batch, every)

@@ -2,6 +2,7 @@
 
 import tempfile
 import threading
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_as_table(frame: DataFrame, purpose: str) -> DataFrame:
-    """Like `materialize`, but as Parquet, whose true size later joins can check."""
+def materialize_as_table(
+    frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like `materialize`, but as Parquet, which has a known size and can be read in part."""
     spark = frame.sparkSession
     folder = work_folder(spark, purpose)
-    frame.write.parquet(folder)
+    frame.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

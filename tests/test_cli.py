@@ -10,20 +10,22 @@ from tests.support import raw, rows
 def test_a_csv_delivery_is_loaded_and_a_table_exported(spark, store, tmp_path, capsys):
     delivery, export = str(tmp_path / "delivery"), str(tmp_path / "export")
     write_csv(raw(spark, {}, {"platform": "Flipkart"}), delivery)
-    assert main(["load", "--source", delivery, "--format", "csv", "--store", store.root]) == 0
+    root = store.root
+    assert main(["load", "--source", delivery, "--source-format", "csv", "--store", root]) == 0
     assert "fact_price_snapshot|        2" in capsys.readouterr().out
-    assert main(["show", "dim_platform", "--store", store.root, "--output", export]) == 0
+    assert main(["show", "--table", "dim_platform", "--store", root, "--output", export]) == 0
     assert rows(spark.read.parquet(export), "platform_name") == [("Amazon",), ("Flipkart",)]
 
 
 def test_a_stream_ends_when_it_has_caught_up(store, awkward_folder):
     source = f"{awkward_folder}/price_history.parquet"
-    assert main(["track", "monthly-changes", "--source", source, "--store", store.root]) == 0
+    locations = ["--source", source, "--store", store.root]
+    assert main(["track", "--stream", "monthly-changes", *locations]) == 0
     assert not store.read("monthly_figures").isEmpty()
 
 
 def test_a_named_query_is_printed(spark, awkward_folder, capsys):
-    assert main(["query", "dataset_profile", "--data", awkward_folder]) == 0
+    assert main(["query", "--name", "dataset_profile", "--data", awkward_folder]) == 0
     assert "total_models" in capsys.readouterr().out
 
 

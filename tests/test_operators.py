@@ -81,3 +81,12 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, sample_folder):
     with settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
         assert fits_broadcast(warehouse["dim_platform"])
         assert not fits_broadcast(warehouse["dim_product"])
+
+
+def test_a_small_file_of_large_rows_is_not_broadcast(spark, tmp_path):
+    location = str(tmp_path / "compressible")
+    spark.range(10_000).withColumn("name", F.lit("x" * 500)).write.parquet(location)
+    table = spark.read.parquet(location)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000000"}):
+        assert fits_broadcast(table.select("id"))
+        assert not fits_broadcast(table)

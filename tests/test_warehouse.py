@@ -3,10 +3,12 @@
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from pricetide.catalog import equivalent_sql
 from pricetide.errors import ConstraintError, LabelTooLongError, NoValidDateError
 from pricetide.operators.facts import labelled_fact
+from pricetide.operators.joins import BROADCAST_LIMIT_SETTING
 from pricetide.plans import deliveries, queries
 from pricetide.plans.recovery_drill import rehearse_recovery
 from pricetide.plans.warehouse import (
@@ -23,7 +25,17 @@ from pricetide.schema import (
     KEYED_DIMENSIONS,
     STAR_SCHEMA,
 )
-from tests.support import MONDAY, TUESDAY, arrivals, assert_same_table, raw, rows, run_sql, star
+from tests.support import (
+    MONDAY,
+    TUESDAY,
+    arrivals,
+    assert_same_table,
+    raw,
+    rows,
+    run_sql,
+    settings,
+    star,
+)
 
 DIRTY_ROWS = [
     {},
@@ -71,6 +83,7 @@ def test_each_table_takes_the_rows_that_it_can_use(spark, store):
 def test_blank_events_are_lost_where_no_event_is_called_none(spark, store):
     assert load_warehouse(raw(spark, {"sale_event": " "}), store) == (1, 0)
     assert rows(store.read("dim_sale_event"), "sale_event_name") == [("No Event",)]
+    assert load_warehouse(raw(spark, {"sale_event": " "}), store, blank_event="None") == (1, 1)
 
 
 def test_seen_ranges_only_widen_and_keys_stay(spark, store):
@@ -156,11 +169,13 @@ def test_failed_deliveries_leave_no_trace_and_block_nothing(spark, store):
 def test_a_late_row_restates_ages_and_an_over_long_one_is_set_aside(spark, store):
     source = raw(spark, {})
     load_warehouse(source, store)
-    late = arrivals(spark, {"date": "2020-11-30"}, {"model_name": "A0"}, {"platform": "p" * 101})
+    early = {"date": "2020-11-30"}
+    late = arrivals(spark, early, early | {"model_name": "A0"}, {"platform": "p" * 101})
     assert deliveries.load_new_data(source, late, store) == (3, 3)
     ages = rows(store.read(FACT.name), "product_key", "product_age_month")
     assert ages == [(1, 0), (1, 2), (2, 0)]
     assert rows(store.read(deliveries.QUARANTINE), "platform") == [("p" * 101,)]
+    assert store.read("dim_date").count() == 32 + 365
 
 
 def test_a_load_recovers_from_crashes(spark, store):
@@ -178,6 +193,20 @@ def test_a_load_recovers_from_crashes(spark, store):
     assert products == [(1, "Old"), (2, "P1")]
 
 
+def test_a_load_is_exact_when_every_task_that_reads_the_source_dies_once(spark, store):
+    def die_once(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost, for the test")
+
+    source = raw(spark, *({"model_name": f"P{number % 7}"} for number in range(40)))
+    with settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+        load_warehouse(source.coalesce(2).mapInArrow(die_once, source.schema), store)
+    assert rows(labelled_fact(store.snapshot()), "model_name") == rows(source, "model_name")
+    assert rows(store.read(DIM_PRODUCT.name), "product_key") == [(key,) for key in range(1, 8)]
+
+
 def test_a_reload_replaces_the_stored_fact_with_the_source(spark, awkward_folder):
     expected = f"""
         WITH cleaned AS ({equivalent_sql()["clean_snapshots"]})
