@@ -24,6 +24,12 @@ def show(spark: SparkSession, store: str, table: str) -> DataFrame:
     return TableStore(spark, store).read(table)
 
 
+def sql(spark: SparkSession, store: str, statement: str) -> DataFrame:
+    """Run Spark SQL over the published tables."""
+    TableStore(spark, store).snapshot().register_views()
+    return spark.sql(statement)
+
+
 def superseded(spark: SparkSession, store: str) -> None:
     """List the folders of a store that its current tables no longer use."""
     for folder in TableStore(spark, store).superseded_folders():
@@ -37,6 +43,8 @@ def query(spark: SparkSession, name: str, data: str) -> DataFrame:
 
 COMMANDS = (
     jobs.load,
+    jobs.adopt,
+    jobs.check,
     jobs.refresh,
     jobs.refresh_per_delivery,
     jobs.load_new_data,
@@ -45,6 +53,7 @@ COMMANDS = (
     jobs.ingest_arrivals,
     jobs.track,
     show,
+    sql,
     superseded,
     query,
 )
@@ -60,6 +69,7 @@ OPTIONS = {
     "stream": {"choices": list(jobs.STREAMS)},
     "every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
     "table": {"help": "name of a published table"},
+    "statement": {"help": "a query that uses the tables by their names"},
     "name": {"choices": list(named_queries()), "metavar": "QUERY"},
     "data": {"help": "folder that holds each table as <name>.parquet"},
 }
@@ -80,6 +90,14 @@ def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricetide", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    parser.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="a Spark setting, which overrides the library's own",
+    )
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
@@ -94,7 +112,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("pricetide").setLevel(logging.INFO)
     options = {name: value for name, value in vars(args).items() if name in OPTIONS}
     try:
-        result = args.command(build_session(args.master), **options)
+        result = args.command(build_session(args.master, dict(args.conf)), **options)
     except PricetideError as error:
         logger.error("%s", error)
         return 1

@@ -24,6 +24,8 @@ class ConstraintError(PricetideError):
 class MissingTableError(PricetideError, KeyError):
     """A store has no published table of this name."""
 
+    __str__ = Exception.__str__
+
 
 class ConcurrentWriteError(PricetideError):
     """Another writer published to the same store first."""

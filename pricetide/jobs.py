@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.frames import literal_frame
 from pricetide.operators.cleaning import convert_values
 from pricetide.plans import deliveries, reports, warehouse
-from pricetide.quality.constraints import row_counts
+from pricetide.quality.constraints import (
+    enforce_dimension_constraints,
+    enforce_fact_constraints,
+    row_counts,
+)
 from pricetide.schema import ARRIVALS_SCHEMA, DIMENSIONS, HISTORY_SCHEMA, RAW, STAR_SCHEMA
+from pricetide.sources.data_folder import DataFolder
 from pricetide.sources.observations import read_arrivals, read_source, stream_source
 from pricetide.sources.store import TableStore
 from pricetide.streaming import ingest, monitors
@@ -47,6 +52,22 @@ def load(
     return _load_report(tables, warehouse.load_warehouse(rows, tables, run_time))
 
 
+def adopt(spark: SparkSession, data: str, store: str) -> DataFrame:
+    """Start a store from the star schema in a data folder, without moving or changing its files."""
+    existing = DataFolder(spark, data).warehouse()
+    counts = row_counts(existing, STAR_SCHEMA)
+    TableStore(spark, store).adopt(existing.stored)
+    return counts
+
+
+def check(spark: SparkSession, store: str) -> DataFrame:
+    """Fail unless the published star schema keeps all of its constraints."""
+    published = TableStore(spark, store).snapshot()
+    enforce_dimension_constraints(published)
+    enforce_fact_constraints(published)
+    return row_counts(published, STAR_SCHEMA)
+
+
 def refresh(
     spark: SparkSession,
     source: str,

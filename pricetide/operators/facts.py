@@ -1,6 +1,6 @@
 """From cleaned observations to fact rows, and from fact rows back to labels."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.periods import months_elapsed
 from pricetide.functions.predicates import present
 from pricetide.operators.joins import lookup
-from pricetide.schema import (
-    DIM_PRODUCT,
-    FACT,
-    KEYED_DIMENSIONS,
-    MEASURES,
-    ORDINARY_EVENT,
-)
+from pricetide.schema import DIM_PRODUCT, FACT, KEYED_DIMENSIONS, MEASURES, ORDINARY_EVENT, Table
 
 
 def resolve_keys(
@@ -23,15 +17,16 @@ def resolve_keys(
     dimensions: Mapping[str, DataFrame],
     how: str = "inner",
     blank_event: str = ORDINARY_EVENT,
+    tables: Sequence[Table] = KEYED_DIMENSIONS,
 ) -> DataFrame:
-    """Add the five surrogate keys and the product's `first_seen_date` to cleaned observations.
+    """Add the keys of `tables`, and the product's `first_seen_date`, to cleaned observations.
 
     With `how="left"` a row stays when a label has no member, and that key is null. A blank sale
     event looks up `blank_event`. By default that is the source's own word for an ordinary day, not
     the member that a dimension refresh makes of a blank.
     """
     rows = observations.fillna(blank_event, "sale_event")
-    for table in KEYED_DIMENSIONS:
+    for table in tables:
         labels = [F.col(name).alias(label) for name, label in zip(table.natural_key, table.labels)]
         attributes = ["first_seen_date"] if table == DIM_PRODUCT else []
         members = dimensions[table.name].select(table.key, *labels, *attributes)

@@ -29,6 +29,7 @@ from pricetide.schema import (
     PRODUCT,
     SOURCE_COLUMNS,
 )
+from pricetide.session import run_concurrently
 from pricetide.sources.store import TableStore
 from pricetide.workspace import materialize_as_table
 
@@ -51,6 +52,11 @@ def _refresh_one_delivery(
     return COMMITTED
 
 
+def _dimension_sizes(warehouse: Mapping[str, DataFrame]) -> list[int]:
+    sizes = dict(row_counts(warehouse, DIMENSIONS).collect())
+    return [sizes[table.name] for table in DIMENSIONS]
+
+
 def refresh_per_delivery(
     arrivals: DataFrame, store: TableStore, run_time: datetime | None = None
 ) -> DataFrame:
@@ -65,15 +71,19 @@ def refresh_per_delivery(
     rows = clean_observations(arrivals).withColumn("delivery", F.unix_micros("delivered_at"))
     seen = materialize_as_table(sightings(rows, per=["delivery"]), "sightings", ["delivery"])
 
-    outcomes = []
+    outcomes, snapshots = [], []
     for delivery, source_rows in sorted(rows.groupBy("delivery").count().collect()):
         status = _refresh_one_delivery(seen, delivery, store, run_time)
-        sizes = dict(row_counts(store.snapshot(), DIMENSIONS).collect())
-        outcomes.append((delivery, status, source_rows, *(sizes[t.name] for t in DIMENSIONS)))
+        outcomes.append((delivery, status, source_rows))
+        snapshots.append(store.snapshot())
 
+    sizes = run_concurrently(store.spark, _dimension_sizes, snapshots)
     counts = ", ".join(f"{table.name.removeprefix('dim_')}_count long" for table in DIMENSIONS)
-    schema = f"delivered_at long, status string, source_rows long, {counts}"
-    report = literal_frame(store.spark, outcomes, schema)
+    report = literal_frame(
+        store.spark,
+        [(*outcome, *after) for outcome, after in zip(outcomes, sizes)],
+        f"delivered_at long, status string, source_rows long, {counts}",
+    )
     return report.withColumn("delivered_at", F.timestamp_micros("delivered_at"))
 
 
@@ -82,8 +92,9 @@ def load_new_data(
 ) -> FactLoad:
     """Take arrivals into a warehouse loaded from `source`, restating the ages that they change.
 
-    Arrivals with an over-long label would fail the whole load, so they go to a quarantine table.
-    The dimensions cover `source` already, so only the arrivals are searched for new members.
+    `arrivals` is everything delivered since `source` was extracted, because the fact is rebuilt
+    from the two. Only the arrivals are searched for new members. Those with an over-long label
+    would fail the whole load, so they go to a quarantine table.
     """
     run_time = run_time or current_run_time()
     over_long = too_long(LABEL_LIMITS)

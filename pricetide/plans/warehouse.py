@@ -25,7 +25,7 @@ from pricetide.quality.constraints import (
 )
 from pricetide.schema import BLANK_EVENT, DIMENSIONS, FACT, REQUIRED_LABELS, STAR_SCHEMA, Table
 from pricetide.session import run_concurrently
-from pricetide.sources.store import Snapshot, TableStore
+from pricetide.sources.store import Snapshot, TableStore, Transaction
 
 logger = logging.getLogger(__name__)
 
@@ -61,6 +61,12 @@ def _refuse_over_long_labels(changes: Sequence[DimensionChange]) -> None:
             )
 
 
+def _rewrite(transaction: Transaction, change: DimensionChange) -> None:
+    """Write the changed dimension in files of even size, so that small ones do not pile up."""
+    name = change.table.name
+    transaction.replace(name, change.applied_to(transaction[name]).hint("rebalance"))
+
+
 def refresh_from_sightings(
     seen: DataFrame,
     store: TableStore,
@@ -71,15 +77,11 @@ def refresh_from_sightings(
     """`refresh_dimensions` for a source that has been reduced to its `sightings` already."""
     create_missing_tables(store, dimensions)
     with store.transaction() as transaction:
-
-        def rewrite(change: DimensionChange) -> None:
-            name = change.table.name
-            transaction.replace(name, change.applied_to(transaction[name]))
-
         changes = dimension_changes(transaction, seen, run_time, dimensions)
         if check_lengths:
             _refuse_over_long_labels(changes)
-        run_concurrently(store.spark, rewrite, (each for each in changes if not each.is_empty))
+        effective = [change for change in changes if not change.is_empty]
+        run_concurrently(store.spark, lambda change: _rewrite(transaction, change), effective)
         enforce_dimension_constraints(transaction, dimensions)
     for change in changes:
         logger.info("%s: %d new, %d updated", change.table.name, change.inserted, change.updated)

@@ -16,6 +16,7 @@ from pricetide.schema import (
     DIM_SALE_EVENT,
     FACT,
     KEYED_DIMENSIONS,
+    LOOKUPS,
     ORDINARY_EVENT,
     PRODUCT,
     REQUIRED_LABELS,
@@ -41,26 +42,29 @@ def reconcile_load(source: DataFrame, dimensions: Mapping[str, DataFrame]) -> Da
     A refresh gives every non-blank label a member. Rows with a blank event are the exception: they
     look up the ordinary event, which is a member only if the warehouse or the source names it.
     """
-    observations = clean_observations(source).withColumn("has_event", present("sale_event"))
+    observations = clean_observations(source).withColumn("stated_event", F.col("sale_event"))
     complete = present("date") & filled(*REQUIRED_LABELS)
-    has_event = F.col("has_event")
-    counts = resolve_keys(observations, dimensions, how="left").agg(
-        F.count("*").alias("raw_row_count"),
-        F.count_if(complete).alias("complete_rows"),
-        F.count_if(complete & has_event).alias("complete_rows_with_event"),
-        F.count_if(has_event & (F.col("sale_event") == ORDINARY_EVENT)).alias("ordinary_rows"),
-        F.count_if(present(*LOAD_REQUIREMENTS.values())).alias("stale_fact_row_count"),
+    # Counting per product first means that only products, not rows, meet the product dimension.
+    products = (
+        resolve_keys(observations, dimensions, how="left", tables=LOOKUPS)
+        .groupBy(*PRODUCT)
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(complete).alias("complete"),
+            F.count_if(complete & present("stated_event")).alias("complete_with_event"),
+            F.count_if(F.col("stated_event") == ORDINARY_EVENT).alias("ordinary"),
+            F.count_if(present("date", *(table.key for table in LOOKUPS))).alias("resolved"),
+        )
+        .join(dimensions[DIM_PRODUCT.name], list(PRODUCT), "left")
     )
     stored = dimensions[DIM_SALE_EVENT.name].where(F.col("sale_event_name") == ORDINARY_EVENT)
-    ordinary_is_member = F.col("ordinary_rows") + stored.agg(F.count("*")).scalar() > 0
-    kept = F.when(ordinary_is_member, F.col("complete_rows")).otherwise(
-        F.col("complete_rows_with_event")
-    )
-    return counts.select(
-        "raw_row_count",
+    ordinary_is_member = F.lit(not stored.isEmpty()) | (total("ordinary") > 0)
+    kept = F.when(ordinary_is_member, total("complete")).otherwise(total("complete_with_event"))
+    return products.agg(
+        total("rows").alias("raw_row_count"),
         kept.alias("fact_row_count"),
-        (F.col("raw_row_count") - kept).alias("lost_row_count"),
-        "stale_fact_row_count",
+        (total("rows") - kept).alias("lost_row_count"),
+        total("resolved", present("product_key")).alias("stale_fact_row_count"),
     )
 
 

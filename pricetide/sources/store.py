@@ -84,6 +84,11 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.stored)
 
+    def register_views(self) -> None:
+        """Offer every table to SQL users of this session, under its own name."""
+        for name, rows in self.items():
+            rows.createOrReplaceTempView(name)
+
 
 class Transaction(Snapshot):
     """The next version while it is being written. It reads its own writes, for checking them."""
@@ -128,16 +133,10 @@ class TableStore:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
-        names = self.files.names_in(f"{self.root}/{VERSIONS_FOLDER}")
-        versions = (int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-        self._latest = max(versions, default=0)
 
     def snapshot(self) -> Snapshot:
         """All tables as last published. Later publications do not change what it reads."""
-        version = self._latest
-        while self.files.exists(self._manifest(version + 1)):
-            version += 1
-        self._latest = version
+        version = self._latest_version()
         entries = json.loads(self.files.read_text(self._manifest(version))) if version else {}
         stored = {name: StoredTable.from_json(entry, self.root) for name, entry in entries.items()}
         return Snapshot(self.spark, stored, version)
@@ -178,8 +177,9 @@ class TableStore:
 
         They can be archived or deleted once no job is writing to the store or still reading them.
         """
-        current = {path for table in self.snapshot().stored.values() for path in table.folders}
-        parents = [f"{self.root}/{name}" for name in self.snapshot()]
+        tables = self.snapshot().stored
+        current = {path for table in tables.values() for path in table.folders}
+        parents = [f"{self.root}/{name}" for name in tables]
         folders = {f"{parent}/{name}" for parent in parents for name in self.files.names_in(parent)}
         return sorted(folders - current)
 
@@ -202,3 +202,13 @@ class TableStore:
 
     def _manifest(self, version: int) -> str:
         return f"{self.root}/{VERSIONS_FOLDER}/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+        version, step = 0, 1
+        while step:
+            if self.files.exists(self._manifest(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version

@@ -34,3 +34,16 @@ def test_a_missing_source_fails_before_anything_is_written(store, tmp_path, capl
     assert main([command, "--source", str(tmp_path / "absent"), "--store", store.root]) == 1
     assert "no source found" in caplog.text
     assert not store.snapshot()
+
+
+def test_an_adopted_warehouse_can_be_queried_and_is_sound_only_after_a_reload(
+    store, awkward_folder, capsys, caplog
+):
+    at_store = ["--store", store.root]
+    assert main(["adopt", "--data", awkward_folder, *at_store]) == 0
+    assert main(["sql", "--statement", "SELECT * FROM dim_platform", *at_store]) == 0
+    assert "Corner Shop" in capsys.readouterr().out
+    assert main(["check", *at_store]) == 1
+    assert "repeats a primary key" in caplog.text
+    assert main(["load", "--source", f"{awkward_folder}/price_raw.parquet", *at_store]) == 0
+    assert main(["check", *at_store]) == 0

@@ -5,9 +5,9 @@ import re
 import pytest
 
 from pricetide.analytics import queries as analytics
-from pricetide.catalog import named_queries
+from pricetide.catalog import equivalent_sql, named_queries
 from pricetide.operators.queries import fact_key_lookup
-from tests.support import NO_BROADCAST, physical_plan, settings
+from tests.support import NO_BROADCAST, assert_same_table, physical_plan, run_sql, settings
 
 ANALYSES = [query for query in named_queries().values() if query.__module__ == analytics.__name__]
 
@@ -41,3 +41,13 @@ def test_a_large_dimension_is_joined_only_after_the_fact_is_summed_up(spark, sam
 def test_filters_reach_the_scan(spark, sample_folder, query, pushed_filter):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert pushed_filter in physical_plan(query(spark, sample_folder))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["fact_key_lookup", "rejected_rows", "product_lifecycle", "dashboard_cube", "rolling_discount"],
+)
+def test_the_result_is_the_same_when_no_dimension_can_be_broadcast(spark, sample_folder, name):
+    with settings(spark, NO_BROADCAST):
+        result = named_queries()[name](spark, sample_folder).toArrow()
+    assert_same_table(result, run_sql(sample_folder, equivalent_sql()[name]))
