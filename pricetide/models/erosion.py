@@ -64,8 +64,11 @@ def discount_moments() -> dict[str, Column]:
 
 
 def _arm(side: WindowSpec) -> Column:
-    """Sums over the ages on one side of a knee, in terms of their distance from it."""
-    knee, rows, excess = F.col(AGE).cast("long"), F.col("rows"), F.col("excess")
+    """Sums over the ages on one side of a knee, in terms of their distance from it.
+
+    Distances come from differences of large sums, so those are kept exact.
+    """
+    knee, rows, excess = F.col(AGE).cast("decimal(10)"), F.col("rows"), F.col("excess")
     moments = (rows, rows * knee, rows * knee * knee)
     count, first, second = (F.sum(moment).over(side) for moment in moments)
     return F.struct(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricetide.frames import named
 from pricetide.functions.periods import months_elapsed
 from pricetide.functions.predicates import present
-from pricetide.models.regression import Term, fit_linear_predictor
+from pricetide.models.regression import Term, fit_mean, fit_probability
 from pricetide.operators.joins import lookup
 from pricetide.schema import LISTING, ORDINARY_EVENT, OUT_OF_STOCK, PRODUCT
 from pricetide.workspace import materialize, materialize_as_table
@@ -70,15 +70,16 @@ def _main_effects() -> list[Term]:
     return levels + [Term(F.lit("all"), _years_past(age)) for age in COMMON_BENDS]
 
 
-def _fit(training: DataFrame, terms: list[Term], family: str) -> tuple[Column, float | None]:
-    """The linear predictor and the mean outcome of the training rows."""
-    cells = materialize(
+def _cells(training: DataFrame) -> DataFrame:
+    return materialize(
         training.groupBy(*FACTORS, "age").agg(
             F.count("*").alias("rows"), F.avg(F.col("outcome").cast("double")).alias("outcome")
         )
     )
-    (mean,) = cells.agg(F.sum(F.col("rows") * F.col("outcome")) / F.sum("rows")).first()
-    return fit_linear_predictor(cells, terms, "outcome", "rows", family), mean
+
+
+def _mean_outcome(cells: DataFrame) -> float | None:
+    return cells.agg(F.sum(F.col("rows") * F.col("outcome")) / F.sum("rows")).first()[0]
 
 
 def predict_discounts(
@@ -98,7 +99,8 @@ def predict_discounts(
         Term(F.concat_ws(" / ", "platform", "sale_event"), in_event),
     ]
     training, offers = _split(history, "discount_pct", F.col("discount_pct"), cutoff)
-    expected, baseline = _fit(training, terms, "gaussian")
+    cells = _cells(training)
+    expected = fit_mean(cells, terms)
     residual = F.sum(F.col("outcome") - expected) / (F.count("*") + prior_rows)
     product_effects = training.groupBy(*PRODUCT).agg(residual.alias("product_effect"))
     predictions = offers.join(product_effects, list(PRODUCT), "left").select(
@@ -107,7 +109,7 @@ def predict_discounts(
         (F.col("outcome_sum").cast("double") / F.col("row_count")).alias("actual_discount_pct"),
         (expected + F.coalesce("product_effect", F.lit(0.0))).alias("predicted_discount_pct"),
     )
-    return Scored(predictions, baseline)
+    return Scored(predictions, _mean_outcome(cells))
 
 
 def discount_error(predictions: DataFrame, baseline: float | None) -> DataFrame:
@@ -127,14 +129,14 @@ def predict_stockouts(history: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Scor
     """The chance that each offer from `cutoff` on is out of stock, by logistic regression."""
     is_out = (F.col("stock_status") == OUT_OF_STOCK).cast("int")
     training, offers = _split(history, "stock_status", is_out, cutoff)
-    log_odds, baseline = _fit(training, _main_effects(), "binomial")
+    cells = _cells(training)
     predictions = offers.select(
         *OFFER,
         "row_count",
         F.col("outcome_sum").alias("out_of_stock_rows"),
-        (1 / (1 + F.exp(-log_odds))).alias("stockout_probability"),
+        fit_probability(cells, _main_effects()).alias("stockout_probability"),
     )
-    return Scored(predictions, baseline)
+    return Scored(predictions, _mean_outcome(cells))
 
 
 def stockout_quality(predictions: DataFrame, baseline: float | None) -> DataFrame:

@@ -1,21 +1,29 @@
-"""Generalised linear models over labels, fitted with MLlib and applied as a column expression."""
+"""Linear and logistic models over labels, fitted with MLlib and applied as a column expression.
+
+The input is cells, not rows: a cell has the number of `rows` that agree in every term, and their
+mean `outcome`. There are few cells however large the data, so the solvers can pass over them often.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.frames import constant
+from pricetide.frames import constant, named
 
-# A label needs this share of the rows to get a coefficient of its own. That bounds the size of the
-# model however many labels there are; rarer and unseen labels are predicted from the other terms.
+# Rows of one cell are not independent, and may be mere copies. Allowing for this correlation among
+# them keeps a much-observed cell from outweighing all others.
+CELL_CORRELATION = 0.02
+# A label needs this share of the weight to get a coefficient of its own. That bounds the size of
+# the model however many labels there are; rarer and unseen ones are predicted by the other terms.
 MIN_LABEL_SHARE = 0.0025
-# A slight ridge penalty, because a full set of label indicators adds up to the intercept.
-RIDGE_PENALTY = 1e-4
-TOLERANCE = 1e-2
+# A ridge penalty on the summed loss, so that it fades as the evidence grows.
+RIDGE_PENALTY = 5.0
+SOLVER_TOLERANCE = 1e-4
 
 
 class Term(NamedTuple):
@@ -24,45 +32,66 @@ class Term(NamedTuple):
     label: Column
     scale: Column
 
+    def features(self, labels: list[str]) -> Column:
+        return F.transform(
+            constant(labels, "array<string>"),
+            lambda label: F.when(label == self.label, self.scale).otherwise(0.0),
+        )
+
+    def effect(self, coefficients: dict[str, float]) -> Column:
+        own = constant(coefficients, "map<string, double>")[self.label]
+        return F.coalesce(own, F.lit(0.0)) * self.scale
+
+
+def _effective_rows() -> Column:
+    return F.col("rows") / (1 + (F.col("rows") - 1) * CELL_CORRELATION)
+
 
-def _common_labels(cells: DataFrame, terms: Sequence[Term], weight: str) -> list[list[str]]:
-    counts = (
-        cells.select(F.posexplode(F.array(*(term.label for term in terms))), weight)
+def _common_labels(examples: DataFrame, terms: Sequence[Term], least: float) -> list[list[str]]:
+    weights = (
+        examples.select(F.posexplode(F.array(*(term.label for term in terms))), "weight")
         .groupBy("pos", "col")
-        .agg(F.sum(weight).alias("rows"))
+        .agg(F.sum("weight").alias("weight"))
     )
-    common = counts.where(F.col("rows") >= MIN_LABEL_SHARE * cells.agg(F.sum(weight)).scalar())
     labels = [[] for _ in terms]
-    for position, label, _ in sorted(common.collect()):
+    for position, label, _ in sorted(weights.where(F.col("weight") >= least).collect()):
         labels[position].append(label)
     return labels
 
 
-def fit_linear_predictor(
-    cells: DataFrame, terms: Sequence[Term], outcome: str, weight: str, family: str
+def _fit(
+    examples: DataFrame, terms: Sequence[Term], kind: type[LinearRegression | LogisticRegression]
 ) -> Column:
-    """Fit the model and return its linear predictor, which is null if there are no cells.
-
-    A cell stands for `weight` rows that agree in all terms, and `outcome` is their mean. Fitting on
-    cells gives the same model as fitting on the rows. `cells` is read several times.
-    """
-    used = [pair for pair in zip(terms, _common_labels(cells, terms, weight)) if pair[1]]
-    if not used:
+    (total_weight,) = examples.agg(F.sum("weight")).first()
+    if total_weight is None:
         return F.lit(None).cast("double")
+    labels = _common_labels(examples, terms, MIN_LABEL_SHARE * total_weight)
+    features = F.concat(*(term.features(own) for term, own in zip(terms, labels)))
+    model = kind(
+        labelCol="outcome",
+        weightCol="weight",
+        regParam=RIDGE_PENALTY / total_weight,
+        standardization=False,
+        tol=SOLVER_TOLERANCE,
+    ).fit(examples.withColumn("features", array_to_vector(features)))
+
+    fitted = iter(model.coefficients.toArray().tolist())
+    effects = [term.effect(dict(zip(own, fitted))) for term, own in zip(terms, labels)]
+    return sum(effects, F.lit(model.intercept))
+
+
+def fit_mean(cells: DataFrame, terms: Sequence[Term]) -> Column:
+    """The expected outcome under a linear model; null if there are no cells."""
+    return _fit(cells.withColumn("weight", _effective_rows()), terms, LinearRegression)
 
-    def indicators(term: Term, labels: list[str]) -> Column:
-        return F.transform(
-            F.lit(labels), lambda label: F.when(label == term.label, term.scale).otherwise(0.0)
-        )
 
-    features = array_to_vector(F.concat(*(indicators(term, labels) for term, labels in used)))
-    model = GeneralizedLinearRegression(
-        family=family, labelCol=outcome, weightCol=weight, regParam=RIDGE_PENALTY, tol=TOLERANCE
-    ).fit(cells.withColumn("features", features))
-
-    predictor = F.lit(model.intercept)
-    coefficients = iter(model.coefficients.toArray().tolist())
-    for term, labels in used:
-        by_label = constant({label: next(coefficients) for label in labels}, "map<string, double>")
-        predictor += F.coalesce(by_label[term.label], F.lit(0.0)) * term.scale
-    return predictor
+def fit_probability(cells: DataFrame, terms: Sequence[Term]) -> Column:
+    """The chance of the outcome 1 under a logistic model; null if there are no cells."""
+    shares = {1.0: F.col("outcome"), 0.0: 1 - F.col("outcome")}
+    sides = [
+        F.struct(*named(side=F.lit(outcome), weight=share * _effective_rows()))
+        for outcome, share in shares.items()
+    ]
+    examples = cells.select("*", F.inline(F.array(*sides))).withColumn("outcome", F.col("side"))
+    log_odds = _fit(examples.where(F.col("weight") > 0), terms, LogisticRegression)
+    return 1 / (1 + F.exp(-log_odds))

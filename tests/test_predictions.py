@@ -87,6 +87,16 @@ def test_unseen_labels_get_a_prediction_as_long_as_there_is_any_training_row(spa
     assert prediction is None
 
 
+def test_a_mass_of_copies_does_not_derail_the_stockout_model(spark, sample_folder):
+    source = DataFolder(spark, sample_folder).history()
+    repeats = F.explode(F.sequence(F.lit(1), F.lit(source.count() // 2)))
+    copies = history(spark, {"stock_status": "Out of Stock"}).withColumn("n", repeats).drop("n")
+    scored = offer_models.predict_stockouts(source.unionByName(copies))
+    quality = offer_models.stockout_quality(*scored).first()
+    assert quality.model_auc > 0.7
+    assert quality.model_log_loss < quality.baseline_log_loss
+
+
 def test_forecasts_beat_the_mean_and_ignore_the_test_months(spark, large_folder):
     source = DataFolder(spark, large_folder).history()
     forecasts = forecast.forecast_discounts(source)
