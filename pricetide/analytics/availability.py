@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.analytics.star import fact_totals, in_event
+from pricetide.analytics.star import fact_totals, in_event, with_product_labels
 from pricetide.functions.exact import Ratio, percentage, total
+from pricetide.functions.periods import month_start
 from pricetide.functions.predicates import present
 from pricetide.operators.listings import HASHED_LISTING, listing_so_far, with_listing_hash
 from pricetide.operators.ranking import whole_summary
-from pricetide.schema import DIM_PRODUCT, FIGURE, LISTING, LOW_STOCK, OUT_OF_STOCK, PRODUCT
+from pricetide.schema import FIGURE, LISTING, LOW_STOCK, OUT_OF_STOCK
 
 
 def stock_status_mix(warehouse: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,8 +47,31 @@ def supply_pressure_products(warehouse: Mapping[str, DataFrame]) -> DataFrame:
             *(figure.rounded(FIGURE).alias(name) for name, figure in rates.items()),
         )
     )
-    labels = warehouse[DIM_PRODUCT.name].select("product_key", *PRODUCT)
-    return labels.join(pressure, "product_key").drop("product_key")
+    return with_product_labels(pressure, warehouse).drop("product_key")
+
+
+def _observed_days(history: DataFrame) -> DataFrame:
+    """Each listing's observed days, together in one partition, and whether it `is_out` all day.
+
+    The days of a month pass through both shuffles as the bits of two numbers.
+    """
+    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("date") - 1)
+    available_bit = F.when(F.col("stock_status") == OUT_OF_STOCK, 0).otherwise(day_bit)
+    months = (
+        history.where(present("date", *LISTING, "stock_status"))
+        .groupBy(*LISTING, month_start("date").alias("month_start"))
+        .agg(F.bit_or(day_bit).alias("observed"), F.bit_or(available_bit).alias("available"))
+    )
+    return (
+        months.repartition(*LISTING)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.getbit("observed", "offset") == 1)
+        .select(
+            *LISTING,
+            F.date_add("month_start", "offset").alias("date"),
+            (F.getbit("available", "offset") == 0).alias("is_out"),
+        )
+    )
 
 
 def stockout_spells(history: DataFrame) -> DataFrame:
@@ -55,15 +79,10 @@ def stockout_spells(history: DataFrame) -> DataFrame:
 
     Unobserved days neither break a spell nor count. `restock_date` is the next observed day.
     """
-    days = (
-        history.where(present("date", *LISTING, "stock_status"))
-        .groupBy(*LISTING, "date")
-        .agg(F.bool_and(F.col("stock_status") == OUT_OF_STOCK).alias("is_out"))
-    )
     # The days of one spell are those that wait for the same day with stock.
     restock = F.min(F.when(~F.col("is_out"), F.col("date"))).over(listing_so_far(F.desc("date")))
     spells = (
-        with_listing_hash(days)
+        with_listing_hash(_observed_days(history))
         .withColumn("restock_date", restock)
         .where("is_out")
         .groupBy(*HASHED_LISTING, "restock_date")

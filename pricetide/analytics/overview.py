@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.analytics.star import fact_totals
+from pricetide.analytics.star import fact_totals, with_product_labels
 from pricetide.functions.exact import mean_of, mean_parts, total
 from pricetide.functions.predicates import present
 from pricetide.operators.ranking import top_rows
@@ -55,7 +55,8 @@ def seasonal_trend(warehouse: Mapping[str, DataFrame]) -> DataFrame:
 def top_priced_models(warehouse: Mapping[str, DataFrame], count: int = 10) -> DataFrame:
     """The `count` products with the highest rounded mean price; their labels break ties."""
     price = "current_price_usd"
-    products = fact_totals(warehouse, ["product_key", *PRODUCT], present(price), **_totals(price))
+    totals = fact_totals(warehouse, ["product_key"], present(price), **_totals(price))
+    products = with_product_labels(totals, warehouse)
     priced = products.select(*PRODUCT, "snapshot_count", *_means(price))
     ranked = top_rows(priced, [F.desc("avg_price_usd"), *PRODUCT], count, "price_rank")
     return ranked.select("price_rank", *priced.columns)

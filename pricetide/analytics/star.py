@@ -5,12 +5,50 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.operators.joins import totals_by
-from pricetide.schema import BLANK_EVENT, DIMENSIONS, FACT, ORDINARY_EVENT
+from pricetide.frames import named
+from pricetide.operators.joins import fits_broadcast, lookup
+from pricetide.schema import (
+    BLANK_EVENT,
+    DIM_DATE,
+    DIM_PRODUCT,
+    FACT,
+    LOOKUPS,
+    ORDINARY_EVENT,
+    PRODUCT,
+    Table,
+)
 
 AGE = "product_age_month"
 
 
+def _attributes(table: Table, by: Sequence[str]) -> list[str]:
+    return [column for column in by if column in table.columns and column != table.key]
+
+
+def _rolled_up(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame], by: Sequence[str], totals: dict
+) -> DataFrame:
+    """Totals by attributes that many members share, such as a category or a year.
+
+    A dimension, given by its key, is broadcast to the rows if it is small enough. Otherwise the
+    fact is summed up per key before the join, which leaves a hot key no more rows than any other.
+    """
+    large = {}
+    for key, members in dimensions.items():
+        if fits_broadcast(members):
+            fact = fact.join(F.broadcast(members), key)
+        else:
+            large[key] = members
+    if not large:
+        return fact.groupBy(*by).agg(*named(**totals))
+
+    grain = [column for column in fact.columns if column in by or column in large]
+    subtotals = fact.groupBy(*grain).agg(*named(**totals))
+    for key, members in large.items():
+        subtotals = subtotals.join(members, key)
+    return subtotals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in totals))
+
+
 def fact_totals(
     warehouse: Mapping[str, DataFrame],
     by: Sequence[str],
@@ -20,15 +58,26 @@ def fact_totals(
     """Sums and counts over the fact rows that meet `where`, by fact or dimension columns.
 
     Only the dimensions that hold a column of `by` are joined, and fact rows whose key is null or
-    unknown in one of those are left out.
+    unknown in one of those are left out. Lookups are grouped by key and named afterwards.
     """
+
+    def members(table: Table) -> DataFrame:
+        return warehouse[table.name].select(table.key, *_attributes(table, by))
+
     fact = warehouse[FACT.name] if where is None else warehouse[FACT.name].where(where)
-    dimensions = []
-    for table in DIMENSIONS:
-        attributes = [column for column in by if column in table.columns and column != table.key]
-        if attributes:
-            dimensions.append(warehouse[table.name].select(table.key, *attributes))
-    return totals_by(fact, dimensions, by, **totals)
+    shared = {t.key: members(t) for t in (DIM_DATE, DIM_PRODUCT) if _attributes(t, by)}
+    lookups = {name: table for table in LOOKUPS for name in _attributes(table, by)}
+    grain = [lookups[column].key if column in lookups else column for column in by]
+    result = _rolled_up(fact, shared, grain, totals)
+    for table in lookups.values():
+        result = lookup(result, members(table), [table.key])
+    return result.select(*by, *totals)
+
+
+def with_product_labels(per_product: DataFrame, warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    """Figures with one row per `product_key`, for the stored products and with their labels."""
+    labels = warehouse[DIM_PRODUCT.name].select(DIM_PRODUCT.key, *PRODUCT)
+    return labels.join(per_product, DIM_PRODUCT.key)
 
 
 def in_event() -> Column:

@@ -11,12 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.analytics.star import AGE
+from pricetide.analytics.star import AGE, with_product_labels
 from pricetide.frames import named
 from pricetide.functions.exact import mean
 from pricetide.functions.predicates import present
 from pricetide.operators.ranking import number_rows
-from pricetide.schema import DIM_PRODUCT, FACT, PRODUCT
+from pricetide.schema import FACT
 
 Point = tuple[float, ...]
 
@@ -48,7 +48,7 @@ def erosion_profiles(warehouse: Mapping[str, DataFrame]) -> DataFrame:
         .agg(*named(**means))
         .where(present(*PROFILE))
     )
-    return warehouse[DIM_PRODUCT.name].select("product_key", *PRODUCT).join(profiles, "product_key")
+    return with_product_labels(profiles, warehouse)
 
 
 def _squared_distance(centre: Point) -> Column:

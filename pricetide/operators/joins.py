@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pricetide.frames import named
 from pricetide.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.pricetide.broadcastLimitBytes"
@@ -86,27 +85,3 @@ def salted_join(
     spread = salted(rows, F.spark_partition_id() % slices)
     copies = salted(dimension, F.explode(F.sequence(F.lit(0), slices - 1)))
     return spread.join(copies, [*on, "salt"], how).drop("salt")
-
-
-def totals_by(
-    fact: DataFrame, dimensions: Sequence[DataFrame], by: Sequence[str], **totals: Column
-) -> DataFrame:
-    """Sums and counts over the fact rows found in all `dimensions`, grouped by columns of either.
-
-    The first column of each dimension is its key. A dimension too large to broadcast is joined
-    only after the fact is summed up per key, which leaves a hot key no more rows than any other.
-    """
-    large = []
-    for dimension in dimensions:
-        if fits_broadcast(dimension):
-            fact = fact.join(F.broadcast(dimension), dimension.columns[0])
-        else:
-            large.append(dimension)
-    if not large:
-        return fact.groupBy(*by).agg(*named(**totals))
-
-    grain = {dimension.columns[0] for dimension in large} | (set(by) & set(fact.columns))
-    subtotals = fact.groupBy(*sorted(grain)).agg(*named(**totals))
-    for dimension in large:
-        subtotals = subtotals.join(dimension, dimension.columns[0])
-    return subtotals.groupBy(*by).agg(*(F.sum(name).alias(name) for name in totals))

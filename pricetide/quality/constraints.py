@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pricetide.errors import ConstraintError
 from pricetide.frames import literal_frame, named, union_all
 from pricetide.functions.predicates import present, too_long
+from pricetide.operators.joins import fits_broadcast
 from pricetide.schema import (
     DIM_DATE,
     DIM_PRODUCT,
@@ -23,6 +24,7 @@ from pricetide.schema import (
     STAR_SCHEMA,
     Table,
 )
+from pricetide.workspace import materialize_as_table
 
 CONSTRAINT = ("table_name", "constraint_kind")
 
@@ -65,9 +67,35 @@ def _dimension_key_values(
     )
 
 
+def _key_block() -> Column:
+    return F.shiftright(FACT.key, 6)
+
+
+def _key_blocks_with_repeats(fact: DataFrame) -> DataFrame:
+    """The blocks of 64 neighbouring row keys in which a key repeats.
+
+    A block's keys fold into the bits of one number before the shuffle. A load issues neighbouring
+    keys, so this exact test moves a sixty-fourth of the rows that grouping by key would.
+    """
+    key = F.col(FACT.key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+    blocks = fact.groupBy(_key_block().alias("block")).agg(
+        (F.count(key) > F.bit_count(F.bit_or(bit))).alias("has_repeat")
+    )
+    return blocks.where("has_repeat").select("block")
+
+
+def _fact_key_counts(fact: DataFrame) -> DataFrame:
+    """Rows per row key. If few blocks have repeats, the keys of the others are not shuffled."""
+    blocks = materialize_as_table(_key_blocks_with_repeats(fact), "key_blocks")
+    if fits_broadcast(blocks):
+        fact = fact.join(F.broadcast(blocks), _key_block() == F.col("block"), "left_semi")
+    return fact.groupBy(FACT.key).agg(F.count("*").alias("row_count"))
+
+
 def repeated_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Each primary or unique key value that is on more than one row, with its row count."""
-    in_fact = warehouse[FACT.name].groupBy(FACT.key).agg(F.count("*").alias("row_count"))
+    in_fact = _fact_key_counts(warehouse[FACT.name])
     return (
         _dimension_key_values(warehouse, DIMENSIONS)
         .drop("is_complete")
@@ -163,20 +191,6 @@ def unused_members(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(map(of, KEYED_DIMENSIONS))
 
 
-def _key_blocks_with_repeats(fact: DataFrame) -> DataFrame:
-    """The blocks of 64 neighbouring row keys in which a key repeats.
-
-    A block's keys fold into the bits of one number before the shuffle. A load issues neighbouring
-    keys, so this exact test moves a sixty-fourth of the rows that grouping by key would.
-    """
-    key = F.col(FACT.key)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
-    blocks = fact.groupBy(F.shiftright(key, 6)).agg(
-        (F.count(key) > F.bit_count(F.bit_or(bit))).alias("has_repeat")
-    )
-    return blocks.where("has_repeat")
-
-
 def _raise_if_any(*problems: DataFrame) -> None:
     """Raise the distinct messages in these one-column frames, if there are any."""
     found = union_all(frame.toDF("problem") for frame in problems).dropna().distinct().collect()
