@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.frames import named
-from pricetide.functions.periods import months_elapsed
+from pricetide.functions.periods import month_start, months_elapsed
 from pricetide.functions.predicates import present
 from pricetide.models.regression import Term, fit_mean, fit_probability
-from pricetide.operators.joins import lookup
 from pricetide.schema import LISTING, ORDINARY_EVENT, OUT_OF_STOCK, PRODUCT
 from pricetide.workspace import materialize, materialize_as_table
 
@@ -40,25 +39,26 @@ class Scored(NamedTuple):
     baseline: float | None
 
 
-class _Split(NamedTuple):
-    training: DataFrame
-    offers: DataFrame
+def _split(
+    history: DataFrame, source: str, outcome: Column, cutoff: date
+) -> tuple[DataFrame, DataFrame]:
+    """The offers before the cut-off and those from it on, with outcome totals and product age.
 
-
-def _split(history: DataFrame, source: str, outcome: Column, cutoff: date) -> _Split:
-    """The training rows, and the later rows summed up per offer, both with the product's age."""
-    rows = history.where(present(*OFFER, source)).select(*OFFER, outcome.alias("outcome"))
-    first_dates = rows.groupBy(*PRODUCT).agg(F.min("date").alias("first_seen_date"))
-    first_seen = materialize_as_table(first_dates, "first_seen")
-    age = months_elapsed("first_seen_date", "date")
-
-    def with_age(dated: DataFrame) -> DataFrame:
-        return lookup(dated, first_seen, PRODUCT).withColumn("age", age)
-
-    later = F.col("date") >= F.lit(cutoff)
-    totals = named(row_count=F.count("*"), outcome_sum=F.sum("outcome"))
-    offers = rows.where(later).groupBy(*OFFER).agg(*totals)
-    return _Split(with_age(rows.where(~later)), with_age(offers))
+    Training needs no days, so earlier rows are summed up per month. The calendar then bounds each
+    product's window, and the source is read only once.
+    """
+    is_later = F.col("date") >= F.lit(cutoff)
+    period = F.when(is_later, F.col("date")).otherwise(month_start("date"))
+    first_seen = F.min("date").over(Window.partitionBy("model_name", "product_category"))
+    offers = materialize_as_table(
+        history.where(present(*OFFER, source))
+        .withColumns({"is_later": is_later, "date": period})
+        .groupBy("is_later", *OFFER)
+        .agg(*named(row_count=F.count("*"), total=F.sum(outcome), squares=F.sum(outcome * outcome)))
+        .withColumn("age", months_elapsed(first_seen, "date")),
+        "offers",
+    )
+    return offers.where(~F.col("is_later")), offers.where(F.col("is_later"))
 
 
 def _years_past(age: int) -> Column:
@@ -71,11 +71,9 @@ def _main_effects() -> list[Term]:
 
 
 def _cells(training: DataFrame) -> DataFrame:
-    return materialize(
-        training.groupBy(*FACTORS, "age").agg(
-            F.count("*").alias("rows"), F.avg(F.col("outcome").cast("double")).alias("outcome")
-        )
-    )
+    rows = F.sum("row_count")
+    summary = named(rows=rows, outcome=F.sum("total") / rows)
+    return materialize(training.groupBy(*FACTORS, "age").agg(*summary))
 
 
 def _mean_outcome(cells: DataFrame) -> float | None:
@@ -98,26 +96,29 @@ def predict_discounts(
         Term(category, in_event),
         Term(F.concat_ws(" / ", "platform", "sale_event"), in_event),
     ]
-    training, offers = _split(history, "discount_pct", F.col("discount_pct"), cutoff)
+    training, offers = _split(history, "discount_pct", F.col("discount_pct").cast("double"), cutoff)
     cells = _cells(training)
     expected = fit_mean(cells, terms)
-    residual = F.sum(F.col("outcome") - expected) / (F.count("*") + prior_rows)
+    rows = F.col("row_count")
+    actual = F.col("total") / rows
+    residual = F.sum(rows * (actual - expected)) / (F.sum(rows) + prior_rows)
     product_effects = training.groupBy(*PRODUCT).agg(residual.alias("product_effect"))
     predictions = offers.join(product_effects, list(PRODUCT), "left").select(
         *OFFER,
         "row_count",
-        (F.col("outcome_sum").cast("double") / F.col("row_count")).alias("actual_discount_pct"),
+        actual.alias("actual_discount_pct"),
+        F.abs(F.col("squares") / rows - actual**2).alias("actual_variance"),
         (expected + F.coalesce("product_effect", F.lit(0.0))).alias("predicted_discount_pct"),
     )
     return Scored(predictions, _mean_outcome(cells))
 
 
 def discount_error(predictions: DataFrame, baseline: float | None) -> DataFrame:
-    """The root mean squared error of the model and of the training mean, weighted by rows."""
+    """The root mean squared error of the model and of the training mean, over scored rows."""
 
     def error(predicted: Column) -> Column:
-        squares = F.col("row_count") * (predicted - F.col("actual_discount_pct")) ** 2
-        return F.sqrt(F.sum(squares) / F.sum("row_count"))
+        mean_square = (predicted - F.col("actual_discount_pct")) ** 2 + F.col("actual_variance")
+        return F.sqrt(F.sum(F.col("row_count") * mean_square) / F.sum("row_count"))
 
     return predictions.agg(
         error(F.col("predicted_discount_pct")).alias("model_rmse"),
@@ -133,7 +134,7 @@ def predict_stockouts(history: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Scor
     predictions = offers.select(
         *OFFER,
         "row_count",
-        F.col("outcome_sum").alias("out_of_stock_rows"),
+        F.col("total").alias("out_of_stock_rows"),
         fit_probability(cells, _main_effects()).alias("stockout_probability"),
     )
     return Scored(predictions, _mean_outcome(cells))

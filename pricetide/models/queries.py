@@ -66,7 +66,7 @@ def discount_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions, baseline = offer_models.predict_discounts(DataFolder(spark, data_dir).history())
     return _publish_with_quality(
         "discount_prediction", predictions, lambda rows: offer_models.discount_error(rows, baseline)
-    )
+    ).drop("actual_variance")
 
 
 def stockout_risk(spark: SparkSession, data_dir: str) -> DataFrame:

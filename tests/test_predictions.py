@@ -28,15 +28,17 @@ def altered_from(source, day, column, value):
 
 def test_predicted_discounts_beat_the_training_mean(spark, sample_folder):
     training, later = split(sample_folder, "discount_pct")
-    predictions = queries.discount_prediction(spark, sample_folder)
+    source = DataFolder(spark, sample_folder).history()
+    predictions, baseline = offer_models.predict_discounts(source)
     scored = later.merge(predictions.toPandas(), on=list(OFFER), validate="many_to_one")
     assert len(scored) == len(later)
     assert np.allclose(scored.groupby(list(OFFER)).y.transform("mean"), scored.actual_discount_pct)
     error = math.sqrt(((scored.y - scored.predicted_discount_pct) ** 2).mean())
-    assert error < 0.5 * math.sqrt(((scored.y - training.y.mean()) ** 2).mean())
+    baseline_error = math.sqrt(((scored.y - training.y.mean()) ** 2).mean())
+    assert error < 0.5 * baseline_error
 
-    reported = offer_models.discount_error(predictions, training.y.mean()).first()
-    assert reported.model_rmse == pytest.approx(error, rel=0.05)
+    reported = offer_models.discount_error(predictions, baseline).first()
+    assert tuple(reported) == pytest.approx((error, baseline_error))
 
 
 def test_stockout_risk_beats_the_training_rate(spark, sample_folder):
@@ -69,8 +71,9 @@ def test_stockout_risk_beats_the_training_rate(spark, sample_folder):
 def test_later_outcomes_do_not_change_predictions(spark, awkward_folder, predict, column, value):
     cutoff = date(2021, 1, 1)
     source = DataFolder(spark, awkward_folder).history().dropna(subset=column)
+    outcomes = ("actual_discount_pct", "actual_variance", "out_of_stock_rows")
     first, second = (
-        predict(variant, cutoff).predictions.toArrow().remove_column(len(OFFER) + 1)
+        predict(variant, cutoff).predictions.drop(*outcomes).toArrow()
         for variant in (source, altered_from(source, cutoff, column, value))
     )
     assert_same_table(first, second)
