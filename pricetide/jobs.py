@@ -100,7 +100,7 @@ def load_new_data(
     source_format: str = "parquet",
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Take new arrivals into a warehouse that was loaded from the source."""
+    """Load the source together with its arrivals, setting aside those that cannot be stored."""
     loaded, new = read_source(spark, source, source_format), read_arrivals(spark, arrivals)
     tables = TableStore(spark, store)
     return _load_report(tables, deliveries.load_new_data(loaded, new, tables, run_time))

@@ -64,23 +64,46 @@ def discount_moments() -> dict[str, Column]:
 
 
 def _arm(side: WindowSpec) -> Column:
-    """Sums over the ages on one side of a knee, in terms of their distance from it.
+    """Sums over the rows on one side of a knee, with d = age − knee and y = discount − mean.
 
-    Distances come from differences of large sums, so those are kept exact.
+    `distance` is Σd, `squares` Σd² and `response` Σdy. The first two are differences of large
+    running sums, so those are kept exact.
     """
-    knee, rows, excess = F.col(AGE).cast("decimal(10)"), F.col("rows"), F.col("excess")
-    moments = (rows, rows * knee, rows * knee * knee)
+    age, rows, excess = F.col(AGE).cast("decimal(10)"), F.col("rows"), F.col("excess")
+    moments = (rows, rows * age, rows * age * age)
     count, first, second = (F.sum(moment).over(side) for moment in moments)
     return F.struct(
         *named(
             ages=F.count("*").over(side) - 1,
-            distance=(first - knee * count).cast("double"),
-            squares=(second - 2 * knee * first + knee * knee * count).cast("double"),
-            response=F.sum(excess * knee).over(side) - knee * F.sum(excess).over(side),
+            distance=(first - age * count).cast("double"),
+            squares=(second - 2 * age * first + age * age * count).cast("double"),
+            response=F.sum(excess * age).over(side) - age * F.sum(excess).over(side),
         )
     )
 
 
+def _two_line_fit(before: Column, after: Column) -> Column:
+    """The least-squares fit whose knee is at the current age, from its two `_arm`s.
+
+    No row is on both arms, so each slope follows from the height at the knee alone. Putting the
+    slopes into the remaining normal equation gives that height.
+    """
+    arms = (before, after)
+    height = -sum(arm.distance * arm.response / arm.squares for arm in arms) / (
+        F.col("row_count") - sum(arm.distance**2 / arm.squares for arm in arms)
+    )
+    slopes = [(arm.response - height * arm.distance) / arm.squares for arm in arms]
+    explained = sum(slope * arm.response for slope, arm in zip(slopes, arms))
+    fit = named(
+        onset_age_month=F.col(AGE),
+        discount_at_onset_pct=F.col("mean") + height,
+        slope_before_pp=slopes[0],
+        slope_after_pp=slopes[1],
+        error=F.col("variation") - explained,
+    )
+    return F.when(F.least(before.ages, after.ages) >= AGES_PER_SIDE, F.struct(*fit))
+
+
 def fit_knees(ages: DataFrame) -> DataFrame:
     """The best two-line fit of discount against age, from `discount_moments` per category and age.
 
@@ -89,46 +112,24 @@ def fit_knees(ages: DataFrame) -> DataFrame:
     category = Window.partitionBy("product_category")
     row_count, discount_sum = F.sum("rows").over(category), F.sum("discount_sum").over(category)
     mean = discount_sum / row_count
-    centred = ages.withColumns(
-        {
-            "row_count": row_count,
-            "mean": mean,
-            "variation": F.abs(F.sum("discount_squares").over(category) - mean * discount_sum),
-            "excess": F.col("discount_sum") - F.col("rows") * mean,
-        }
-    )
-    arms = centred.withColumns(
-        {"before": _arm(category.orderBy(AGE)), "after": _arm(category.orderBy(F.desc(AGE)))}
-    )
-
-    before, after = F.col("before"), F.col("after")
-    is_candidate = F.least(before.ages, after.ages) >= AGES_PER_SIDE
-    height = -sum(arm.distance * arm.response / arm.squares for arm in (before, after)) / (
-        F.col("row_count") - sum(arm.distance**2 / arm.squares for arm in (before, after))
-    )
-    slope_before, slope_after = (
-        (arm.response - height * arm.distance) / arm.squares for arm in (before, after)
-    )
-    fit = F.struct(
-        *named(
-            onset_age_month=F.col(AGE),
-            discount_at_onset_pct=F.col("mean") + height,
-            slope_before_pp=slope_before,
-            slope_after_pp=slope_after,
-        )
-    )
-    error = F.col("variation") - slope_before * before.response - slope_after * after.response
-    fits = arms.withColumns(
-        {"fit": F.when(is_candidate, fit), "error": F.when(is_candidate, error)}
-    )
-
-    least = F.min("error").over(category)
+    centred = {
+        "row_count": row_count,
+        "mean": mean,
+        "variation": F.abs(F.sum("discount_squares").over(category) - mean * discount_sum),
+        "excess": F.col("discount_sum") - F.col("rows") * mean,
+    }
+    arms = {"before": _arm(category.orderBy(AGE)), "after": _arm(category.orderBy(F.desc(AGE)))}
+    least = F.min("fit.error").over(category)
     margin = F.abs(least) * TIE_TOLERANCE + (1 + F.col("variation")) * NOISE_TOLERANCE
     return (
-        fits.withColumn("best_fit", F.when(F.col("error") <= least + margin, F.col("fit")))
+        ages.withColumns(centred)
+        .withColumns(arms)
+        .withColumn("fit", _two_line_fit(F.col("before"), F.col("after")))
+        .withColumn("best_fit", F.when(F.col("fit.error") <= least + margin, F.col("fit")))
         .groupBy("product_category", "row_count")
-        .agg(F.min("best_fit").alias("fit"))
-        .select("product_category", "row_count", "fit.*")
+        .agg(F.min("best_fit").alias("earliest"))
+        .select("product_category", "row_count", "earliest.*")
+        .drop("error")
     )
 
 

@@ -30,29 +30,35 @@ COLLINEARITY_TOLERANCE = 1e-10
 
 
 def _centred_products(cells: pd.DataFrame) -> pd.DataFrame:
-    """What these cells of whole items add to a category's normal equations, entry by entry."""
+    """What these cells of whole items add to a category's normal equations, entry by entry.
+
+    For two terms a and b that is Σab over the rows, less Σa · Σb ÷ rows for each item.
+    """
     item = pd.factorize(cells["item"])[0]
     months, month = np.unique(cells["month"], return_inverse=True)
     terms = np.concatenate([[OUTCOME, FLAG], months]).astype("int32")
+    outcome, flag, all_months = 0, 1, slice(2, None)
 
     item_totals = np.zeros((item.max() + 1, len(terms)))
-    item_totals[:, 0] = np.bincount(item, cells["outcome"])
-    item_totals[:, 1] = np.bincount(item, cells["flag"])
-    item_totals[item, month + 2] = cells["rows"]
+    item_totals[:, outcome] = np.bincount(item, cells["outcome"])
+    item_totals[:, flag] = np.bincount(item, cells["flag"])
+    item_totals[:, all_months][item, month] = cells["rows"]
     item_means = item_totals / np.bincount(item, cells["rows"])[:, None]
 
-    term_totals = item_totals.sum(axis=0)
-    products = np.diag(term_totals)
-    products[1, 0] = cells["flagged_outcome"].sum()
-    products[2:, 0] = np.bincount(month, cells["outcome"])
-    products[2:, 1] = products[1, 2:] = np.bincount(month, cells["flag"])
+    # Flag and months are 0 or 1, so each times itself sums to its number of rows.
+    row_counts = item_totals.sum(axis=0)
+    products = np.diag(row_counts)
+    products[flag, outcome] = cells["flagged_outcome"].sum()
+    products[all_months, outcome] = np.bincount(month, cells["outcome"])
+    products[all_months, flag] = products[flag, all_months] = np.bincount(month, cells["flag"])
     products -= item_means.T @ item_totals
 
-    equations = np.column_stack([term_totals, products])[1:]
+    # The outcome has no equation of its own.
+    equations = np.column_stack([row_counts, products])[flag:]
     row, column = np.nonzero(equations)
     return pd.DataFrame(
         {
-            "term": terms[1:][row],
+            "term": terms[flag:][row],
             "other_term": np.insert(terms, 0, ROW_COUNT)[column],
             "value": equations[row, column],
         }
@@ -60,6 +66,7 @@ def _centred_products(cells: pd.DataFrame) -> pd.DataFrame:
 
 
 def _add_to_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `_centred_products` of each category in each batch of items."""
     for items in batches:
         cells = pa.RecordBatch.from_struct_array(items["cells"].flatten()).to_pandas()
         cells["item"] = items["cells"].value_parent_indices().to_numpy()
@@ -74,7 +81,7 @@ def _earliest_linked(linked: np.ndarray) -> np.ndarray:
     """For each month, the position of the earliest month that a chain of shared items leads to."""
     earliest = np.arange(len(linked))
     while True:
-        reached = np.where(linked, earliest, earliest[:, None]).min(axis=1).clip(max=earliest)
+        reached = np.where(linked, earliest, earliest[:, None]).min(axis=1)
         if np.array_equal(reached, earliest):
             return earliest
         earliest = reached

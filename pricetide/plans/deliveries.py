@@ -8,27 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.errors import LabelTooLongError, NoValidDateError
-from pricetide.frames import literal_frame
+from pricetide.frames import literal_frame, union_all
 from pricetide.functions.predicates import present, too_long
-from pricetide.operators.cleaning import clean_observations
+from pricetide.operators.cleaning import clean_observations, convert_values
 from pricetide.operators.dimensions import SEEN_RANGE, sightings
 from pricetide.plans.warehouse import (
     FactLoad,
     create_missing_tables,
     current_run_time,
+    load_warehouse,
     refresh_from_sightings,
-    reload_fact,
 )
 from pricetide.quality.constraints import row_counts
-from pricetide.schema import (
-    DIM_DATE,
-    DIM_PRODUCT,
-    DIMENSIONS,
-    FACT,
-    LABEL_LIMITS,
-    PRODUCT,
-    SOURCE_COLUMNS,
-)
+from pricetide.schema import DIM_PRODUCT, DIMENSIONS, FACT, LABEL_LIMITS, PRODUCT, SOURCE_COLUMNS
 from pricetide.session import run_concurrently
 from pricetide.sources.store import TableStore
 from pricetide.workspace import materialize_as_table
@@ -90,21 +82,16 @@ def refresh_per_delivery(
 def load_new_data(
     source: DataFrame, arrivals: DataFrame, store: TableStore, run_time: datetime | None = None
 ) -> FactLoad:
-    """Take arrivals into a warehouse loaded from `source`, restating the ages that they change.
+    """Load the source together with all arrivals since, restating the ages that late rows change.
 
-    `arrivals` is everything delivered since `source` was extracted, because the fact is rebuilt
-    from the two. Only the arrivals are searched for new members. Those with an over-long label
-    would fail the whole load, so they go to a quarantine table.
+    Dimension keys stay as they are. Arrivals with an over-long label would fail the whole load, so
+    they go to a quarantine table instead.
     """
-    run_time = run_time or current_run_time()
     over_long = too_long(LABEL_LIMITS)
     store.publish({QUARANTINE: arrivals.where(over_long)})
-    loaded = clean_observations(source).select(*SOURCE_COLUMNS)
-    accepted = clean_observations(arrivals.where(~over_long)).select(*SOURCE_COLUMNS)
-    # The calendar must also close any gap between the source's days and those of the arrivals.
-    seen = sightings(accepted).unionByName(sightings(loaded, [DIM_DATE]))
-    refresh_from_sightings(seen, store, run_time)
-    return reload_fact(loaded.unionByName(accepted), store, run_time)
+    parts = (source, arrivals.where(~over_long))
+    observations = union_all(convert_values(part.select(*SOURCE_COLUMNS)) for part in parts)
+    return load_warehouse(observations, store, run_time)
 
 
 def product_changes_between(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pricetide.frames import literal_frame
 from pricetide.plans.warehouse import load_warehouse
 from pricetide.quality.constraints import row_counts
-from pricetide.schema import FACT, STAR_SCHEMA
-from pricetide.sources.store import TableStore, Transaction
+from pricetide.schema import DIM_PRODUCT, FACT, STAR_SCHEMA
+from pricetide.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
 
@@ -32,10 +32,14 @@ class _CrashesInFact(TableStore):
         super().write_files(name, rows, folder, partition_by)
 
 
-class _CrashesInDimensions(_CrashesInFact):
-    """Dies when changed dimensions are written but not published; without any, in the fact."""
+class _CrashesInDimensions(TableStore):
+    """Dies when the changed products have been written, but none of the other dimensions."""
 
-    def commit(self, transaction: Transaction) -> None:
+    def write_files(
+        self, name: str, rows: DataFrame, folder: str, partition_by: Sequence[str]
+    ) -> None:
+        if name == DIM_PRODUCT.name:
+            super().write_files(name, rows, folder, partition_by)
         raise _Crash
 
 

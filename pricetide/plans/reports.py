@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -17,7 +17,7 @@ from pricetide.analytics import (
     overview,
     promotions,
 )
-from pricetide.frames import union_all
+from pricetide.frames import named, union_all
 from pricetide.functions.exact import percentage, total
 from pricetide.plans.warehouse import load_warehouse
 from pricetide.schema import AMOUNT, LABELS, OUT_OF_STOCK
@@ -63,17 +63,16 @@ def control_totals(answers: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, question in ANALYST_QUESTIONS.items()
     )
-    summaries = []
-    for name in ANALYST_QUESTIONS:
+
+    def summary(name: str) -> Column:
         own = F.col("result_name") == name
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("result_name"),
-                F.count_if(own).alias("row_count"),
-                total("value", own).cast(CONTROL_TOTAL).alias("control_total"),
-            )
+        control_total = total("value", own).cast(CONTROL_TOTAL)
+        return F.struct(
+            *named(result_name=F.lit(name), row_count=F.count_if(own), control_total=control_total)
         )
-    return values.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+    summaries = F.array(*map(summary, ANALYST_QUESTIONS))
+    return values.agg(summaries.alias("summaries")).select(F.inline("summaries"))
 
 
 def _metrics(section: str, figures: DataFrame, *names: str) -> DataFrame:

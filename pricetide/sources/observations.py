@@ -99,16 +99,17 @@ def stream_source(
     spark: SparkSession,
     location: str,
     schema: StructType,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int = 1000,
 ) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder, or of a single Parquet file."""
+    """A stream of the Parquet files that appear in a folder, or of a single Parquet file.
+
+    A backlog is worked off in batches of `max_files_per_batch`, so a failure repeats only one.
+    """
     files = FileSystem(spark, location)
     if files.is_file(location):
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, _, name = files.qualified(location).rpartition("/")
         location = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
     with _must_exist(location):
         return reader.parquet(location)

@@ -191,6 +191,8 @@ def test_a_load_recovers_from_crashes(spark, store):
     assert {phase: [seen[phase, t.name] for t in STAR_SCHEMA] for phase in expected} == expected
     products = rows(store.read(DIM_PRODUCT.name), "product_key", "model_name")
     assert products == [(1, "Old"), (2, "P1")]
+    leftovers = [folder for folder in store.superseded_folders() if FACT.name in folder]
+    assert len(leftovers) == 4, "the empty, the old, the half-written and the repeated fact"
 
 
 def test_a_load_is_exact_when_every_task_that_reads_the_source_dies_once(spark, store):
