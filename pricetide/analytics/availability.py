@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.analytics.star import fact_totals, in_event, with_product_labels
-from pricetide.functions.exact import Ratio, percentage, total
+from pricetide.functions.exact import Mean, share_of, total
 from pricetide.functions.periods import month_start
 from pricetide.functions.predicates import present
 from pricetide.operators.listings import HASHED_LISTING, listing_so_far, with_listing_hash
@@ -18,16 +18,16 @@ def stock_status_mix(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """The number and share of fact rows per stock status."""
     statuses = fact_totals(warehouse, ["stock_status_name"], snapshot_count=F.count("*"))
     rows = F.col("snapshot_count")
-    share = percentage(rows, F.sum(rows).over(whole_summary()))
+    share = share_of(rows, F.sum(rows).over(whole_summary()))
     return statuses.withColumn("share_pct", share.rounded(FIGURE))
 
 
 def supply_pressure_products(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Per product, how often stock is low or out during sale events and outside them."""
 
-    def rate(period: Column, *statuses: str) -> Ratio:
+    def rate(period: Column, *statuses: str) -> Mean:
         has_status = F.col("stock_status_name").isin(*statuses)
-        return percentage(total("rows", period & has_status), total("rows", period))
+        return share_of(total("rows", period & has_status), total("rows", period))
 
     event, ordinary, short = in_event(), ~in_event(), (LOW_STOCK, OUT_OF_STOCK)
     rates = {

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.analytics.star import fact_totals, in_event
-from pricetide.functions.exact import Mean, mean_of, mean_parts, percentage, total
+from pricetide.functions.exact import Mean, mean_of, mean_parts, share_of, total
 from pricetide.functions.predicates import present
 from pricetide.operators.ranking import whole_summary
 from pricetide.schema import AMOUNT, FIGURE
@@ -82,5 +82,5 @@ def event_coverage(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     return fact_totals(warehouse, ["sale_event_name"], rows=F.count("*")).agg(
         all_rows.alias("snapshot_count"),
         event_rows.alias("event_rows"),
-        percentage(event_rows, all_rows).rounded(FIGURE).alias("event_coverage_pct"),
+        share_of(event_rows, all_rows).rounded(FIGURE).alias("event_coverage_pct"),
     )

@@ -40,9 +40,10 @@ def approx_dataset_profile(history: DataFrame) -> DataFrame:
 
 def monthly_listing_sketches(history: DataFrame) -> DataFrame:
     """Per category and month, the row count and a mergeable sketch of the listings seen."""
+    # Sketches of many groups are built by sorting, which is quicker with the month in front.
     return (
         history.where(present("date", *LISTING))
-        .groupBy("product_category", month_start("date").alias("month_start"))
+        .groupBy(month_start("date").alias("month_start"), "product_category")
         .agg(F.count("*").alias("row_count"), _distinct_sketch(*LISTING).alias("listing_sketch"))
     )
 

@@ -21,9 +21,14 @@ def _only(value: Column | str, where: Column | None) -> Column:
     return column if where is None else F.when(where, column)
 
 
+def _as_decimal(number: Column) -> Column:
+    """An integer or a decimal of any scale, as a decimal of the same value."""
+    return number * F.lit(Decimal(1))
+
+
 def _times(left: Column, right: Column) -> Column:
     """The product in decimal arithmetic, since that of two row counts can overflow 64 bits."""
-    return left * F.lit(Decimal(1)) * right
+    return _as_decimal(left) * right
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,7 +49,7 @@ class Ratio:
         return percentage((self - base).numerator, _times(base.numerator, self.denominator))
 
     def rounded(self, kind: DecimalType) -> Column:
-        """The quotient as `kind`.
+        """The quotient as `kind`. One that does not fit overflows as in any cast.
 
         Cutting it off at half of the last digit's unit loses nothing that rounding depends on.
         """
@@ -58,7 +63,9 @@ class Ratio:
         return F.try_divide(self.numerator, self.denominator).cast("double")
 
     def _whole_quotient(self, dividend: Column) -> Column:
-        return F.call_function("div", dividend, self.denominator)
+        """Spark's `div` would wrap around silently where the quotient exceeds 64 bits."""
+        multiple = _as_decimal(dividend - dividend % self.denominator)
+        return (multiple / self.denominator).cast(DecimalType(30))
 
 
 class Mean(Ratio):
@@ -73,9 +80,9 @@ class Mean(Ratio):
         return Mean(self.numerator.over(window), self.denominator.over(window))
 
     def _whole_quotient(self, dividend: Column) -> Column:
-        """A count is whole, so 64-bit division gives the same much sooner wherever it fits."""
-        divide = super()._whole_quotient
-        return F.coalesce(divide(dividend.try_cast("long")), divide(dividend))
+        """A mean is no larger than its values, so `div` is safe. On integers it is also quick."""
+        forms = (dividend.try_cast("long"), dividend)
+        return F.coalesce(*(F.call_function("div", form, self.denominator) for form in forms))
 
 
 def mean(value: Column | str, where: Column | None = None) -> Mean:
@@ -100,9 +107,14 @@ def percentage(part: Column, whole: Column) -> Ratio:
     return Ratio(part * 100, whole)
 
 
-def share(condition: Column) -> Ratio:
+def share_of(some_rows: Column, all_rows: Column) -> Mean:
+    """One count as a percentage of another that includes it."""
+    return Mean(some_rows * 100, all_rows)
+
+
+def share(condition: Column) -> Mean:
     """Aggregate: the percentage of all rows that meet `condition`."""
-    return percentage(F.count_if(condition), F.count("*"))
+    return share_of(F.count_if(condition), F.count("*"))
 
 
 def total(counts: Column | str, where: Column | None = None) -> Column:

@@ -18,7 +18,7 @@ from pricetide.analytics import (
     promotions,
 )
 from pricetide.frames import named, union_all
-from pricetide.functions.exact import percentage, total
+from pricetide.functions.exact import share_of, total
 from pricetide.plans.warehouse import load_warehouse
 from pricetide.schema import AMOUNT, LABELS, OUT_OF_STOCK
 from pricetide.sources.store import Snapshot, TableStore
@@ -87,7 +87,7 @@ def findings(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     kpis = overview.overview_kpis(warehouse)
     out_of_stock = total("snapshot_count", F.col("stock_status_name") == OUT_OF_STOCK)
     stock = availability.stock_status_mix(warehouse).agg(
-        percentage(out_of_stock, total("snapshot_count")).rounded(AMOUNT).alias("out_of_stock_pct")
+        share_of(out_of_stock, total("snapshot_count")).rounded(AMOUNT).alias("out_of_stock_pct")
     )
     erosion = lifecycle.early_late_erosion(warehouse)
     phases = ("early_discount_pct", "late_discount_pct", "early_price_usd", "late_price_usd")

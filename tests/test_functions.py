@@ -10,6 +10,7 @@ from itertools import product
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -128,6 +129,12 @@ def test_a_ratio_over_zero_is_null(spark):
     assert listed(spark.range(2).select(ratio)) == [(None,), ("1.00",)]
 
 
+def test_a_ratio_too_large_for_its_type_fails_instead_of_wrapping_around(spark):
+    frame = literal_frame(spark, [(Decimal(2**64 // 200 + 1),)], "total decimal(28,2)")
+    with pytest.raises(ArithmeticException):
+        frame.select(Ratio(F.col("total"), F.lit(1)).rounded(AMOUNT)).collect()
+
+
 def test_months_count_calendar_boundaries(spark):
     ends = (date(2021, 2, 1), date(2021, 1, 1), date(2019, 12, 31))
     days = [(date(2021, 1, 31), end) for end in ends]

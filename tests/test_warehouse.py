@@ -195,6 +195,25 @@ def test_a_load_recovers_from_crashes(spark, store):
     assert len(leftovers) == 4, "the empty, the old, the half-written and the repeated fact"
 
 
+def test_readers_of_a_stored_warehouse_see_only_finished_steps(spark, awkward_folder):
+    def answer(query):
+        return run_sql(awkward_folder, equivalent_sql()[query]).to_pylist()
+
+    dimensions = answer("refresh_all_dimensions")
+    old_rows = answer("overview_kpis")[0]["snapshot_count"]
+    new_rows = answer("raw_fact_reconciliation")[0]["fact_row_count"]
+    expected = []
+    for phase, size, fact_rows in [
+        ("stopped_in_dimensions", "rows_before", old_rows),
+        ("stopped_in_fact", "rows_after", old_rows),
+        ("finished", "rows_after", new_rows),
+        ("repeated", "rows_after", new_rows),
+    ]:
+        expected += [(phase, row["table_name"], row[size]) for row in dimensions]
+        expected.append((phase, FACT.name, fact_rows))
+    assert rows(queries.warehouse_load_restart(spark, awkward_folder)) == sorted(expected)
+
+
 def test_a_load_is_exact_when_every_task_that_reads_the_source_dies_once(spark, store):
     def die_once(batches):
         for batch in batches:
