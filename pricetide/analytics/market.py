@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricetide.frames import named
 from pricetide.functions.exact import mean, percentage, total
 from pricetide.functions.periods import month_start
-from pricetide.functions.predicates import present
+from pricetide.functions.predicates import filled, present
 from pricetide.operators.listings import along_listing, with_listing_hash
 from pricetide.operators.ranking import top_dense_ranks
 from pricetide.schema import AMOUNT, FIGURE, LISTING, MAIN_PLATFORMS, PRODUCT
@@ -23,6 +23,15 @@ def _column_prefix(platform: str) -> str:
     return re.sub(r"\W+", "_", platform.lower())
 
 
+def _monthly_listing_prices(history: DataFrame) -> DataFrame:
+    """The rounded mean of each listing's positive prices in each month."""
+    return (
+        history.where(present("date", *LISTING) & (F.col("current_price_usd") > 0))
+        .groupBy(*LISTING, month_start("date").alias("month_start"))
+        .agg(mean("current_price_usd").rounded(AMOUNT).alias("price"))
+    )
+
+
 def dataset_profile(history: DataFrame) -> DataFrame:
     """Row count, date range and numbers of labels. Models are counted by name alone."""
     # Several distinct counts multiply their input. So the many model names are counted on their
@@ -118,14 +127,10 @@ def condition_price_gap(history: DataFrame, base_condition: str = "New") -> Data
     """What each condition costs against `base_condition`, per category, as an index of 100.
 
     Only the same product on the same platform in the same month is compared, each side at its
-    lowest price. A plain mean would mostly show that used items are older models.
+    mean price. A plain mean would mostly show that used items are older models.
     """
     market = (*PRODUCT, "platform", "month_start")
-    prices = (
-        history.where(present("date", *LISTING) & (F.col("current_price_usd") > 0))
-        .groupBy(*LISTING, month_start("date").alias("month_start"))
-        .agg(F.min("current_price_usd").alias("price"))
-    )
+    prices = _monthly_listing_prices(history.where(filled(*LISTING)))
     is_base = F.col("condition") == base_condition
     base_prices = prices.where(is_base).select(*market, F.col("price").alias("base_price"))
     return (
@@ -171,17 +176,12 @@ def matched_monthly_price_change(history: DataFrame) -> DataFrame:
 
     Launches and retirements move a category's mean price, but not this figure.
     """
-    listing_months = (
-        history.where(present("date", *LISTING) & (F.col("current_price_usd") > 0))
-        .groupBy(*LISTING, month_start("date").alias("month_start"))
-        .agg(mean("current_price_usd").rounded(AMOUNT).alias("price"))
-    )
     by_month = along_listing("month_start")
     adjacent = F.lag("month_start").over(by_month) == F.add_months("month_start", -1)
     price, price_before = F.col("price"), F.col("price_before")
     change = percentage(F.sum(price - price_before), F.sum(price_before))
     return (
-        with_listing_hash(listing_months)
+        with_listing_hash(_monthly_listing_prices(history))
         .withColumn("price_before", F.when(adjacent, F.lag(price).over(by_month)))
         .groupBy("product_category", "month_start")
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricetide.frames import named
 from pricetide.functions.exact import mean, mean_of, mean_parts, percentage, share
 from pricetide.functions.periods import month_start
-from pricetide.functions.predicates import present
+from pricetide.functions.predicates import filled, present
 from pricetide.operators.listings import listing_so_far, with_listing_hash
 from pricetide.operators.ranking import whole_summary
 from pricetide.schema import (
@@ -150,7 +150,7 @@ def event_calendar(history: DataFrame, max_pause_days: int = 7) -> DataFrame:
     campaign = ("platform", "sale_event")
     is_campaign = ~F.col("sale_event").isin(ORDINARY_EVENT, BLANK_EVENT)
     days = (
-        history.where(present("date", "platform") & is_campaign)
+        history.where(present("date") & filled("platform") & is_campaign)
         .groupBy(*campaign, "date")
         .agg(*named(rows=F.count("*"), **mean_parts("discount_pct")))
     )

@@ -2,9 +2,11 @@ WITH prices AS (
     SELECT
         trim(COLUMNS('category|model|platform|condition'), ' '),
         date_trunc('month', date) AS month,
-        min(current_price_usd) AS price
+        ((sum(current_price_usd) * 1000)::HUGEINT // count(*) * 0.001)::DECIMAL(18, 2) AS price
     FROM price_history
-    WHERE COLUMNS('date|category|model|platform|condition') IS NOT NULL AND current_price_usd > 0
+    WHERE date IS NOT NULL
+        AND trim(COLUMNS('category|model|platform|condition'), ' ') <> ''
+        AND current_price_usd > 0
     GROUP BY ALL
 ), compared AS (
     SELECT

@@ -8,7 +8,7 @@ WITH source AS (
             RANGE BETWEEN INTERVAL 8 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
         ) = 0 AS is_first_day
     FROM source
-    WHERE date IS NOT NULL AND platform IS NOT NULL AND sale_event NOT IN ('', 'None', 'No Event')
+    WHERE date IS NOT NULL AND platform <> '' AND sale_event NOT IN ('', 'None', 'No Event')
 ), runs AS (
     SELECT
         *,

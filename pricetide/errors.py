@@ -1,4 +1,4 @@
-"""The ways in which a job refuses to publish."""
+"""The ways in which a job refuses to give a result."""
 
 
 class PricetideError(Exception):
@@ -27,9 +27,17 @@ class MissingTableError(PricetideError, KeyError):
     __str__ = Exception.__str__
 
 
+class TableExistsError(PricetideError):
+    """A store has a table of this name already."""
+
+
 class ConcurrentWriteError(PricetideError):
     """Another writer published to the same store first."""
 
 
+class ConvergenceError(PricetideError):
+    """An iterative fit did not settle."""
+
+
 class ConfigurationError(PricetideError):
     """The Spark session lacks a setting that the job needs."""

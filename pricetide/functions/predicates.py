@@ -20,7 +20,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def present(*columns: str) -> Column:
     """True where none of the columns is null. Unlike `dropna`, it reaches the Parquet scan."""
-    return all_of(F.col(column).isNotNull() for column in columns)
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def filled(*labels: str) -> Column:
@@ -31,6 +31,5 @@ def filled(*labels: str) -> Column:
 def too_long(limits: Mapping[str, int]) -> Column:
     """True where a label, without outer spaces, has more characters than its limit; never null."""
     return any_of(
-        F.col(label).isNotNull() & (F.length(F.trim(label)) > limit)
-        for label, limit in limits.items()
+        present(label) & (F.length(F.trim(label)) > limit) for label, limit in limits.items()
     )

@@ -14,7 +14,7 @@ from pricetide.workspace import materialize_as_table
 
 send_with_tasks(__name__)
 
-# Lifts have six decimals. Counted in millionths they are whole numbers, whose sums are exact.
+# Lifts have six decimals. Counted in millionths they are whole, so their sums ignore order.
 MILLIONTHS = 1_000_000
 
 
@@ -46,7 +46,7 @@ def event_lift_confidence(
     own task. Every model takes part, and as the blocks are random, fixing their sizes narrows the
     variance by only about one part in `block_size`.
     """
-    lift_sum = (F.sum("lift") * MILLIONTHS).cast("long")
+    lift_sum = (F.sum("lift") * MILLIONTHS).cast("double")
     models = materialize_as_table(
         matched_cells(history)
         .groupBy(*CAMPAIGN, "model_name")
@@ -62,10 +62,10 @@ def event_lift_confidence(
         .applyInPandas(
             lambda block: _resample_block(block, resamples, seed),
             "product_category string, sale_event string, resample int, "
-            "models long, lift_sum long, cells long",
+            "models long, lift_sum double, cells long",
         )
     )
-    mean_lift = F.sum(F.col("lift_sum").cast("decimal(20)")).cast("double") / F.sum("cells")
+    mean_lift = F.sum(F.col("lift_sum").cast("decimal(28)")).cast("double") / F.sum("cells")
     lifts = block_totals.groupBy(*CAMPAIGN, "resample").agg(
         F.sum("models").alias("models"), (mean_lift / MILLIONTHS).alias("lift")
     )

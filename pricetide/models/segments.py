@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.analytics.star import AGE, with_product_labels
+from pricetide.errors import ConvergenceError
 from pricetide.frames import named
 from pricetide.functions.exact import mean
 from pricetide.functions.predicates import present
@@ -25,6 +26,7 @@ PROFILE = {"discount_0_6_pct": (0, 6), "discount_7_12_pct": (7, 12), "discount_1
 
 # The search ends once at most this share of the products is nearer to another segment's centre.
 MISPLACED_SHARE = 0.005
+MAX_STEPS = 500
 
 
 class _Division(NamedTuple):
@@ -99,12 +101,13 @@ def _k_means(profiles: DataFrame, segments: int) -> _Division:
     rows = profiles.count()
     start = _equal_groups(F.col("position"), rows, segments)
     division, _ = _divide(profiles, start, start)
-    while True:
+    for _ in range(MAX_STEPS):
         centres = _replenished(profiles, list(division.centres.values()), segments)
         improved, misplaced = _divide(profiles, _nearest(centres), division.group)
         if len(division.centres) == segments and misplaced <= MISPLACED_SHARE * rows:
             return division
         division = improved
+    raise ConvergenceError(f"the segments were still changing after {MAX_STEPS} steps")
 
 
 def product_erosion_segments(warehouse: Mapping[str, DataFrame], segments: int = 4) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.frames import union_all
+from pricetide.operators.cleaning import clean_observations
 from pricetide.quality import constraints, load_checks, source_checks
 from pricetide.schema import (
     ARRIVALS,
@@ -93,7 +94,8 @@ def discount_price_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Free and inflated prices per category, with the mean price with and without them."""
-    return source_checks.implausible_prices(DataFolder(spark, data_dir).history())
+    observations = clean_observations(DataFolder(spark, data_dir).history())
+    return source_checks.implausible_prices(observations)
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pricetide.errors import ConcurrentWriteError, MissingTableError
+from pricetide.errors import ConcurrentWriteError, MissingTableError, TableExistsError
 from pricetide.frames import apply_updates
 from pricetide.session import run_concurrently
 from pricetide.sources.files import FileSystem, OwnFolder
@@ -170,6 +170,8 @@ class TableStore:
         No data moves, and the originals stay as they are whatever happens to the copies.
         """
         with self.transaction() as transaction:
+            if taken := sorted(set(tables) & set(transaction)):
+                raise TableExistsError(f"{self.root} already has {', '.join(taken)}")
             transaction.stored.update(tables)
 
     def superseded_folders(self) -> list[str]:

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from pricetide.errors import ConcurrentWriteError
+from pricetide.errors import ConcurrentWriteError, TableExistsError
 from pricetide.frames import literal_frame
 from pricetide.sources import store as store_module
 from pricetide.sources.store import TableStore
@@ -55,6 +55,8 @@ def test_changing_an_adopted_table_leaves_the_original_alone(spark, store, tmp_p
     assert rows(store.read("a")) == [("x", 1)]
     store.publish({"a": pairs(spark)})
     assert (rows(store.read("a")), rows(original.read("a"))) == ([], [("x", 1)])
+    with pytest.raises(TableExistsError):
+        store.adopt(original.snapshot().stored)
 
 
 def test_a_store_can_be_copied_elsewhere(spark, tmp_path):
