@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.frames import named
-from pricetide.functions.exact import mean, percentage, total
+from pricetide.functions.exact import mean, mean_of, mean_parts, percentage, total
 from pricetide.functions.periods import month_start
 from pricetide.functions.predicates import filled, present
 from pricetide.operators.listings import along_listing, with_listing_hash
@@ -82,9 +82,9 @@ def platform_comparison(history: DataFrame, platforms: Sequence[str] = MAIN_PLAT
     """Mean price, mean discount and row count of each platform, per category and condition."""
     sides = {_column_prefix(name): F.col("platform") == name for name in platforms}
     figures = {
-        "avg_price": lambda side: mean("current_price_usd", side).rounded(FIGURE),
-        "avg_discount_pct": lambda side: mean("discount_pct", side).rounded(FIGURE),
-        "count": F.count_if,
+        "avg_price": lambda side: mean_of("current_price_usd").pooled(side).rounded(FIGURE),
+        "avg_discount_pct": lambda side: mean_of("discount_pct").pooled(side).rounded(FIGURE),
+        "count": lambda side: total("rows", side),
     }
     columns = [
         figure(side).alias(f"{prefix}_{suffix}")
@@ -92,7 +92,9 @@ def platform_comparison(history: DataFrame, platforms: Sequence[str] = MAIN_PLAT
         for prefix, side in sides.items()
     ]
     segment = ["product_category", "condition"]
-    return history.groupBy(*segment).agg(*columns).orderBy(*segment)
+    totals = named(rows=F.count("*"), **mean_parts("current_price_usd", "discount_pct"))
+    per_platform = history.groupBy(*segment, "platform").agg(*totals)
+    return per_platform.groupBy(*segment).agg(*columns).orderBy(*segment)
 
 
 def platform_same_day_gap(

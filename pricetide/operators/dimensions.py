@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 from pricetide.frames import apply_updates, named, union_all
 from pricetide.functions.predicates import any_of, filled, present
 from pricetide.operators.calendar import calendar_covering
+from pricetide.operators.joins import prefiltered
 from pricetide.operators.ranking import number_rows
 from pricetide.schema import (
     BLANK_EVENT,
     DIM_DATE,
     DIM_PRODUCT,
+    DIM_SALE_EVENT,
     DIMENSIONS,
     LOOKUPS,
     PRODUCT,
     Table,
 )
+from pricetide.workspace import materialize_as_table
 
 MEMBER = ("table_name", "labels")
 SEEN_RANGE = ("first_seen_date", "last_seen_date")
@@ -77,7 +80,8 @@ def sightings(
     stands for the calendar. Lookup names come from all rows. A blank sale event becomes the member
     `blank_event`; other blank labels are no members.
     """
-    observations = observations.fillna(blank_event, "sale_event")
+    if DIM_SALE_EVENT in dimensions:
+        observations = observations.fillna(blank_event, "sale_event")
 
     def summarised(tables: list[Table], seen_range: list[Column]) -> DataFrame:
         labels = [label for table in tables for label in table.labels]
@@ -115,7 +119,7 @@ def _stored_members(warehouse: Mapping[str, DataFrame], tables: Sequence[Table])
     )
 
 
-def _changed_members(stored: DataFrame, seen: DataFrame) -> DataFrame:
+def _changed_members(stored: DataFrame, seen: DataFrame, small_batch: bool = False) -> DataFrame:
     """Sightings that are new or widen a seen range, with their `member_key`.
 
     New keys continue from the largest stored key in the order of the labels, so they do not depend
@@ -128,6 +132,9 @@ def _changed_members(stored: DataFrame, seen: DataFrame) -> DataFrame:
     }
     # One row per dimension, whatever the size of the data.
     largest_keys = stored.groupBy("table_name").agg(F.max("stored_key").alias("largest_key"))
+    if small_batch:
+        seen = materialize_as_table(seen, "sightings")
+        stored = prefiltered(stored, seen.select(*MEMBER))
     changed = (
         seen.join(stored, list(MEMBER), "left")
         .withColumns({"is_new": is_new, **widest})
@@ -184,12 +191,17 @@ def dimension_changes(
     seen: DataFrame,
     run_time: datetime,
     dimensions: Sequence[Table] = DIMENSIONS,
+    small_batch: bool = False,
 ) -> list[DimensionChange]:
-    """How each stored dimension must change to cover the `sightings`, which are computed once."""
+    """How each stored dimension must change to cover the `sightings`, which are computed once.
+
+    Set `small_batch` if they are expected to name few of the stored members. At the price of
+    writing them out first, the other members are then not shuffled.
+    """
     changes = []
     if keyed := [table for table in dimensions if table != DIM_DATE]:
         # The calendar's sighting matches no stored member, so it is among these.
-        seen = _changed_members(_stored_members(warehouse, keyed), seen)
+        seen = _changed_members(_stored_members(warehouse, keyed), seen, small_batch)
         changes = _keyed_changes(seen, keyed, run_time)
     if DIM_DATE in dimensions:
         changes.insert(0, _calendar_change(warehouse[DIM_DATE.name], seen, run_time))

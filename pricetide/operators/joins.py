@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from pricetide.workspace import materialize
 
@@ -21,7 +20,7 @@ SLICES_PER_PARTITION = 4
 
 def _measured_bytes(frame: DataFrame) -> int:
     """The size of the rows in memory: a word for each column and for the nulls, and all text."""
-    texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
+    texts = [name for name, kind in frame.dtypes if kind in ("string", "array<string>")]
     row_bytes = 8 * (len(frame.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
@@ -53,6 +52,16 @@ def lookup(
     return salted_join(rows, dimension, on, how)
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose keys are in `wanted` if that can be broadcast, and otherwise all rows.
+
+    It is for thinning out the input of a shuffle whose result does not depend on the other rows.
+    """
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return rows
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The hash of each key that would overload a task, with the number of slices to cut it into.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pricetide.errors import ConstraintError
 from pricetide.frames import literal_frame, named, union_all
 from pricetide.functions.predicates import present, too_long
-from pricetide.operators.joins import fits_broadcast
+from pricetide.operators.joins import prefiltered
 from pricetide.schema import (
     DIM_DATE,
     DIM_PRODUCT,
@@ -88,9 +88,8 @@ def _key_blocks_with_repeats(fact: DataFrame) -> DataFrame:
 def _fact_key_counts(fact: DataFrame) -> DataFrame:
     """Rows per row key. If few blocks have repeats, the keys of the others are not shuffled."""
     blocks = materialize_as_table(_key_blocks_with_repeats(fact), "key_blocks")
-    if fits_broadcast(blocks):
-        fact = fact.join(F.broadcast(blocks), _key_block() == F.col("block"), "left_semi")
-    return fact.groupBy(FACT.key).agg(F.count("*").alias("row_count"))
+    suspects = prefiltered(fact.withColumn("block", _key_block()), blocks)
+    return suspects.groupBy(FACT.key).agg(F.count("*").alias("row_count"))
 
 
 def repeated_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:

@@ -15,6 +15,7 @@ from pricetide.schema import (
     DIM_PRODUCT,
     HISTORY_SCHEMA,
     LABEL_LIMITS,
+    PRODUCT,
     REQUIRED_LABELS,
 )
 from pricetide.sources.store import TableStore, Transaction
@@ -67,9 +68,11 @@ def upsert_products(
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
         seen, stamp = sightings(batch, [DIM_PRODUCT]), run_time or current_run_time()
-        (change,) = dimension_changes(transaction, seen, stamp, [DIM_PRODUCT])
+        (change,) = dimension_changes(transaction, seen, stamp, [DIM_PRODUCT], small_batch=True)
         if not change.is_empty:
             transaction.upsert(DIM_PRODUCT.name, change.rows, [DIM_PRODUCT.key])
 
     storable = clean_observations(arrivals).where(~too_long(DIM_PRODUCT.length_limits))
-    return publish_batches(storable, store, DIM_PRODUCT.name, apply_batch, every, "append")
+    # Spark does not prune columns across the edge of a batch, so unused ones are dropped here.
+    rows = storable.select("date", *PRODUCT)
+    return publish_batches(rows, store, DIM_PRODUCT.name, apply_batch, every, "append")

@@ -101,7 +101,8 @@ def test_the_onset_is_the_best_of_all_knees(data):
             design = np.column_stack([np.ones(len(own)), offset.clip(max=0), offset.clip(min=0)])
             coefficients, (error,), *_ = np.linalg.lstsq(design, own.discount)
             fits.append((error, knee, *coefficients))
-        expected[category] = pytest.approx((len(own), *min(fits)[1:]), rel=1e-8)
+        best = [pytest.approx(value, rel=1e-8) for value in min(fits)[1:]] if fits else [None] * 4
+        expected[category] = (len(own), *best)
     found = erosion.markdown_phase_onset(data.warehouse()).collect()
     assert {row[0]: row[1:] for row in found} == expected
 

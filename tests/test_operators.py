@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 from pricetide.errors import NoValidDateError
 from pricetide.operators.calendar import calendar_covering
 from pricetide.operators.cleaning import ACCEPTED_DATE_LAYOUTS, clean_observations
-from pricetide.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, salted_join
+from pricetide.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    fits_broadcast,
+    prefiltered,
+    salted_join,
+)
 from pricetide.operators.ranking import number_rows, top_dense_ranks
 from pricetide.sources.data_folder import DataFolder
-from tests.support import listed, raw, rows, settings
+from tests.support import NO_BROADCAST, listed, raw, rows, settings
 
 MANY_PARTITIONS = {
     "spark.sql.adaptive.enabled": "false",
@@ -83,6 +88,12 @@ def test_only_a_table_within_the_limit_is_broadcast(spark, sample_folder):
         assert not fits_broadcast(warehouse["dim_product"])
 
 
+def test_prefiltering_never_loses_a_wanted_row(spark):
+    assert rows(prefiltered(spark.range(5), spark.range(2))) == [(0,), (1,)]
+    with settings(spark, NO_BROADCAST):
+        assert rows(prefiltered(spark.range(5), spark.range(2))) == rows(spark.range(5))
+
+
 def test_a_small_file_of_large_rows_is_not_broadcast(spark, tmp_path):
     location = str(tmp_path / "compressible")
     spark.range(10_000).withColumn("name", F.lit("x" * 500)).write.parquet(location)

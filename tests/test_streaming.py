@@ -40,7 +40,10 @@ class Inbox:
         self.stream = stream_source(spark, str(folder), SCHEMAS[table_name], max_files_per_batch=1)
 
     def deliver(self, table):
-        pq.write_table(table, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        """Let a file appear in one step, so that a running stream never sees half of it."""
+        draft = self.folder.parent / "draft.parquet"
+        pq.write_table(table, draft)
+        draft.rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
 
 def thirds(folder, table_name):
@@ -95,6 +98,23 @@ def test_a_late_row_moves_and_then_withdraws_a_milestone(spark, store, tmp_path)
         assert rows(store.read(monitors.MILESTONES), "first_20pct_discount_date") == [(milestone,)]
 
 
+def test_a_running_stream_stays_right_while_its_updates_are_merged(
+    spark, store, tmp_path, awkward_folder, monkeypatch
+):
+    monkeypatch.setattr("pricetide.sources.store.MAX_PENDING_UPDATES", 2)
+    inbox = Inbox(spark, tmp_path / "inbox", "price_history")
+    source = pq.read_table(f"{awkward_folder}/price_history.parquet")
+    running = monitors.track_markdowns(inbox.stream, store, every="100 milliseconds")
+    try:
+        for start in range(0, source.num_rows, 350):
+            inbox.deliver(source.slice(start, 350))
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    expected = run_sql(awkward_folder, equivalent_sql()["stream_time_to_discount"])
+    assert_same_table(store.read(monitors.MILESTONES).toArrow(), expected)
+
+
 def test_ingest_divides_the_input_exactly_once_across_restarts(spark, tmp_path, awkward_folder):
     inbox, root = Inbox(spark, tmp_path / "inbox", "price_arrivals"), str(tmp_path / "out")
     for part in thirds(awkward_folder, "price_arrivals"):
