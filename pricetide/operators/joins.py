@@ -19,9 +19,16 @@ SLICES_PER_PARTITION = 4
 
 
 def _measured_bytes(frame: DataFrame) -> int:
-    """The size of the rows in memory: a word for each column and for the nulls, and all text."""
-    texts = [name for name, kind in frame.dtypes if kind in ("string", "array<string>")]
-    row_bytes = 8 * (len(frame.columns) + 1) + F.octet_length(F.concat_ws("", *texts))
+    """The size of the rows in memory: a word for each column and for the nulls, and all contents.
+
+    Nested values are measured as JSON, which is about as long as their form in memory.
+    """
+    row_bytes = F.lit(8 * (len(frame.columns) + 1)).cast("long")
+    for name, kind in frame.dtypes:
+        is_nested = kind.startswith(("array", "map", "struct"))
+        if is_nested or kind.startswith(("string", "binary")):
+            content = F.to_json(name) if is_nested else F.col(name)
+            row_bytes += F.coalesce(F.octet_length(content), F.lit(0))
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
 

@@ -8,8 +8,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.errors import ConfigurationError
+from pricetide.session import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
 
@@ -45,8 +47,13 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_as_table(
     frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Like `materialize`, but as Parquet, which has a known size and can be read in part."""
+    """Like `materialize`, but as Parquet, which has a known size and can be read in part.
+
+    Nothing needs the shuffles behind the table again, so Spark is told to free their disk space
+    at once, and not at some later garbage collection.
+    """
     spark = frame.sparkSession
     folder = work_folder(spark, purpose)
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        frame.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
