@@ -18,6 +18,14 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that hides none of the frames' own."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def constant(value: list | dict, kind: str) -> Column:
     """A small list or dictionary as a literal. It travels in one call, not one per element."""
     return F.from_json(F.lit(json.dumps(value)), kind)

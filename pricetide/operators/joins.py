@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.frames import unused_name
 from pricetide.workspace import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.pricetide.broadcastLimitBytes"
@@ -47,16 +48,20 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that adds a dimension's columns to each row.
 
     A small dimension is broadcast and the rows stay where they are. Otherwise both sides are
-    shuffled, with the rows of hot keys spread over many tasks.
+    shuffled by `salted_join`, with the rows of hot keys spread over many tasks.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(on), how)
-    return salted_join(rows, dimension, on, how)
+    return salted_join(rows, dimension, on, how, key_counts)
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -69,35 +74,48 @@ def prefiltered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, on: Sequence[str], key_counts: DataFrame | None = None) -> DataFrame:
     """The hash of each key that would overload a task, with the number of slices to cut it into.
 
     A key is listed only if it holds more than one slice's share of the rows, so the result is
-    bounded by the number of shuffle partitions and not by the data.
+    bounded by the number of shuffle partitions and not by the data. `key_counts`, which has the
+    keys and their `count`, saves the scan that would otherwise estimate those.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probe = rows.select(*on).sample(HOT_KEY_PROBE_FRACTION, seed=0)
-    counts = probe.groupBy(F.xxhash64(*on).alias("key_hash")).count()
+    key_hash = F.xxhash64(*on).alias("key_hash")
+    if key_counts is None:
+        counts = rows.select(*on).sample(HOT_KEY_PROBE_FRACTION, seed=0).groupBy(key_hash).count()
+    else:
+        counts = key_counts.groupBy(key_hash).agg(F.sum("count").alias("count"))
     key_share = F.col("count") / counts.agg(F.sum("count")).scalar()
     slices = F.ceil(key_share * partitions * SLICES_PER_PARTITION).cast("int")
     return counts.select("key_hash", slices.alias("slices")).where(F.col("slices") > 1)
 
 
 def salted_join(
-    rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """A shuffle join in which each slice of a hot key meets its own copy of the dimension row.
 
     A row's slice follows from its input partition. That separates even identical rows, and unlike
-    a random salt it sends a row to the same place when a lost task runs again.
+    a random salt it sends a row to the same place when a lost task runs again. `strategy` is a join
+    hint for the dimension's side.
     """
-    hot = F.broadcast(materialize(hot_keys(rows, on)))
-    slices = F.coalesce("slices", F.lit(1))
+    key_hash, count, salt = (
+        unused_name(stem, rows, dimension) for stem in ("key_hash", "slices", "salt")
+    )
+    hot = F.broadcast(materialize(hot_keys(rows, on, key_counts)).toDF(key_hash, count))
+    slices = F.coalesce(count, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("key_hash", F.xxhash64(*on)).join(hot, "key_hash", "left")
-        return marked.select(*side.columns, salt.alias("salt"))
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        marked = side.withColumn(key_hash, F.xxhash64(*on)).join(hot, key_hash, "left")
+        return marked.withColumn(salt, value).drop(key_hash, count)
 
     spread = salted(rows, F.spark_partition_id() % slices)
     copies = salted(dimension, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread.join(copies, [*on, "salt"], how).drop("salt")
+    return spread.join(copies.hint(strategy) if strategy else copies, [*on, salt], how).drop(salt)
