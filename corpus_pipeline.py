@@ -8,7 +8,7 @@ whatever their names. Any column may hold nulls, and no documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm.columns import unused_name
+from pricetide.frames import unused_name
 from pricetide.llm.decontamination import drop_contaminated
 from pricetide.llm.jaccard.join import JaccardJoin
 from pricetide.llm.quality import drop_low_quality, fit_quality_model
@@ -34,7 +34,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep all rows, with markers for their secrets. `n_chars` follows the texts that change."""
-    original = unused_name(docs, "original")
+    original = unused_name("original", docs)
     redacted = redact_secrets(docs.withColumn(original, F.xxhash64("text")), new_ledger(spark))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)

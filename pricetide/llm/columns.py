@@ -9,7 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from pricetide.frames import unused_name
 from pricetide.llm.ragged import bounds_of, run_starts
 
 # Python works on about this much text at a time, whatever the size of Spark's batches.
@@ -25,17 +27,9 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def unused_name(frame: DataFrame, stem: str) -> str:
-    """A name for a working column that hides none of the caller's columns."""
-    taken = {name.lower() for name in frame.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """`frame` with each field of `struct` as a column. It replaces a column of the same name."""
-    name = unused_name(frame, "new_fields")
+    name = unused_name("new_fields", frame)
     widened = frame.withColumn(name, struct)
     fields = widened.schema[name].dataType.names
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -48,7 +42,9 @@ def slices_of(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def map_texts(compute: Callable[..., pa.Array], kind: str, text: Column, *others: Column) -> Column:
+def map_texts(
+    compute: Callable[..., pa.Array], kind: DataType | str, text: Column, *others: Column
+) -> Column:
     """Apply `compute` to Arrow slices of a text column without nulls, and of further columns."""
 
     def on_batch(*columns: pa.Array) -> pa.Array:

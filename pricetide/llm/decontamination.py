@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.columns import map_texts, replace_spans, text_of, unused_name, with_fields
+from pricetide.frames import unused_name
+from pricetide.llm.columns import map_texts, replace_spans, text_of, with_fields
 from pricetide.llm.ragged import as_lists, as_structs, ranges, run_starts
 from pricetide.llm.words import ALPHANUMERIC, CONTINUATION, Words, window_hashes
 from pricetide.workspace import materialize
@@ -188,7 +189,7 @@ def _with_overlap(
     items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text")).distinct()
     (total_bytes,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()
     shards = math.ceil((total_bytes or 1) / shard_bytes)
-    name = unused_name(documents, "overlap")
+    name = unused_name("overlap", documents)
     scanned = documents.withColumn(name, F.lit(None).cast(f"struct<{_OVERLAP}>"))
     for shard in range(shards):
         if shard:

@@ -4,8 +4,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.frames import named
-from pricetide.llm.columns import text_of, unused_name
+from pricetide.frames import named, unused_name
+from pricetide.llm.columns import text_of
 from pricetide.llm.components import EDGES, connected_components, stars
 from pricetide.llm.jaccard.index import index_texts, text_digest
 from pricetide.llm.jaccard.settings import JoinSettings
@@ -94,7 +94,7 @@ class JaccardJoin:
         Null ids come last, and a tie goes to the smaller text digest. Of rows that agree in both
         id and text, one stays.
         """
-        rows, key = self._rooted_rows(), unused_name(self.documents, "row_key")
+        rows, key = self._rooted_rows(), unused_name("row_key", self.documents)
         own_key = _row_key(F.col("digest"))
         first = F.min_by(own_key, F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
         linked = rows.where(F.col("size") > 0).groupBy("root").agg(first.alias(key)).select(key)

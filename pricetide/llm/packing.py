@@ -13,8 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.frames import literal_frame
-from pricetide.llm.columns import unused_name
+from pricetide.frames import literal_frame, unused_name
 from pricetide.operators.ranking import number_rows
 from pricetide.workspace import materialize_as_table
 
@@ -93,7 +92,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     `doc_id`, nulls first, and repeated pieces each get a place. Other columns pass through, except
     any with the names of the new ones. A length that is null or out of range raises `ValueError`.
     """
-    row, rank, run = (unused_name(pieces, stem) for stem in ("row", "rank", "run"))
+    row, rank, run = (unused_name(stem, pieces) for stem in ("row", "rank", "run"))
     # The row number lets the sort divide even a mass of identical pieces among tasks.
     stored = materialize_as_table(pieces.withColumn(row, F.monotonically_increasing_id()), "pieces")
     counts = stored.groupBy("length").count().collect()

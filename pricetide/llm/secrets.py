@@ -13,8 +13,8 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricetide.frames import named
-from pricetide.llm.columns import replace_spans, text_of, unused_name
+from pricetide.frames import named, unused_name
+from pricetide.llm.columns import replace_spans, text_of
 from pricetide.operators.joins import lookup, prefiltered
 from pricetide.sources.files import FileSystem
 from pricetide.workspace import materialize_as_table
@@ -180,7 +180,7 @@ class BlobLedger:
 
 def _with_findings(files: DataFrame, ledger: BlobLedger, name: str) -> DataFrame:
     ledger.update(files)
-    blob = unused_name(files, "blob")
+    blob = unused_name("blob", files)
     found = materialize_as_table(ledger.findings().toDF(blob, name), "secret_findings")
     joined = lookup(files.drop(name).withColumn(blob, _address()), found, [blob], "left")
     return joined.withColumn(name, F.coalesce(name, F.array().cast(_FINDINGS))).drop(blob)
@@ -199,6 +199,6 @@ def find_secrets(files: DataFrame, ledger: BlobLedger) -> DataFrame:
 
 def redact_secrets(files: DataFrame, ledger: BlobLedger, marker: str = REDACTION) -> DataFrame:
     """All rows and columns, with `marker` in the place of each secret. A null text stays null."""
-    name = unused_name(files, "findings")
+    name = unused_name("findings", files)
     redacted = replace_spans("text", F.col(name), marker)
     return _with_findings(files, ledger, name).withColumn("text", redacted).drop(name)
