@@ -1,5 +1,6 @@
 """Named queries that apply each operator to a whole table of a data folder."""
 
+import logging
 import os
 from pathlib import Path
 
@@ -7,18 +8,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.errors import ConfigurationError
-from pricetide.llm import quality, secrets
+from pricetide.llm import quality, secrets, toxicity
 from pricetide.llm.decontamination import find_contamination
 from pricetide.llm.jaccard.join import JaccardJoin
+from pricetide.llm.markup.extract import extract_text
 from pricetide.llm.packing import place_pieces
+from pricetide.llm.pii.replace import replace_personal_data
 from pricetide.llm.tokenizing import cut_into_pieces
-from pricetide.sources.data_folder import DataFolder
-from pricetide.workspace import work_folder
+from pricetide.llm.warc.read import read_records
+from pricetide.llm.warc.write import write_archive
+from pricetide.sources.data_folder import RUN_TIME, DataFolder
+from pricetide.workspace import materialize_as_table, work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
 SEQUENCE_TOKENS = 1024
 
+# Spark hides the values of settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.pricetide.surrogateSecret"
+# Makes trial runs repeatable. It is public, so it protects nobody.
+TRIAL_SURROGATE_KEY = "trial"
+
+logger = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(DataFolder(spark, data_dir).location(name))
@@ -88,3 +100,43 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where best-fit packing puts each piece of each document."""
     return packing_layout(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and where they stand."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_SURROGATE_KEY)
+    if key == TRIAL_SURROGATE_KEY:
+        logger.warning("anyone can undo these surrogates unless %s is set", SURROGATE_KEY_SETTING)
+    replaced = replace_personal_data(read_table(spark, data_dir, "documents"), key.encode())
+    n_entities = F.size("entities").cast("long").alias("n_entities")
+    return replaced.select("doc_id", "text", n_entities, "entities")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model and thresholds that never see a third of the labels."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
+    scored = materialize_as_table(scored.select("doc_id", "lang", "score"), "toxicity_scores")
+    return toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(scored, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        F.col("threshold").alias("language_threshold"),
+        "flagged",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text and the title of each page."""
+    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "text", "title")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to a web archive, and describe each record as it is read back."""
+    pages = read_table(spark, data_dir, "pages")
+    return read_records(write_archive(pages, work_folder(spark, "web_archive"), RUN_TIME)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
