@@ -36,7 +36,7 @@ class NetSettings:
     min_steps: int = 150
     batch_texts: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.02
+    embedding_rate: float = 2.0
     seed: int = 0
 
 
