@@ -92,6 +92,14 @@ def hot_keys(rows: DataFrame, on: Sequence[str], key_counts: DataFrame | None =
     return counts.select("key_hash", slices.alias("slices")).where(F.col("slices") > 1)
 
 
+def with_slices(rows: DataFrame, on: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
+    """Add the number of slices that `hot_keys` gave each row's key, which is 1 for most."""
+    key_hash = unused_name("key_hash", rows)
+    listed = F.broadcast(hot.toDF(key_hash, name))
+    marked = rows.withColumn(key_hash, F.xxhash64(*on)).join(listed, key_hash, "left")
+    return marked.withColumn(name, F.coalesce(name, F.lit(1))).drop(key_hash)
+
+
 def salted_join(
     rows: DataFrame,
     dimension: DataFrame,
@@ -106,16 +114,12 @@ def salted_join(
     a random salt it sends a row to the same place when a lost task runs again. `strategy` is a join
     hint for the dimension's side.
     """
-    key_hash, count, salt = (
-        unused_name(stem, rows, dimension) for stem in ("key_hash", "slices", "salt")
-    )
-    hot = F.broadcast(materialize(hot_keys(rows, on, key_counts)).toDF(key_hash, count))
-    slices = F.coalesce(count, F.lit(1))
+    slices, salt = (unused_name(stem, rows, dimension) for stem in ("slices", "salt"))
+    hot = materialize(hot_keys(rows, on, key_counts))
 
     def salted(side: DataFrame, value: Column) -> DataFrame:
-        marked = side.withColumn(key_hash, F.xxhash64(*on)).join(hot, key_hash, "left")
-        return marked.withColumn(salt, value).drop(key_hash, count)
+        return with_slices(side, on, hot, slices).withColumn(salt, value).drop(slices)
 
-    spread = salted(rows, F.spark_partition_id() % slices)
-    copies = salted(dimension, F.explode(F.sequence(F.lit(0), slices - 1)))
+    spread = salted(rows, F.spark_partition_id() % F.col(slices))
+    copies = salted(dimension, F.explode(F.sequence(F.lit(0), F.col(slices) - 1)))
     return spread.join(copies.hint(strategy) if strategy else copies, [*on, salt], how).drop(salt)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from pricetide.frames import constant
+from pricetide.frames import constant, unused_name
 from pricetide.workspace import materialize
 
 
@@ -21,12 +21,13 @@ def number_rows(
     rows.
     """
     group = F.col(within) if within else F.lit("")
+    range_name, row_name = unused_name("range_id", rows), unused_name("row_id", rows)
     placed = materialize(
         rows.orderBy(group, *order).withColumns(
-            {"range_id": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
+            {range_name: F.spark_partition_id(), row_name: F.monotonically_increasing_id()}
         )
     )
-    pieces = placed.groupBy("range_id", group).agg(F.min("row_id").alias("first_id"), F.count("*"))
+    pieces = placed.groupBy(range_name, group).agg(F.min(row_name).alias("first_id"), F.count("*"))
     rows_before, range_shifts, group_starts = 0, {}, {}
     for range_id, value, first_id, size in sorted(pieces.collect(), key=lambda row: row.first_id):
         range_shifts.setdefault(range_id, rows_before - first_id)
@@ -34,9 +35,9 @@ def number_rows(
         rows_before += size
 
     shifts = [range_shifts.get(range_id, 0) for range_id in range(max(range_shifts, default=0) + 1)]
-    overall = F.col("row_id") + constant(shifts, "array<long>")[F.col("range_id")]
+    overall = F.col(row_name) + constant(shifts, "array<long>")[F.col(range_name)]
     position = overall - constant(group_starts, "map<string, long>")[group] + 1
-    return placed.select(*rows.columns, position.alias(name))
+    return placed.withColumn(name, position).drop(range_name, row_name)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """A rehearsal of crashes during the warehouse load, to show on real storage that it recovers."""
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,23 +22,19 @@ class _Crash(BaseException):
 class _CrashesInFact(TableStore):
     """Dies when only a part of the fact's rows has been written."""
 
-    def write_files(
-        self, name: str, rows: DataFrame, folder: str, partition_by: Sequence[str]
-    ) -> None:
+    def write_files(self, name: str, rows: DataFrame, *place: object, **options: str) -> None:
         if name == FACT.name:
-            super().write_files(name, rows.where(F.month("date_key") <= 6), folder, partition_by)
+            super().write_files(name, rows.where(F.month("date_key") <= 6), *place, **options)
             raise _Crash
-        super().write_files(name, rows, folder, partition_by)
+        super().write_files(name, rows, *place, **options)
 
 
 class _CrashesInDimensions(TableStore):
     """Dies when the changed products have been written, but none of the other dimensions."""
 
-    def write_files(
-        self, name: str, rows: DataFrame, folder: str, partition_by: Sequence[str]
-    ) -> None:
+    def write_files(self, name: str, rows: DataFrame, *place: object, **options: str) -> None:
         if name == DIM_PRODUCT.name:
-            super().write_files(name, rows, folder, partition_by)
+            super().write_files(name, rows, *place, **options)
         raise _Crash
 
 

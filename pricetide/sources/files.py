@@ -27,6 +27,9 @@ class FileSystem:
     def is_file(self, location: str) -> bool:
         return self._fs.isFile(self._path(location))
 
+    def bytes_in(self, folder: str) -> int:
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if the folder does not exist."""
         if not self.exists(folder):

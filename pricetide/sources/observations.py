@@ -47,14 +47,15 @@ def read_source(
     location: str,
     source_format: str = "parquet",
     columns: Sequence[str] = SOURCE_COLUMNS,
+    line_breaks_in_values: bool = True,
 ) -> DataFrame:
     """The source's `columns`, as text or typed as they are stored. Column names ignore case.
 
     `location` is a path, or a catalog name for the format `table`. Raises `SourceError` if the
-    source or one of the columns is missing.
+    source or one of the columns is missing. `line_breaks_in_values` is for `read_csv`.
     """
     if source_format == "csv":
-        return read_csv(spark, location, columns)
+        return read_csv(spark, location, columns, line_breaks_in_values)
     with _must_exist(location):
         if source_format == "table":
             source = spark.table(location)

@@ -17,33 +17,43 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pricetide.errors import ConcurrentWriteError, MissingTableError, TableExistsError
-from pricetide.frames import apply_updates
+from pricetide.frames import apply_updates, literal_frame, union_all
 from pricetide.session import run_concurrently
 from pricetide.sources.files import FileSystem, OwnFolder
 
 VERSIONS_FOLDER = "_versions"
+NOTES_ENTRY = "_notes"
 
-# How many batches of updates a table collects before they are merged into one folder again.
+# How many folders of later rows a table collects before some of its folders are merged.
 MAX_PENDING_UPDATES = 8
+# A folder is rewritten only when those after it have reached this share of its size.
+MERGE_SHARE = 0.5
+# Keyed tables are sorted and have short pages, so that a filter on the key skips most rows.
+KEYED_FILE_OPTIONS = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table lies. Rows in later folders replace earlier rows that have the same `key`."""
+    """Where a table lies. If it has a `key`, rows in later folders replace earlier ones by it."""
 
     schema: StructType
     folders: tuple[str, ...]
     key: tuple[str, ...] = ()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        base, *updates = (spark.read.schema(self.schema).parquet(path) for path in self.folders)
-        return apply_updates(base, updates, self.key)
+    def read(self, spark: SparkSession, key_filter: Column | None = None) -> DataFrame:
+        reader = spark.read.schema(self.schema)
+        parts = [reader.parquet(path).select(*self.schema.names) for path in self.folders]
+        parts = parts or [literal_frame(spark, [], self.schema.toNullable())]
+        if key_filter is not None:
+            parts = [part.where(key_filter) for part in parts]
+        return apply_updates(parts[0], parts[1:], self.key) if self.key else union_all(parts)
 
     def to_json(self, root: str) -> dict:
         """Folders inside the store are recorded relative to it, so that the store can be moved."""
@@ -57,23 +67,29 @@ class StoredTable:
 
 
 class Snapshot(Mapping[str, DataFrame]):
-    """The tables of one version, by name."""
+    """The tables of one version, by name, and the `notes` that jobs published with them."""
 
     def __init__(
-        self, spark: SparkSession, stored: Mapping[str, StoredTable], version: int = 0
+        self,
+        spark: SparkSession,
+        stored: Mapping[str, StoredTable],
+        version: int = 0,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         self.spark = spark
         self.stored = dict(stored)
         self.version = version
+        self.notes = dict(notes or {})
         self._frames: dict[tuple[str, ...], DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.stored:
             raise MissingTableError(f"no table {name} among {sorted(self.stored)}")
         table = self.stored[name]
-        if table.folders not in self._frames:
-            self._frames[table.folders] = table.read(self.spark)
-        return self._frames[table.folders]
+        state = (name, *table.folders)
+        if state not in self._frames:
+            self._frames[state] = table.read(self.spark)
+        return self._frames[state]
 
     def __contains__(self, name: object) -> bool:
         return name in self.stored
@@ -94,35 +110,60 @@ class Transaction(Snapshot):
     """The next version while it is being written. It reads its own writes, for checking them."""
 
     def __init__(self, store: TableStore, base: Snapshot) -> None:
-        super().__init__(store.spark, base.stored, base.version + 1)
+        super().__init__(store.spark, base.stored, base.version + 1, base.notes)
         self._store = store
         self._staged: list[OwnFolder] = []
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make `rows` the whole of the table."""
-        self.stored[name] = StoredTable(rows.schema, (self._stage(name, rows, partition_by),))
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Mapping[str, Column] | None = None
+    ) -> None:
+        """Make `rows` the whole of the table. `partition_by` divides files but adds no columns."""
+        self.stored[name] = StoredTable(rows.schema, (self._stage(name, rows, (), partition_by),))
+
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """Add `rows` to a table without a key, and return them as written."""
+        return self._add(name, rows, (), partition_by)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert or replace `rows`, which are unique by `key`, without rewriting the other rows.
+        """Insert or replace `rows`, which are unique by `key`, and return them as written."""
+        return self._add(name, rows, tuple(key), None)
 
-        Returns them as written, so that further work does not compute them again.
-        """
-        earlier = self.stored[name].folders if name in self else ()
-        folder = self._stage(name, rows)
-        self.stored[name] = StoredTable(rows.schema, (*earlier, folder), tuple(key))
-        if len(earlier) > MAX_PENDING_UPDATES:
-            self.replace(name, self[name])
-        return StoredTable(rows.schema, (folder,)).read(self.spark)
+    def arrange(self, name: str, key: Sequence[str]) -> None:
+        """Sort a table by the key of the upserts to come, unless it has that key already."""
+        if self.stored[name].key != tuple(key):
+            self._merge(name, 0, tuple(key), None)
 
     def roll_back(self) -> None:
         """Remove the folders that this transaction wrote."""
         for folder in self._staged:
             folder.discard()
 
-    def _stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _add(self, name: str, rows: DataFrame, key: tuple, parts: Mapping | None) -> DataFrame:
+        earlier = self.stored[name].folders if name in self else ()
+        folders = (*earlier, self._stage(name, rows, key, parts))
+        self.stored[name] = StoredTable(rows.schema, folders, key)
+        if len(earlier) > MAX_PENDING_UPDATES:
+            sizes, first = [*map(self._store.files.bytes_in, folders)], len(folders) - 2
+            while first and sum(sizes[first:]) >= MERGE_SHARE * sizes[first - 1]:
+                first -= 1
+            self._merge(name, first, key, parts)
+        return StoredTable(rows.schema, folders[-1:]).read(self.spark)
+
+    def _merge(self, name: str, first: int, key: tuple, parts: Mapping | None) -> None:
+        """Rewrite the table's folders from number `first` on as one."""
+        table = self.stored[name]
+        rows = StoredTable(table.schema, table.folders[first:], table.key).read(self.spark)
+        merged = self._stage(name, rows.repartitionByRange(*key) if key else rows, key, parts)
+        self.stored[name] = StoredTable(table.schema, (*table.folders[:first], merged), key)
+
+    def _stage(self, name: str, rows: DataFrame, key: tuple, parts: Mapping | None) -> str:
         folder = self._store.files.new_folder(f"{self._store.root}/{name}")
         self._staged.append(folder)
-        self._store.write_files(name, rows, folder.location, partition_by)
+        parts, options = dict(parts or {}), KEYED_FILE_OPTIONS if key else {}
+        rows = rows.sortWithinPartitions(*key) if key else rows.withColumns(parts)
+        self._store.write_files(name, rows, folder.location, list(parts), **options)
         return folder.location
 
 
@@ -138,8 +179,9 @@ class TableStore:
         """All tables as last published. Later publications do not change what it reads."""
         version = self._latest_version()
         entries = json.loads(self.files.read_text(self._manifest(version))) if version else {}
+        notes = entries.pop(NOTES_ENTRY, {})
         stored = {name: StoredTable.from_json(entry, self.root) for name, entry in entries.items()}
-        return Snapshot(self.spark, stored, version)
+        return Snapshot(self.spark, stored, version, notes)
 
     def read(self, name: str) -> DataFrame:
         """One table as last published."""
@@ -155,7 +197,7 @@ class TableStore:
         except Exception:
             transaction.roll_back()
             raise
-        if transaction.stored != base.stored:
+        if (transaction.stored, transaction.notes) != (base.stored, base.notes):
             self.commit(transaction)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Snapshot:
@@ -164,6 +206,11 @@ class TableStore:
             run_concurrently(self.spark, lambda item: transaction.replace(*item), tables.items())
         return self.snapshot()
 
+    def declare(self, name: str, schema: StructType) -> None:
+        """Make a table readable, as an empty one, if the store does not have it yet."""
+        with self.transaction() as transaction:
+            transaction.stored.setdefault(name, StoredTable(schema, ()))
+
     def adopt(self, tables: Mapping[str, StoredTable]) -> None:
         """Take in existing Parquet tables as copies that share the originals' files.
 
@@ -186,14 +233,15 @@ class TableStore:
         return sorted(folders - current)
 
     def write_files(
-        self, name: str, rows: DataFrame, folder: str, partition_by: Sequence[str]
+        self, name: str, rows: DataFrame, folder: str, partition_by: Sequence[str], **options: str
     ) -> None:
         """Write rows of table `name` to an unused folder. Every write passes through here."""
-        rows.write.partitionBy(*partition_by).parquet(folder)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
 
     def commit(self, transaction: Transaction) -> None:
         """Make the transaction's tables the current ones, in a single step."""
         entries = {name: table.to_json(self.root) for name, table in transaction.stored.items()}
+        entries[NOTES_ENTRY] = transaction.notes
         try:
             self.files.create_text(self._manifest(transaction.version), json.dumps(entries))
         except FileExistsError as error:

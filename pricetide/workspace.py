@@ -2,18 +2,22 @@
 
 import tempfile
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.errors import ConfigurationError
 from pricetide.session import session_settings
+from pricetide.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,8 +42,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/pricetide/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is materialized inside the block, once the block ends."""
+    parent = f"{shared_folder(spark)}/pricetide"
+    folder = FileSystem(spark, parent).new_folder(parent)
+    token = _scratch_folder.set(folder.location)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        folder.discard()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it survives the loss of any executor."""
+    if _scratch_folder.get():
+        return materialize_as_table(frame, "rows")
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -52,8 +71,8 @@ def materialize_as_table(
     Nothing needs the shuffles behind the table again, so Spark is told to free their disk space
     at once, and not at some later garbage collection.
     """
-    spark = frame.sparkSession
-    folder = work_folder(spark, purpose)
+    spark, scratch = frame.sparkSession, _scratch_folder.get()
+    folder = f"{scratch}/{purpose}-{uuid4().hex}" if scratch else work_folder(spark, purpose)
     with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
         frame.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -1,7 +1,7 @@
 """Builders for small inputs, and ways to look at results."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import re
+from collections.abc import Callable
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,6 +15,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StructType
 from pricetide import schema
 from pricetide.frames import literal_frame
 from pricetide.operators.joins import BROADCAST_LIMIT_SETTING
+from pricetide.session import session_settings as settings
 
 NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -133,17 +134,32 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Session settings that hold only inside the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The plans, as text, of the Spark queries that an action runs."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(200)
+        return [latest.apply(number) for number in range(latest.size())]
+
+    last = max((execution.executionId() for execution in executions()[-1:]), default=-1)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        action()
+    return [own.physicalPlanDescription() for own in executions() if own.executionId() > last]
+
+
+def scans_of(plans: list[str], path_part: str) -> int:
+    """How often these plans read a folder or file with this in its path."""
+    return len(re.findall(rf"Location: .*{path_part}", "\n".join(plans)))
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that an action's tasks take from files."""
+    context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -77,3 +77,28 @@ def test_upserts_keep_the_latest_row_per_key_across_merges(spark, store, monkeyp
         expected |= updates
         assert rows(store.read("t")) == rows(pairs(spark, *expected.items()))
         assert len(store.snapshot().stored["t"].folders) <= 3
+
+
+def test_small_updates_are_merged_among_themselves_until_they_rival_the_base(
+    spark, store, monkeypatch
+):
+    monkeypatch.setattr(store_module, "MAX_PENDING_UPDATES", 1)
+
+    def upsert(size):
+        with store.transaction() as transaction:
+            transaction.upsert("t", spark.range(size).coalesce(1), ["id"])
+        return store.snapshot().stored["t"].folders
+
+    (base,) = upsert(50_000)
+    assert [upsert(size)[:-1] for size in (1, 2, 3)] == [(base,)] * 3
+    assert base not in upsert(40_000)
+    assert store.read("t").count() == 50_000
+
+
+def test_appended_rows_all_stay_and_notes_travel_with_versions(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_UPDATES", 1)
+    for number in range(3):
+        with store.transaction() as transaction:
+            transaction.append("t", pairs(spark, ("x", 1)))
+            transaction.notes["batch"] = number
+    assert (rows(store.read("t")), store.snapshot().notes) == ([("x", 1)] * 3, {"batch": 2})
