@@ -21,11 +21,18 @@ DEFAULT_CUTOFF = date(2025, 1, 1)
 
 OFFER = ("date", *LISTING, "sale_event")
 FACTORS = ("product_category", "platform", "condition", "sale_event")
+CELL = (*FACTORS, "age")
 
 # Ages in months at which the fitted curve may bend: for all products, and per category.
 COMMON_BENDS = (0, 1, 3, 6, 12, 18, 24, 36, 48)
 CATEGORY_BENDS = (0, 12, 24)
 
+# The scale of the term that gives every cell a coefficient of its own. A cell with very many rows
+# is explained by that, so a mass of copies does not bend the effects that all cells share. The
+# scale is small, so that whatever a label can explain goes to the label and holds in new cells.
+DISCOUNT_CELL_SCALE = 0.1
+STOCKOUT_CELL_SCALE = 0.4
+
 # The ROC curve is drawn through this many equal steps of probability.
 ROC_STEPS = 10_000
 # Probabilities are kept this far from 0 and 1, where the log loss is infinite.
@@ -39,10 +46,8 @@ class Scored(NamedTuple):
     baseline: float | None
 
 
-def _split(
-    history: DataFrame, source: str, outcome: Column, cutoff: date
-) -> tuple[DataFrame, DataFrame]:
-    """The offers before the cut-off and those from it on, with outcome totals and product age.
+def _offers(history: DataFrame, source: str, outcome: Column, cutoff: date) -> DataFrame:
+    """Offers with outcome totals, product age, and whether each `is_later` than the training rows.
 
     Training needs no days, so earlier rows are summed up per month. The calendar then bounds each
     product's window, and the source is read only once.
@@ -50,7 +55,7 @@ def _split(
     is_later = F.col("date") >= F.lit(cutoff)
     period = F.when(is_later, F.col("date")).otherwise(month_start("date"))
     first_seen = F.min("date").over(Window.partitionBy("model_name", "product_category"))
-    offers = materialize_as_table(
+    return materialize_as_table(
         history.where(present(*OFFER, source))
         .withColumns({"is_later": is_later, "date": period})
         .groupBy("is_later", *OFFER)
@@ -58,22 +63,22 @@ def _split(
         .withColumn("age", months_elapsed(first_seen, "date")),
         "offers",
     )
-    return offers.where(~F.col("is_later")), offers.where(F.col("is_later"))
 
 
 def _years_past(age: int) -> Column:
     return F.greatest(F.col("age") - age, F.lit(0)) / 12
 
 
-def _main_effects() -> list[Term]:
-    levels = [Term(F.col(factor), F.lit(1.0)) for factor in FACTORS]
-    return levels + [Term(F.lit("all"), _years_past(age)) for age in COMMON_BENDS]
+def _common_terms(cell_scale: float) -> list[Term]:
+    levels = [Term([factor], F.lit(1.0)) for factor in FACTORS]
+    curve = [Term([], _years_past(age)) for age in COMMON_BENDS]
+    return [*levels, *curve, Term(CELL, F.lit(cell_scale))]
 
 
-def _cells(training: DataFrame) -> DataFrame:
+def _training_cells(offers: DataFrame) -> DataFrame:
     rows = F.sum("row_count")
     summary = named(rows=rows, outcome=F.sum("total") / rows)
-    return materialize(training.groupBy(*FACTORS, "age").agg(*summary))
+    return materialize(offers.where(~F.col("is_later")).groupBy(*CELL).agg(*summary))
 
 
 def _mean_outcome(cells: DataFrame) -> float | None:
@@ -89,21 +94,21 @@ def predict_discounts(
     its mean training residual, shrunk as if it had `prior_rows` more rows without any.
     """
     in_event = (F.col("sale_event") != ORDINARY_EVENT).cast("double")
-    category = F.col("product_category")
     terms = [
-        *_main_effects(),
-        *(Term(category, _years_past(age)) for age in CATEGORY_BENDS),
-        Term(category, in_event),
-        Term(F.concat_ws(" / ", "platform", "sale_event"), in_event),
+        *_common_terms(DISCOUNT_CELL_SCALE),
+        *(Term(["product_category"], _years_past(age)) for age in CATEGORY_BENDS),
+        Term(["product_category"], in_event),
+        Term(["platform", "sale_event"], in_event),
     ]
-    training, offers = _split(history, "discount_pct", F.col("discount_pct").cast("double"), cutoff)
-    cells = _cells(training)
-    expected = fit_mean(cells, terms)
-    rows = F.col("row_count")
+    offers = _offers(history, "discount_pct", F.col("discount_pct").cast("double"), cutoff)
+    cells = _training_cells(offers)
+    offers = fit_mean(cells, CELL, terms).predict(offers, "expected")
+    rows, expected, is_later = F.col("row_count"), F.col("expected"), F.col("is_later")
     actual = F.col("total") / rows
     residual = F.sum(rows * (actual - expected)) / (F.sum(rows) + prior_rows)
-    product_effects = training.groupBy(*PRODUCT).agg(residual.alias("product_effect"))
-    predictions = offers.join(product_effects, list(PRODUCT), "left").select(
+    product_effects = offers.where(~is_later).groupBy(*PRODUCT).agg(*named(product_effect=residual))
+    later = offers.where(is_later).join(product_effects, list(PRODUCT), "left")
+    predictions = later.select(
         *OFFER,
         "row_count",
         actual.alias("actual_discount_pct"),
@@ -129,13 +134,11 @@ def discount_error(predictions: DataFrame, baseline: float | None) -> DataFrame:
 def predict_stockouts(history: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Scored:
     """The chance that each offer from `cutoff` on is out of stock, by logistic regression."""
     is_out = (F.col("stock_status") == OUT_OF_STOCK).cast("int")
-    training, offers = _split(history, "stock_status", is_out, cutoff)
-    cells = _cells(training)
-    predictions = offers.select(
-        *OFFER,
-        "row_count",
-        F.col("total").alias("out_of_stock_rows"),
-        fit_probability(cells, _main_effects()).alias("stockout_probability"),
+    offers = _offers(history, "stock_status", is_out, cutoff)
+    cells = _training_cells(offers)
+    model = fit_probability(cells, CELL, _common_terms(STOCKOUT_CELL_SCALE))
+    predictions = model.predict(offers.where("is_later"), "stockout_probability").select(
+        *OFFER, "row_count", F.col("total").alias("out_of_stock_rows"), "stockout_probability"
     )
     return Scored(predictions, _mean_outcome(cells))
 

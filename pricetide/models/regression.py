@@ -1,97 +1,125 @@
-"""Linear and logistic models over labels, fitted with MLlib and applied as a column expression.
+"""Linear and logistic models in which every label has a coefficient, fitted with MLlib.
 
 The input is cells, not rows: a cell has the number of `rows` that agree in every term, and their
-mean `outcome`. There are few cells however large the data, so the solvers can pass over them often.
+mean `outcome`. It weighs as much as its rows, so the fit is the one on the rows. Features are
+sparse, and labels stay in DataFrames; only the vector of coefficients is held in one place.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pricetide.frames import constant, named
+from pricetide.frames import named
+from pricetide.operators.joins import lookup
+from pricetide.operators.ranking import number_rows
+from pricetide.workspace import materialize, materialize_as_table
 
-# Rows of one cell are not independent, and may be mere copies. Allowing for this correlation among
-# them keeps a much-observed cell from outweighing all others.
-CELL_CORRELATION = 0.02
-# A label needs this share of the weight to get a coefficient of its own. That bounds the size of
-# the model however many labels there are; rarer and unseen ones are predicted by the other terms.
-MIN_LABEL_SHARE = 0.0025
-# A ridge penalty on the summed loss, so that it fades as the evidence grows.
-RIDGE_PENALTY = 5.0
-SOLVER_TOLERANCE = 1e-4
+# A ridge penalty on the summed loss. It shrinks rare labels, and fades as the evidence grows.
+RIDGE_PENALTY = 1.0
+SOLVER_TOLERANCE = 1e-5
+
+FEATURE = ["term", "labels"]
 
 
 class Term(NamedTuple):
-    """One coefficient for each value of `label`, multiplied by `scale`."""
+    """One coefficient for each combination of the `columns`, multiplied by `scale`."""
 
-    label: Column
+    columns: Sequence[str]
     scale: Column
 
-    def features(self, labels: list[str]) -> Column:
-        return F.transform(
-            constant(labels, "array<string>"),
-            lambda label: F.when(label == self.label, self.scale).otherwise(0.0),
-        )
 
-    def effect(self, coefficients: dict[str, float]) -> Column:
-        own = constant(coefficients, "map<string, double>")[self.label]
-        return F.coalesce(own, F.lit(0.0)) * self.scale
+def _entries(cells: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    """Each cell once for every term that applies to it, with the term's `labels` and `value`."""
 
+    def entry(number: int, term: Term) -> Column:
+        labels = F.array(*(F.col(own).cast("string") for own in term.columns)).cast("array<string>")
+        return F.struct(*named(term=F.lit(number), labels=labels, value=term.scale.cast("double")))
 
-def _effective_rows() -> Column:
-    return F.col("rows") / (1 + (F.col("rows") - 1) * CELL_CORRELATION)
+    entries = F.array(*(entry(number, term) for number, term in enumerate(terms)))
+    return cells.select("*", F.inline(entries)).where(F.col("value") != 0)
 
 
-def _common_labels(examples: DataFrame, terms: Sequence[Term], least: float) -> list[list[str]]:
-    weights = (
-        examples.select(F.posexplode(F.array(*(term.label for term in terms))), "weight")
-        .groupBy("pos", "col")
-        .agg(F.sum("weight").alias("weight"))
+def _sparse_vector(entries: Column, size: int) -> Column:
+    """MLlib's vector from sorted `index` and `value` structs. No cast gives one, but JSON does."""
+    fields = named(
+        type=F.lit(0), size=F.lit(size), indices=entries["index"], values=entries["value"]
+    )
+    text = F.to_json(F.struct(F.struct(*fields).alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
+
+
+@dataclass(frozen=True)
+class LabelModel:
+    """A fitted model over the cell columns `by`. It has no `coefficients` if it saw no cells."""
+
+    by: Sequence[str]
+    terms: Sequence[Term]
+    is_logistic: bool
+    intercept: float = 0.0
+    coefficients: DataFrame | None = None
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the expected outcome to rows. A label that training never saw adds nothing to it."""
+        if self.coefficients is None:
+            return rows.withColumn(name, F.lit(None).cast("double"))
+        entries = _entries(rows.select(*self.by).distinct(), self.terms)
+        linear = self.intercept + F.sum(F.col("value") * F.coalesce("coefficient", F.lit(0.0)))
+        expected = 1 / (1 + F.exp(-linear)) if self.is_logistic else linear
+        matched = lookup(entries, self.coefficients, FEATURE, "left")
+        per_cell = matched.groupBy(*self.by).agg(expected.alias(name))
+        return lookup(rows, materialize_as_table(per_cell, "expected"), self.by)
+
+
+def _fit(cells: DataFrame, by: Sequence[str], terms: Sequence[Term], logistic: bool) -> LabelModel:
+    (all_rows,) = cells.agg(F.sum("rows")).first()
+    if all_rows is None:
+        return LabelModel(by, terms, logistic)
+    entries = _entries(cells, terms)
+    numbered = number_rows(entries.select(*FEATURE).distinct(), FEATURE, "index")
+    features = materialize_as_table(numbered.withColumn("index", F.col("index") - 1), "features")
+    own_entries = F.sort_array(F.collect_list(F.struct("index", "value")))
+    examples = (
+        lookup(entries, features, FEATURE)
+        .groupBy(*by, "rows", "outcome")
+        .agg(_sparse_vector(own_entries, features.count()).alias("features"))
+        .sortWithinPartitions(*by)
     )
-    labels = [[] for _ in terms]
-    for position, label, _ in sorted(weights.where(F.col("weight") >= least).collect()):
-        labels[position].append(label)
-    return labels
-
-
-def _fit(
-    examples: DataFrame, terms: Sequence[Term], kind: type[LinearRegression | LogisticRegression]
-) -> Column:
-    (total_weight,) = examples.agg(F.sum("weight")).first()
-    if total_weight is None:
-        return F.lit(None).cast("double")
-    labels = _common_labels(examples, terms, MIN_LABEL_SHARE * total_weight)
-    features = F.concat(*(term.features(own) for term, own in zip(terms, labels)))
-    model = kind(
-        labelCol="outcome",
+
+    rows, outcome = F.col("rows"), F.col("outcome")
+    sides = [(outcome, rows)]
+    solver = LinearRegression(solver="l-bfgs")
+    if logistic:
+        sides = [(F.lit(1.0), rows * outcome), (F.lit(0.0), rows * (1 - outcome))]
+        solver = LogisticRegression()
+    weighted = F.array(*(F.struct(*named(label=label, weight=weight)) for label, weight in sides))
+    fitted = solver.setParams(
         weightCol="weight",
-        regParam=RIDGE_PENALTY / total_weight,
+        regParam=RIDGE_PENALTY / all_rows,
         standardization=False,
         tol=SOLVER_TOLERANCE,
-    ).fit(examples.withColumn("features", array_to_vector(features)))
+    ).fit(materialize(examples).select("features", F.inline(weighted)).where(F.col("weight") > 0))
 
-    fitted = iter(model.coefficients.toArray().tolist())
-    effects = [term.effect(dict(zip(own, fitted))) for term, own in zip(terms, labels)]
-    return sum(effects, F.lit(model.intercept))
+    values = fitted.coefficients.toArray()
+    by_index = pa.table({"index": np.arange(len(values)), "coefficient": values})
+    coefficients = features.join(cells.sparkSession.createDataFrame(by_index), "index")
+    stored = materialize_as_table(coefficients.drop("index"), "coefficients")
+    return LabelModel(by, terms, logistic, fitted.intercept, stored)
 
 
-def fit_mean(cells: DataFrame, terms: Sequence[Term]) -> Column:
-    """The expected outcome under a linear model; null if there are no cells."""
-    return _fit(cells.withColumn("weight", _effective_rows()), terms, LinearRegression)
+def fit_mean(cells: DataFrame, by: Sequence[str], terms: Sequence[Term]) -> LabelModel:
+    """A linear model of the outcome."""
+    return _fit(cells, by, terms, logistic=False)
 
 
-def fit_probability(cells: DataFrame, terms: Sequence[Term]) -> Column:
-    """The chance of the outcome 1 under a logistic model; null if there are no cells."""
-    shares = {1.0: F.col("outcome"), 0.0: 1 - F.col("outcome")}
-    sides = [
-        F.struct(*named(side=F.lit(outcome), weight=share * _effective_rows()))
-        for outcome, share in shares.items()
-    ]
-    examples = cells.select("*", F.inline(F.array(*sides))).withColumn("outcome", F.col("side"))
-    log_odds = _fit(examples.where(F.col("weight") > 0), terms, LogisticRegression)
-    return 1 / (1 + F.exp(-log_odds))
+def fit_probability(cells: DataFrame, by: Sequence[str], terms: Sequence[Term]) -> LabelModel:
+    """A logistic model of the chance of the outcome 1."""
+    return _fit(cells, by, terms, logistic=True)

@@ -100,6 +100,46 @@ def test_a_mass_of_copies_does_not_derail_the_stockout_model(spark, sample_folde
     assert quality.model_log_loss < quality.baseline_log_loss
 
 
+def driven_by(spark, column, label, level, size=60_000):
+    """Made-up offers on both sides of the cut-off, whose outcomes follow a level from 0 to 1."""
+    number = F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
+    luck, is_later = (F.pmod(F.xxhash64("number", F.lit(n)), F.lit(1000)) / 1000 for n in (1, 2))
+    return (
+        history(spark, {})
+        .withColumn("number", number)
+        .withColumns(
+            {
+                column: label,
+                "date": F.date_add(F.lit(DEFAULT_CUTOFF), (is_later < 0.3).cast("int") - 1),
+                "discount_pct": (60 * level).cast("decimal(10,2)"),
+                "stock_status": F.when(luck < level, "Out of Stock").otherwise("In Stock"),
+            }
+        )
+    )
+
+
+def test_each_of_very_many_platforms_is_learnt(spark):
+    platform = F.col("number") % 600
+    source = driven_by(spark, "platform", platform.cast("string"), platform / 600)
+    error = offer_models.discount_error(*offer_models.predict_discounts(source)).first()
+    assert error.model_rmse < 0.2 * error.baseline_rmse
+    quality = offer_models.stockout_quality(*offer_models.predict_stockouts(source)).first()
+    assert quality.model_auc > 0.8
+    assert quality.model_log_loss < quality.baseline_log_loss
+
+
+def test_a_rare_but_strong_event_is_learnt(spark):
+    is_rare = F.col("number") % 1000 == 0
+    event = F.when(is_rare, "Flash").otherwise("None")
+    level = F.when(is_rare, 0.95).otherwise(0.001)
+    source = driven_by(spark, "sale_event", event, level)
+    error = offer_models.discount_error(*offer_models.predict_discounts(source)).first()
+    assert error.model_rmse < 0.2 * error.baseline_rmse
+    quality = offer_models.stockout_quality(*offer_models.predict_stockouts(source)).first()
+    assert quality.model_auc > 0.6
+    assert quality.model_log_loss < quality.baseline_log_loss
+
+
 def test_forecasts_beat_the_mean_and_ignore_the_test_months(spark, large_folder):
     source = DataFolder(spark, large_folder).history()
     forecasts = forecast.forecast_discounts(source)
