@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.analytics.promotions import CAMPAIGN, matched_cells
+from pricetide.frames import named
 from pricetide.operators.joins import lookup
+from pricetide.operators.ranking import number_rows
 from pricetide.session import send_with_tasks
 from pricetide.workspace import materialize_as_table
 
@@ -18,15 +20,36 @@ send_with_tasks(__name__)
 MILLIONTHS = 1_000_000
 
 
-def _resample_block(models: pd.DataFrame, resamples: int, seed: int) -> pd.DataFrame:
-    """The totals of each resample of one block of models. Resample 0 is the block itself."""
-    models = models.sort_values(["lift_sum", "cells"])
-    labels = models.iloc[0][[*CAMPAIGN, "block"]]
-    generator = np.random.default_rng([seed, *(zlib.crc32(str(part).encode()) for part in labels)])
-    draws = generator.integers(len(models), size=(resamples + 1, len(models)))
-    draws[0] = np.arange(len(models))
-    totals = {name: models[name].to_numpy()[draws].sum(axis=1) for name in ("lift_sum", "cells")}
-    campaign = {name: labels[name] for name in CAMPAIGN}
+def draws_in_block(
+    block: int, block_size: int, models: int, resamples: int, seed: list[int]
+) -> np.ndarray:
+    """For each resample of `models` draws, how many fall into one block of consecutive models.
+
+    The draws are divided between two halves of the blocks by a binomial, and so on down to this
+    block. Each division has its own seed, so all blocks agree on it without hearing of each other,
+    and their counts together are exactly multinomial.
+    """
+    low, high, draws = 0, -(-models // block_size), np.full(resamples, models)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) * block_size / (min(high * block_size, models) - low * block_size)
+        lower = np.random.default_rng([*seed, low, high]).binomial(draws, share)
+        low, high, draws = (low, middle, lower) if block < middle else (middle, high, draws - lower)
+    return draws
+
+
+def _resample_block(
+    models: pd.DataFrame, block_size: int, resamples: int, seed: int
+) -> pd.DataFrame:
+    """One block's part of the totals of each resample. Resample 0 is the block itself."""
+    models, first = models.sort_values("position"), models.iloc[0]
+    campaign, block = {name: first[name] for name in CAMPAIGN}, int(first["block"])
+    seeds = [seed, *(zlib.crc32(label.encode()) for label in campaign.values())]
+    draws = draws_in_block(block, block_size, int(first["models"]), resamples, seeds)
+    generator = np.random.default_rng([*seeds, block, block + 1])
+    times_drawn = generator.multinomial(draws, np.full(len(models), 1 / len(models)))
+    times_drawn = np.vstack([np.ones(len(models), int), times_drawn])
+    totals = {name: times_drawn @ models[name].to_numpy() for name in ("lift_sum", "cells")}
     return pd.DataFrame(
         {**campaign, "resample": np.arange(resamples + 1), "models": len(models), **totals}
     )
@@ -41,26 +64,25 @@ def event_lift_confidence(
 ) -> DataFrame:
     """Each controlled event lift with a percentile interval; a rerun gives the same interval.
 
-    A model's cells are correlated, so a resample draws models, with replacement. A campaign with
-    more than `block_size` models is hashed into blocks of about that size, each resampled in its
-    own task. Every model takes part, and as the blocks are random, fixing their sizes narrows the
-    variance by only about one part in `block_size`.
+    A model's cells are correlated, so a resample draws models, with replacement. The work is done
+    in blocks of `block_size` models, which has no bearing on how the resamples are distributed.
     """
     lift_sum = (F.sum("lift") * MILLIONTHS).cast("double")
     models = materialize_as_table(
         matched_cells(history)
         .groupBy(*CAMPAIGN, "model_name")
         .agg(lift_sum.alias("lift_sum"), F.count("*").alias("cells"))
-        .select(*CAMPAIGN, F.xxhash64("model_name").alias("model_hash"), "lift_sum", "cells"),
+        .drop("model_name"),
         "model_lifts",
     )
-    block_counts = models.groupBy(*CAMPAIGN).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    numbered = number_rows(models, models.columns, "position")
+    extents = numbered.groupBy(*CAMPAIGN).agg(*named(first=F.min("position"), models=F.count("*")))
     block_totals = (
-        lookup(models, block_counts, CAMPAIGN)
-        .withColumn("block", F.pmod("model_hash", "blocks"))
+        lookup(numbered, materialize_as_table(extents, "campaigns"), CAMPAIGN)
+        .withColumn("block", F.floor((F.col("position") - F.col("first")) / block_size))
         .groupBy(*CAMPAIGN, "block")
         .applyInPandas(
-            lambda block: _resample_block(block, resamples, seed),
+            lambda block: _resample_block(block, block_size, resamples, seed),
             "product_category string, sale_event string, resample int, "
             "models long, lift_sum double, cells long",
         )

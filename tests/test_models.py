@@ -174,8 +174,18 @@ def lifted(spark, lifts_by_model):
     )
 
 
-@pytest.mark.parametrize("models", [1, 2, 4, 40, 400])
-def test_bootstrap_intervals_agree_with_a_much_larger_bootstrap(spark, models):
+def test_the_draws_of_the_blocks_are_multinomial():
+    sizes = np.array([3, 3, 3, 3, 1])
+    draws = np.array([bootstrap.draws_in_block(n, 3, 13, 50_000, [7]) for n in range(len(sizes))])
+    assert set(draws.sum(axis=0)) == {13}
+    assert draws.mean(axis=1) == pytest.approx(sizes, abs=0.03)
+    assert np.cov(draws) == pytest.approx(np.diag(sizes) - np.outer(sizes, sizes) / 13, abs=0.05)
+
+
+@pytest.mark.parametrize(
+    ("models", "block_size"), [(1, 64), (2, 64), (4, 64), (40, 64), (400, 64), (4, 1), (41, 2)]
+)
+def test_bootstrap_intervals_agree_with_a_much_larger_bootstrap(spark, models, block_size):
     rng = np.random.default_rng(models)
     lifts = [rng.geometric(0.1, rng.integers(1, 4)).tolist() for _ in range(models)]
     sums, cells = np.array([(sum(own), len(own)) for own in lifts]).T
@@ -183,7 +193,8 @@ def test_bootstrap_intervals_agree_with_a_much_larger_bootstrap(spark, models):
     means = sums[draws].sum(axis=1) / cells[draws].sum(axis=1)
     bounds = np.quantile(means, [0.005, 0.06, 0.94, 0.995], method="inverted_cdf")
 
-    (found,) = bootstrap.event_lift_confidence(lifted(spark, lifts), block_size=64).collect()
+    source = lifted(spark, lifts)
+    (found,) = bootstrap.event_lift_confidence(source, block_size=block_size).collect()
     assert (found.model_count, found.lift_pp) == (models, pytest.approx(sums.sum() / cells.sum()))
     assert bounds[0] - 1e-9 <= found.lower_pp <= bounds[1] + 1e-9
     assert bounds[2] - 1e-9 <= found.upper_pp <= bounds[3] + 1e-9
