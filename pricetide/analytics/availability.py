@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.analytics.star import fact_totals, in_event, with_product_labels
+from pricetide.analytics.star import fact_aggregates, fact_totals, in_event, with_product_labels
 from pricetide.functions.exact import Mean, share_of, total
 from pricetide.functions.periods import month_start
 from pricetide.functions.predicates import present
@@ -16,7 +16,8 @@ from pricetide.schema import FIGURE, LISTING, LOW_STOCK, OUT_OF_STOCK
 
 def stock_status_mix(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """The number and share of fact rows per stock status."""
-    statuses = fact_totals(warehouse, ["stock_status_name"], snapshot_count=F.count("*"))
+    of = fact_aggregates(warehouse)
+    statuses = fact_totals(warehouse, ["stock_status_name"], snapshot_count=of.count())
     rows = F.col("snapshot_count")
     share = share_of(rows, F.sum(rows).over(whole_summary()))
     return statuses.withColumn("share_pct", share.rounded(FIGURE))

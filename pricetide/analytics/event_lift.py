@@ -9,16 +9,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.analytics.star import fact_totals, in_event
-from pricetide.functions.exact import Mean, mean_of, mean_parts, share_of, total
-from pricetide.functions.predicates import present
+from pricetide.analytics.star import fact_aggregates, fact_totals, in_event
+from pricetide.functions.exact import Mean, mean_of, share_of, total
 from pricetide.operators.ranking import whole_summary
 from pricetide.schema import AMOUNT, FIGURE
 
 
 def _event_totals(warehouse: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
-    parts = mean_parts("discount_pct")
-    return fact_totals(warehouse, [*by, "sale_event_name"], present("discount_pct"), **parts)
+    of = fact_aggregates(warehouse)
+    parts = of.mean_parts("discount_pct")
+    return fact_totals(warehouse, [*by, "sale_event_name"], of.has("discount_pct"), **parts)
 
 
 def _lift_columns(event: Mean, baseline: Mean) -> list[Column]:
@@ -79,7 +79,7 @@ def event_lift_by_platform(warehouse: Mapping[str, DataFrame]) -> DataFrame:
 def event_coverage(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """The share of fact rows that fall in an event, with or without a discount."""
     all_rows, event_rows = total("rows"), total("rows", in_event())
-    return fact_totals(warehouse, ["sale_event_name"], rows=F.count("*")).agg(
+    return fact_totals(warehouse, ["sale_event_name"], rows=fact_aggregates(warehouse).count()).agg(
         all_rows.alias("snapshot_count"),
         event_rows.alias("event_rows"),
         share_of(event_rows, all_rows).rounded(FIGURE).alias("event_coverage_pct"),

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from pricetide.analytics.star import AGE, fact_totals, has_age
-from pricetide.functions.exact import Ratio, mean, mean_of, mean_parts, percentage
+from pricetide.analytics.star import AGE, fact_aggregates, fact_totals, has_age
+from pricetide.frames import named
+from pricetide.functions.conversions import fold_case
+from pricetide.functions.exact import Ratio, mean, mean_of, percentage
 from pricetide.functions.periods import age_bucket, months_elapsed
 from pricetide.functions.predicates import present
+from pricetide.functions.sums import Aggregates
 from pricetide.operators.cleaning import clean_observations
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import fits_broadcast
 from pricetide.operators.ranking import whole_summary
 from pricetide.schema import AMOUNT, BLANK_EVENT, FACT, FIGURE, FINE_FIGURE, LOOKUPS, PRODUCT
 
@@ -30,31 +33,50 @@ PRICE_PHASES = (12, 37)
 
 
 def product_lifecycle(
-    source: DataFrame, dim_product: DataFrame, blank_event: str = BLANK_EVENT
+    source: DataFrame,
+    dim_product: DataFrame,
+    blank_event: str = BLANK_EVENT,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """The daily mean discount of every offer of a stored product, with the product's age.
 
     An offer is a platform, condition, sale event and stock status. Unlike the fact, this keeps rows
-    whose platform, condition or stock status is blank.
+    whose platform, condition or stock status is blank. `ignore_case` applies to finding products.
+
+    Rows are summed up before they meet the products, so the calendar bounds even a hot product.
     """
     offer = {table.labels[0]: table.natural_key[0] for table in LOOKUPS}
-    observations = (
+    match = {f"{own}_match": fold_case(own) if ignore_case else F.col(own) for own in PRODUCT}
+    days = (
         clean_observations(source, discount_type=VIEW_DISCOUNT)
         .where(present("date", "discount_pct"))
         .fillna(blank_event, "sale_event")
         .withColumnsRenamed({"date": "snapshot_date", **offer})
+        .groupBy("snapshot_date", *named(**match), *offer.values())
+        .agg(
+            mean("discount_pct").rounded(FINE_FIGURE).alias("daily_discount_pct"),
+            F.count("*").alias("source_row_count"),
+        )
     )
-    products = dim_product.select("product_key", *PRODUCT, "first_seen_date")
-    grain = ["snapshot_date", "product_key", *PRODUCT, *offer.values(), "first_seen_date"]
+    member = ("product_key", *PRODUCT, "first_seen_date")
+    products = dim_product.select(*member, *named(**match))
+    is_small = fits_broadcast(products)
+    if ignore_case:
+        first = F.min(F.struct(*member)).alias("first")
+        products = products.groupBy(*match).agg(first).select(*match, "first.*")
     age = months_elapsed("first_seen_date", "snapshot_date")
     return (
-        lookup(observations, products, PRODUCT)
-        .groupBy(*grain)
-        .agg(
+        days.join(F.broadcast(products) if is_small else products, list(match))
+        .select(
+            "snapshot_date",
+            "product_key",
+            *PRODUCT,
+            *offer.values(),
+            "first_seen_date",
             age.alias(AGE),
             age_bucket(age).alias("product_age_bucket"),
-            mean("discount_pct").rounded(FINE_FIGURE).alias("daily_discount_pct"),
-            F.count("*").alias("source_row_count"),
+            "daily_discount_pct",
+            "source_row_count",
         )
         .where(has_age())
     )
@@ -70,27 +92,29 @@ def register_lifecycle_view(
 
 def lifecycle_stage_summary(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Row count, mean discount and mean price per age bucket."""
+    of = fact_aggregates(warehouse)
     return (
         warehouse[FACT.name]
         .where(has_age())
         .groupBy(age_bucket(F.col(AGE)).alias("product_age_bucket"))
         .agg(
-            F.count("*").alias("snapshot_count"),
-            mean("discount_pct").rounded(FIGURE).alias("avg_discount_pct"),
-            mean("current_price_usd").rounded(AMOUNT).alias("avg_price_usd"),
+            of.count().alias("snapshot_count"),
+            of.mean("discount_pct").rounded(FIGURE).alias("avg_discount_pct"),
+            of.mean("current_price_usd").rounded(AMOUNT).alias("avg_price_usd"),
         )
     )
 
 
-def _phase_means(measure: str, last_early_age: int, first_late_age: int) -> tuple[Ratio, Ratio]:
-    age = F.col(AGE)
-    return mean(measure, age <= last_early_age), mean(measure, age >= first_late_age)
+def _phase_means(of: Aggregates, measure: str, phases: tuple[int, int]) -> tuple[Ratio, Ratio]:
+    age, (last_early_age, first_late_age) = F.col(AGE), phases
+    return of.mean(measure, age <= last_early_age), of.mean(measure, age >= first_late_age)
 
 
 def early_late_erosion(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Mean discount and price early and late in a product's life, and the changes between them."""
-    early_discount, late_discount = _phase_means("discount_pct", *DISCOUNT_PHASES)
-    early_price, late_price = _phase_means("current_price_usd", *PRICE_PHASES)
+    of = fact_aggregates(warehouse)
+    early_discount, late_discount = _phase_means(of, "discount_pct", DISCOUNT_PHASES)
+    early_price, late_price = _phase_means(of, "current_price_usd", PRICE_PHASES)
     figures = {
         "early_discount_pct": early_discount,
         "late_discount_pct": late_discount,
@@ -106,13 +130,14 @@ def early_late_erosion(warehouse: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _price_index(warehouse: Mapping[str, DataFrame], ages: Column) -> DataFrame:
+    of = fact_aggregates(warehouse)
     totals = fact_totals(
         warehouse,
         ["product_category", AGE],
-        ages & present("current_price_usd", "launch_price_usd"),
-        snapshot_count=F.count("*"),
-        current_sum=F.sum("current_price_usd"),
-        launch_sum=F.sum("launch_price_usd"),
+        ages & of.has("current_price_usd", "launch_price_usd"),
+        snapshot_count=of.count(),
+        current_sum=of.sum("current_price_usd"),
+        launch_sum=of.sum("launch_price_usd"),
     )
     index = percentage(F.col("current_sum"), F.col("launch_sum")).rounded(AMOUNT)
     return totals.select("product_category", AGE, "snapshot_count", index.alias("price_index"))
@@ -136,11 +161,12 @@ def rolling_discount(warehouse: Mapping[str, DataFrame], months: int = 3) -> Dat
 
     The rolling mean is over rows, not over monthly means, and an age without rows adds nothing.
     """
+    of = fact_aggregates(warehouse)
     ages = fact_totals(
         warehouse,
         ["product_category", AGE],
-        has_age() & present("discount_pct"),
-        **mean_parts("discount_pct"),
+        has_age() & of.has("discount_pct"),
+        **of.mean_parts("discount_pct"),
     )
     recent = Window.partitionBy("product_category").orderBy(AGE).rangeBetween(1 - months, 0)
     at_age = mean_of("discount_pct")

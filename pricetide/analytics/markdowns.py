@@ -3,7 +3,7 @@
 Time runs from a product's first appearance in the data, which need not be its launch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pricetide.frames import named
 from pricetide.functions.exact import mean
 from pricetide.functions.periods import months_elapsed
 from pricetide.functions.predicates import present
-from pricetide.schema import FIGURE, PRODUCT
+from pricetide.schema import DIM_PRODUCT, FACT, FIGURE, PRODUCT
 
 MARKDOWN_PCT = 20
 
@@ -33,15 +33,17 @@ def _month_statistics(months: Column) -> list[Column]:
     )
 
 
-def product_days(history: DataFrame, threshold: int = MARKDOWN_PCT) -> DataFrame:
+def product_days(
+    history: DataFrame, threshold: int = MARKDOWN_PCT, product: Sequence[str] = PRODUCT
+) -> DataFrame:
     """Per product and date, whether the discount reaches the threshold. It also takes a stream."""
     reached = _daily_discount() >= threshold
-    return history.groupBy(*PRODUCT, "date").agg(reached.alias("is_marked_down"))
+    return history.groupBy(*product, "date").agg(reached.alias("is_marked_down"))
 
 
-def milestones(days: DataFrame) -> DataFrame:
+def milestones(days: DataFrame, product: Sequence[str] = PRODUCT) -> DataFrame:
     """Each product's first, first marked-down and last date among its `product_days`."""
-    return days.groupBy(*PRODUCT).agg(
+    return days.groupBy(*product).agg(
         F.min("date").alias("first_seen_date"),
         F.min(F.when(F.col("is_marked_down"), F.col("date"))).alias("markdown_date"),
         F.max("date").alias("last_seen_date"),
@@ -81,6 +83,16 @@ def median_months_to_discount(history: DataFrame, threshold: int = MARKDOWN_PCT)
     return milestones(product_days(history, threshold)).agg(*_month_statistics(months))
 
 
+def median_months_in_fact(
+    warehouse: Mapping[str, DataFrame], threshold: int = MARKDOWN_PCT
+) -> DataFrame:
+    """`median_months_to_discount` over the fact rows of the stored products."""
+    key, rows = [DIM_PRODUCT.key], warehouse[FACT.name].withColumnRenamed("date_key", "date")
+    products = milestones(product_days(rows, threshold, key), key)
+    stored = products.join(warehouse[DIM_PRODUCT.name], key, "left_semi")
+    return stored.agg(*_month_statistics(months_elapsed("first_seen_date", "markdown_date")))
+
+
 def markdown_ladder(history: DataFrame, thresholds: Sequence[int] = (10, 20, 30, 40)) -> DataFrame:
     """Per category and threshold, how many products get there and after how many months.
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.frames import named
-from pricetide.functions.exact import mean, mean_of, mean_parts, percentage, total
+from pricetide.functions.exact import mean, mean_of, percentage, total
 from pricetide.functions.periods import month_start
 from pricetide.functions.predicates import filled, present
+from pricetide.functions.sums import Aggregates
 from pricetide.operators.listings import along_listing, with_listing_hash
 from pricetide.operators.ranking import top_dense_ranks
+from pricetide.operators.spellings import is_spelling_of, with_main_spellings
 from pricetide.schema import AMOUNT, FIGURE, LISTING, MAIN_PLATFORMS, PRODUCT
 
 
@@ -32,20 +34,23 @@ def _monthly_listing_prices(history: DataFrame) -> DataFrame:
     )
 
 
-def dataset_profile(history: DataFrame) -> DataFrame:
-    """Row count, date range and numbers of labels. Models are counted by name alone."""
+def dataset_profile(history: DataFrame, models: DataFrame | None = None) -> DataFrame:
+    """Row count, date range and numbers of labels.
+
+    Models are counted by name alone, and in `models` if `history` is summed up without them.
+    """
     # Several distinct counts multiply their input. So the many model names are counted on their
     # own, and the other two labels among their few combinations. No column is read twice.
-    models = history.agg(F.count_distinct("model_name"))
+    model_count = (models or history).agg(F.count_distinct("model_name"))
     combinations = history.groupBy("product_category", "platform").agg(
-        *named(rows=F.count("*"), first_date=F.min("date"), last_date=F.max("date"))
+        *named(rows=Aggregates(history).count(), first_date=F.min("date"), last_date=F.max("date"))
     )
     return combinations.agg(
         total("rows").alias("total_rows"),
         F.min("first_date").alias("begin_date"),
         F.max("last_date").alias("end_date"),
         F.count_distinct("product_category").alias("total_category"),
-        models.scalar().alias("total_models"),
+        model_count.scalar().alias("total_models"),
         F.count_distinct("platform").alias("total_platforms"),
     )
 
@@ -58,12 +63,13 @@ def top_discounted_models(
     With `min_observations`, rarely seen products are dropped before ranking and the result shows
     each product's `observation_count`.
     """
+    of = Aggregates(history)
     models = (
-        history.where(present("discount_pct"))
+        history.where(of.has("discount_pct"))
         .groupBy(*PRODUCT)
         .agg(
-            F.count("*").alias("observation_count"),
-            mean("discount_pct").rounded(FIGURE).alias("avg_discount_pct"),
+            of.count().alias("observation_count"),
+            of.mean("discount_pct").rounded(FIGURE).alias("avg_discount_pct"),
         )
     )
     if min_observations is None:
@@ -91,8 +97,8 @@ def platform_comparison(history: DataFrame, platforms: Sequence[str] = MAIN_PLAT
         for suffix, figure in figures.items()
         for prefix, side in sides.items()
     ]
-    segment = ["product_category", "condition"]
-    totals = named(rows=F.count("*"), **mean_parts("current_price_usd", "discount_pct"))
+    segment, of = ["product_category", "condition"], Aggregates(history)
+    totals = named(rows=of.count(), **of.mean_parts("current_price_usd", "discount_pct"))
     per_platform = history.groupBy(*segment, "platform").agg(*totals)
     return per_platform.groupBy(*segment).agg(*columns).orderBy(*segment)
 
@@ -129,11 +135,13 @@ def condition_price_gap(history: DataFrame, base_condition: str = "New") -> Data
     """What each condition costs against `base_condition`, per category, as an index of 100.
 
     Only the same product on the same platform in the same month is compared, each side at its
-    mean price. A plain mean would mostly show that used items are older models.
+    mean price. A plain mean would mostly show that used items are older models. Stray spellings of
+    a category or condition count as its main one.
     """
     market = (*PRODUCT, "platform", "month_start")
-    prices = _monthly_listing_prices(history.where(filled(*LISTING)))
-    is_base = F.col("condition") == base_condition
+    respelled = with_main_spellings(history, "product_category", "condition")
+    prices = _monthly_listing_prices(respelled.where(filled(*LISTING)))
+    is_base = is_spelling_of("condition", base_condition)
     base_prices = prices.where(is_base).select(*market, F.col("price").alias("base_price"))
     return (
         prices.where(~is_base)
@@ -149,9 +157,10 @@ def condition_price_gap(history: DataFrame, base_condition: str = "New") -> Data
 
 def monthly_means(history: DataFrame) -> DataFrame:
     """Each category's rounded mean price and discount per month. It also works on a stream."""
+    of = Aggregates(history)
     return history.groupBy("product_category", month_start("date").alias("month_start")).agg(
-        mean("current_price_usd").rounded(FIGURE).alias("avg_current_price_usd"),
-        mean("discount_pct").rounded(FIGURE).alias("avg_discount_pct"),
+        of.mean("current_price_usd").rounded(FIGURE).alias("avg_current_price_usd"),
+        of.mean("discount_pct").rounded(FIGURE).alias("avg_discount_pct"),
     )
 
 

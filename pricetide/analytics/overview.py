@@ -5,9 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.analytics.star import fact_totals, with_product_labels
+from pricetide.analytics.star import fact_aggregates, fact_totals, with_product_labels
 from pricetide.functions.exact import mean_of, mean_parts, total
-from pricetide.functions.predicates import present
 from pricetide.operators.ranking import top_rows
 from pricetide.schema import AMOUNT, FIGURE, PRODUCT, RATING
 
@@ -20,8 +19,9 @@ HEADLINE_MEANS = {
 DASHBOARD_FILTERS = ("year", "product_category", "platform_name", "sale_event_name")
 
 
-def _totals(*measures: str) -> dict[str, Column]:
-    return {"snapshot_count": F.count("*")} | mean_parts(*measures)
+def _totals(warehouse: Mapping[str, DataFrame], *measures: str) -> dict[str, Column]:
+    of = fact_aggregates(warehouse)
+    return {"snapshot_count": of.count()} | of.mean_parts(*measures)
 
 
 def _means(*measures: str) -> list[Column]:
@@ -40,7 +40,7 @@ def _added_up() -> list[Column]:
 
 def overview_kpis(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Snapshots, distinct products, and mean price, discount and rating of the whole fact."""
-    products = fact_totals(warehouse, ["product_key"], **_totals(*HEADLINE_MEANS))
+    products = fact_totals(warehouse, ["product_key"], **_totals(warehouse, *HEADLINE_MEANS))
     overall = products.agg(F.count("product_key").alias("product_count"), *_added_up())
     return overall.select("snapshot_count", "product_count", *_means(*HEADLINE_MEANS))
 
@@ -48,14 +48,15 @@ def overview_kpis(warehouse: Mapping[str, DataFrame]) -> DataFrame:
 def seasonal_trend(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Mean price and discount per year and quarter of the stored calendar."""
     measures, quarter = ("current_price_usd", "discount_pct"), ("year", "quarter_number")
-    quarters = fact_totals(warehouse, quarter, **_totals(*measures))
+    quarters = fact_totals(warehouse, quarter, **_totals(warehouse, *measures))
     return quarters.select(*quarter, "snapshot_count", *_means(*measures))
 
 
 def top_priced_models(warehouse: Mapping[str, DataFrame], count: int = 10) -> DataFrame:
     """The `count` products with the highest rounded mean price; their labels break ties."""
     price = "current_price_usd"
-    totals = fact_totals(warehouse, ["product_key"], present(price), **_totals(price))
+    has_price = fact_aggregates(warehouse).has(price)
+    totals = fact_totals(warehouse, ["product_key"], has_price, **_totals(warehouse, price))
     products = with_product_labels(totals, warehouse)
     priced = products.select(*PRODUCT, "snapshot_count", *_means(price))
     ranked = top_rows(priced, [F.desc("avg_price_usd"), *PRODUCT], count, "price_rank")
@@ -81,7 +82,7 @@ def dashboard_cube(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     categories like any other total.
     """
     others = [name for name in DASHBOARD_FILTERS if name != "product_category"]
-    measures = fact_totals(warehouse, DASHBOARD_FILTERS, **_totals(*HEADLINE_MEANS))
+    measures = fact_totals(warehouse, DASHBOARD_FILTERS, **_totals(warehouse, *HEADLINE_MEANS))
     presences = fact_totals(warehouse, ["product_key", *DASHBOARD_FILTERS], rows=F.count("*"))
     product_counts = (
         _also_unfiltered(presences.repartition("product_key"), *others)

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.frames import named
-from pricetide.functions.exact import mean, mean_of, mean_parts, percentage, share
+from pricetide.functions.exact import mean, mean_of, mean_parts, percentage
 from pricetide.functions.periods import month_start
 from pricetide.functions.predicates import filled, present
+from pricetide.functions.sums import Aggregates
 from pricetide.operators.listings import listing_so_far, with_listing_hash
 from pricetide.operators.ranking import whole_summary
+from pricetide.operators.spellings import is_spelling_of, with_main_spellings
 from pricetide.schema import (
     AMOUNT,
     BLANK_EVENT,
@@ -29,12 +31,12 @@ STRATUM = (*LISTING, "month_start")
 
 def event_discount_stockout(history: DataFrame) -> DataFrame:
     """Mean discount and out-of-stock rate per category and sale event, deepest discount first."""
-    out_of_stock = F.col("stock_status") == OUT_OF_STOCK
+    out_of_stock, of = F.col("stock_status") == OUT_OF_STOCK, Aggregates(history)
     return (
         history.groupBy(*CAMPAIGN)
         .agg(
-            mean("discount_pct").rounded(FIGURE).alias("avg_discount_pct"),
-            share(out_of_stock).rounded(FIGURE).alias("out_of_stock_rate_pct"),
+            of.mean("discount_pct").rounded(FIGURE).alias("avg_discount_pct"),
+            of.share(out_of_stock).rounded(FIGURE).alias("out_of_stock_rate_pct"),
         )
         .orderBy(
             "product_category",
@@ -50,15 +52,15 @@ def matched_cells(history: DataFrame) -> DataFrame:
 
     There is one row per listing, month and event; an event without such ordinary days has none.
     """
-    rows = history.where(present("date", *LISTING, "sale_event", "discount_pct")).withColumn(
-        "month_start", month_start("date")
-    )
+    of = Aggregates(history)
+    usable = present("date", *LISTING, "sale_event") & of.has("discount_pct")
+    rows = history.where(usable).withColumn("month_start", month_start("date"))
     ordinary = F.col("sale_event") == ORDINARY_EVENT
-    baselines = rows.where(ordinary).groupBy(*STRATUM).agg(*named(**mean_parts("discount_pct")))
+    baselines = rows.where(ordinary).groupBy(*STRATUM).agg(*named(**of.mean_parts("discount_pct")))
     events = (
         rows.where(~ordinary)
         .groupBy(*STRATUM, "sale_event")
-        .agg(mean("discount_pct").rounded(FINE_FIGURE).alias("event_discount"))
+        .agg(of.mean("discount_pct").rounded(FINE_FIGURE).alias("event_discount"))
     )
     baseline = mean_of("discount_pct").rounded(FINE_FIGURE)
     return events.join(baselines, list(STRATUM)).select(
@@ -145,12 +147,13 @@ def event_calendar(history: DataFrame, max_pause_days: int = 7) -> DataFrame:
     """When each sale event ran on each platform, with the mean discount of each run.
 
     The source names events but not their dates. A run ends when more than `max_pause_days` pass
-    without a row of the event.
+    without a row of the event. Stray spellings of an event or platform count as its main one.
     """
     campaign = ("platform", "sale_event")
-    is_campaign = ~F.col("sale_event").isin(ORDINARY_EVENT, BLANK_EVENT)
+    is_campaign = ~is_spelling_of("sale_event", ORDINARY_EVENT, BLANK_EVENT, "")
     days = (
-        history.where(present("date") & filled("platform") & is_campaign)
+        with_main_spellings(history.where(is_campaign), *campaign)
+        .where(present("date") & filled("platform"))
         .groupBy(*campaign, "date")
         .agg(*named(rows=F.count("*"), **mean_parts("discount_pct")))
     )

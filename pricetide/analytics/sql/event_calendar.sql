@@ -1,5 +1,23 @@
-WITH source AS (
-    SELECT date, trim(COLUMNS('platform|sale_event'), ' '), discount_pct FROM price_history
+WITH stripped AS (
+    SELECT
+        date, discount_pct,
+        trim(COLUMNS('platform|sale_event'), ' ' || chr(9) || chr(10) || chr(13) || chr(160))
+    FROM price_history
+), counted AS (
+    SELECT
+        *,
+        count(*) OVER (PARTITION BY platform) AS platform_uses,
+        count(*) OVER (PARTITION BY sale_event) AS event_uses
+    FROM stripped
+    WHERE lower(sale_event) NOT IN ('', 'none', 'no event')
+), source AS (
+    SELECT
+        date, discount_pct,
+        first(platform) OVER (PARTITION BY lower(platform) ORDER BY platform_uses DESC, platform)
+            AS platform,
+        first(sale_event) OVER (PARTITION BY lower(sale_event) ORDER BY event_uses DESC, sale_event)
+            AS sale_event
+    FROM counted
 ), event_rows AS (
     SELECT
         *,
@@ -8,7 +26,7 @@ WITH source AS (
             RANGE BETWEEN INTERVAL 8 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING
         ) = 0 AS is_first_day
     FROM source
-    WHERE date IS NOT NULL AND platform <> '' AND sale_event NOT IN ('', 'None', 'No Event')
+    WHERE date IS NOT NULL AND platform <> ''
 ), runs AS (
     SELECT
         *,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.frames import named
+from pricetide.functions.sums import Aggregates
 from pricetide.operators.joins import fits_broadcast, lookup
 from pricetide.schema import (
     BLANK_EVENT,
@@ -21,6 +22,11 @@ from pricetide.schema import (
 AGE = "product_age_month"
 
 
+def fact_aggregates(warehouse: Mapping[str, DataFrame]) -> Aggregates:
+    """Aggregates over the fact's rows, also if a job has put their sums in its place."""
+    return Aggregates(warehouse[FACT.name])
+
+
 def _attributes(table: Table, by: Sequence[str]) -> list[str]:
     return [column for column in by if column in table.columns and column != table.key]
 

@@ -42,3 +42,8 @@ def parse_number(text: Column, kind: DataType) -> Column:
     """`text` as a plain decimal or integer of type `kind`, rounded half away from zero."""
     pattern = _DECIMAL_CHARACTERS if isinstance(kind, DecimalType) else _INTEGER_CHARACTERS
     return F.when(_matches(text, pattern), text.try_cast(kind))
+
+
+def fold_case(label: Column | str) -> Column:
+    """The label in Unicode lower case, which does not depend on the locale of the machine."""
+    return F.collate(F.lower(F.collate(label, "UNICODE")), "UTF8_BINARY").cast("string")

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.frames import named
+from pricetide.functions.conversions import fold_case
 from pricetide.functions.exact import mean, share, total
 from pricetide.functions.predicates import filled, present
-from pricetide.operators.cleaning import ORIGINAL, clean_keeping_original, clean_observations
+from pricetide.operators.cleaning import ORIGINAL, clean_keeping_original, convert_values
+from pricetide.operators.joins import hot_keys, with_slices
 from pricetide.schema import AMOUNT, FIGURE, LABELS, LISTING, MEASURES, SOURCE_COLUMNS
+from pricetide.workspace import materialize
 
 CONVERTED_COLUMNS = ("date", *MEASURES)
 SECONDS_PER_DAY = 24 * 60 * 60
@@ -39,17 +42,31 @@ def conversion_losses(raw: DataFrame) -> DataFrame:
 
 
 def repeated_observations(history: DataFrame) -> DataFrame:
-    """Listings observed more than once on a day. One version means copies, more mean a conflict."""
-    versions = history.where(present("date")).groupBy(*SOURCE_COLUMNS).count()
+    """Listings observed more than once on a day. One version means copies, more mean a conflict.
+
+    Rows are shuffled once, with copies combined. A day that would overload a task is cut into
+    slices by version, and only those slices and the repeated days go on to be added up.
+    """
+    day, dated = ["date", *LISTING], history.where(present("date"))
+    details = [name for name in SOURCE_COLUMNS if name not in day]
+    price, is_repeated = "current_price_usd", F.col("row_count") > 1
     return (
-        versions.groupBy("date", *LISTING)
+        with_slices(dated, day, materialize(hot_keys(dated, day)), "slices")
+        .groupBy(*day, "slices", F.pmod(F.xxhash64(*details), "slices"))
         .agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("version_count"),
-            F.min("current_price_usd").alias("min_price_usd"),
-            F.max("current_price_usd").alias("max_price_usd"),
+            F.count("*").alias("row_count"),
+            F.size(F.collect_set(F.struct(*details))).alias("versions"),
+            *named(lowest=F.min(price), highest=F.max(price)),
+        )
+        .where(is_repeated | (F.col("slices") > 1))
+        .groupBy(*day)
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("versions").alias("version_count"),
+            F.min("lowest").alias("min_price_usd"),
+            F.max("highest").alias("max_price_usd"),
         )
-        .where(F.col("row_count") > 1)
+        .where(is_repeated)
     )
 
 
@@ -71,10 +88,8 @@ def label_case_collisions(raw: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("count"))
         .where(filled("spelling"))
     )
-    # Under the Unicode collation, lower case does not depend on the locale of the machine.
-    folded = F.collate(F.lower(F.collate("spelling", "UNICODE")), "UTF8_BINARY").cast("string")
     return (
-        spellings.groupBy("column_name", folded.alias("folded_label"))
+        spellings.groupBy("column_name", fold_case("spelling").alias("folded_label"))
         .agg(
             F.count("*").alias("spelling_count"),
             F.sum("count").alias("row_count"),
@@ -133,15 +148,17 @@ def delivery_audit(arrivals: DataFrame, late_after_days: int = 30) -> DataFrame:
     """Per delivery, its rows that came in an earlier delivery already, are late or have no date.
 
     The load does not remove repeats, so a row that is delivered again counts twice. A row is late
-    if its date is more than `late_after_days` before the day of its delivery in UTC.
+    if its date is more than `late_after_days` before the day of its delivery in UTC. Rows are
+    compared by their SHA-256, so their text is never shuffled.
     """
-    copies = arrivals.groupBy("delivered_at", *SOURCE_COLUMNS).count()
-    first_delivery = F.min("delivered_at").over(Window.partitionBy(*SOURCE_COLUMNS))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*SOURCE_COLUMNS)), 256)).alias("digest")
+    rows = convert_values(arrivals.select("delivered_at", "date", digest))
+    copies = rows.groupBy(*rows.columns).count()
+    first_delivery = F.min("delivered_at").over(Window.partitionBy("digest"))
     delivery_day = F.floor(F.unix_seconds("delivered_at") / SECONDS_PER_DAY)
     delay = delivery_day - F.unix_date("date")
-    marked = copies.withColumn("came_before", first_delivery < F.col("delivered_at"))
     return (
-        clean_observations(marked)
+        copies.withColumn("came_before", first_delivery < F.col("delivered_at"))
         .groupBy("delivered_at")
         .agg(
             total("count").alias("row_count"),
