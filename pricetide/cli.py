@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide import jobs
 from pricetide.catalog import named_queries
 from pricetide.errors import PricetideError
+from pricetide.plans.reports import WAREHOUSE_REPORTS
+from pricetide.plans.views import open_for_sql
 from pricetide.schema import DIMENSIONS
 from pricetide.session import build_session
 from pricetide.sources.observations import SOURCE_FORMATS
@@ -25,8 +27,8 @@ def show(spark: SparkSession, store: str, table: str) -> DataFrame:
 
 
 def sql(spark: SparkSession, store: str, statement: str) -> DataFrame:
-    """Run Spark SQL over the published tables."""
-    TableStore(spark, store).snapshot().register_views()
+    """Run Spark SQL over the published tables and the lifecycle view."""
+    open_for_sql(spark, store)
     return spark.sql(statement)
 
 
@@ -45,10 +47,15 @@ COMMANDS = (
     jobs.load,
     jobs.adopt,
     jobs.check,
+    jobs.repair,
+    jobs.merge_case_variants,
     jobs.refresh,
     jobs.refresh_per_delivery,
     jobs.load_new_data,
+    jobs.append_deliveries,
+    jobs.define_lifecycle_view,
     jobs.analyst_report,
+    jobs.warehouse_reports,
     jobs.findings_report,
     jobs.ingest_arrivals,
     jobs.track,
@@ -62,10 +69,20 @@ COMMANDS = (
 OPTIONS = {
     "source": {"help": "path of the observations, or the name of a catalog table"},
     "source_format": {"choices": SOURCE_FORMATS},
+    "line_breaks_in_values": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether CSV values can span lines; if not, many tasks can share one file",
+    },
+    "date_layouts": {"nargs": "+", "help": "accepted layouts of dates, such as yyyy/MM/dd"},
+    "blank_event": {"help": "the label for a blank sale event, in both dimension and fact"},
+    "ignore_case": {"action": "store_true", "help": "match labels regardless of case from now on"},
     "arrivals": {"help": "Parquet files of new observations, with a delivered_at column"},
     "store": {"help": "folder of the published tables"},
     "run_time": {"type": datetime.fromisoformat, "help": "audit time of new rows; now by default"},
     "only": {"nargs": "+", "choices": [table.name for table in DIMENSIONS]},
+    "answers": {"help": "folder in which to publish the reports"},
+    "report": {"nargs": "+", "choices": list(WAREHOUSE_REPORTS)},
+    "view": {"help": "name of the view"},
     "stream": {"choices": list(jobs.STREAMS)},
     "every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
     "table": {"help": "name of a published table"},

@@ -10,8 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.frames import literal_frame
+from pricetide.functions.conversions import ISO_DATE
 from pricetide.operators.cleaning import convert_values
-from pricetide.plans import deliveries, reports, warehouse
+from pricetide.plans import case_merge, deliveries, increments, reports, views, warehouse
+from pricetide.plans.repair import repair_warehouse
 from pricetide.quality.constraints import (
     enforce_dimension_constraints,
     enforce_fact_constraints,
@@ -23,6 +25,7 @@ from pricetide.sources.observations import read_arrivals, read_source, stream_so
 from pricetide.sources.store import TableStore
 from pricetide.streaming import ingest, monitors
 from pricetide.streaming.runner import await_all
+from pricetide.workspace import materialize_as_table, scratch_space
 
 # Each stream that keeps a table of a store current, with the schema of the files that it reads.
 STREAMS = {
@@ -40,16 +43,31 @@ def _load_report(tables: TableStore, outcome: warehouse.FactLoad) -> DataFrame:
     return counts.unionByName(source)
 
 
+def _parsed_once(rows: DataFrame, source_format: str) -> DataFrame:
+    """A job makes several narrow passes over its source. Over CSV, each would be a full one."""
+    return materialize_as_table(rows, "source") if source_format == "csv" else rows
+
+
 def load(
     spark: SparkSession,
     source: str,
     store: str,
     source_format: str = "parquet",
     run_time: datetime | None = None,
+    line_breaks_in_values: bool = True,
+    date_layouts: Sequence[str] = (ISO_DATE,),
+    blank_event: str | None = None,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Create missing tables, refresh the dimensions and rebuild the fact."""
-    rows, tables = read_source(spark, source, source_format), TableStore(spark, store)
-    return _load_report(tables, warehouse.load_warehouse(rows, tables, run_time))
+    origin = views.Origin(source, source_format, line_breaks_in_values, date_layouts, blank_event)
+    tables = TableStore(spark, store)
+    with scratch_space(spark):
+        rows = _parsed_once(origin.read(spark), source_format)
+        outcome = warehouse.load_warehouse(
+            rows, tables, run_time, blank_event, date_layouts, ignore_case, alongside=origin.note
+        )
+    return _load_report(tables, outcome)
 
 
 def adopt(spark: SparkSession, data: str, store: str) -> DataFrame:
@@ -68,6 +86,22 @@ def check(spark: SparkSession, store: str) -> DataFrame:
     return row_counts(published, STAR_SCHEMA)
 
 
+def repair(spark: SparkSession, store: str, run_time: datetime | None = None) -> DataFrame:
+    """Quarantine the fact's copies and orphans, make its keys unique and correct its ages."""
+    tables = TableStore(spark, store)
+    repair_warehouse(tables, run_time)
+    return row_counts(tables.snapshot(), STAR_SCHEMA)
+
+
+def merge_case_variants(
+    spark: SparkSession, store: str, run_time: datetime | None = None
+) -> DataFrame:
+    """Merge the members that differ only in case, and ignore case in later loads."""
+    tables = TableStore(spark, store)
+    case_merge.merge_case_variants(tables, run_time)
+    return case_merge.members_after_merge(tables.snapshot())
+
+
 def refresh(
     spark: SparkSession,
     source: str,
@@ -75,12 +109,16 @@ def refresh(
     source_format: str = "parquet",
     only: Sequence[str] = (),
     run_time: datetime | None = None,
+    line_breaks_in_values: bool = True,
+    date_layouts: Sequence[str] = (ISO_DATE,),
 ) -> DataFrame:
     """Refresh all dimensions, or only the named ones, and leave the fact as it is."""
-    rows, tables = read_source(spark, source, source_format), TableStore(spark, store)
-    by_name = {table.name: table for table in DIMENSIONS}
+    rows = read_source(spark, source, source_format, line_breaks_in_values=line_breaks_in_values)
+    tables, by_name = TableStore(spark, store), {table.name: table for table in DIMENSIONS}
     dimensions = [by_name[name] for name in dict.fromkeys(only or by_name)]
-    changes = warehouse.refresh_dimensions(rows, tables, run_time, dimensions)
+    with scratch_space(spark):
+        typed = convert_values(_parsed_once(rows, source_format), date_layouts)
+        changes = warehouse.refresh_dimensions(typed, tables, run_time, dimensions)
     return warehouse.refresh_report(changes, tables.snapshot())
 
 
@@ -99,19 +137,63 @@ def load_new_data(
     store: str,
     source_format: str = "parquet",
     run_time: datetime | None = None,
+    line_breaks_in_values: bool = True,
+    date_layouts: Sequence[str] = (ISO_DATE,),
+    blank_event: str | None = None,
 ) -> DataFrame:
     """Load the source together with its arrivals, setting aside those that cannot be stored."""
-    loaded, new = read_source(spark, source, source_format), read_arrivals(spark, arrivals)
+    origin = views.Origin(
+        source, source_format, line_breaks_in_values, date_layouts, blank_event, arrivals
+    )
+    new, tables = read_arrivals(spark, arrivals), TableStore(spark, store)
+    with scratch_space(spark):
+        rows = _parsed_once(origin.read(spark), source_format)
+        outcome = deliveries.load_new_data(
+            rows, new, tables, run_time, blank_event, date_layouts, alongside=origin.note
+        )
+    return _load_report(tables, outcome)
+
+
+def append_deliveries(
+    spark: SparkSession, arrivals: str, store: str, run_time: datetime | None = None
+) -> DataFrame:
+    """Append the deliveries not yet taken to the fact, and list all that were ever taken."""
     tables = TableStore(spark, store)
-    return _load_report(tables, deliveries.load_new_data(loaded, new, tables, run_time))
+    increments.append_deliveries(read_arrivals(spark, arrivals), tables, run_time)
+    return tables.read(increments.DELIVERIES).orderBy("delivered_at")
+
+
+def define_lifecycle_view(
+    spark: SparkSession, store: str, view: str = views.LIFECYCLE_VIEW
+) -> None:
+    """Keep the lifecycle view with a loaded warehouse, for SQL in any later session."""
+    views.define_lifecycle_view(TableStore(spark, store), view)
 
 
 def analyst_report(
-    spark: SparkSession, source: str, store: str, source_format: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    store: str,
+    source_format: str = "parquet",
+    line_breaks_in_values: bool = True,
 ) -> DataFrame:
     """Publish the answers to the seven analyst questions, and return their control totals."""
-    history = convert_values(read_source(spark, source, source_format, reports.ANALYST_COLUMNS))
-    return reports.control_totals(reports.publish_analyst_report(history, TableStore(spark, store)))
+    rows = read_source(spark, source, source_format, reports.ANALYST_COLUMNS, line_breaks_in_values)
+    with scratch_space(spark):
+        history = _parsed_once(convert_values(rows), source_format)
+        answers = reports.publish_analyst_report(history, TableStore(spark, store))
+    return reports.control_totals(answers, reports.ANALYST_CONTROLS)
+
+
+def warehouse_reports(
+    spark: SparkSession, store: str, answers: str, report: Sequence[str] = ()
+) -> DataFrame:
+    """Publish all reports on a warehouse, or the named ones, and return their control totals."""
+    names = report or list(reports.WAREHOUSE_REPORTS)
+    loaded = TableStore(spark, store).snapshot()
+    published = reports.publish_warehouse_reports(loaded, TableStore(spark, answers), names)
+    controls = {name: reports.WAREHOUSE_REPORTS[name].control_column for name in names}
+    return reports.control_totals(published, controls)
 
 
 def findings_report(
@@ -120,10 +202,11 @@ def findings_report(
     store: str,
     source_format: str = "parquet",
     run_time: datetime | None = None,
+    line_breaks_in_values: bool = True,
 ) -> DataFrame:
     """Load the warehouse and publish its headline figures."""
-    rows = read_source(spark, source, source_format)
-    return reports.publish_findings(rows, TableStore(spark, store), run_time)
+    load(spark, source, store, source_format, run_time, line_breaks_in_values)
+    return reports.publish_findings(TableStore(spark, store))
 
 
 def ingest_arrivals(
@@ -131,7 +214,7 @@ def ingest_arrivals(
 ) -> None:
     """Stream arrivals into a table of typed observations and a quarantine."""
     rows = stream_source(spark, arrivals, ARRIVALS_SCHEMA)
-    await_all(*ingest.ingest_arrivals(rows, store, every))
+    await_all(ingest.ingest_arrivals(rows, store, every))
 
 
 def track(

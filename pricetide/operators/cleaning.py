@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType
 
 from pricetide.functions.conversions import ISO_DATE, parse_date, parse_number
-from pricetide.schema import FIGURE, LABELS, MEASURE_TYPES
+from pricetide.functions.predicates import filled, present, too_long
+from pricetide.schema import FIGURE, LABEL_LIMITS, LABELS, MEASURE_TYPES, REQUIRED_LABELS
 
 ACCEPTED_DATE_LAYOUTS = (ISO_DATE, "yyyy/MM/dd", "yyyyMMdd", "MM/dd/yyyy")
 UNREADABLE = "unreadable"
@@ -57,6 +58,11 @@ def clean_keeping_original(source: DataFrame) -> DataFrame:
     return clean_observations(source.withColumn(ORIGINAL, F.struct(*source.columns)))
 
 
+def is_storable() -> Column:
+    """Whether a cleaned row has a date and all required labels, none too long; never null."""
+    return present("date") & filled(*REQUIRED_LABELS) & ~too_long(LABEL_LIMITS)
+
+
 def date_layout_counts(
     raw: DataFrame, layouts: Sequence[str] = ACCEPTED_DATE_LAYOUTS
 ) -> DataFrame:

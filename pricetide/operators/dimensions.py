@@ -12,10 +12,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.frames import apply_updates, named, union_all
+from pricetide.frames import apply_updates, constant, named, union_all
+from pricetide.functions.conversions import fold_case
 from pricetide.functions.predicates import any_of, filled, present
 from pricetide.operators.calendar import calendar_covering
-from pricetide.operators.joins import prefiltered
 from pricetide.operators.ranking import number_rows
 from pricetide.schema import (
     BLANK_EVENT,
@@ -27,7 +27,6 @@ from pricetide.schema import (
     PRODUCT,
     Table,
 )
-from pricetide.workspace import materialize_as_table
 
 MEMBER = ("table_name", "labels")
 SEEN_RANGE = ("first_seen_date", "last_seen_date")
@@ -58,6 +57,11 @@ def _seen_range(earliest: str = "date", latest: str = "date") -> list[Column]:
     return named(first_seen_date=F.min(earliest), last_seen_date=F.max(latest))
 
 
+def _widest(earliest: str, latest: str) -> dict[str, Column]:
+    first, last = SEEN_RANGE
+    return {first: F.least(first, earliest), last: F.greatest(last, latest)}
+
+
 def _member(table: Table, columns: Sequence[str]) -> list[Column]:
     return named(table_name=F.lit(table.name), labels=F.array(*columns).cast("array<string>"))
 
@@ -78,7 +82,7 @@ def sightings(
 
     Products need a valid date and have a seen range, as does the one row, without labels, that
     stands for the calendar. Lookup names come from all rows. A blank sale event becomes the member
-    `blank_event`; other blank labels are no members.
+    `blank_event`; other blank labels are no members. `count` is the member's number of rows.
     """
     if DIM_SALE_EVENT in dimensions:
         observations = observations.fillna(blank_event, "sale_event")
@@ -86,8 +90,9 @@ def sightings(
     def summarised(tables: list[Table], seen_range: list[Column]) -> DataFrame:
         labels = [label for table in tables for label in table.labels]
         members = F.array(*(F.struct(*_member(table, table.labels)) for table in tables))
-        combinations = observations.groupBy(*per, *labels).agg(*seen_range)
-        return combinations.select(*per, F.inline(members), *SEEN_RANGE)
+        totals = [*seen_range, F.count("*").alias("count")]
+        combinations = observations.groupBy(*per, *labels).agg(*totals)
+        return combinations.select(*per, F.inline(members), *SEEN_RANGE, "count")
 
     # The two summaries read different columns. One for both would multiply products with lookups.
     parts = []
@@ -99,10 +104,16 @@ def sightings(
         union_all(parts)
         .where(F.forall("labels", lambda label: label != ""))
         .groupBy(*per, *MEMBER)
-        .agg(*_seen_range(*SEEN_RANGE))
+        .agg(*_seen_range(*SEEN_RANGE), F.sum("count").alias("count"))
     )
 
 
+def product_counts(seen: DataFrame) -> DataFrame:
+    """The labels and the row `count` of each product among the `sightings`."""
+    labels = [F.get("labels", n).alias(name) for n, name in enumerate(PRODUCT)]
+    return seen.where(F.col("table_name") == DIM_PRODUCT.name).select(*labels, "count")
+
+
 def _no_range() -> list[Column]:
     return [F.lit(None).cast("date").alias(bound) for bound in SEEN_RANGE]
 
@@ -119,22 +130,39 @@ def _stored_members(warehouse: Mapping[str, DataFrame], tables: Sequence[Table])
     )
 
 
-def _changed_members(stored: DataFrame, seen: DataFrame, small_batch: bool = False) -> DataFrame:
+def sightings_ignoring_case(
+    seen: DataFrame, warehouse: Mapping[str, DataFrame], tables: Sequence[Table]
+) -> DataFrame:
+    """`sightings` in which labels that differ only in case are one member.
+
+    It is spelled like the stored member with the smallest key, or else as on most of its rows.
+    """
+    folded = F.transform("labels", fold_case).alias("folded")
+    stored = (
+        _stored_members(warehouse, tables)
+        .groupBy("table_name", folded)
+        .agg(F.min_by("labels", "stored_key").alias("stored_labels"))
+    )
+    main = F.min_by("labels", F.struct(-F.col("count"), "labels"))
+    return (
+        seen.groupBy("table_name", folded)
+        .agg(*_seen_range(*SEEN_RANGE), *named(labels=main, count=F.sum("count")))
+        .join(stored, ["table_name", "folded"], "left")
+        .withColumn("labels", F.coalesce("stored_labels", "labels"))
+        .select(*seen.columns)
+    )
+
+
+def _changed_members(stored: DataFrame, seen: DataFrame, used_keys: Mapping[str, int]) -> DataFrame:
     """Sightings that are new or widen a seen range, with their `member_key`.
 
     New keys continue from the largest stored key in the order of the labels, so they do not depend
     on row order or partitioning, and gaps among the stored keys are not reused.
     """
     is_new = ~present("stored_key")
-    widest = {
-        "first_seen_date": F.least("first_seen_date", "stored_range.first_seen_date"),
-        "last_seen_date": F.greatest("last_seen_date", "stored_range.last_seen_date"),
-    }
+    widest = _widest(*(f"stored_range.{bound}" for bound in SEEN_RANGE))
     # One row per dimension, whatever the size of the data.
     largest_keys = stored.groupBy("table_name").agg(F.max("stored_key").alias("largest_key"))
-    if small_batch:
-        seen = materialize_as_table(seen, "sightings")
-        stored = prefiltered(stored, seen.select(*MEMBER))
     changed = (
         seen.join(stored, list(MEMBER), "left")
         .withColumns({"is_new": is_new, **widest})
@@ -142,7 +170,8 @@ def _changed_members(stored: DataFrame, seen: DataFrame, small_batch: bool = Fal
         .join(F.broadcast(largest_keys), "table_name", "left")
     )
     numbered = number_rows(changed, [F.desc("is_new"), "labels"], "position", within="table_name")
-    next_key = F.coalesce("largest_key", F.lit(0)) + F.col("position")
+    used_elsewhere = constant(dict(used_keys), "map<string, long>")[F.col("table_name")]
+    next_key = F.coalesce(F.greatest("largest_key", used_elsewhere), F.lit(0)) + F.col("position")
     return numbered.withColumn("member_key", F.coalesce("stored_key", next_key))
 
 
@@ -191,27 +220,38 @@ def dimension_changes(
     seen: DataFrame,
     run_time: datetime,
     dimensions: Sequence[Table] = DIMENSIONS,
-    small_batch: bool = False,
+    used_keys: Mapping[str, int] | None = None,
 ) -> list[DimensionChange]:
     """How each stored dimension must change to cover the `sightings`, which are computed once.
 
-    Set `small_batch` if they are expected to name few of the stored members. At the price of
-    writing them out first, the other members are then not shuffled.
+    New keys also lie above `used_keys`, which has a key by table name. With it, `warehouse` need
+    hold only the members that were seen.
     """
     changes = []
     if keyed := [table for table in dimensions if table != DIM_DATE]:
         # The calendar's sighting matches no stored member, so it is among these.
-        seen = _changed_members(_stored_members(warehouse, keyed), seen, small_batch)
+        seen = _changed_members(_stored_members(warehouse, keyed), seen, used_keys or {})
         changes = _keyed_changes(seen, keyed, run_time)
     if DIM_DATE in dimensions:
         changes.insert(0, _calendar_change(warehouse[DIM_DATE.name], seen, run_time))
     return changes
 
 
+def widens_range() -> Column:
+    """Whether the dates `earliest` and `latest` reach beyond a product's seen range, or fill it."""
+    return F.struct(*named(**_widest("earliest", "latest"))) != F.struct(*SEEN_RANGE)
+
+
+def widened(products: DataFrame, run_time: datetime) -> DataFrame:
+    """Products whose seen ranges cover their `earliest` and `latest`, stamped where they grew."""
+    stamp = F.when(widens_range(), run_time).otherwise(F.col("updated_at"))
+    return products.withColumns({**_widest("earliest", "latest"), "updated_at": stamp})
+
+
 def product_keys(observations: DataFrame, stored: DataFrame) -> DataFrame:
     """The key of every stored product, and the key that a refresh gives each new one."""
     members = _stored_members({DIM_PRODUCT.name: stored}, [DIM_PRODUCT])
-    changed = _changed_members(members, sightings(observations, [DIM_PRODUCT]))
+    changed = _changed_members(members, sightings(observations, [DIM_PRODUCT]), {})
     known, new = stored.withColumn("is_new", F.lit(False)), changed.where("is_new")
     parts = (known, _members_of(DIM_PRODUCT, new))
     return union_all(part.select(DIM_PRODUCT.key, *PRODUCT, "is_new") for part in parts)

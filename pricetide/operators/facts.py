@@ -6,10 +6,54 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.frames import named, union_all
+from pricetide.functions.conversions import fold_case
 from pricetide.functions.periods import months_elapsed
 from pricetide.functions.predicates import present
 from pricetide.operators.joins import lookup
-from pricetide.schema import DIM_PRODUCT, FACT, KEYED_DIMENSIONS, MEASURES, ORDINARY_EVENT, Table
+from pricetide.schema import (
+    DIM_PRODUCT,
+    FACT,
+    KEYED_DIMENSIONS,
+    LOOKUPS,
+    MEASURES,
+    ORDINARY_EVENT,
+    Table,
+)
+from pricetide.workspace import materialize_as_table
+
+# The products come last, so that a shuffle for them carries keys in place of the other labels.
+RESOLVING_ORDER = (*LOOKUPS, DIM_PRODUCT)
+
+
+def with_folded_case(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The rows with these labels in lower case."""
+    return rows.withColumns({label: fold_case(label) for label in labels})
+
+
+def first_members(table: Table, members: DataFrame) -> DataFrame:
+    """Of the members that share a natural key, the one with the smallest surrogate key."""
+    others = [name for name in members.columns if name not in (table.key, *table.natural_key)]
+    first = F.min(F.struct(table.key, *others)).alias("first")
+    firsts = members.groupBy(*table.natural_key).agg(first).select(*table.natural_key, "first.*")
+    return materialize_as_table(firsts, table.name)
+
+
+def unambiguous(dimensions: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Dimensions that nothing has checked, each cut down to its `first_members` if it repeats."""
+
+    def labels_in(table: Table) -> DataFrame:
+        labels = named(table_name=F.lit(table.name), labels=F.array(*table.natural_key))
+        return dimensions[table.name].select(*labels)
+
+    members = union_all(map(labels_in, KEYED_DIMENSIONS))
+    repeats = members.groupBy(*members.columns).count().where(F.col("count") > 1)
+    repeating = {name for (name,) in repeats.select("table_name").distinct().collect()}
+    checked = {table.name: dimensions[table.name] for table in KEYED_DIMENSIONS}
+    for table in KEYED_DIMENSIONS:
+        if table.name in repeating:
+            checked[table.name] = first_members(table, checked[table.name])
+    return checked
 
 
 def resolve_keys(
@@ -17,20 +61,28 @@ def resolve_keys(
     dimensions: Mapping[str, DataFrame],
     how: str = "inner",
     blank_event: str = ORDINARY_EVENT,
-    tables: Sequence[Table] = KEYED_DIMENSIONS,
+    tables: Sequence[Table] = RESOLVING_ORDER,
+    product_counts: DataFrame | None = None,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Add the keys of `tables`, and the product's `first_seen_date`, to cleaned observations.
 
     With `how="left"` a row stays when a label has no member, and that key is null. A blank sale
     event looks up `blank_event`. By default that is the source's own word for an ordinary day, not
-    the member that a dimension refresh makes of a blank.
+    the member that a dimension refresh makes of a blank. `product_counts` tells a shuffle join
+    which products are hot, so that it need not scan the rows to find out.
     """
     rows = observations.fillna(blank_event, "sale_event")
     for table in tables:
-        labels = [F.col(name).alias(label) for name, label in zip(table.natural_key, table.labels)]
         attributes = ["first_seen_date"] if table == DIM_PRODUCT else []
-        members = dimensions[table.name].select(table.key, *labels, *attributes)
-        rows = lookup(rows, members, table.labels, how)
+        counts = product_counts if table == DIM_PRODUCT else None
+        members = dimensions[table.name].select(table.key, *table.natural_key, *attributes)
+        if ignore_case:
+            members = first_members(table, with_folded_case(members, table.natural_key))
+            rows = with_folded_case(rows, table.labels)
+            counts = counts and with_folded_case(counts, table.labels)
+        members = members.withColumnsRenamed(dict(zip(table.natural_key, table.labels)))
+        rows = lookup(rows, members, table.labels, how, counts)
     return rows
 
 
@@ -38,13 +90,21 @@ def fact_rows(
     observations: DataFrame,
     dimensions: Mapping[str, DataFrame],
     blank_event: str = ORDINARY_EVENT,
+    product_counts: DataFrame | None = None,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """One row per dated observation that has a member in every dimension, repeats included.
 
     Product age counts calendar months since the product was first seen, not since its launch.
     """
-    dated = observations.where(present("date"))
-    return resolve_keys(dated, dimensions, blank_event=blank_event).select(
+    resolved = resolve_keys(
+        observations.where(present("date")),
+        dimensions,
+        blank_event=blank_event,
+        product_counts=product_counts,
+        ignore_case=ignore_case,
+    )
+    return resolved.select(
         F.col("date").alias("date_key"),
         *(table.key for table in KEYED_DIMENSIONS),
         months_elapsed("first_seen_date", "date").alias("product_age_month"),
@@ -52,16 +112,33 @@ def fact_rows(
     )
 
 
-def stamp_fact_rows(rows: DataFrame, run_time: datetime) -> DataFrame:
+def stamp_fact_rows(rows: DataFrame, run_time: datetime, first_key: int = 1) -> DataFrame:
     """Add the row key and the load time.
 
     Keys are unique but not consecutive, which spares a shuffle of the whole fact. Write the result
     directly: each task then issues keys from its own range, and a retry reissues only those.
     """
-    stamps = {FACT.key: F.monotonically_increasing_id() + 1, "loaded_at": F.lit(run_time)}
+    stamps = {FACT.key: F.monotonically_increasing_id() + first_key, "loaded_at": F.lit(run_time)}
     return rows.withColumns(stamps).select(*FACT.columns)
 
 
+def with_true_ages(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact with `true_age`: from `first_seen_date` on dated rows of `products`, else as is."""
+    starts = products.select(DIM_PRODUCT.key, "first_seen_date")
+    age = F.coalesce(months_elapsed("first_seen_date", "date_key"), "product_age_month")
+    return lookup(fact, starts, [DIM_PRODUCT.key], "left").withColumn("true_age", age)
+
+
+def has_wrong_ages(aged: DataFrame) -> bool:
+    """Whether any row's stored age differs from the one that `with_true_ages` gave it."""
+    return not aged.where(~F.col("true_age").eqNullSafe(F.col("product_age_month"))).isEmpty()
+
+
+def restated(aged: DataFrame) -> DataFrame:
+    """Fact rows that have taken on the ages from `with_true_ages`."""
+    return aged.withColumn("product_age_month", F.col("true_age")).select(*FACT.columns)
+
+
 def labelled_fact(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """The fact with the dimensions' labels in place of their surrogate keys."""
     rows = warehouse[FACT.name]

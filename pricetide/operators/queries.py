@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetide.operators.calendar import calendar_covering
 from pricetide.operators.cleaning import clean_observations, date_layout_counts
 from pricetide.operators.dimensions import product_keys, product_ranges
-from pricetide.operators.facts import fact_rows
+from pricetide.operators.facts import fact_rows, unambiguous
 from pricetide.schema import DIM_PRODUCT
 from pricetide.sources.data_folder import DataFolder
 
@@ -43,4 +43,5 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that the raw source gives against the dimensions as they are stored."""
-    return fact_rows(clean_snapshots(spark, data_dir), DataFolder(spark, data_dir).warehouse())
+    dimensions = unambiguous(DataFolder(spark, data_dir).warehouse())
+    return fact_rows(clean_snapshots(spark, data_dir), dimensions)

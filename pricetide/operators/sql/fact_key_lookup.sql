@@ -5,6 +5,16 @@ WITH source AS (
         END AS date_key,
         trim(COLUMNS(* EXCLUDE (date)), ' ')
     FROM price_raw
+), products AS (
+    SELECT DISTINCT ON (product_category, model_name) * FROM dim_product ORDER BY product_key
+), platforms AS (
+    SELECT DISTINCT ON (platform_name) * FROM dim_platform ORDER BY platform_key
+), conditions AS (
+    SELECT DISTINCT ON (condition_name) * FROM dim_condition ORDER BY condition_key
+), events AS (
+    SELECT DISTINCT ON (sale_event_name) * FROM dim_sale_event ORDER BY sale_event_key
+), statuses AS (
+    SELECT DISTINCT ON (stock_status_name) * FROM dim_stock_status ORDER BY stock_status_key
 )
 SELECT
     date_key, product_key, platform_key, condition_key, sale_event_key, stock_status_key,
@@ -15,9 +25,9 @@ SELECT
     try_cast(regexp_extract(rating, '^ *([+-]?[0-9.]+) *$', 1) AS DECIMAL(4, 2)) AS rating,
     try_cast(regexp_extract(reviews_count, '^ *([+-]?[0-9]+) *$', 1) AS BIGINT) AS reviews_count
 FROM source
-JOIN dim_product USING (product_category, model_name)
-JOIN dim_platform ON platform_name = platform
-JOIN dim_condition ON condition_name = condition
-JOIN dim_sale_event ON sale_event_name = if(sale_event <> '', sale_event, 'None')
-JOIN dim_stock_status ON stock_status_name = stock_status
+JOIN products USING (product_category, model_name)
+JOIN platforms ON platform_name = platform
+JOIN conditions ON condition_name = condition
+JOIN events ON sale_event_name = if(sale_event <> '', sale_event, 'None')
+JOIN statuses ON stock_status_name = stock_status
 WHERE date_key IS NOT NULL

@@ -1,17 +1,19 @@
 """Taking new deliveries of observations into a warehouse that is in use."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from pricetide.errors import LabelTooLongError, NoValidDateError
 from pricetide.frames import literal_frame, union_all
-from pricetide.functions.predicates import present, too_long
+from pricetide.functions.conversions import ISO_DATE
+from pricetide.functions.predicates import too_long
 from pricetide.operators.cleaning import clean_observations, convert_values
-from pricetide.operators.dimensions import SEEN_RANGE, sightings
+from pricetide.operators.dimensions import sightings
 from pricetide.plans.warehouse import (
     FactLoad,
     create_missing_tables,
@@ -20,9 +22,9 @@ from pricetide.plans.warehouse import (
     refresh_from_sightings,
 )
 from pricetide.quality.constraints import row_counts
-from pricetide.schema import DIM_PRODUCT, DIMENSIONS, FACT, LABEL_LIMITS, PRODUCT, SOURCE_COLUMNS
+from pricetide.schema import DIMENSIONS, FIGURE, LABEL_LIMITS, SOURCE_COLUMNS
 from pricetide.session import run_concurrently
-from pricetide.sources.store import TableStore
+from pricetide.sources.store import TableStore, Transaction
 from pricetide.workspace import materialize_as_table
 
 logger = logging.getLogger(__name__)
@@ -79,42 +81,39 @@ def refresh_per_delivery(
     return report.withColumn("delivered_at", F.timestamp_micros("delivered_at"))
 
 
+def source_with_arrivals(
+    source: DataFrame,
+    arrivals: DataFrame,
+    date_layouts: Sequence[str] = (ISO_DATE,),
+    discount_type: DecimalType = FIGURE,
+) -> DataFrame:
+    """The typed rows of both, without the arrivals that have an over-long label."""
+    parts = (source, arrivals.where(~too_long(LABEL_LIMITS)))
+    return union_all(
+        convert_values(part.select(*SOURCE_COLUMNS), date_layouts, discount_type) for part in parts
+    )
+
+
 def load_new_data(
-    source: DataFrame, arrivals: DataFrame, store: TableStore, run_time: datetime | None = None
+    source: DataFrame,
+    arrivals: DataFrame,
+    store: TableStore,
+    run_time: datetime | None = None,
+    blank_event: str | None = None,
+    date_layouts: Sequence[str] = (ISO_DATE,),
+    alongside: Callable[[Transaction], object] | None = None,
 ) -> FactLoad:
     """Load the source together with all arrivals since, restating the ages that late rows change.
 
     Dimension keys stay as they are. Arrivals with an over-long label would fail the whole load, so
-    they go to a quarantine table instead.
+    they go to a quarantine table instead, which is published with the fact. The options are those
+    of `load_warehouse`.
     """
-    over_long = too_long(LABEL_LIMITS)
-    store.publish({QUARANTINE: arrivals.where(over_long)})
-    parts = (source, arrivals.where(~over_long))
-    observations = union_all(convert_values(part.select(*SOURCE_COLUMNS)) for part in parts)
-    return load_warehouse(observations, store, run_time)
 
+    def set_aside(transaction: Transaction) -> None:
+        transaction.replace(QUARANTINE, arrivals.where(too_long(LABEL_LIMITS)))
+        if alongside:
+            alongside(transaction)
 
-def product_changes_between(
-    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Each product after a load: whether it is new, widened or unchanged, and its fact totals."""
-    seen_range = F.struct(*SEEN_RANGE)
-    earlier = before[DIM_PRODUCT.name].select("product_key", seen_range.alias("range_before"))
-    facts = (
-        after[FACT.name]
-        .groupBy("product_key")
-        .agg(F.count("*").alias("fact_rows"), F.sum("product_age_month").alias("age_month_sum"))
-    )
-    change_kind = (
-        F.when(~present("range_before"), "new")
-        .when(F.col("range_before").eqNullSafe(seen_range), "unchanged")
-        .otherwise("widened")
-    )
-    return (
-        after[DIM_PRODUCT.name]
-        .join(earlier, "product_key", "left")
-        .join(facts, "product_key", "left")
-        .withColumn("change_kind", change_kind)
-        .select(*PRODUCT, *SEEN_RANGE, "change_kind", "fact_rows", "age_month_sum")
-        .fillna(0)
-    )
+    observations = source_with_arrivals(source, arrivals, date_layouts)
+    return load_warehouse(observations, store, run_time, blank_event, alongside=set_aside)

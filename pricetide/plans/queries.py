@@ -5,20 +5,23 @@ and reports on what it published there.
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide import jobs
 from pricetide.frames import union_all
+from pricetide.operators.cleaning import ACCEPTED_DATE_LAYOUTS
 from pricetide.operators.dimensions import flag_new_members
 from pricetide.operators.facts import labelled_fact
-from pricetide.plans import deliveries
+from pricetide.plans import comparisons, deliveries, increments, repair, views
 from pricetide.plans.recovery_drill import rehearse_recovery
 from pricetide.plans.warehouse import create_missing_tables, load_warehouse, refresh_dimensions
 from pricetide.quality.constraints import row_counts
 from pricetide.schema import (
     ARRIVALS,
+    BLANK_EVENT,
     DIM_CONDITION,
     DIM_DATE,
     DIM_PLATFORM,
@@ -31,9 +34,21 @@ from pricetide.schema import (
     STAR_SCHEMA,
     Table,
 )
+from pricetide.session import sibling_session
 from pricetide.sources.data_folder import RUN_TIME, DataFolder, new_store
+from pricetide.sources.store import TableStore
 from pricetide.workspace import work_folder
 
+# The incremental load runs twice, and the first run sees only the deliveries before this time.
+FIRST_INCREMENT_END = datetime(2025, 12, 1, tzinfo=UTC)
+
+
+def _loaded(data: DataFolder) -> TableStore:
+    """A new warehouse, loaded from the raw source."""
+    store = new_store(data.spark, "warehouse")
+    jobs.load(data.spark, data.location(RAW), store.root, run_time=RUN_TIME)
+    return store
+
 
 def _refreshed(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> list[DataFrame]:
     """Copies of stored dimensions after a refresh that accepts labels of any length."""
@@ -109,7 +124,7 @@ def warehouse_new_data_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_warehouse(source, store, RUN_TIME)
     first_load = store.snapshot()
     deliveries.load_new_data(source, data.arrivals(), store, RUN_TIME)
-    return deliveries.product_changes_between(first_load, store.snapshot())
+    return comparisons.product_changes_between(first_load, store.snapshot())
 
 
 def delivery_refresh_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +150,61 @@ def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw source into an empty warehouse and publish its headline figures."""
     source = DataFolder(spark, data_dir).location(RAW)
     return jobs.findings_report(spark, source, work_folder(spark, "warehouse"), run_time=RUN_TIME)
+
+
+def warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse, publish its fifteen reports, and return their control totals."""
+    store = _loaded(DataFolder(spark, data_dir))
+    return jobs.warehouse_reports(spark, store.root, work_folder(spark, "reports"))
+
+
+def warehouse_recovery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload with four date layouts and one label for blank events, and count the rows won back."""
+    data = DataFolder(spark, data_dir)
+    store = _loaded(data)
+    first_load = store.snapshot()
+    lenient = {"date_layouts": ACCEPTED_DATE_LAYOUTS, "blank_event": BLANK_EVENT}
+    jobs.load(spark, data.location(RAW), store.root, run_time=RUN_TIME, **lenient)
+    return comparisons.rows_recovered_between(first_load, store.snapshot())
+
+
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the arrivals to the stored fact in two overlapping runs, and total each product."""
+    data = DataFolder(spark, data_dir)
+    store = data.warehouse_copy()
+    before = store.snapshot()
+    early = data.arrivals().where(F.col("delivered_at") < FIRST_INCREMENT_END)
+    increments.append_deliveries(early, store, RUN_TIME)
+    jobs.append_deliveries(spark, data.location(ARRIVALS), store.root, RUN_TIME)
+    return comparisons.rows_added_between(before, store.snapshot())
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact without copies and orphans, with unique keys and correct ages."""
+    store = DataFolder(spark, data_dir).warehouse_copy()
+    jobs.repair(spark, store.root, RUN_TIME)
+    return repair.fact_with_old_keys(store.snapshot())
+
+
+def label_case_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse, merge members that differ only in case, and list those that remain."""
+    return jobs.merge_case_variants(spark, _loaded(DataFolder(spark, data_dir)).root, RUN_TIME)
+
+
+def lasting_lifecycle_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of the stored lifecycle view as new sessions see it, before and after new data."""
+    data, figures = DataFolder(spark, data_dir), new_store(spark, "view_totals")
+    store = _loaded(data)
+
+    def look_at_view(phase: str) -> None:
+        session = sibling_session(spark)
+        views.open_for_sql(session, store.root)
+        totals = views.view_totals(session.table(views.LIFECYCLE_VIEW))
+        figures.publish({phase: totals.select(F.lit(phase).alias("phase"), "*")})
+
+    jobs.define_lifecycle_view(spark, store.root)
+    look_at_view("first_load")
+    source, arrivals = data.location(RAW), data.location(ARRIVALS)
+    jobs.load_new_data(spark, source, arrivals, store.root, run_time=RUN_TIME)
+    look_at_view("new_data")
+    return union_all(figures.snapshot().values())

@@ -1,10 +1,13 @@
-"""Jobs that compute a set of answers and publish them together, replacing those of the last run."""
+"""Jobs that compute a set of answers and publish them together, replacing those of the last run.
 
-from collections.abc import Callable, Mapping
-from datetime import datetime
+The answers of a set share a few `summed_up` forms of their input, each made in one scan.
+"""
+
+from collections import ChainMap, Counter
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -17,51 +20,126 @@ from pricetide.analytics import (
     overview,
     promotions,
 )
+from pricetide.analytics.star import AGE
 from pricetide.frames import named, union_all
 from pricetide.functions.exact import share_of, total
-from pricetide.plans.warehouse import load_warehouse
-from pricetide.schema import AMOUNT, LABELS, OUT_OF_STOCK
+from pricetide.functions.periods import month_start
+from pricetide.functions.sums import summed_up
+from pricetide.schema import AMOUNT, FACT, LABELS, LISTING, OUT_OF_STOCK
+from pricetide.session import run_concurrently
 from pricetide.sources.store import Snapshot, TableStore
+from pricetide.workspace import materialize_as_table, scratch_space
+
+Warehouse = Mapping[str, DataFrame]
 
-ANALYST_COLUMNS = ("date", *LABELS, "current_price_usd", "discount_pct")
+PRICE_AND_DISCOUNT = ("current_price_usd", "discount_pct")
+ANALYST_COLUMNS = ("date", *LABELS, *PRICE_AND_DISCOUNT)
 CONTROL_TOTAL = DecimalType(28, 2)
 FINDINGS = "findings"
 
+# For each answer, the column whose sum stands for it when two runs are compared.
+ANALYST_CONTROLS = {
+    "dataset_profile": "total_rows",
+    "top_discounted_models": "avg_discount_pct",
+    "event_discount_stockout": "out_of_stock_rate_pct",
+    "platform_comparison": "amazon_avg_price",
+    "monthly_price_change": "price_mom_pct",
+    "time_to_discount": "day_to_20pct_discount",
+    "controlled_event_lift": "controlled_event_lift_pp",
+}
 
-class Question(NamedTuple):
-    """An analyst's question, and the column whose sum stands for its answer in a comparison."""
 
-    answer: Callable[[DataFrame], DataFrame]
-    control_column: str
+class Grain(NamedTuple):
+    """The columns by which the fact is summed up, and the measures that are summed."""
+
+    by: tuple[str, ...]
+    measures: tuple[str, ...]
+
+
+BY_PRODUCT = Grain(
+    ("product_key", AGE, "sale_event_key"), (*PRICE_AND_DISCOUNT, "launch_price_usd", "rating")
+)
+BY_OFFER = Grain(
+    ("date_key", AGE, "platform_key", "sale_event_key", "stock_status_key"), PRICE_AND_DISCOUNT
+)
+
 
+class Report(NamedTuple):
+    """A report on the warehouse, its control column, and the sums that it can be made from."""
 
-ANALYST_QUESTIONS = {
-    "dataset_profile": Question(market.dataset_profile, "total_rows"),
-    "top_discounted_models": Question(market.top_discounted_models, "avg_discount_pct"),
-    "event_discount_stockout": Question(
-        promotions.event_discount_stockout, "out_of_stock_rate_pct"
+    answer: Callable[[Warehouse], DataFrame]
+    control_column: str
+    grain: Grain | None
+
+
+WAREHOUSE_REPORTS = {
+    "overview_kpis": Report(overview.overview_kpis, "avg_price_usd", BY_PRODUCT),
+    "stock_status_mix": Report(availability.stock_status_mix, "snapshot_count", BY_OFFER),
+    "seasonal_trend": Report(overview.seasonal_trend, "avg_price_usd", BY_OFFER),
+    "top_priced_models": Report(overview.top_priced_models, "avg_price_usd", BY_PRODUCT),
+    "lifecycle_stage_summary": Report(lifecycle.lifecycle_stage_summary, "avg_price_usd", BY_OFFER),
+    "early_late_erosion": Report(lifecycle.early_late_erosion, "discount_change_pp", BY_OFFER),
+    "median_months_to_discount": Report(markdowns.median_months_in_fact, "median_months", None),
+    "lifecycle_price_index": Report(lifecycle.lifecycle_price_index, "price_index", BY_PRODUCT),
+    "rolling_discount": Report(lifecycle.rolling_discount, "rolling_discount_pct", BY_PRODUCT),
+    "category_retention_gap": Report(lifecycle.category_retention_gap, "gap_to_best", BY_PRODUCT),
+    "event_lift_overall": Report(event_lift.event_lift_overall, "event_lift_pp", BY_OFFER),
+    "event_lift_by_event": Report(event_lift.event_lift_by_event, "event_lift_pp", BY_OFFER),
+    "event_coverage": Report(event_lift.event_coverage, "event_coverage_pct", BY_OFFER),
+    "event_lift_by_category": Report(
+        event_lift.event_lift_by_category, "event_lift_pp", BY_PRODUCT
     ),
-    "platform_comparison": Question(market.platform_comparison, "amazon_avg_price"),
-    "monthly_price_change": Question(market.monthly_price_change, "price_mom_pct"),
-    "time_to_discount": Question(markdowns.time_to_discount, "day_to_20pct_discount"),
-    "controlled_event_lift": Question(promotions.controlled_event_lift, "controlled_event_lift_pp"),
+    "event_lift_by_platform": Report(event_lift.event_lift_by_platform, "event_lift_pp", BY_OFFER),
 }
 
 
+def _stored_sums(spark: SparkSession, *sums: DataFrame) -> list[DataFrame]:
+    return run_concurrently(spark, lambda rows: materialize_as_table(rows, "sums"), sums)
+
+
 def publish_analyst_report(history: DataFrame, store: TableStore) -> Snapshot:
-    """Answer the seven analyst questions over the typed source, each as a table of its name."""
-    questions = ANALYST_QUESTIONS.items()
-    return store.publish({name: question.answer(history) for name, question in questions})
+    """Answer the seven analyst questions in three scans, each as a table of its name."""
+    few_valued = [label for label in LABELS if label != "model_name"]
+    by_month = history.withColumn("date", month_start("date"))
+    with scratch_space(store.spark):
+        daily, listings = _stored_sums(
+            store.spark,
+            summed_up(history, ["date", *few_valued], PRICE_AND_DISCOUNT),
+            summed_up(by_month, ["date", *LISTING, "sale_event"], ["discount_pct"]),
+        )
+        return store.publish(
+            {
+                "dataset_profile": market.dataset_profile(daily, models=listings),
+                "top_discounted_models": market.top_discounted_models(listings),
+                "event_discount_stockout": promotions.event_discount_stockout(daily),
+                "platform_comparison": market.platform_comparison(daily),
+                "monthly_price_change": market.monthly_price_change(daily),
+                "time_to_discount": markdowns.time_to_discount(history),
+                "controlled_event_lift": promotions.controlled_event_lift(listings),
+            }
+        )
 
 
-def control_totals(answers: Mapping[str, DataFrame]) -> DataFrame:
-    """The row count and one column's sum of each published answer, for comparing two runs."""
-    values = union_all(
-        answers[name].select(
-            F.lit(name).alias("result_name"),
-            F.col(question.control_column).cast(CONTROL_TOTAL).alias("value"),
+def publish_warehouse_reports(
+    warehouse: Warehouse, store: TableStore, names: Sequence[str] = tuple(WAREHOUSE_REPORTS)
+) -> Snapshot:
+    """Publish the named `WAREHOUSE_REPORTS`. All fifteen take three scans of the fact."""
+    fact, reports = warehouse[FACT.name], {name: WAREHOUSE_REPORTS[name] for name in names}
+    uses = Counter(report.grain for report in reports.values() if report.grain)
+    shared = [grain for grain, count in uses.items() if count > 1]
+    with scratch_space(store.spark):
+        sums = _stored_sums(store.spark, *(summed_up(fact, *grain) for grain in shared))
+        inputs = {grain: ChainMap({FACT.name: own}, warehouse) for grain, own in zip(shared, sums)}
+        return store.publish(
+            {name: own.answer(inputs.get(own.grain, warehouse)) for name, own in reports.items()}
         )
-        for name, question in ANALYST_QUESTIONS.items()
+
+
+def control_totals(answers: Mapping[str, DataFrame], controls: Mapping[str, str]) -> DataFrame:
+    """The row count of each answer and the sum of its control column, for comparing two runs."""
+    values = union_all(
+        answers[name].select(*named(result_name=F.lit(name), value=F.col(own).cast(CONTROL_TOTAL)))
+        for name, own in controls.items()
     )
 
     def summary(name: str) -> Column:
@@ -71,7 +149,7 @@ def control_totals(answers: Mapping[str, DataFrame]) -> DataFrame:
             *named(result_name=F.lit(name), row_count=F.count_if(own), control_total=control_total)
         )
 
-    summaries = F.array(*map(summary, ANALYST_QUESTIONS))
+    summaries = F.array(*map(summary, controls))
     return values.agg(summaries.alias("summaries")).select(F.inline("summaries"))
 
 
@@ -82,30 +160,32 @@ def _metrics(section: str, figures: DataFrame, *names: str) -> DataFrame:
     return rows.select(F.lit(section).alias("section"), "*")
 
 
-def findings(warehouse: Mapping[str, DataFrame]) -> DataFrame:
-    """The headline figures on overview, product lifecycle and sale events, one per row."""
+def findings(warehouse: Warehouse) -> DataFrame:
+    """The headline figures on overview, lifecycle and sale events, from two scans of the fact."""
+    by = [AGE, "sale_event_key", "stock_status_key"]
+    sums = materialize_as_table(summed_up(warehouse[FACT.name], by, PRICE_AND_DISCOUNT), "sums")
+    summed = ChainMap({FACT.name: sums}, warehouse)
+
     kpis = overview.overview_kpis(warehouse)
     out_of_stock = total("snapshot_count", F.col("stock_status_name") == OUT_OF_STOCK)
-    stock = availability.stock_status_mix(warehouse).agg(
+    stock = availability.stock_status_mix(summed).agg(
         share_of(out_of_stock, total("snapshot_count")).rounded(AMOUNT).alias("out_of_stock_pct")
     )
-    erosion = lifecycle.early_late_erosion(warehouse)
+    erosion = lifecycle.early_late_erosion(summed)
     phases = ("early_discount_pct", "late_discount_pct", "early_price_usd", "late_price_usd")
-    lift = event_lift.event_lift_overall(warehouse).drop("event_rows", "non_event_rows")
+    lift = event_lift.event_lift_overall(summed).drop("event_rows", "non_event_rows")
     return union_all(
         [
             _metrics("overview", kpis, *kpis.columns),
             _metrics("overview", stock, *stock.columns),
             _metrics("lifecycle", erosion, *phases),
             _metrics("events", lift, *lift.columns),
-            _metrics("events", event_lift.event_coverage(warehouse), "event_coverage_pct"),
+            _metrics("events", event_lift.event_coverage(summed), "event_coverage_pct"),
         ]
     )
 
 
-def publish_findings(
-    source: DataFrame, store: TableStore, run_time: datetime | None = None
-) -> DataFrame:
-    """Load the warehouse from the source, then publish its `findings` beside its tables."""
-    load_warehouse(source, store, run_time)
-    return store.publish({FINDINGS: findings(store.snapshot())})[FINDINGS]
+def publish_findings(store: TableStore) -> DataFrame:
+    """Publish the `findings` of a loaded warehouse beside its tables."""
+    with scratch_space(store.spark):
+        return store.publish({FINDINGS: findings(store.snapshot())})[FINDINGS]

@@ -5,18 +5,25 @@ stopped anywhere is recovered by running it again.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricetide.errors import LabelTooLongError
 from pricetide.frames import literal_frame
+from pricetide.functions.conversions import ISO_DATE
 from pricetide.functions.predicates import filled
 from pricetide.operators.cleaning import clean_observations
-from pricetide.operators.dimensions import DimensionChange, dimension_changes, sightings
+from pricetide.operators.dimensions import (
+    DimensionChange,
+    dimension_changes,
+    product_counts,
+    sightings,
+    sightings_ignoring_case,
+)
 from pricetide.operators.facts import fact_rows, stamp_fact_rows
 from pricetide.quality.constraints import (
     enforce_dimension_constraints,
@@ -26,10 +33,14 @@ from pricetide.quality.constraints import (
 from pricetide.schema import BLANK_EVENT, DIMENSIONS, FACT, REQUIRED_LABELS, STAR_SCHEMA, Table
 from pricetide.session import run_concurrently
 from pricetide.sources.store import Snapshot, TableStore, Transaction
+from pricetide.workspace import materialize_as_table, scratch_space
 
 logger = logging.getLogger(__name__)
 
-FACT_PARTITION = "snapshot_year"
+# Once a store has this note, its loads match labels regardless of case.
+IGNORES_CASE_NOTE = "ignores_case"
+# The record of the deliveries that were appended to the fact, which a new fact does not hold.
+APPENDED_TABLES = ("deliveries_taken", "accepted_arrivals", "refused_arrivals")
 
 
 class FactLoad(NamedTuple):
@@ -44,6 +55,11 @@ def current_run_time() -> datetime:
     return datetime.now(UTC).replace(microsecond=0)
 
 
+def fact_partitions() -> dict[str, Column]:
+    """How the files of the fact are divided, which lets a filter on `date_key` skip most."""
+    return {"snapshot_year": F.year("date_key")}
+
+
 def create_missing_tables(store: TableStore, tables: Sequence[Table] = STAR_SCHEMA) -> list[str]:
     """Create those of the tables that the store lacks, without rows, and return their names."""
     existing = store.snapshot()
@@ -67,6 +83,29 @@ def _rewrite(transaction: Transaction, change: DimensionChange) -> None:
     transaction.replace(name, change.applied_to(transaction[name]).hint("rebalance"))
 
 
+def change_dimensions(
+    transaction: Transaction,
+    seen: DataFrame,
+    run_time: datetime,
+    dimensions: Sequence[Table] = DIMENSIONS,
+    check_lengths: bool = True,
+    used_keys: Mapping[str, int] | None = None,
+) -> list[DimensionChange]:
+    """Write and check the dimensions that the `sightings` change, inside a transaction."""
+    labelled = [table for table in dimensions if table.labels]
+    if labelled and IGNORES_CASE_NOTE in transaction.notes:
+        seen = sightings_ignoring_case(seen, transaction, labelled)
+    changes = dimension_changes(transaction, seen, run_time, dimensions, used_keys)
+    if check_lengths:
+        _refuse_over_long_labels(changes)
+    effective = [change for change in changes if not change.is_empty]
+    run_concurrently(transaction.spark, lambda change: _rewrite(transaction, change), effective)
+    enforce_dimension_constraints(transaction, dimensions)
+    for change in changes:
+        logger.info("%s: %d new, %d updated", change.table.name, change.inserted, change.updated)
+    return changes
+
+
 def refresh_from_sightings(
     seen: DataFrame,
     store: TableStore,
@@ -77,15 +116,7 @@ def refresh_from_sightings(
     """`refresh_dimensions` for a source that has been reduced to its `sightings` already."""
     create_missing_tables(store, dimensions)
     with store.transaction() as transaction:
-        changes = dimension_changes(transaction, seen, run_time, dimensions)
-        if check_lengths:
-            _refuse_over_long_labels(changes)
-        effective = [change for change in changes if not change.is_empty]
-        run_concurrently(store.spark, lambda change: _rewrite(transaction, change), effective)
-        enforce_dimension_constraints(transaction, dimensions)
-    for change in changes:
-        logger.info("%s: %d new, %d updated", change.table.name, change.inserted, change.updated)
-    return changes
+        return change_dimensions(transaction, seen, run_time, dimensions, check_lengths)
 
 
 def refresh_dimensions(
@@ -118,20 +149,40 @@ def refresh_report(changes: Sequence[DimensionChange], refreshed: Snapshot) -> D
     return literal_frame(refreshed.spark, rows, f"table_name string, {counts}")
 
 
-def reload_fact(source: DataFrame, store: TableStore, run_time: datetime | None = None) -> FactLoad:
+def reload_fact(
+    source: DataFrame,
+    store: TableStore,
+    run_time: datetime | None = None,
+    seen: DataFrame | None = None,
+    alongside: Callable[[Transaction], object] | None = None,
+) -> FactLoad:
     """Replace the whole fact with the source's rows, keyed by the published dimensions.
 
     The fact is rebuilt, not appended to, because a single late row can move a product's first
     sighting and so change the age on all of its rows. Raises `ConstraintError`, leaving the old
     fact in place, if the new one breaks a constraint.
+
+    `seen`, the source's `sightings`, saves a scan if the products cannot be broadcast. Whatever
+    `alongside` writes is published with the fact or not at all.
     """
     observations = clean_observations(source).where(filled(*REQUIRED_LABELS))
+    written = Observation()
     with store.transaction() as transaction:
-        fact = stamp_fact_rows(fact_rows(observations, transaction), run_time or current_run_time())
-        by_year = fact.withColumn(FACT_PARTITION, F.year("date_key"))
-        transaction.replace(FACT.name, by_year, partition_by=[FACT_PARTITION])
+        rows = fact_rows(
+            observations,
+            transaction,
+            product_counts=seen and product_counts(seen),
+            ignore_case=IGNORES_CASE_NOTE in transaction.notes,
+        )
+        fact = stamp_fact_rows(rows, run_time or current_run_time())
+        counted = fact.observe(written, F.count("*").alias("rows"))
+        transaction.replace(FACT.name, counted, fact_partitions())
         enforce_fact_constraints(transaction)
-    load = FactLoad(source.count(), transaction[FACT.name].count())
+        for name in APPENDED_TABLES:
+            transaction.stored.pop(name, None)
+        if alongside:
+            alongside(transaction)
+    load = FactLoad(source.count(), written.get["rows"])
     logger.info("%s: %d source rows gave %d fact rows", FACT.name, *load)
     return load
 
@@ -140,14 +191,27 @@ def load_warehouse(
     source: DataFrame,
     store: TableStore,
     run_time: datetime | None = None,
-    blank_event: str = BLANK_EVENT,
+    blank_event: str | None = None,
+    date_layouts: Sequence[str] = (ISO_DATE,),
+    ignore_case: bool = False,
+    alongside: Callable[[Transaction], object] | None = None,
 ) -> FactLoad:
     """Run the whole load, into an empty store or one that was loaded before.
 
-    `blank_event` is the member made of a blank sale event. Fact rows with a blank event look up
-    `None`, so choosing that name makes sure that none of them is lost.
+    A date is valid in any of the `date_layouts`. `blank_event` is the label of a blank sale event
+    in both dimension and fact. Without it a blank makes the member `No Event` but looks up `None`,
+    so its row is lost if no event is called that. With `ignore_case`, this load and all later ones
+    take another casing of a label for the same member. `alongside` is as in `reload_fact`.
     """
     run_time = run_time or current_run_time()
+    observations = clean_observations(source, date_layouts)
+    if blank_event:
+        observations = observations.fillna(blank_event.strip(" "), "sale_event")
     create_missing_tables(store)
-    refresh_dimensions(source, store, run_time, blank_event=blank_event)
-    return reload_fact(source, store, run_time)
+    with scratch_space(store.spark):
+        seen = materialize_as_table(sightings(observations), "sightings")
+        with store.transaction() as transaction:
+            if ignore_case:
+                transaction.notes[IGNORES_CASE_NOTE] = True
+            change_dimensions(transaction, seen, run_time)
+        return reload_fact(observations, store, run_time, seen, alongside)

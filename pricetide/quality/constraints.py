@@ -71,30 +71,32 @@ def _key_block() -> Column:
     return F.shiftright(FACT.key, 6)
 
 
-def _key_blocks_with_repeats(fact: DataFrame) -> DataFrame:
-    """The blocks of 64 neighbouring row keys in which a key repeats.
+def _key_blocks(fact: DataFrame) -> DataFrame:
+    """Blocks of 64 neighbouring row keys: whether one repeats, and all rows have key and time.
 
     A block's keys fold into the bits of one number before the shuffle. A load issues neighbouring
     keys, so this exact test moves a sixty-fourth of the rows that grouping by key would.
     """
     key = F.col(FACT.key)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
-    blocks = fact.groupBy(_key_block().alias("block")).agg(
-        (F.count(key) > F.bit_count(F.bit_or(bit))).alias("has_repeat")
+    stamps = [name for name in FACT.required_columns if name not in FOREIGN_KEYS]
+    return fact.groupBy(_key_block().alias("block")).agg(
+        (F.count(key) > F.bit_count(F.bit_or(bit))).alias("has_repeat"),
+        F.bool_and(present(*stamps)).alias("is_stamped"),
     )
-    return blocks.where("has_repeat").select("block")
 
 
-def _fact_key_counts(fact: DataFrame) -> DataFrame:
-    """Rows per row key. If few blocks have repeats, the keys of the others are not shuffled."""
-    blocks = materialize_as_table(_key_blocks_with_repeats(fact), "key_blocks")
+def repeated_fact_keys(fact: DataFrame) -> DataFrame:
+    """Each row key that repeats, with its `row_count`. If few do, the others are not shuffled."""
+    blocks = materialize_as_table(_key_blocks(fact).where("has_repeat").select("block"), "blocks")
     suspects = prefiltered(fact.withColumn("block", _key_block()), blocks)
-    return suspects.groupBy(FACT.key).agg(F.count("*").alias("row_count"))
+    counts = suspects.groupBy(FACT.key).agg(F.count("*").alias("row_count"))
+    return counts.where(F.col("row_count") > 1)
 
 
 def repeated_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Each primary or unique key value that is on more than one row, with its row count."""
-    in_fact = _fact_key_counts(warehouse[FACT.name])
+    in_fact = repeated_fact_keys(warehouse[FACT.name])
     return (
         _dimension_key_values(warehouse, DIMENSIONS)
         .drop("is_complete")
@@ -146,8 +148,8 @@ def _link(dimension: Table) -> list[Column]:
     return named(link=F.lit(DIMENSIONS.index(dimension)), key_value=value.cast("long"))
 
 
-def _orphaned_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:
-    """Each foreign key value without a parent, with its number of fact rows. Null is no orphan."""
+def unmatched_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    """Each `foreign_key` and `key_value` without a parent, null included, with its `row_count`."""
 
     def usage(tables: Sequence[Table]) -> DataFrame:
         combinations = warehouse[FACT.name].groupBy(*(table.key for table in tables)).count()
@@ -157,14 +159,14 @@ def _orphaned_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     # Each summary reads its own columns, and each shrinks well before its shuffle.
     used = union_all(map(usage, ([DIM_DATE], [DIM_PRODUCT], LOOKUPS)))
     parents = union_all(warehouse[table.name].select(*_link(table)) for table in DIMENSIONS)
-    orphans = used.where(present("key_value")).join(parents, ["link", "key_value"], "left_anti")
+    orphans = used.join(parents, ["link", "key_value"], "left_anti")
     foreign_key = F.get(F.lit(list(FOREIGN_KEYS)), "link").alias("foreign_key")
     return orphans.groupBy(foreign_key, "key_value").agg(F.sum("count").alias("row_count"))
 
 
 def orphan_foreign_keys(warehouse: Mapping[str, DataFrame]) -> DataFrame:
-    """Per foreign key, the fact rows and the distinct values without a parent."""
-    orphans = _orphaned_keys(warehouse)
+    """Per foreign key, the fact rows and distinct values without a parent. Null is no orphan."""
+    orphans = unmatched_keys(warehouse).where(present("key_value"))
     counts = orphans.groupBy("foreign_key").agg(
         F.sum("row_count").alias("row_count"), F.count("*").alias("missing_key_count")
     )
@@ -208,12 +210,18 @@ def enforce_dimension_constraints(
 
 
 def enforce_fact_constraints(warehouse: Mapping[str, DataFrame]) -> None:
-    """Raise `ConstraintError` unless the fact's primary, not-null and foreign keys all hold."""
-    repeats = _key_blocks_with_repeats(warehouse[FACT.name])
-    incomplete = warehouse[FACT.name].where(~present(*FACT.required_columns))
-    orphans = _orphaned_keys(warehouse)
+    """Raise `ConstraintError` unless the fact's primary, not-null and foreign keys all hold.
+
+    Each constrained column is read once.
+    """
+    incomplete = f"{FACT.name} has a null in a required column"
+    in_block = F.array(
+        F.when(F.col("has_repeat"), f"{FACT.name} repeats a primary key"),
+        F.when(~F.col("is_stamped"), incomplete),
+    )
+    orphaned = F.format_string(f"{FACT.name}.%s has no parent", "foreign_key")
+    in_link = F.when(present("key_value"), orphaned).otherwise(incomplete)
     _raise_if_any(
-        repeats.select(F.lit(f"{FACT.name} repeats a primary key")),
-        incomplete.select(F.lit(f"{FACT.name} has a null in a required column")),
-        orphans.select(F.format_string(f"{FACT.name}.%s has no parent", "foreign_key")),
+        _key_blocks(warehouse[FACT.name]).select(F.explode(in_block)),
+        unmatched_keys(warehouse).select(in_link),
     )

@@ -10,7 +10,7 @@ from pricetide.functions.periods import month_index, months_elapsed
 from pricetide.functions.predicates import filled, present
 from pricetide.operators.cleaning import ORIGINAL, clean_keeping_original, clean_observations
 from pricetide.operators.dimensions import product_ranges
-from pricetide.operators.facts import resolve_keys
+from pricetide.operators.facts import resolve_keys, unambiguous
 from pricetide.schema import (
     DIM_PRODUCT,
     DIM_SALE_EVENT,
@@ -30,7 +30,7 @@ LOAD_REQUIREMENTS = {"date": "date"} | {
 
 def rejected_rows(source: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """The source rows that a load against these dimensions drops, as delivered, with the reason."""
-    resolved = resolve_keys(clean_keeping_original(source), dimensions, how="left")
+    resolved = resolve_keys(clean_keeping_original(source), unambiguous(dimensions), how="left")
     failures = [F.when(~present(column), reason) for reason, column in LOAD_REQUIREMENTS.items()]
     explained = resolved.select(f"{ORIGINAL}.*", F.coalesce(*failures).alias("reject_reason"))
     return explained.where(present("reject_reason"))
@@ -42,6 +42,7 @@ def reconcile_load(source: DataFrame, dimensions: Mapping[str, DataFrame]) -> Da
     A refresh gives every non-blank label a member. Rows with a blank event are the exception: they
     look up the ordinary event, which is a member only if the warehouse or the source names it.
     """
+    dimensions = unambiguous(dimensions)
     observations = clean_observations(source).withColumn("stated_event", F.col("sale_event"))
     complete = present("date") & filled(*REQUIRED_LABELS)
     # Counting per product first means that only products, not rows, meet the product dimension.

@@ -4,7 +4,7 @@ import pytest
 
 from pricetide.cli import main
 from pricetide.sources.observations import write_csv
-from tests.support import raw, rows
+from tests.support import executed_plans, raw, rows, settings
 
 
 def test_a_csv_delivery_is_loaded_and_a_table_exported(spark, store, tmp_path, capsys):
@@ -47,3 +47,30 @@ def test_an_adopted_warehouse_can_be_queried_and_is_sound_only_after_a_reload(
     assert "repeats a primary key" in caplog.text
     assert main(["load", "--source", f"{awkward_folder}/price_raw.parquet", *at_store]) == 0
     assert main(["check", *at_store]) == 0
+
+
+def test_one_csv_file_is_parsed_once_and_by_several_tasks(spark, store, tmp_path):
+    delivery = str(tmp_path / "delivery")
+    row = {"date": "2021/01/31", "sale_event": None}
+    write_csv(raw(spark, *[row] * 2000).coalesce(1), delivery)
+    command = ["load", "--source", delivery, "--source-format", "csv", "--store", store.root]
+    command += ["--no-line-breaks-in-values", "--date-layouts", "yyyy/MM/dd", "--blank-event", "-"]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        plans = executed_plans(spark, lambda: main(command))
+    assert sum("Scan csv" in plan for plan in plans) == 1
+    fact = store.read("fact_price_snapshot")
+    assert fact.count() == 2000 and len(fact.inputFiles()) > 2
+
+
+def test_a_loaded_store_offers_reports_and_the_view(store, tmp_path, awkward_folder, capsys):
+    at_store = ["--store", store.root]
+    report = ["warehouse-reports", *at_store, "--answers", str(tmp_path / "answers")]
+    assert main(report) == main(["define-lifecycle-view", *at_store]) == 1
+    assert main(["load", "--source", f"{awkward_folder}/price_raw.parquet", *at_store]) == 0
+    assert main(["define-lifecycle-view", *at_store]) == 0
+    version = store.snapshot().version
+    assert main([*report, "--report", "event_coverage"]) == 0
+    assert main(["sql", "--statement", "SELECT * FROM vw_product_lifecycle", *at_store]) == 0
+    printed = capsys.readouterr().out
+    assert "event_coverage|" in printed and "01. 0-6 Months" in printed
+    assert store.snapshot().version == version

@@ -6,8 +6,22 @@ import pytest
 
 from pricetide.analytics import queries as analytics
 from pricetide.catalog import equivalent_sql, named_queries
+from pricetide.operators.joins import BROADCAST_LIMIT_SETTING
 from pricetide.operators.queries import fact_key_lookup
-from tests.support import NO_BROADCAST, assert_same_table, physical_plan, run_sql, settings
+from pricetide.plans import reports
+from pricetide.plans.warehouse import load_warehouse
+from pricetide.quality import queries as quality
+from pricetide.schema import FACT, HISTORY, RAW
+from pricetide.sources.data_folder import DataFolder
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_table,
+    executed_plans,
+    physical_plan,
+    run_sql,
+    scans_of,
+    settings,
+)
 
 ANALYSES = [query for query in named_queries().values() if query.__module__ == analytics.__name__]
 
@@ -51,3 +65,46 @@ def test_the_result_is_the_same_when_no_dimension_can_be_broadcast(spark, sample
     with settings(spark, NO_BROADCAST):
         result = named_queries()[name](spark, sample_folder).toArrow()
     assert_same_table(result, run_sql(sample_folder, equivalent_sql()[name]))
+
+
+def test_the_lifecycle_view_scans_once_and_sums_up_before_a_large_join(spark, sample_folder):
+    with settings(spark, NO_BROADCAST):
+        plans = executed_plans(spark, lambda: analytics.product_lifecycle(spark, sample_folder))
+        plan = physical_plan(spark.table("product_lifecycle"))
+    assert (scans_of(plans, RAW), plan.count("FileScan")) == (0, 2)
+    above, _, below = plan.partition("SortMergeJoin")
+    assert "Aggregate" not in above and "partial_sum" in below
+
+
+def test_a_load_splits_hot_products_without_a_scan_to_find_them(spark, store, sample_folder):
+    source = DataFolder(spark, sample_folder).raw()
+    with settings(spark, NO_BROADCAST | {BROADCAST_LIMIT_SETTING: "9000"}):
+        plans = executed_plans(spark, lambda: load_warehouse(source, store))
+    assert not any("Sample" in plan for plan in plans)
+    (fact_write,) = (plan for plan in plans if "salt" in plan)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", fact_write)
+    assert shuffled and not any("platform#" in columns for columns in shuffled)
+
+
+def test_reports_share_their_scans(spark, store, sample_folder):
+    data = DataFolder(spark, sample_folder)
+    history, warehouse = data.history(), data.warehouse()
+    for job, table, scans in [
+        (lambda: reports.publish_analyst_report(history, store), HISTORY, 3),
+        (lambda: reports.findings(warehouse).collect(), FACT.name, 2),
+        (lambda: reports.publish_warehouse_reports(warehouse, store), FACT.name, 3),
+    ]:
+        assert scans_of(executed_plans(spark, job), f"{table}.parquet") == scans
+
+
+@pytest.mark.parametrize(
+    ("query", "content"),
+    [(quality.repeated_observations, "partial_collect_set"), (quality.delivery_audit, "sha2")],
+)
+def test_whole_rows_are_combined_before_their_first_shuffle_and_go_no_further(
+    spark, sample_folder, query, content
+):
+    plan = physical_plan(query(spark, sample_folder))
+    *later_stages, first_stage = plan.split("Exchange hashpartitioning")
+    assert "partial_count" in first_stage and content in first_stage
+    assert "rating" not in later_stages[0] and "partial_collect" not in "".join(later_stages)

@@ -75,6 +75,7 @@ def test_each_table_takes_the_rows_that_it_can_use(spark, store):
         (2, "None", None),
     ]
     assert set(rows(loaded[FACT.name], "loaded_at")) == {(MONDAY,)}
+    assert loaded[FACT.name].schema == FACT.schema.toNullable()
 
     assert all(change.is_empty for change in refresh_dimensions(source, store, TUESDAY))
     assert store.snapshot().version == loaded.version
@@ -178,6 +179,14 @@ def test_a_late_row_restates_ages_and_an_over_long_one_is_set_aside(spark, store
     assert store.read("dim_date").count() == 32 + 365
 
 
+def test_a_failed_load_of_new_data_publishes_no_quarantine(spark, store):
+    create_missing_tables(store)
+    before, over_long = store.snapshot().version, {"platform": "p" * 101}
+    with pytest.raises(LabelTooLongError):
+        deliveries.load_new_data(raw(spark, over_long), arrivals(spark, over_long), store)
+    assert store.snapshot().version == before
+
+
 def test_a_load_recovers_from_crashes(spark, store):
     load_warehouse(raw(spark, {"date": "2021-12-31", "model_name": "Old"}), store)
     report = rehearse_recovery(raw(spark, *DIRTY_ROWS), store.root)
