@@ -3,24 +3,25 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pricetide.functions.predicates import filled, present, too_long
-from pricetide.operators.cleaning import ORIGINAL, clean_keeping_original, clean_observations
-from pricetide.operators.dimensions import dimension_changes, sightings
-from pricetide.plans.warehouse import create_missing_tables, current_run_time
-from pricetide.schema import (
-    ARRIVALS_SCHEMA,
-    DIM_PRODUCT,
-    HISTORY_SCHEMA,
-    LABEL_LIMITS,
-    PRODUCT,
-    REQUIRED_LABELS,
+from pricetide.functions.predicates import too_long
+from pricetide.operators.cleaning import (
+    ORIGINAL,
+    clean_keeping_original,
+    clean_observations,
+    is_storable,
 )
-from pricetide.sources.store import TableStore, Transaction
-from pricetide.streaming.runner import publish_batches, resumable_writer
+from pricetide.operators.dimensions import dimension_changes, product_counts, sightings
+from pricetide.plans.warehouse import create_missing_tables, current_run_time
+from pricetide.schema import ARRIVALS_SCHEMA, DIM_PRODUCT, HISTORY_SCHEMA, PRODUCT
+from pricetide.sources.store import Snapshot, TableStore, Transaction
+from pricetide.streaming.runner import PRODUCT_KEY, publish_batches, resumable_writer, rows_about
+from pricetide.workspace import materialize_as_table
 
+INGESTED = "ingested"
 ACCEPTED = "observations"
 QUARANTINED = "quarantine"
 INGESTED_SCHEMAS = {
@@ -28,30 +29,37 @@ INGESTED_SCHEMAS = {
     QUARANTINED: ARRIVALS_SCHEMA,
 }
 
+LARGEST_KEY_NOTE = "largest_product_key"
+
 
-def ingest_arrivals(
-    arrivals: DataFrame, root: str, every: str | None = None
-) -> list[StreamingQuery]:
+def ingest_arrivals(arrivals: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Append each arriving row exactly once to one of two tables under `root`.
 
     Rows that the warehouse can take go to `observations`, cleaned. Those with no valid date, a
-    blank required label or an over-long label go to `quarantine`, unchanged.
+    blank required label or an over-long label go to `quarantine`, unchanged. The two are partitions
+    of one folder, so a file is read once and a batch appears in both at the same time.
     """
-    rows = clean_keeping_original(arrivals)
-    acceptable = present("date") & filled(*REQUIRED_LABELS) & ~too_long(LABEL_LIMITS)
-    outputs = {
-        ACCEPTED: rows.where(acceptable).drop(ORIGINAL),
-        QUARANTINED: rows.where(~acceptable).select(f"{ORIGINAL}.*"),
-    }
-    return [
-        resumable_writer(stream, root, name, every).format("parquet").start(f"{root}/{name}")
-        for name, stream in outputs.items()
-    ]
+    outcome = F.when(is_storable(), ACCEPTED).otherwise(QUARANTINED)
+    contents = {ACCEPTED: F.struct(*INGESTED_SCHEMAS[ACCEPTED].names), QUARANTINED: F.col(ORIGINAL)}
+    columns = [F.when(F.col("outcome") == name, row).alias(name) for name, row in contents.items()]
+    rows = clean_keeping_original(arrivals).withColumn("outcome", outcome)
+    writer = resumable_writer(rows.select(*columns, "outcome"), root, INGESTED, every)
+    return writer.partitionBy("outcome").format("parquet").start(f"{root}/{INGESTED}")
 
 
 def read_ingested(spark: SparkSession, root: str, name: str = ACCEPTED) -> DataFrame:
     """One of the two tables of `ingest_arrivals`, without the files of unfinished batches."""
-    return spark.read.schema(INGESTED_SCHEMAS[name]).parquet(f"{root}/{name}")
+    schema = StructType().add(name, INGESTED_SCHEMAS[name]).add("outcome", "string")
+    rows = spark.read.schema(schema).parquet(f"{root}/{INGESTED}")
+    return rows.where(F.col("outcome") == name).select(f"{name}.*")
+
+
+def _largest_product_key(tables: Snapshot) -> int:
+    """As the last batch noted it, unless another job has written the products since."""
+    folder, key = tables.notes.get(LARGEST_KEY_NOTE, (None, None))
+    if folder == tables.stored[DIM_PRODUCT.name].folders[-1]:
+        return key
+    return tables[DIM_PRODUCT.name].agg(F.max(DIM_PRODUCT.key)).first()[0] or 0
 
 
 def upsert_products(
@@ -62,17 +70,25 @@ def upsert_products(
 ) -> StreamingQuery:
     """Keep the store's product dimension current: keys never change and seen ranges only widen.
 
-    The published table is the only state, so a batch that is replayed finds nothing to change.
+    The published table is the only state, so a batch that is replayed finds nothing to change. It
+    is sorted once at the start, after which a small batch reads only the products that it names.
     """
+    name = DIM_PRODUCT.name
     create_missing_tables(store, [DIM_PRODUCT])
+    with store.transaction() as preparation:
+        preparation.arrange(name, PRODUCT_KEY)
 
     def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
-        seen, stamp = sightings(batch, [DIM_PRODUCT]), run_time or current_run_time()
-        (change,) = dimension_changes(transaction, seen, stamp, [DIM_PRODUCT], small_batch=True)
+        seen = materialize_as_table(sightings(batch, [DIM_PRODUCT]), "sightings")
+        known = {name: rows_about(product_counts(seen), transaction, name)}
+        largest, stamp = _largest_product_key(transaction), run_time or current_run_time()
+        (change,) = dimension_changes(known, seen, stamp, [DIM_PRODUCT], {name: largest})
         if not change.is_empty:
-            transaction.upsert(DIM_PRODUCT.name, change.rows, [DIM_PRODUCT.key])
+            transaction.upsert(name, change.rows, PRODUCT_KEY)
+        last_folder = transaction.stored[name].folders[-1]
+        transaction.notes[LARGEST_KEY_NOTE] = [last_folder, largest + change.inserted]
 
     storable = clean_observations(arrivals).where(~too_long(DIM_PRODUCT.length_limits))
     # Spark does not prune columns across the edge of a batch, so unused ones are dropped here.
     rows = storable.select("date", *PRODUCT)
-    return publish_batches(rows, store, DIM_PRODUCT.name, apply_batch, every, "append")
+    return publish_batches(rows, store, name, apply_batch, every, "append")

@@ -10,8 +10,8 @@ from pricetide.functions.exact import mean, share
 from pricetide.functions.predicates import filled, present
 from pricetide.operators.cleaning import clean_observations
 from pricetide.schema import FIGURE, LISTING, LOW_STOCK, OUT_OF_STOCK, PRODUCT
-from pricetide.sources.store import TableStore, Transaction
-from pricetide.streaming.runner import publish_batches, publish_updates
+from pricetide.sources.store import Snapshot, TableStore, Transaction
+from pricetide.streaming.runner import PRODUCT_KEY, publish_batches, publish_updates, rows_about
 from pricetide.workspace import materialize_as_table
 
 LATEST_PRICES = "latest_prices"
@@ -20,7 +20,7 @@ MONTHLY_FIGURES = "monthly_figures"
 PRODUCT_DAYS = "product_days"
 MILESTONES = "markdown_milestones"
 
-PRODUCT_DAY = [*PRODUCT, "date"]
+PRODUCT_DAY = [*PRODUCT_KEY, "date"]
 
 
 def track_latest_prices(
@@ -79,14 +79,15 @@ def track_monthly_changes(
         transaction.replace(MONTHLY_FIGURES, market.month_over_month(monthly))
 
     monthly = market.monthly_means(history.where(present("date")))
+    store.declare(MONTHLY_FIGURES, market.month_over_month(monthly).schema)
     return publish_batches(monthly, store, MONTHLY_FIGURES, apply_batch, every, "complete")
 
 
-def _deciding_days(changed: DataFrame, known: DataFrame, all_days: DataFrame) -> DataFrame:
+def _deciding_days(changed: DataFrame, known: DataFrame, tables: Snapshot) -> DataFrame:
     """The product days from which the milestones of the products in `changed` follow.
 
     Mostly these are the changed days and the two that decided the `known` milestones. Only a
-    product whose markdown day fell back below the threshold needs `all_days`.
+    product whose markdown day fell back below the threshold needs all of its stored days.
     """
 
     def decided_by(column: str, is_marked_down: bool) -> DataFrame:
@@ -101,6 +102,7 @@ def _deciding_days(changed: DataFrame, known: DataFrame, all_days: DataFrame) ->
         .join(changed.select(*PRODUCT).distinct(), list(PRODUCT), "left_semi")
         .join(withdrawn, list(PRODUCT), "left_anti")
     )
+    all_days = rows_about(withdrawn, tables, PRODUCT_DAYS)
     return union_all([changed, standing, all_days.join(withdrawn, list(PRODUCT), "left_semi")])
 
 
@@ -116,14 +118,19 @@ def track_markdowns(
     that an earlier batch brought. So the table `product_days` is kept as well.
     """
 
+    def milestones_of(days: DataFrame) -> DataFrame:
+        return markdowns.describe_milestones(markdowns.milestones(days), threshold)
+
     def apply_batch(transaction: Transaction, changed_days: DataFrame) -> None:
+        has_history = PRODUCT_DAYS in transaction
         days = transaction.upsert(PRODUCT_DAYS, changed_days, PRODUCT_DAY)
-        if MILESTONES in transaction:
-            markdown_column = markdowns.markdown_date_column(threshold)
-            known = transaction[MILESTONES].withColumnRenamed(markdown_column, "markdown_date")
-            days = _deciding_days(days, known, transaction[PRODUCT_DAYS])
-        milestones = markdowns.describe_milestones(markdowns.milestones(days), threshold)
-        transaction.upsert(MILESTONES, milestones, PRODUCT)
+        if has_history:
+            known = rows_about(days, transaction, MILESTONES).withColumnRenamed(
+                markdowns.markdown_date_column(threshold), "markdown_date"
+            )
+            days = _deciding_days(days, known, transaction)
+        transaction.upsert(MILESTONES, milestones_of(days), PRODUCT_KEY)
 
     product_days = markdowns.product_days(history.where(present(*PRODUCT_DAY)), threshold)
+    store.declare(MILESTONES, milestones_of(product_days).schema)
     return publish_batches(product_days, store, MILESTONES, apply_batch, every)

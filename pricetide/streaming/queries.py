@@ -17,7 +17,7 @@ from pricetide.workspace import work_folder
 def stream_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arrivals that the warehouse can take, cleaned; the others are quarantined."""
     root = work_folder(spark, "ingest")
-    await_all(*ingest.ingest_arrivals(DataFolder(spark, data_dir).arrivals_stream(), root))
+    await_all(ingest.ingest_arrivals(DataFolder(spark, data_dir).arrivals_stream(), root))
     return ingest.read_ingested(spark, root)
 
 

@@ -7,12 +7,21 @@ for every key, as running totals that are combined before the shuffle and never
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pricetide.sources.store import TableStore, Transaction
+from pricetide.operators.joins import prefiltered
+from pricetide.session import STATE_SETTINGS, session_settings
+from pricetide.sources.store import Snapshot, TableStore, Transaction
+from pricetide.workspace import scratch_space
 
 CHECKPOINTS_FOLDER = "_checkpoints"
 
+# The key of tables of products. Files are sorted by it, so the selective column comes first.
+PRODUCT_KEY = ("model_name", "product_category")
+# Up to this many model names are handed to the Parquet reader as a filter.
+MAX_PUSHED_NAMES = 1000
+
 
 def resumable_writer(
     stream: DataFrame, root: str, name: str, every: str | None
@@ -38,25 +47,44 @@ def publish_batches(
     """Apply each micro-batch to the store in a transaction of its own.
 
     After a stop, Spark may hand over the last batch again, so `apply_batch` must be idempotent.
+    Its intermediate tables are removed after each batch. State is kept in RocksDB, unless the
+    session names another store.
     """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        with store.transaction() as transaction:
+        with scratch_space(store.spark), store.transaction() as transaction:
             apply_batch(transaction, batch)
 
     writer = resumable_writer(stream, store.root, name, every)
-    return writer.outputMode(output_mode).foreachBatch(publish).start()
+    spark = stream.sparkSession
+    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    with session_settings(spark, unset):
+        return writer.outputMode(output_mode).foreachBatch(publish).start()
 
 
 def publish_updates(
     totals: DataFrame, store: TableStore, name: str, key: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
     """Keep the table `name` equal to a streaming aggregate, writing only the groups that change."""
+    store.declare(name, totals.schema)
     return publish_batches(
         totals, store, name, lambda transaction, batch: transaction.upsert(name, batch, key), every
     )
 
 
+def rows_about(products: DataFrame, tables: Snapshot, name: str) -> DataFrame:
+    """At least those rows of a table sorted by `PRODUCT_KEY` that belong to these products.
+
+    For a few products only the pages that can hold them are read. Many products would be on most
+    pages, so the table is then scanned.
+    """
+    column = PRODUCT_KEY[0]
+    models = [own for (own,) in products.select(column).distinct().take(MAX_PUSHED_NAMES + 1)]
+    if len(models) > MAX_PUSHED_NAMES:
+        return prefiltered(tables[name], products.select(column))
+    return tables.stored[name].read(tables.spark, F.col(column).isin(models))
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -1,34 +1,45 @@
 """Streams give the batch answer whatever the batches, and survive a batch being replayed."""
 
+import threading
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pricetide.catalog import equivalent_sql
 from pricetide.schema import ARRIVALS_SCHEMA, DIM_PRODUCT, HISTORY_SCHEMA, PRODUCT
+from pricetide.session import STATE_SETTINGS, sibling_session
 from pricetide.sources.data_folder import DataFolder
 from pricetide.sources.observations import stream_source
 from pricetide.sources.store import TableStore, Transaction
 from pricetide.streaming import ingest, monitors, queries
 from pricetide.streaming.runner import await_all
-from tests.support import assert_same_table, history, rows, run_sql
+from pricetide.workspace import shared_folder
+from tests.support import arrivals, assert_same_table, history, rows, rows_read, run_sql
 
 SCHEMAS = {"price_arrivals": ARRIVALS_SCHEMA, "price_history": HISTORY_SCHEMA}
 
 
+def stop_if_in_batch() -> None:
+    """A stream prepares its table on the thread that starts it, and runs batches on another."""
+    if threading.current_thread() is not threading.main_thread():
+        raise OSError("stopped for the test")
+
+
 class StopsAfterPublishing(TableStore):
     """Fails when a batch is published but Spark has not yet recorded it, which forces a replay."""
 
     def commit(self, transaction: Transaction) -> None:
         super().commit(transaction)
-        raise OSError("stopped for the test")
+        stop_if_in_batch()
 
 
 class StopsBeforePublishing(TableStore):
     def commit(self, transaction: Transaction) -> None:
-        raise OSError("stopped for the test")
+        stop_if_in_batch()
+        super().commit(transaction)
 
 
 class Inbox:
@@ -119,8 +130,8 @@ def test_ingest_divides_the_input_exactly_once_across_restarts(spark, tmp_path,
     inbox, root = Inbox(spark, tmp_path / "inbox", "price_arrivals"), str(tmp_path / "out")
     for part in thirds(awkward_folder, "price_arrivals"):
         inbox.deliver(part)
-        await_all(*ingest.ingest_arrivals(inbox.stream, root))
-    await_all(*ingest.ingest_arrivals(inbox.stream, root))
+        await_all(ingest.ingest_arrivals(inbox.stream, root))
+    await_all(ingest.ingest_arrivals(inbox.stream, root))
 
     accepted = ingest.read_ingested(spark, root).toArrow()
     assert_same_table(accepted, run_sql(awkward_folder, equivalent_sql()["stream_source_ingest"]))
@@ -177,3 +188,65 @@ def test_the_product_stream_flags_exactly_the_new_products(spark, sample_folder)
     assert rows(products.where("NOT is_new"), "product_key") == rows(stored, "product_key")
     expected = expected_products(sample_folder)
     assert_same_table(products.select(expected.column_names).toArrow(), expected)
+
+
+def many_products(one_row, products, days):
+    """Copies of a row for each of some products on each of some days."""
+    number = F.explode(F.sequence(F.lit(0), F.lit(products * days - 1)))
+    day = F.date_add(F.lit("2021-01-31"), (F.col("number") / products).cast("int"))
+    varied = {
+        "model_name": F.concat(F.lit("P"), F.col("number") % products),
+        "date": day.cast(one_row.schema["date"].dataType),
+    }
+    return one_row.withColumn("number", number).withColumns(varied).drop("number").toArrow()
+
+
+def test_one_late_row_reads_little_of_the_stored_days_and_leaves_no_folder(spark, store, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", "price_history")
+    inbox.deliver(many_products(history(spark, {"discount_pct": 25}), products=2000, days=100))
+    await_all(monitors.track_markdowns(inbox.stream, store))
+    working_files = set(Path(shared_folder(spark).removeprefix("file:")).rglob("part-*"))
+
+    inbox.deliver(history(spark, {"model_name": "P77", "discount_pct": 0}).toArrow())
+    read = rows_read(spark, lambda: await_all(monitors.track_markdowns(inbox.stream, store)))
+    assert read < 0.1 * 2000 * 100
+    moved = store.read(monitors.MILESTONES).where("day_to_20pct_discount > 0")
+    assert rows(moved, "model_name", "day_to_20pct_discount") == [("P77", 1)]
+    assert set(Path(shared_folder(spark).removeprefix("file:")).rglob("part-*")) <= working_files
+
+
+def test_a_small_batch_reads_little_of_the_stored_products(spark, store, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", "price_arrivals")
+    inbox.deliver(many_products(arrivals(spark, {}), products=80_000, days=1))
+    await_all(ingest.upsert_products(inbox.stream, store))
+
+    inbox.deliver(arrivals(spark, {"date": "2020-01-01"}, {"model_name": "P7 Plus"}).toArrow())
+    assert rows_read(spark, lambda: await_all(ingest.upsert_products(inbox.stream, store))) < 8000
+    changed = store.read(DIM_PRODUCT.name).where("updated_at IS NOT NULL OR product_key > 80000")
+    assert rows(changed, "product_key", "model_name") == [(2, "P1"), (80_001, "P7 Plus")]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.stream_source_ingest,
+        queries.stream_latest_price,
+        queries.stream_event_stockout,
+        queries.stream_monthly_price_change,
+        queries.stream_time_to_discount,
+    ],
+)
+def test_an_empty_folder_gives_an_empty_table(spark, tmp_path, awkward_folder, query):
+    for name in SCHEMAS:
+        (tmp_path / f"{name}.parquet").mkdir()
+    expected = run_sql(awkward_folder, equivalent_sql()[query.__name__]).slice(0, 0)
+    assert_same_table(query(spark, str(tmp_path)).toArrow(), expected)
+
+
+def test_state_is_kept_off_the_heap_on_a_plain_session(spark, tmp_path, awkward_folder):
+    plain = sibling_session(spark)
+    for key in STATE_SETTINGS:
+        plain.conf.unset(key)
+    source = DataFolder(plain, awkward_folder).arrivals_stream()
+    await_all(stream := monitors.track_latest_prices(source, TableStore(plain, str(tmp_path))))
+    assert "rocksdbSstFileSize" in stream.lastProgress.stateOperators[0].customMetrics
