@@ -19,7 +19,7 @@ from pricetide.llm.boosting import sigmoid
 from pricetide.llm.columns import slices_of
 from pricetide.llm.words import ALPHANUMERIC, GOLDEN_RATIO, Words, span_hashes
 
-STEM_BYTES = (4, 6)
+STEM_BYTES = (3, 4, 5, 6)
 
 _PADDING_ROW = 0
 _POSITIONS_AT_ONCE = 1 << 14
@@ -85,6 +85,8 @@ class ConvNet(NamedTuple):
         for start in range(0, bounds[-1], _POSITIONS_AT_ONCE):
             end = min(start + _POSITIONS_AT_ONCE, bounds[-1])
             responses = self.convolve(self.embed(rows[:, start : end + reach]))[:, : end - start]
+            # A window that starts in the padding would reach into the next text.
+            responses[:, rows[0, start:end] == _PADDING_ROW] = 0
             own = slice(np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end))
             strongest = np.maximum.reduceat(responses, np.maximum(bounds[own] - start, 0), axis=1)
             pooled[own] = np.maximum(pooled[own], strongest.T)
@@ -164,6 +166,8 @@ class _Trainer:
             square += 0.01 * (gradient**2 - square)
             direction = (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
             layer -= decay * self.settings.learning_rate * direction
+        # Only the presence of a pattern may raise the score, so harmless words cannot lower it.
+        np.maximum(net.weights, 0, out=net.weights)
 
 
 def train_convnet(

@@ -2,6 +2,7 @@
 
 import logging
 import os
+from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pricetide.llm.tokenizing import cut_into_pieces
 from pricetide.llm.warc.read import read_records
 from pricetide.llm.warc.write import write_archive
 from pricetide.sources.data_folder import RUN_TIME, DataFolder
-from pricetide.workspace import materialize_as_table, work_folder
+from pricetide.workspace import work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
@@ -32,6 +33,11 @@ TRIAL_SURROGATE_KEY = "trial"
 logger = logging.getLogger(__name__)
 
 
+def equivalent_sql(query: str) -> str:
+    """DuckDB SQL over the data folder's tables that gives the same rows as the named query."""
+    return (resources.files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(DataFolder(spark, data_dir).location(name))
 
@@ -118,8 +124,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
-    scored = materialize_as_table(scored.select("doc_id", "lang", "score"), "toxicity_scores")
-    return toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(scored, labels)).select(
+    unbiased = toxicity.out_of_fold_scores(documents, labels)
+    return toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(unbiased, labels)).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

@@ -1,14 +1,16 @@
 """Scoring documents for toxicity, and flagging them by thresholds calibrated per language."""
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.frames import named
+from pricetide.frames import named, union_all
 from pricetide.llm.columns import map_texts, text_of
 from pricetide.llm.convnet import ConvNet, NetSettings, train_convnet
 from pricetide.llm.sampling import labelled_sample, usable_labels
-from pricetide.operators.joins import lookup
+from pricetide.operators.joins import lookup, prefiltered
 from pricetide.workspace import materialize_as_table
 
 DEFAULT_THRESHOLD = 0.7
@@ -51,8 +53,26 @@ def score_toxicity(documents: DataFrame, model: ConvNet) -> DataFrame:
     return documents.withColumn("score", map_texts(scores, "double", text_of()))
 
 
+def out_of_fold_scores(
+    documents: DataFrame,
+    labels: DataFrame,
+    folds: int = 2,
+    fit: Callable[[DataFrame, DataFrame], ConvNet] = fit_toxicity_model,
+) -> DataFrame:
+    """At least all labelled documents, each scored by a model that has not seen its label.
+
+    A model is surer of the texts it was fitted on, so thresholds set on those would be too high.
+    """
+    fold = F.pmod(F.hash(F.col("doc_id").cast("string")), F.lit(folds))
+    labelled = prefiltered(documents, labels.select("doc_id"))
+    return union_all(
+        score_toxicity(labelled.where(fold == own), fit(documents, labels.where(fold != own)))
+        for own in range(folds)
+    )
+
+
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int = 20) -> DataFrame:
-    """For each `lang`, the `threshold` with the best F1 over all of its labelled rows.
+    """For each `lang`, the `threshold` with the best F1 over all its `out_of_fold_scores`.
 
     It lies midway between the scores on its two sides; of equally good ones the highest is taken.
     A language that is null or lacks `min_examples` of either label gets no row.
