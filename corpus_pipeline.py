@@ -18,7 +18,7 @@ from pricetide.workspace import materialize_as_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, such as null and empty texts. Repeats are judged alike."""
+    """Drop what the quality rules reject, such as null and empty texts. Repeats fare alike."""
     return drop_low_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 

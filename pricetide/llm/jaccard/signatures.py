@@ -36,7 +36,7 @@ class SharedTokens(NamedTuple):
 
 
 class Signatures(NamedTuple):
-    """`overlaps` bounds what a set shares with any partner for which this signature is the first."""
+    """`overlaps` bounds what a set shares with a partner whose first match is this key."""
 
     owners: np.ndarray
     keys: np.ndarray

@@ -18,7 +18,7 @@ from pricetide.llm.markup.tree import Element, Page, decode
 
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 _BLOCK_DISPLAYS = ("block", "flex", "flow-root", "grid", "list-item", "table", "table-row")
-_INPUTS_WITHOUT_TEXT = ("checkbox", "color", "file", "hidden", "image", "password", "radio", "range")
+_WORDLESS_INPUTS = ("checkbox", "color", "file", "hidden", "image", "password", "radio", "range")
 _TABLE_ORDER = {"caption": 0, "thead": 1, "tbody": 2, "tfoot": 3}
 _ROMAN_DIGITS = (
     ("", "c", "cc", "ccc", "cd", "d", "dc", "dcc", "dccc", "cm"),
@@ -99,7 +99,7 @@ def _content(element: Element) -> list[Element | str]:
     children = element.children
     if element.tag == "input":
         attributes = element.attributes()
-        shows_value = attributes.get("type", "").lower() not in _INPUTS_WITHOUT_TEXT
+        shows_value = attributes.get("type", "").lower() not in _WORDLESS_INPUTS
         return [f" {decode(attributes.get('value', ''))} "] if shows_value else []
     if element.tag == "details" and "open" not in element.attributes():
         return _children(element, "summary")[:1]

@@ -16,7 +16,7 @@ def _declared(text: str) -> dict[str, str]:
 
 
 def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:
-    """Selectors with their declarations. Rules under a condition, such as `@media`, are left out."""
+    """Selectors with their declarations, but for those under a condition such as `@media`."""
     depth, selectors = 0, ""
     parts = re.split("([{}])", _COMMENT.sub("", sheet))
     for before, brace in zip(parts[::2], parts[1::2]):

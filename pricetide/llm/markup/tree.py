@@ -36,6 +36,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.I | re.A) for tag in RAW_TEXT}
+# A number this long is no character, and may be too long for Python to read.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 _STRUCTURAL = BLOCKS | SCOPES
 _CLOSED_THROUGH_BLOCKS = _STRUCTURAL | NEVER_SHOWN | FOREIGN | {"a", "select"}
 _TABLE_SCOPES = ("table", "template")
@@ -62,8 +64,7 @@ def decode(text: str) -> str:
     """Text with its character references resolved."""
     if "&" not in text:
         return text
-    # Numbers this long are no characters, and may be too long for Python to read.
-    return unescape(re.sub(r"&#[0-9]{20,};?", "�", text) if "&#" in text else text)
+    return unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
 
 
 class Page:
@@ -76,7 +77,7 @@ class Page:
         self._open = [self.body]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._structural_depths = [0]
-        html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n")
+        html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n")
         self._parse(html.replace("\0", ""))
 
     def _parse(self, html: str) -> None:

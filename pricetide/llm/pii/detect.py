@@ -67,7 +67,7 @@ def _is_plausible(kind: str, value: str) -> bool:
 
 
 class Detector:
-    """A person is a title or known given name followed by a name, and then any part of that name."""
+    """A person is a name after a title or known given name, and elsewhere any part of it."""
 
     def __init__(self, names: NamePools) -> None:
         given = "|".join(re.escape(name) for pool in names.given for name in pool) or r"\b\B"

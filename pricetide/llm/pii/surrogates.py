@@ -18,7 +18,8 @@ WORD = "word"
 
 _PLAIN_DRAWS = 64
 _NATIONAL_DIGITS = 10
-_WORD_OR_NUMBER = re.compile(r"[^\W\d_]+|\d+")
+# A particle before an apostrophe, as in O'Brien, is part of a name's format.
+_WORD_OR_NUMBER = re.compile(r"[^\W\d_]++(?!')|\d+")
 _SYMBOL = re.compile("[0-9A-Za-z]")
 _COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}(?![0-9])|\+[17]|\+[0-9]{2}|")
 _OCTETS_BY_LENGTH = {

@@ -1,4 +1,4 @@
-"""Lists of differing lengths as flat NumPy arrays. List `i` is `values[bounds[i]:bounds[i + 1]]`."""
+"""Lists of any lengths as flat NumPy arrays. List `i` is `values[bounds[i]:bounds[i + 1]]`."""
 
 import numpy as np
 import pyarrow as pa

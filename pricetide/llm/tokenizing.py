@@ -165,5 +165,5 @@ def cut_into_pieces(
                 yield _pieces(batch["doc_id"][part], ended, np.diff(bounds) + 1, capacity)
 
     texts = documents.select("doc_id", text_of().alias("text"))
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    fields = f"doc_id {texts.dtypes[0][1]}, piece int, start long, length long, ids binary"
+    return texts.mapInArrow(cut, fields)

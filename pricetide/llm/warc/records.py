@@ -16,6 +16,7 @@ PAGE_ID, REFERS_TO_PAGE_ID = "WARC-Page-ID", "WARC-Refers-To-Page-ID"
 _GZIP = 16 + zlib.MAX_WBITS
 _EMPTY_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"\r\n([^:\r\n]+):[ \t]*([^\r\n]*)")
+_OWN_DIGEST = re.compile(DIGEST_LABEL + "[0-9a-f]{64}")
 _NOT_IN_URIS = re.compile(r"[\x00-\x20\x7f]")
 _READ_BYTES = 16 << 10
 
@@ -54,7 +55,7 @@ class Capture(NamedTuple):
 
 
 def parse_record(record: bytes) -> Capture | None:
-    """The capture in an uncompressed record, or `None` for other types. Damage is a `ValueError`."""
+    """The capture in a plain record, or `None` for other types. Damage is a `ValueError`."""
     head, _, rest = record.partition(_EMPTY_LINE)
     fields, block = _fields(head), rest.removesuffix(_EMPTY_LINE)
     if not head.startswith(b"WARC/") or fields.get("content-length") != str(len(block)):
@@ -68,17 +69,19 @@ def parse_record(record: bytes) -> Capture | None:
     stated = fields.get("warc-payload-digest", "")
     if kind == REVISIT:
         length = _fields(message_head).get("content-length", "")
-        content = int(length) if length.isdecimal() else None, stated.removeprefix(DIGEST_LABEL)
+        size = int(length) if length.isdecimal() else None
+        digest = stated.removeprefix(DIGEST_LABEL)
     else:
-        content = len(payload), hashlib.sha256(payload).hexdigest()
-        if re.fullmatch(f"{DIGEST_LABEL}[0-9a-f]{{64}}", stated) and not stated.endswith(content[1]):
+        size, digest = len(payload), hashlib.sha256(payload).hexdigest()
+        if _OWN_DIGEST.fullmatch(stated) and stated != DIGEST_LABEL + digest:
             raise ValueError("the payload does not match its digest")
     return Capture(
         fields.get(PAGE_ID.lower()),
         fields.get("warc-target-uri"),
         kind,
         fields.get(REFERS_TO_PAGE_ID.lower()),
-        *content,
+        size,
+        digest,
         payload if kind == RESPONSE else None,
     )
 

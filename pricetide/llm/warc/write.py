@@ -171,7 +171,8 @@ def _entries(file: str) -> Iterator[tuple]:
     with files.open_input_stream(path, None, buffer_size=1 << 20) as stream:
         for offset, length, record in scan_members(stream):
             if own := parse_record(record):
-                yield file, offset, length, own.url, own.payload_digest, own.record_type, own.page_id
+                about = own.url, own.payload_digest, own.record_type, own.page_id
+                yield file, offset, length, *about
 
 
 def index_files(spark: SparkSession, folder: str) -> DataFrame:
