@@ -27,6 +27,7 @@ from pricetide.schema import (
     PRODUCT,
     Table,
 )
+from pricetide.session import run_together
 
 MEMBER = ("table_name", "labels")
 SEEN_RANGE = ("first_seen_date", "last_seen_date")
@@ -227,14 +228,20 @@ def dimension_changes(
     New keys also lie above `used_keys`, which has a key by table name. With it, `warehouse` need
     hold only the members that were seen.
     """
-    changes = []
-    if keyed := [table for table in dimensions if table != DIM_DATE]:
+    keyed = [table for table in dimensions if table != DIM_DATE]
+    if keyed:
         # The calendar's sighting matches no stored member, so it is among these.
         seen = _changed_members(_stored_members(warehouse, keyed), seen, used_keys or {})
-        changes = _keyed_changes(seen, keyed, run_time)
-    if DIM_DATE in dimensions:
-        changes.insert(0, _calendar_change(warehouse[DIM_DATE.name], seen, run_time))
-    return changes
+
+    def of_calendar() -> list[DimensionChange]:
+        has_calendar = DIM_DATE in dimensions
+        return [_calendar_change(warehouse[DIM_DATE.name], seen, run_time)] if has_calendar else []
+
+    def of_members() -> list[DimensionChange]:
+        return _keyed_changes(seen, keyed, run_time) if keyed else []
+
+    calendar, members = run_together(seen.sparkSession, of_calendar, of_members)
+    return calendar + members
 
 
 def widens_range() -> Column:

@@ -7,6 +7,7 @@ stopped anywhere is recovered by running it again.
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -31,7 +32,7 @@ from pricetide.quality.constraints import (
     row_counts,
 )
 from pricetide.schema import BLANK_EVENT, DIMENSIONS, FACT, REQUIRED_LABELS, STAR_SCHEMA, Table
-from pricetide.session import run_concurrently
+from pricetide.session import run_concurrently, run_together
 from pricetide.sources.store import Snapshot, TableStore, Transaction
 from pricetide.workspace import materialize_as_table, scratch_space
 
@@ -149,10 +150,17 @@ def refresh_report(changes: Sequence[DimensionChange], refreshed: Snapshot) -> D
     return literal_frame(refreshed.spark, rows, f"table_name string, {counts}")
 
 
+def _cleaned(source: DataFrame, blank_event: str | None, date_layouts: Sequence[str]) -> DataFrame:
+    rows = clean_observations(source, date_layouts)
+    return rows.fillna(blank_event.strip(" "), "sale_event") if blank_event else rows
+
+
 def reload_fact(
     source: DataFrame,
     store: TableStore,
     run_time: datetime | None = None,
+    blank_event: str | None = None,
+    date_layouts: Sequence[str] = (ISO_DATE,),
     seen: DataFrame | None = None,
     alongside: Callable[[Transaction], object] | None = None,
 ) -> FactLoad:
@@ -165,24 +173,25 @@ def reload_fact(
     `seen`, the source's `sightings`, saves a scan if the products cannot be broadcast. Whatever
     `alongside` writes is published with the fact or not at all.
     """
-    observations = clean_observations(source).where(filled(*REQUIRED_LABELS))
+    observations = _cleaned(source, blank_event, date_layouts)
     written = Observation()
     with store.transaction() as transaction:
         rows = fact_rows(
-            observations,
+            observations.where(filled(*REQUIRED_LABELS)),
             transaction,
             product_counts=seen and product_counts(seen),
             ignore_case=IGNORES_CASE_NOTE in transaction.notes,
         )
         fact = stamp_fact_rows(rows, run_time or current_run_time())
         counted = fact.observe(written, F.count("*").alias("rows"))
-        transaction.replace(FACT.name, counted, fact_partitions())
+        write = partial(transaction.replace, FACT.name, counted, fact_partitions())
+        source_rows, _ = run_together(store.spark, source.count, write)
         enforce_fact_constraints(transaction)
         for name in APPENDED_TABLES:
             transaction.stored.pop(name, None)
         if alongside:
             alongside(transaction)
-    load = FactLoad(source.count(), written.get["rows"])
+    load = FactLoad(source_rows, written.get["rows"])
     logger.info("%s: %d source rows gave %d fact rows", FACT.name, *load)
     return load
 
@@ -204,14 +213,15 @@ def load_warehouse(
     take another casing of a label for the same member. `alongside` is as in `reload_fact`.
     """
     run_time = run_time or current_run_time()
-    observations = clean_observations(source, date_layouts)
-    if blank_event:
-        observations = observations.fillna(blank_event.strip(" "), "sale_event")
-    create_missing_tables(store)
+
+    def find_members() -> DataFrame:
+        observations = _cleaned(source, blank_event, date_layouts)
+        return materialize_as_table(sightings(observations), "sightings")
+
     with scratch_space(store.spark):
-        seen = materialize_as_table(sightings(observations), "sightings")
+        seen, _ = run_together(store.spark, find_members, lambda: create_missing_tables(store))
         with store.transaction() as transaction:
             if ignore_case:
                 transaction.notes[IGNORES_CASE_NOTE] = True
             change_dimensions(transaction, seen, run_time)
-        return reload_fact(observations, store, run_time, seen, alongside)
+        return reload_fact(source, store, run_time, blank_event, date_layouts, seen, alongside)

@@ -4,9 +4,9 @@ The reports count what is wrong with stored tables. The `enforce_` functions gua
 on what was written, before it is published.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.errors import ConstraintError
@@ -24,6 +24,7 @@ from pricetide.schema import (
     STAR_SCHEMA,
     Table,
 )
+from pricetide.session import run_concurrently
 from pricetide.workspace import materialize_as_table
 
 CONSTRAINT = ("table_name", "constraint_kind")
@@ -192,11 +193,14 @@ def unused_members(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(map(of, KEYED_DIMENSIONS))
 
 
-def _raise_if_any(*problems: DataFrame) -> None:
-    """Raise the distinct messages in these one-column frames, if there are any."""
-    found = union_all(frame.toDF("problem") for frame in problems).dropna().distinct().collect()
-    if found:
-        raise ConstraintError("; ".join(sorted(row.problem for row in found)))
+def _raise_if_any(spark: SparkSession, *checks: Callable[[], DataFrame]) -> None:
+    """Raise the distinct messages in the one-column frames of these checks, if there are any."""
+
+    def messages(check: Callable[[], DataFrame]) -> list[str]:
+        return [message for (message,) in check().toDF("problem").dropna().distinct().collect()]
+
+    if found := set().union(*run_concurrently(spark, messages, checks)):
+        raise ConstraintError("; ".join(sorted(found)))
 
 
 def enforce_dimension_constraints(
@@ -206,7 +210,8 @@ def enforce_dimension_constraints(
     repeated = F.format_string("%s repeats a %s key", *CONSTRAINT)
     incomplete = F.format_string("%s has a null in a required column", "table_name")
     problem = F.when(F.col("row_count") > 1, repeated).when(~F.col("is_complete"), incomplete)
-    _raise_if_any(_dimension_key_values(warehouse, dimensions).select(problem))
+    values = _dimension_key_values(warehouse, dimensions)
+    _raise_if_any(values.sparkSession, lambda: values.select(problem))
 
 
 def enforce_fact_constraints(warehouse: Mapping[str, DataFrame]) -> None:
@@ -222,6 +227,7 @@ def enforce_fact_constraints(warehouse: Mapping[str, DataFrame]) -> None:
     orphaned = F.format_string(f"{FACT.name}.%s has no parent", "foreign_key")
     in_link = F.when(present("key_value"), orphaned).otherwise(incomplete)
     _raise_if_any(
-        _key_blocks(warehouse[FACT.name]).select(F.explode(in_block)),
-        unmatched_keys(warehouse).select(in_link),
+        warehouse[FACT.name].sparkSession,
+        lambda: _key_blocks(warehouse[FACT.name]).select(F.explode(in_block)),
+        lambda: unmatched_keys(warehouse).select(in_link),
     )

@@ -1,11 +1,12 @@
 """Starting a Spark session, and running the library's work on one."""
 
+import operator
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -55,19 +56,16 @@ def sibling_session(spark: SparkSession) -> SparkSession:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Settings that hold only inside the block, for every thread that uses the session."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, give these values to those of the settings that the session leaves open."""
+    unset = [key for key in values if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, values[key])
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def run_concurrently(
@@ -85,6 +83,11 @@ def run_concurrently(
     return [future.result() for future in futures]
 
 
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """`run_concurrently` for steps that differ."""
+    return run_concurrently(spark, operator.call, steps)
+
+
 def send_with_tasks(module_name: str) -> None:
     """Make a module's functions travel inside tasks, so executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -48,9 +48,9 @@ class StoredTable:
     key: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, key_filter: Column | None = None) -> DataFrame:
-        reader = spark.read.schema(self.schema)
-        parts = [reader.parquet(path).select(*self.schema.names) for path in self.folders]
-        parts = parts or [literal_frame(spark, [], self.schema.toNullable())]
+        schema = self.schema.toNullable()
+        parts = [spark.read.schema(schema).parquet(path).to(schema) for path in self.folders]
+        parts = parts or [literal_frame(spark, [], schema)]
         if key_filter is not None:
             parts = [part.where(key_filter) for part in parts]
         return apply_updates(parts[0], parts[1:], self.key) if self.key else union_all(parts)
@@ -75,21 +75,23 @@ class Snapshot(Mapping[str, DataFrame]):
         stored: Mapping[str, StoredTable],
         version: int = 0,
         notes: Mapping[str, Any] | None = None,
+        opened: dict[str, tuple[StoredTable, DataFrame]] | None = None,
     ) -> None:
         self.spark = spark
         self.stored = dict(stored)
         self.version = version
         self.notes = dict(notes or {})
-        self._frames: dict[tuple[str, ...], DataFrame] = {}
+        self._opened = {} if opened is None else opened
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.stored:
             raise MissingTableError(f"no table {name} among {sorted(self.stored)}")
         table = self.stored[name]
-        state = (name, *table.folders)
-        if state not in self._frames:
-            self._frames[state] = table.read(self.spark)
-        return self._frames[state]
+        last_table, rows = self._opened.get(name, (None, None))
+        if table != last_table:
+            rows = table.read(self.spark)
+            self._opened[name] = table, rows
+        return rows
 
     def __contains__(self, name: object) -> bool:
         return name in self.stored
@@ -110,7 +112,7 @@ class Transaction(Snapshot):
     """The next version while it is being written. It reads its own writes, for checking them."""
 
     def __init__(self, store: TableStore, base: Snapshot) -> None:
-        super().__init__(store.spark, base.stored, base.version + 1, base.notes)
+        super().__init__(store.spark, base.stored, base.version + 1, base.notes, base._opened)
         self._store = store
         self._staged: list[OwnFolder] = []
 
@@ -174,6 +176,8 @@ class TableStore:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
+        # Each table as last opened. Its files never change, so versions can share their listing.
+        self._opened: dict[str, tuple[StoredTable, DataFrame]] = {}
 
     def snapshot(self) -> Snapshot:
         """All tables as last published. Later publications do not change what it reads."""
@@ -181,7 +185,7 @@ class TableStore:
         entries = json.loads(self.files.read_text(self._manifest(version))) if version else {}
         notes = entries.pop(NOTES_ENTRY, {})
         stored = {name: StoredTable.from_json(entry, self.root) for name, entry in entries.items()}
-        return Snapshot(self.spark, stored, version, notes)
+        return Snapshot(self.spark, stored, version, notes, self._opened)
 
     def read(self, name: str) -> DataFrame:
         """One table as last published."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pricetide.operators.joins import prefiltered
-from pricetide.session import STATE_SETTINGS, session_settings
+from pricetide.session import STATE_SETTINGS, default_settings
 from pricetide.sources.store import Snapshot, TableStore, Transaction
 from pricetide.workspace import scratch_space
 
@@ -56,9 +56,7 @@ def publish_batches(
             apply_batch(transaction, batch)
 
     writer = resumable_writer(stream, store.root, name, every)
-    spark = stream.sparkSession
-    unset = {key: value for key, value in STATE_SETTINGS.items() if not spark.conf.get(key, None)}
-    with session_settings(spark, unset):
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         return writer.outputMode(output_mode).foreachBatch(publish).start()
 
 

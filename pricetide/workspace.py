@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.errors import ConfigurationError
-from pricetide.session import session_settings
+from pricetide.session import default_settings
 from pricetide.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -73,6 +73,6 @@ def materialize_as_table(
     """
     spark, scratch = frame.sparkSession, _scratch_folder.get()
     folder = f"{scratch}/{purpose}-{uuid4().hex}" if scratch else work_folder(spark, purpose)
-    with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+    with default_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
         frame.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -1,7 +1,8 @@
 """Builders for small inputs, and ways to look at results."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,7 +16,6 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StructType
 from pricetide import schema
 from pricetide.frames import literal_frame
 from pricetide.operators.joins import BROADCAST_LIMIT_SETTING
-from pricetide.session import session_settings as settings
 
 NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -134,6 +134,22 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that hold only inside the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def executed_plans(spark: SparkSession, action: Callable[[], object]) -> list[str]:
     """The plans, as text, of the Spark queries that an action runs."""
     history = spark._jsparkSession.sharedState().statusStore()
