@@ -135,7 +135,9 @@ def publish_warehouse_reports(
         )
 
 
-def control_totals(answers: Mapping[str, DataFrame], controls: Mapping[str, str]) -> DataFrame:
+def control_totals(
+    answers: Mapping[str, DataFrame], controls: Mapping[str, str] = ANALYST_CONTROLS
+) -> DataFrame:
     """The row count of each answer and the sum of its control column, for comparing two runs."""
     values = union_all(
         answers[name].select(*named(result_name=F.lit(name), value=F.col(own).cast(CONTROL_TOTAL)))
