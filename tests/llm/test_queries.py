@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from pricetide.llm import queries
+from pricetide.llm.__main__ import main
 from tests.support import assert_same_table, rows, run_sql
 
 
@@ -76,3 +77,12 @@ def test_page_texts_hold_the_article_and_no_script(spark, sample_folder):
     assert sorted(texts.page_id) == sorted(table(sample_folder, "pages").page_id)
     assert all(title[:20] in text for title, text in zip(texts.title, texts.text))
     assert not texts.text.str.contains(r"</?p>|track\(|margin|&amp;").any()
+
+
+def test_the_command_line_writes_a_tight_packing_without_gaps(spark, sample_folder, tmp_path):
+    main(["packed_pieces", "--data", sample_folder, "--output", f"{tmp_path}/pieces.parquet"])
+    pieces = table(tmp_path, "pieces").sort_values("offset")
+    filled = pieces.groupby("sequence_id").length.cumsum()
+    assert list(pieces.offset + pieces.length) == list(filled) and filled.max() == 1024
+    assert pieces.sequence_id.nunique() < 1.01 * pieces.length.sum() / 1024
+    assert set(pieces.doc_id) == set(table(sample_folder, "documents").doc_id)
