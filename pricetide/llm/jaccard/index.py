@@ -3,7 +3,9 @@
 Signatures need the frequency of every shingle over the whole corpus. Texts are hashed into blocks,
 and shingles into as many buckets. Each block sends each bucket its counts in one packed row, and
 hears back only about the shingles that occur more than once. A shingle that most texts have is thus
-one entry per block, like any other, and most shingles cost four bytes of shuffle.
+one entry per block, like any other. A shingle costs about four bytes of shuffle while rows hold
+many. From some hundred thousand blocks on they hold few, and it costs as much as a row of its own;
+larger blocks put that point further off.
 """
 
 import math
