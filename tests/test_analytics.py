@@ -153,5 +153,5 @@ def test_the_analyst_report_replaces_its_earlier_answers(spark, store, awkward_f
     for name, row_count, control_total in reports.control_totals(answers).collect():
         expected = run_sql(awkward_folder, equivalent_sql()[name])
         assert_same_table(answers[name].toArrow(), expected)
-        values = expected[reports.ANALYST_QUESTIONS[name].control_column].drop_null().to_pylist()
+        values = expected[reports.ANALYST_CONTROLS[name]].drop_null().to_pylist()
         assert (row_count, control_total) == (expected.num_rows, sum(values, Decimal(0)))
