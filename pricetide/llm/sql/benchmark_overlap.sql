@@ -1,4 +1,4 @@
-WITH texts AS (
+WITH texts AS MATERIALIZED (
     SELECT
         row_number() OVER () AS number, id, is_item,
         regexp_extract_all(
