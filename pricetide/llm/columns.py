@@ -1,5 +1,6 @@
 """Column expressions and ways of adding columns that the operators share."""
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
@@ -65,13 +66,15 @@ def replace_spans(name: str, spans: Column, marker: str) -> Column:
     gap_starts = F.array_prepend(F.sort_array(spans["end"]), 0)
     gap_ends = F.array_append(F.sort_array(spans["start"]), F.length(text))
 
-    def without_spans(characters: Column) -> Column:
+    def without_spans(fixed_width: Column) -> Column:
         def gap(start: Column, end: Column) -> Column:
-            kept = F.slice(characters, (start + 1).cast("int"), (end - start).cast("int"))
-            return F.when(end >= start, F.array_join(kept, ""))
+            kept = fixed_width.substr(4 * start + 1, 4 * (end - start))
+            # Without a byte order mark of its own, the decoder would swallow one from the text.
+            return F.when(end >= start, F.decode(F.concat(F.lit(BOM_UTF32_BE), kept), "UTF-32"))
 
         return F.array_join(F.zip_with(gap_starts, gap_ends, gap), marker)
 
-    # As a lambda's argument the text is split once, and not once for every gap.
-    replaced = F.transform(F.array(F.split(text, "")), without_spans)[0]
+    # In UTF-32 a gap is found without counting from the start. As a lambda's argument, the text is
+    # converted once and not for every gap.
+    replaced = F.transform(F.array(F.encode(text, "UTF-32")), without_spans)[0]
     return F.when(F.size(spans) > 0, replaced).otherwise(F.col(name))

@@ -40,6 +40,7 @@ def test_spans_are_replaced_by_code_point_and_overlaps_once(spark):
         ("é\U0001f642cdefgh", [(5, 6), (1, 4), (2, 3)], "é_e_gh"),
         ("abcd", [(0, 2), (1, 4)], "_"),
         ("abcd", [(0, 1), (1, 2)], "__cd"),
+        ("\ufeffa\ufeff\U0001f642\0", [(1, 2)], "\ufeff_\ufeff\U0001f642\0"),
         ("abcd", [], "abcd"),
         (None, [], None),
     ]
