@@ -5,6 +5,7 @@ where its source lies. A session that opens the store builds the view from those
 products of the same version, and so sees every load without the view being defined again.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -23,6 +24,8 @@ from pricetide.sources.files import FileSystem
 from pricetide.sources.observations import read_arrivals, read_source
 from pricetide.sources.store import Snapshot, TableStore, Transaction
 
+logger = logging.getLogger(__name__)
+
 LIFECYCLE_VIEW = "vw_product_lifecycle"
 
 ORIGIN_NOTE = "origin"
@@ -85,7 +88,11 @@ def open_for_sql(spark: SparkSession, location: str) -> None:
     tables = TableStore(spark, location).snapshot()
     tables.register_views()
     if name := tables.notes.get(VIEW_NOTE):
-        lifecycle_view(tables).createOrReplaceTempView(name)
+        try:
+            lifecycle_view(tables).createOrReplaceTempView(name)
+        except SourceError as error:
+            spark.catalog.dropTempView(name)
+            logger.warning("the tables can be queried, but %s cannot: %s", name, error)
 
 
 def view_totals(view: DataFrame) -> DataFrame:

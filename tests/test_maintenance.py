@@ -145,6 +145,15 @@ def test_a_first_load_can_ignore_case_in_fact_and_view(spark, store, tmp_path):
     assert in_view == [("P1", 2)]
 
 
+def test_the_tables_stay_open_to_sql_when_the_source_of_the_view_is_gone(spark, store, tmp_path):
+    with store.transaction() as transaction:
+        transaction.replace("numbers", spark.range(3))
+        views.Origin(str(tmp_path / "gone")).note(transaction)
+        transaction.notes[views.VIEW_NOTE] = "lost_view"
+    views.open_for_sql(spark, store.root)
+    assert spark.table("numbers").count() == 3 and not spark.catalog.tableExists("lost_view")
+
+
 def test_of_several_matching_members_the_smallest_key_counts(spark):
     products = [("Phone", "P1", "2020-12-01"), ("Phone", "P1", "2019-01-01")]
     tables = star(
