@@ -99,9 +99,16 @@ class _Trainer:
     def __init__(self, examples: Sequence[np.ndarray], labels: np.ndarray, settings: NetSettings):
         self.examples, self.labels, self.settings = examples, labels, settings
         self.random = np.random.default_rng(settings.seed)
-        self.texts_with_row = np.zeros((2, settings.buckets), np.float32)
+        texts_with_row = np.zeros((2, settings.buckets), np.float32)
         for rows, label in zip(examples, labels):
-            self.texts_with_row[label, np.unique(rows)] += 1
+            # A row that is indexed twice is still incremented once.
+            texts_with_row[label, rows] += 1
+        self.log_odds = self._smoothed_log_odds(texts_with_row)
+        # In training a text's own label is left out, as it will be for the texts to score.
+        self.log_odds_without = [
+            self._smoothed_log_odds(np.maximum(texts_with_row - own[:, None], 0))
+            for own in np.eye(2, dtype=np.float32)
+        ]
 
         widths = np.repeat(settings.widths, settings.filters_per_width)
         self.in_filter = (np.arange(widths.max())[:, None] < widths)[:, :, None]
@@ -124,23 +131,20 @@ class _Trainer:
         for step in range(1, steps + 1 if by_label else 0):
             batch = [self.random.choice(own, settings.batch_texts // 2) for own in by_label]
             self._learn(np.concatenate(batch), step, decay=1 - (step - 1) / steps)
-        self.net.embeddings[:, 0] = self._log_odds(np.arange(settings.buckets))
+        self.net.embeddings[:, 0] = self.log_odds
         return self.net
 
-    def _log_odds(self, rows: np.ndarray, own_label: int | None = None) -> np.ndarray:
-        """In training a text's own label is left out, as it will be for the texts to score."""
+    def _smoothed_log_odds(self, texts_with_row: np.ndarray) -> np.ndarray:
         share = (self.labels.sum() + 1) / (len(self.labels) + 2)
-        negative, positive = (
-            (self.texts_with_row[label][rows] - (label == own_label)) / np.float32(prior)
-            for label, prior in enumerate(self.settings.smoothing * np.array([1 - share, share]))
-        )
-        return (np.log1p(positive) - np.log1p(negative)) * (rows != _PADDING_ROW)
+        priors = self.settings.smoothing * np.array([[1 - share], [share]], np.float32)
+        negative, positive = np.log1p(texts_with_row / priors)
+        return (positive - negative) * (np.arange(len(positive)) != _PADDING_ROW)
 
     def _strongest_windows(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """The embedding rows and the vectors of the window that each filter pools from a text."""
         rows = self.examples[number]
         vectors = self.net.embed(rows)
-        vectors[:, 0] = self._log_odds(rows, self.labels[number]).sum(axis=0)
+        vectors[:, 0] = self.log_odds_without[self.labels[number]].take(rows).sum(axis=0)
         starts = self.net.convolve(vectors).argmax(axis=1)
         places = np.minimum(starts + np.arange(len(self.net.filters))[:, None], len(vectors) - 1)
         return rows[:, places], vectors[places]
@@ -152,7 +156,9 @@ class _Trainer:
         errors = (chances - self.labels[batch]) / len(batch)
         by_filter = errors[:, None] * net.weights * (hidden > 0)
         by_vector = by_filter[:, None, None, :, None] * net.filters
-        np.subtract.at(net.embeddings, rows, decay * self.settings.embedding_rate * by_vector)
+        cells = rows[..., None] * self.settings.dimensions + np.arange(self.settings.dimensions)
+        changes = np.broadcast_to(decay * self.settings.embedding_rate * by_vector, cells.shape)
+        np.subtract.at(net.embeddings.ravel(), cells.ravel(), changes.astype(np.float32).ravel())
         net.embeddings[_PADDING_ROW] = 0
 
         gradients = (

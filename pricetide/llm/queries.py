@@ -19,7 +19,7 @@ from pricetide.llm.tokenizing import cut_into_pieces
 from pricetide.llm.warc.read import read_records
 from pricetide.llm.warc.write import write_archive
 from pricetide.sources.data_folder import RUN_TIME, DataFolder
-from pricetide.workspace import work_folder
+from pricetide.workspace import materialize_as_table, work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
@@ -123,9 +123,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     documents = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~held_out)
-    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
-    unbiased = toxicity.out_of_fold_scores(documents, labels)
-    return toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(unbiased, labels)).select(
+    net, out_of_fold = toxicity.fit_toxicity_model(documents, labels)
+    scored = toxicity.score_toxicity(documents, net).select("doc_id", "lang", "score")
+    scored = materialize_as_table(scored, "toxicity_scores")
+    thresholds = toxicity.calibrate_thresholds(scored, labels, out_of_fold)
+    return toxicity.flag_toxic(scored, thresholds).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",

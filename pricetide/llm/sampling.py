@@ -45,4 +45,4 @@ def labelled_sample(
     sizes = sample.select("draw", "bytes").orderBy("draw").limit(max_rows).toArrow()
     draws = sizes["draw"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) <= max_bytes]
     fits = F.col("draw") <= int(draws[-1]) if len(draws) else F.lit(False)
-    return sample.where(fits).select("draw", "text", "label")
+    return sample.where(fits).select("doc_id", "draw", "text", "label")

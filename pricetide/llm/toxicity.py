@@ -1,42 +1,61 @@
 """Scoring documents for toxicity, and flagging them by thresholds calibrated per language."""
 
-from collections.abc import Callable
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetide.frames import named, union_all
-from pricetide.llm.columns import map_texts, text_of
+from pricetide.frames import named
+from pricetide.llm.columns import map_texts, slices_of, text_of
 from pricetide.llm.convnet import ConvNet, NetSettings, train_convnet
 from pricetide.llm.sampling import labelled_sample, usable_labels
-from pricetide.operators.joins import lookup, prefiltered
+from pricetide.operators.joins import lookup
 from pricetide.workspace import materialize_as_table
 
 DEFAULT_THRESHOLD = 0.7
 THRESHOLD_STEPS = 1000
 
 
+class ToxicityFit(NamedTuple):
+    """A net, and an `unbiased_score` for each `doc_id` of the bounded sample that it has seen.
+
+    A net is surer of the texts it was fitted on, so thresholds set on those would be too high. The
+    unbiased scores come from nets that were fitted on the other folds of the sample.
+    """
+
+    net: ConvNet
+    out_of_fold: DataFrame
+
+
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_rows: int = 8000,
     max_bytes: int = 32 << 20,
+    folds: int = 2,
     settings: NetSettings = NetSettings(),
-) -> ConvNet:
+) -> ToxicityFit:
     """Learn `labels.toxic` from the texts of at most `max_rows` documents and `max_bytes` in all.
 
     Null and contradictory labels are ignored, and copies of a text count once. With no labels at
     all, every score is 0.5.
     """
-    sample = (
-        labelled_sample(documents, labels, "toxic", max_rows, max_bytes)
-        .groupBy("text")
-        .agg(*named(draw=F.min("draw"), label=F.max("label")))
-        .toArrow()
-        .sort_by("draw")
+    sample = labelled_sample(documents, labels, "toxic", max_rows, max_bytes).toArrow()
+    sample = sample.sort_by("draw")
+    encoded = sample["text"].combine_chunks().dictionary_encode()
+    texts, text_of_row = encoded.dictionary, encoded.indices.to_numpy()
+    toxic, unbiased = np.zeros(len(texts), int), np.zeros(len(texts))
+    np.maximum.at(toxic, text_of_row, sample["label"].to_numpy())
+    for fold in range(folds):
+        own = np.arange(len(texts)) % folds == fold
+        net, unseen = train_convnet(texts.filter(~own), toxic[~own], settings), texts.filter(own)
+        unbiased[own] = np.concatenate([net.scores(unseen[part]) for part in slices_of(unseen)])
+    scores = pa.table({"doc_id": sample["doc_id"], "unbiased_score": unbiased[text_of_row]})
+    return ToxicityFit(
+        train_convnet(texts, toxic, settings), documents.sparkSession.createDataFrame(scores)
     )
-    return train_convnet(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
 
 
 def score_toxicity(documents: DataFrame, model: ConvNet) -> DataFrame:
@@ -53,33 +72,21 @@ def score_toxicity(documents: DataFrame, model: ConvNet) -> DataFrame:
     return documents.withColumn("score", map_texts(scores, "double", text_of()))
 
 
-def out_of_fold_scores(
-    documents: DataFrame,
-    labels: DataFrame,
-    folds: int = 2,
-    fit: Callable[[DataFrame, DataFrame], ConvNet] = fit_toxicity_model,
+def calibrate_thresholds(
+    scored: DataFrame, labels: DataFrame, out_of_fold: DataFrame, min_examples: int = 20
 ) -> DataFrame:
-    """At least all labelled documents, each scored by a model that has not seen its label.
-
-    A model is surer of the texts it was fitted on, so thresholds set on those would be too high.
-    """
-    fold = F.pmod(F.hash(F.col("doc_id").cast("string")), F.lit(folds))
-    labelled = prefiltered(documents, labels.select("doc_id"))
-    return union_all(
-        score_toxicity(labelled.where(fold == own), fit(documents, labels.where(fold != own)))
-        for own in range(folds)
-    )
-
-
-def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int = 20) -> DataFrame:
-    """For each `lang`, the `threshold` with the best F1 over all its `out_of_fold_scores`.
+    """For each `lang`, the `threshold` with the best F1 over all of its labelled rows.
 
     It lies midway between the scores on its two sides; of equally good ones the highest is taken.
-    A language that is null or lacks `min_examples` of either label gets no row.
+    A language that is null or lacks `min_examples` of either label gets no row. The rows of the
+    training sample count with their scores in `out_of_fold`.
     """
-    step, toxic = F.floor(F.col("score") * THRESHOLD_STEPS), F.col("toxic")
+    seen = out_of_fold.groupBy("doc_id").agg(F.max("unbiased_score").alias("unbiased_score"))
+    step, toxic = F.floor(F.coalesce("unbiased_score", "score") * THRESHOLD_STEPS), F.col("toxic")
     histogram = (
-        scored.select("doc_id", "lang", step.alias("step"))
+        scored.select("doc_id", "lang", "score")
+        .join(F.broadcast(seen), "doc_id", "left")
+        .select("doc_id", "lang", step.alias("step"))
         .dropna()
         .join(usable_labels(labels, "toxic"), "doc_id")
         .groupBy("lang", "step")

@@ -71,9 +71,10 @@ def test_odd_rows_are_fitted_on_and_scored(spark):
     known = [*enumerate(labels.tolist()), (0, 1), (1, 1), (2, None), (None, 1), (900, 0), (904, 0)]
     frame = with_extras(documents(spark, corpus), ["label", "draw", "score", "threshold"])
     frame, known = frame.withColumn("lang", F.col("nothing")), label_table(spark, known)
-    net = toxicity.fit_toxicity_model(frame, known, settings=SMALL)
+    net, out_of_fold = toxicity.fit_toxicity_model(frame, known, settings=SMALL)
     scored = toxicity.score_toxicity(frame, net)
-    result = toxicity.flag_toxic(scored, toxicity.calibrate_thresholds(scored, known)).toArrow()
+    thresholds = toxicity.calibrate_thresholds(scored, known, out_of_fold)
+    result = toxicity.flag_toxic(scored, thresholds).toArrow()
     assert result.num_rows == len(corpus) and extras_survive(result, ["label", "draw"])
     scores = dict(bag(result, "text", "score").keys())
     assert 0 <= scores[None] == scores[""] < 0.7
@@ -82,9 +83,10 @@ def test_odd_rows_are_fitted_on_and_scored(spark):
 
 
 def test_empty_tables_give_an_undecided_model_and_no_rows(spark):
-    net = toxicity.fit_toxicity_model(documents(spark, []), label_table(spark, []), settings=SMALL)
+    nothing = documents(spark, [])
+    net, _ = toxicity.fit_toxicity_model(nothing, label_table(spark, []), settings=SMALL)
     assert net.scores(pa.array(["anything", ""])).tolist() == [0.5, 0.5]
-    assert not toxicity.score_toxicity(documents(spark, []), net).collect()
+    assert not toxicity.score_toxicity(nothing, net).collect()
 
 
 def test_each_language_gets_its_own_threshold_or_the_default(spark):
@@ -93,10 +95,11 @@ def test_each_language_gets_its_own_threshold_or_the_default(spark):
     numbered = [(n, lang, score) for n, (lang, score, _) in enumerate(examples)]
     scored = literal_frame(spark, numbered, "doc_id long, lang string, score double")
     labels = label_table(spark, enumerate(label for *_, label in examples))
-    calibrated = toxicity.calibrate_thresholds(scored, labels, min_examples=2)
+    out_of_fold = literal_frame(spark, [(1, 0.2)], "doc_id long, unbiased_score double")
+    calibrated = toxicity.calibrate_thresholds(scored, labels, out_of_fold, min_examples=2)
     flagged = toxicity.flag_toxic(scored, calibrated).toArrow()
     thresholds = dict(bag(flagged, "lang", "threshold").keys())
-    assert thresholds == pytest.approx({"de": 0.2, "en": 0.85, "fr": 0.7, None: 0.7}, abs=0.001)
+    assert thresholds == pytest.approx({"de": 0.15, "en": 0.85, "fr": 0.7, None: 0.7}, abs=0.001)
     assert {score for score, flag in bag(flagged, "score", "flagged") if flag} == {0.3, 0.9}
 
 
