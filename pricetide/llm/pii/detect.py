@@ -5,11 +5,17 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pricetide.llm.pii.names import ABBREVIATED_TITLES, TITLES, NamePools
+from pricetide.llm.pii.names import ABBREVIATED_TITLES, PARTICLES, TITLES, NamePools, Pools
+
+# Thai, Lao, Chinese, Japanese and Korean, whose words stand against an identifier without a space.
+_UNSPACED = r"\u0e00-\u0eff\u3040-\u9fff\uac00-\ud7af"
+_WORD_PART = rf"[^\W_{_UNSPACED}]"
+_LABEL = rf"(?:(?:{_WORD_PART}|[_-]){{1,63}}+|[{_UNSPACED}]{{1,63}}+)"
+_MAILBOX = rf"(?:(?:{_WORD_PART}|[_.%+-])++|(?<![{_UNSPACED}])[{_UNSPACED}]++)"
 
 # Where two formats match at one place, the earlier one wins.
 _FORMATS = {
-    "email": r"(?<![.%+-])[\w.%+-]{1,256}+@[\w-]{1,63}+(?:\.[\w-]{1,63}+){1,8}",
+    "email": rf"(?<![_.%+-])(?=[\w.%+-]{{1,256}}+@){_MAILBOX}@{_LABEL}(?:\.{_LABEL}){{1,8}}",
     "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     "ipv4": r"(?<![0-9]\.)(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.[0-9])",
     "ipv6": r"(?<!:)[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7}",
@@ -18,15 +24,23 @@ _FORMATS = {
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
         r"|\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{1,4}(?:[ .-]?[0-9]{2,4}){2,4}"
+        # North American, French, British and German national forms, but not in a row of numbers.
+        r"|(?<![0-9][ .])(?:[2-9][0-9]{2} [2-9][0-9]{2} [0-9]{4}|0[1-9](?:[ .][0-9]{2}){4}"
+        r"|0[1-9][0-9]{1,3}[ /][0-9]{3,4} ?[0-9]{3,4})(?![ .][0-9])"
     ),
 }
-_IDENTIFIER = re.compile(
-    r"(?<!\w)(?:{})(?!\w)".format("|".join(f"(?P<{kind}>{own})" for kind, own in _FORMATS.items()))
-)
+_ANY_FORMAT = "|".join(f"(?P<{kind}>{own})" for kind, own in _FORMATS.items())
+# An identifier is no part of a longer word, though an extension such as x12 may follow it.
+_IDENTIFIER = re.compile(rf"(?<!{_WORD_PART})(?:{_ANY_FORMAT})(?:(?!{_WORD_PART})|(?=x[0-9]+\b))")
+_SHORTEST_IBAN = 15
+_USUAL_CARD_DIGITS = 16
+
+_GAP = "[ \xa0]"
 _CAPITAL = "[A-ZÀ-ÖØ-ÞĆČĐŁŘŚŠŽŻΆ-ΫЀ-Я]"
 _NAME_PART = rf"{_CAPITAL}[^\W\d_]{{1,40}}+"
-_NAME = rf"(?:[OD]')?{_NAME_PART}(?:-{_NAME_PART})?"
+_NAME = rf"(?:[OD]'|(?:{'|'.join(PARTICLES)}){_GAP})?{_NAME_PART}(?:-{_NAME_PART})?"
 _CAPITALISED_WORD = re.compile(rf"(?<!\w){_NAME_PART}(?!\w)")
+_GENDER_OF_TITLE = ABBREVIATED_TITLES | TITLES
 
 
 class Entity(NamedTuple):
@@ -47,15 +61,14 @@ def iban_remainder(account: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in rotated)) % 97
 
 
-def _is_plausible(kind: str, value: str) -> bool:
+def _is_valid(kind: str, value: str) -> bool:
     match kind:
         case "email":
             return value.rpartition(".")[2][0].isalpha()
         case "iban":
-            return iban_remainder(value) == 1
+            return len(value.replace(" ", "")) >= _SHORTEST_IBAN and iban_remainder(value) == 1
         case "card":
-            # A number of the usual length is too close to a real one even if it is mistyped.
-            return sum(map(str.isdigit, value)) == 16 or luhn_remainder(value) == 0
+            return luhn_remainder(value) == 0
         case "ipv4":
             return all(int(octet) < 256 for octet in value.split("."))
         case "ipv6":
@@ -66,23 +79,50 @@ def _is_plausible(kind: str, value: str) -> bool:
     return True
 
 
+def _valid_part(kind: str, value: str) -> str:
+    """The identifier in a match, if any. An account's match may run on into a word like EUR."""
+    while value and not _is_valid(kind, value):
+        value = value.rpartition(" ")[0] if kind == "iban" else ""
+    return value
+
+
+def _identifiers(text: str) -> Iterator[Entity]:
+    """A match that fails its check is searched again from within, so that it hides nothing."""
+    position = rejected_until = 0
+    while match := _IDENTIFIER.search(text, position):
+        start, kind = match.start(), match.lastgroup
+        # On its own, a number of the usual length is too close to a real card even if mistyped.
+        is_usual = kind == "card" and sum(map(str.isdigit, match[0])) == _USUAL_CARD_DIGITS
+        value = match[0] if is_usual and start >= rejected_until else _valid_part(kind, match[0])
+        if value:
+            position = start + len(value)
+            yield Entity(start, position, kind)
+        else:
+            position, rejected_until = start + 1, max(rejected_until, match.end())
+
+
+def _any_of(pools: Pools) -> str:
+    return "|".join(re.escape(name) for pool in pools for name in pool) or r"\b\B"
+
+
 class Detector:
     """A person is a name after a title or known given name, and elsewhere any part of it."""
 
     def __init__(self, names: NamePools) -> None:
-        given = "|".join(re.escape(name) for pool in names.given for name in pool) or r"\b\B"
+        given, second_family = _any_of(names.given), f"(?:{_GAP}(?:{_any_of(names.family)}))?"
         title = "|".join([*(rf"{own}\.?" for own in ABBREVIATED_TITLES), *TITLES])
         self._person = re.compile(
-            rf"(?<!\w)(?:(?:(?:{title}) ){{1,3}}+({_NAME}(?: {_NAME})?)"
-            rf"|((?:(?:{given}) ){{1,2}}(?:{_CAPITAL}\. )?{_NAME}))(?!\w)"
+            rf"(?<!\w)(?:(?P<titles>(?:(?:{title}){_GAP}){{1,3}}+)"
+            rf"((?:(?P<first>{_NAME}){_GAP})?{_NAME}{second_family})"
+            rf"|((?:(?:{given}){_GAP}){{1,2}}(?:{_CAPITAL}\.{_GAP})?{_NAME}{second_family}))(?!\w)"
         )
         # Cheap patterns that match wherever the full ones can, for skipping most texts.
         self.identifier_hint = r"@|[0-9][0-9.() -]{0,3}[0-9]|:[0-9A-Fa-f]{1,4}:"
-        self.person_hint = f"(?:{title}|{given}) "
+        self.person_hint = f"(?:{title}|{given}){_GAP}"
 
     def entities(self, text: str, identifiers: bool = True, people: bool = True) -> list[Entity]:
         """The entities of the wanted sorts in order. Of two that overlap, the first is taken."""
-        found = [*self._identifiers(text)] if identifiers else []
+        found = [*_identifiers(text)] if identifiers else []
         if people:
             found += self._people(text)
         apart: list[Entity] = []
@@ -91,10 +131,15 @@ class Detector:
                 apart.append(entity)
         return apart
 
-    def _identifiers(self, text: str) -> Iterator[Entity]:
-        for match in _IDENTIFIER.finditer(text):
-            if _is_plausible(match.lastgroup, match[0]):
-                yield Entity(*match.span(), match.lastgroup)
+    def genders(self, text: str) -> dict[str, str]:
+        """The given names, in lower case, whose gender a title in front of them shows."""
+        return {
+            match["first"].lower(): gender
+            for match in self._person.finditer(text)
+            if match["first"]
+            for title in match["titles"].split()
+            if (gender := _GENDER_OF_TITLE[title.removesuffix(".")])
+        }
 
     def _people(self, text: str) -> Iterator[Entity]:
         parts = set()

@@ -2,32 +2,43 @@
 
 from typing import NamedTuple
 
+FEMALE, MALE = "female", "male"
+
+Pools = tuple[tuple[str, ...], ...]
+
 
 class NamePools(NamedTuple):
-    """Pools of two or more capitalised names, each of one gender and script. No name is in two."""
+    """Pools of two or more capitalised names, each of one script. No name is in two."""
 
-    given: tuple[tuple[str, ...], ...]
-    family: tuple[tuple[str, ...], ...]
+    female: Pools
+    male: Pools
+    family: Pools
 
+    @property
+    def given(self) -> Pools:
+        return self.female + self.male
 
-def _pools(*lists: str) -> tuple[tuple[str, ...], ...]:
+
+def _pools(*lists: str) -> Pools:
     return tuple(tuple(names.split()) for names in lists)
 
 
-# Common given names, female and then male, and common family names, by language.
+# Common given names and family names, by language.
 COMMON_NAMES = NamePools(
-    given=_pools(
+    female=_pools(
         "Alice Barbara Elizabeth Emily Emma Jane Jennifer Jessica Linda Mary Olivia Sarah Susan",
-        "Andrew Daniel David James John Joseph Matthew Michael Richard Robert Thomas William",
         "Anna Birgit Claudia Hannah Julia Katrin Monika Petra Sabine Ursula",
-        "Andreas Dieter Hans Jürgen Klaus Lukas Markus Peter Stefan Wolfgang",
         "Amélie Brigitte Chloé Françoise Isabelle Marie Nathalie Sophie Sylvie",
-        "Alain Antoine François Jacques Julien Louis Nicolas Philippe Pierre",
         "Beatriz Carmen Cristina Isabel Laura Lucía Maria María Marta Sofía",
-        "Alejandro Antonio Carlos Diego Francisco Javier José Juan Manuel Miguel",
         "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-        "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
         "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία",
+    ),
+    male=_pools(
+        "Andrew Daniel David James John Joseph Matthew Michael Richard Robert Thomas William",
+        "Andreas Dieter Hans Jürgen Klaus Lukas Markus Peter Stefan Wolfgang",
+        "Alain Antoine François Jacques Julien Louis Nicolas Philippe Pierre",
+        "Alejandro Antonio Carlos Diego Francisco Javier José Juan Manuel Miguel",
+        "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
         "Γιώργος Δημήτρης Ιωάννης Κώστας Νίκος Παναγιώτης",
     ),
     family=_pools(
@@ -38,9 +49,20 @@ COMMON_NAMES = NamePools(
     ),
 )
 
-# Forms of address that announce a name. The abbreviated ones may take a full stop.
-ABBREVIATED_TITLES = ("Dr", "Mlle", "Mme", "Mr", "Mrs", "Ms", "Prof", "Sr", "Sra", "Srta")
-TITLES = ("Frau", "Herr", "Madame", "Miss", "Monsieur", "Señor", "Señora", "г-жа", "г-н")
+# Forms of address that announce a name, with the gender that they show. The abbreviated ones may
+# take a full stop.
+ABBREVIATED_TITLES = {
+    **dict.fromkeys(("Mlle", "Mme", "Mrs", "Ms", "Sra", "Srta"), FEMALE),
+    **dict.fromkeys(("Mr", "Sr"), MALE),
+    **dict.fromkeys(("Dr", "Prof")),
+}
+TITLES = {
+    **dict.fromkeys(("Frau", "Madame", "Miss", "Señora", "г-жа"), FEMALE),
+    **dict.fromkeys(("Herr", "Monsieur", "Señor", "г-н"), MALE),
+}
+
+# Small words in front of family names, which belong to a name's format and so are kept.
+PARTICLES = ("bin", "da", "de", "de la", "del", "di", "du", "van", "van den", "van der", "von")
 
 # Endings of family names that show gender, and so are kept.
 GENDERED_ENDINGS = (

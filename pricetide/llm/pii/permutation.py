@@ -30,14 +30,18 @@ _ALPHABET_OF = {character: alphabet for alphabet in _ALPHABETS for character in
 _NEIGHBOURHOOD = 64
 
 
+def script_of(word: str) -> str:
+    """The script of the first character, such as `LATIN`."""
+    return unicodedata.name(word[0], "").partition(" ")[0]
+
+
 def alphabet_of(character: str) -> str:
     """A character and its likes. Unlisted letters take their neighbours of the same script."""
     if character in _ALPHABET_OF or not character.isalnum():
         return _ALPHABET_OF.get(character, character)
 
     def sort(other: str) -> tuple:
-        script = unicodedata.name(other, "").partition(" ")[0]
-        return script, unicodedata.category(other), other in _ALPHABET_OF
+        return script_of(other), unicodedata.category(other), other in _ALPHABET_OF
 
     first = ord(character) - ord(character) % _NEIGHBOURHOOD
     neighbours, own = map(chr, range(first, first + _NEIGHBOURHOOD)), sort(character)

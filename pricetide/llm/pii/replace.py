@@ -19,10 +19,13 @@ _OUTCOME = pa.struct([("text", pa.string()), ("entities", pa.list_(_ENTITY))])
 _UNCHANGED = (None, [])
 
 
-def _rewrite(text: str, entities: list[Entity], maker: SurrogateMaker) -> tuple[str | None, list]:
+def _rewrite(
+    text: str, entities: list[Entity], genders: dict[str, str], maker: SurrogateMaker
+) -> tuple[str | None, list]:
     if not entities:
         return _UNCHANGED
-    surrogates = maker.replacements([(kind, text[start:end]) for start, end, kind in entities])
+    originals = [(kind, text[start:end]) for start, end, kind in entities]
+    surrogates = maker.replacements(originals, genders)
     parts, placed, copied, growth = [], [], 0, 0
     for (start, end, kind), surrogate in zip(entities, surrogates):
         parts += text[copied:start], surrogate
@@ -41,9 +44,10 @@ def replace_personal_data(
     `original_end`, all in code points. The originals are not returned.
 
     A surrogate keeps the original's script, case, separators and checksum, and the gender of a
-    name. Within a document, equal originals get equal surrogates, different ones get different
-    surrogates, and none is itself an original. An original has the same surrogate in all documents
-    but those where that one would collide. Whoever has `key` can undo the replacement.
+    name as its pool, its ending or a title shows it. Within a document, equal originals get equal
+    surrogates, different ones get different surrogates, and none is itself an original. An original
+    has the same surrogate in all documents but those where that one would collide, or where a title
+    gives an unlisted name its gender. Whoever has `key` can work out the originals.
 
     Null and empty texts stay as they are, with no entities. Repeated rows stay repeated. Other
     columns pass through and may be null; one named `entities` is replaced.
@@ -61,7 +65,8 @@ def replace_personal_data(
         for row in np.flatnonzero(identifiers | people):
             text = texts[row].as_py()
             entities = detector.entities(text, identifiers[row], people[row])
-            outcomes[row] = _rewrite(text, entities, maker)
+            genders = detector.genders(text) if people[row] else {}
+            outcomes[row] = _rewrite(text, entities, genders, maker)
         return pa.array(outcomes, _OUTCOME)
 
     name = unused_name("outcome", documents)

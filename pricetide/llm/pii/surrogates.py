@@ -5,14 +5,15 @@ the bare symbols of an identifier. A unit has one surrogate however it is writte
 appears, so a family name on its own, or inside an address, still points to the same person.
 """
 
+import hmac
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import count, islice, product
 from typing import NamedTuple
 
 from pricetide.llm.pii.detect import iban_remainder, luhn_remainder
-from pricetide.llm.pii.names import GENDERED_ENDINGS, NamePools
-from pricetide.llm.pii.permutation import DIGITS, alphabet_of, stand_ins
+from pricetide.llm.pii.names import FEMALE, GENDERED_ENDINGS, MALE, NamePools
+from pricetide.llm.pii.permutation import DIGITS, alphabet_of, script_of, stand_ins
 
 WORD = "word"
 
@@ -21,7 +22,8 @@ _NATIONAL_DIGITS = 10
 # A particle before an apostrophe, as in O'Brien, is part of a name's format.
 _WORD_OR_NUMBER = re.compile(r"[^\W\d_]++(?!')|\d+")
 _SYMBOL = re.compile("[0-9A-Za-z]")
-_COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}(?![0-9])|\+[17]|\+[0-9]{2}|")
+# A country code, or the 0 that takes its place in a national number.
+_DIAL_PREFIX = re.compile(r"\+[0-9]{1,3}(?![0-9])|\+[17]|\+[0-9]{2}|0(?=[0-9]\.|[0-9]+[ /])|")
 _OCTETS_BY_LENGTH = {
     len(str(low)): [str(octet) for octet in range(low, high)]
     for low, high in ((0, 10), (10, 100), (100, 256))
@@ -34,17 +36,18 @@ class Unit(NamedTuple):
 
 
 def _units(kind: str, written: str) -> list[tuple[slice, Unit]]:
-    """The units of an entity with their places. Top-level domains and country codes are none."""
+    """An entity's units and their places. Top-level domains, prefixes and particles are none."""
     if kind in ("person", "email"):
         end = written.rindex(".") if kind == "email" else len(written)
         words = _WORD_OR_NUMBER.finditer(written, 0, end)
-        return [(slice(*word.span()), Unit(WORD, word[0].lower())) for word in words]
+        own = (word for word in words if kind == "email" or not word[0].islower())
+        return [(slice(*word.span()), Unit(WORD, word[0].lower())) for word in own]
     if kind == "ipv4":
         return [(slice(0, len(written)), Unit(kind, re.sub(r"\b0+\B", "", written)))]
     places = [symbol.start() for symbol in _SYMBOL.finditer(written)]
     start = 0
     if kind == "phone":
-        start = max(_COUNTRY_CODE.match(written).end(), places[-_NATIONAL_DIGITS:][0])
+        start = max(_DIAL_PREFIX.match(written).end(), places[-_NATIONAL_DIGITS:][0])
     bare = "".join(_SYMBOL.findall(written, start))
     return [(slice(start, len(written)), Unit(kind, bare.lower() if kind == "ipv6" else bare))]
 
@@ -69,11 +72,17 @@ class SurrogateMaker:
         self._key = key
         pools = ([name.lower() for name in pool] for pool in (*names.given, *names.family))
         self._pool_of = {name: pool for pool in pools for name in pool}
+        self._given = {FEMALE: names.female, MALE: names.male}
 
-    def replacements(self, entities: Sequence[tuple[str, str]]) -> list[str]:
-        """The surrogate for each entity of a document, given as its kind and its text."""
+    def replacements(
+        self, entities: Sequence[tuple[str, str]], genders: Mapping[str, str] | None = None
+    ) -> list[str]:
+        """The surrogate for each entity of a document, given as its kind and its text.
+
+        `genders` says what the document shows about given names that are in no pool.
+        """
         layouts = [_units(kind, written) for kind, written in entities]
-        chosen = self._choose({unit for layout in layouts for _, unit in layout})
+        chosen = self._choose({unit for layout in layouts for _, unit in layout}, genders or {})
         replaced = []
         for (_, written), layout in zip(entities, layouts):
             for place, unit in reversed(layout):
@@ -82,10 +91,10 @@ class SurrogateMaker:
             replaced.append(written)
         return replaced
 
-    def _choose(self, units: set[Unit]) -> dict[Unit, Unit]:
+    def _choose(self, units: set[Unit], genders: Mapping[str, str]) -> dict[Unit, Unit]:
         """Each unit's first candidate that is neither an original nor another unit's surrogate."""
         taken, chosen = set(units), {}
-        candidates = {unit: self._candidates(unit) for unit in sorted(units)}
+        candidates = {own: self._candidates(own, genders.get(own.value)) for own in sorted(units)}
         # Everyone's first choice is heard before anyone's second, so few lose their usual one.
         while candidates:
             for unit, offers in list(candidates.items()):
@@ -96,21 +105,31 @@ class SurrogateMaker:
                     del candidates[unit]
         return chosen
 
-    def _candidates(self, unit: Unit) -> Iterator[str]:
+    def _candidates(self, unit: Unit, gender: str | None) -> Iterator[str]:
         """Never ends: when a format has no more values, compounds such as double names follow."""
         plain = []
-        for value in islice(self._same_format(*unit), _PLAIN_DRAWS):
+        for value in islice(self._same_format(*unit, gender), _PLAIN_DRAWS):
             plain.append(value)
             yield value
         for parts in count(2):
             yield from map("-".join, product(plain or DIGITS, repeat=parts))
 
-    def _same_format(self, kind: str, value: str) -> Iterator[str]:
+    def _given_like(self, name: str, gender: str) -> list[str]:
+        """The known given names of a gender in this name's script, in a keyed order of its own."""
+        pools = (pool for pool in self._given[gender] if script_of(pool[0]) == script_of(name))
+        known = (other.lower() for pool in pools for other in pool)
+        return sorted(
+            known, key=lambda other: hmac.digest(self._key, f"{name} {other}".encode(), "sha256")
+        )
+
+    def _same_format(self, kind: str, value: str, gender: str | None) -> Iterator[str]:
         def varied(symbols: Sequence[str], alphabets: Sequence | None = None) -> Iterator[str]:
             return stand_ins(self._key, kind, symbols, alphabets or [*map(alphabet_of, symbols)])
 
         if kind == WORD and value in self._pool_of:
             yield from varied([value], [self._pool_of[value]])
+        elif kind == WORD and gender and (known := self._given_like(value, gender)):
+            yield from known
         elif kind == WORD:
             ending = next((own for own in GENDERED_ENDINGS if value[2:].endswith(own)), "")
             yield from (stem + ending for stem in varied(value.removesuffix(ending)))

@@ -27,6 +27,8 @@ EXAMPLES = [
     ("phone", "+1 (017) 555-0142"),
     ("phone", "202-555-0199"),
     ("phone", "+49 30 5550 1234"),
+    ("phone", "020 7946 0958"),
+    ("phone", "01 99 00 12 34"),
     ("ipv4", "203.0.113.77"),
     ("ipv6", "2001:db8::8a2e:7334"),
     ("card", "4111 1111 1111 1111"),
@@ -34,6 +36,9 @@ EXAMPLES = [
     ("iban", "DE89 3704 0044 0532 0130 00"),
     ("ssn", "078-05-1120"),
     ("person", "Mary K. O'Leary"),
+    ("person", "Peter van der Quill"),
+    ("person", "Carlos García López"),
+    ("person", "Mary\xa0Quill"),
     ("person", "Ольга Петрова"),
     ("person", "Νίκος Παπαδόπουλος"),
 ]
@@ -72,12 +77,45 @@ def test_an_entity_is_found_and_its_surrogate_is_one_of_the_same_form(kind, valu
         "Version 2.0. and 1.2.3.4.5 or 999.1.1.1 on 2021-03-04 at 12:30:45",
         'token = "04dbebab1234567890123456aa9ac699e1188f962", order 1234567890123',
         "DE00 3704 0044 0532 0130 00, lib@1.2.3, Apache License, Mary had a lamb",
+        "Totals 120 250 300 4000, 250 300 4000 120 and 01 02 03 04 05 06",
     ],
 )
 def test_look_alikes_are_left_alone(text):
     assert found_in(text) == []
 
 
+@pytest.mark.parametrize(
+    ("before", "kind", "value", "after"),
+    [
+        ("pay ", "iban", "BE68 5390 0754 7034", " EUR 100"),
+        ("ref AB12 ", "card", "4111 1111 1111 1111", ""),
+        ("ssh root@", "ipv4", "203.0.113.77", ""),
+        ("卡号", "card", "4111111111111111", "已过期"),
+        ("请联系", "email", "pat@example.com", "谢谢"),
+        ("host_", "ipv4", "203.0.113.77", "_log"),
+        ("call ", "phone", "202-555-0199", "x12"),
+        ("call ", "phone", "202 555 0199", "."),
+    ],
+)
+def test_the_text_around_an_identifier_neither_hides_nor_joins_it(before, kind, value, after):
+    assert found_in(before + value + after) == [(kind, value)]
+
+
+def test_a_national_number_stays_with_its_international_form():
+    national, international = surrogates(found_in("01 99 00 12 34 or +33 1 99 00 12 34"))
+    assert international == "+33 " + national.removeprefix("0")
+
+
+def test_a_title_gives_an_unlisted_given_name_its_gender():
+    text = "Mrs. Zelda Fitz met Herr Dr. Boris Quill and г-жа Зоя Петрова. Zelda left."
+    maker = SurrogateMaker(KEY, COMMON_NAMES)
+    new = maker.replacements(found_in(text), DETECTOR.genders(text))
+    titled_mrs, titled_herr, cyrillic, again = (name.split()[0] for name in new)
+    assert {titled_mrs, cyrillic} <= set(sum(COMMON_NAMES.female, ()))
+    assert titled_herr in sum(COMMON_NAMES.male, ())
+    assert again == titled_mrs and scripts(cyrillic) == {"CYRILLIC"}
+
+
 def test_checksums_and_prefixes_are_kept():
     new = dict(zip((value for _, value in EXAMPLES), surrogates(EXAMPLES)))
     assert luhn_remainder(card := new["4111 1111 1111 1111"]) == 0 and card[0] == "4"
