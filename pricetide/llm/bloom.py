@@ -29,37 +29,46 @@ class BloomSize:
         return max(1, math.ceil(wanted_bytes / _BLOCK_BYTES))
 
 
-def _block_and_bits(key: Column, blocks: int) -> list[Column]:
-    block = F.pmod(F.xxhash64(key), F.lit(blocks))
-    return [block.alias("block"), F.xxhash64(F.lit("bits"), key).alias("bits")]
+def _hashes(key: Column) -> list[Column]:
+    return [F.xxhash64(key).alias("place"), F.xxhash64(F.lit("bits"), key).alias("bits")]
 
 
 @dataclass(frozen=True)
 class BlockedBloomFilter:
+    """A key is two unrelated 64-bit hashes: `place` picks its block, and `bits` its bits there."""
+
     blocks: int
     words: Broadcast
 
     @classmethod
     def of(cls, keys: DataFrame, column: str, size: BloomSize) -> "BlockedBloomFilter":
-        """The filter of a column. Blocks are merged in Spark, so only the filter is collected."""
-        blocks = size.blocks(keys.count())
+        """The filter of a column, for `might_contain`."""
+        return cls.of_hashes(keys.select(*_hashes(F.col(column))), size)
+
+    @classmethod
+    def of_hashes(cls, hashes: DataFrame, size: BloomSize) -> "BlockedBloomFilter":
+        """The filter of hashed keys. Blocks merge in Spark, so only the filter is collected."""
+        blocks = size.blocks(hashes.count())
         merged = (
             F.expr(f"bit_or(shiftleft(1L, int(shiftright(bits, {_BITS_PER_CHOICE * word}) & 63)))")
             for word in range(_WORDS_PER_BLOCK)
         )
-        hashed = keys.select(*_block_and_bits(F.col(column), blocks))
-        used, *columns = hashed.groupBy("block").agg(*merged).toArrow().columns
+        by_block = hashes.groupBy(F.pmod("place", F.lit(blocks))).agg(*merged)
+        used, *columns = by_block.toArrow().columns
         words = np.zeros((blocks, _WORDS_PER_BLOCK), np.int64)
         for word, values in enumerate(columns):
             words[used.to_numpy(), word] = values.to_numpy()
-        return cls(blocks, keys.sparkSession.sparkContext.broadcast(words))
+        return cls(blocks, hashes.sparkSession.sparkContext.broadcast(words))
+
+    def passes(self, places: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """Whether each of these hashed keys may be in the filter. For use inside tasks."""
+        choices = (bits[:, None] >> _BITS_PER_CHOICE * np.arange(_WORDS_PER_BLOCK)) & 63
+        return ((self.words.value[places % self.blocks] >> choices) & 1).all(axis=1)
 
     def might_contain(self, key: Column) -> Column:
         """True for every key of the filter and for a few others; never null."""
-        words = self.words
 
-        def probe(block: pa.Array, bits: pa.Array) -> pa.Array:
-            choices = bits.to_numpy()[:, None] >> _BITS_PER_CHOICE * np.arange(_WORDS_PER_BLOCK)
-            return pa.array(((words.value[block.to_numpy()] >> (choices & 63)) & 1).all(axis=1))
+        def probe(places: pa.Array, bits: pa.Array) -> pa.Array:
+            return pa.array(self.passes(places.to_numpy(), bits.to_numpy()))
 
-        return F.arrow_udf(probe, "boolean")(*_block_and_bits(key, self.blocks))
+        return F.arrow_udf(probe, "boolean")(*_hashes(key))

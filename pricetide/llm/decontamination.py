@@ -2,9 +2,14 @@
 
 The word windows of the benchmark are broadcast as a hash set. Each document is scanned against it
 where it lies, and every hash hit is confirmed word by word before it counts.
+
+A benchmark that is too large for one broadcast is cut into shards. A Bloom filter of all its
+windows then clears most documents at once, and only the others are scanned against each shard.
 """
 
 import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -14,14 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.frames import unused_name
-from pricetide.llm.columns import map_texts, replace_spans, text_of, with_fields
+from pricetide.llm.bloom import BlockedBloomFilter, BloomSize
+from pricetide.llm.columns import map_texts, replace_spans, slices_of, text_of, with_fields
 from pricetide.llm.ragged import as_lists, as_structs, ranges, run_starts
-from pricetide.llm.words import ALPHANUMERIC, CONTINUATION, Words, window_hashes
-from pricetide.workspace import materialize
-
-WINDOW_WORDS = 10
-# The benchmark text in one broadcast. Its index takes about ten times as much memory.
-SHARD_BYTES = 4 << 20
+from pricetide.llm.words import ALPHANUMERIC, CONTINUATION, Words, mix, window_hashes
+from pricetide.workspace import materialize_as_table
 
 _SLOTS_PER_WINDOW = 16
 _NO_WORD, _UNKNOWN_WORD = -1, -2
@@ -31,6 +33,19 @@ _OVERLAP = (
 )
 
 
+@dataclass(frozen=True)
+class OverlapSettings:
+    """Only `window_words` affects the result.
+
+    `shard_bytes` is the benchmark text in one broadcast, whose index takes about ten times as much
+    memory. `screen` is generous with bits, since each window of a document can pass it by chance.
+    """
+
+    window_words: int = 10
+    shard_bytes: int = 4 << 20
+    screen: BloomSize = BloomSize(bits_per_key=64)
+
+
 class _Index(NamedTuple):
     """The distinct windows of some items, sorted by hash, each with the items that have it."""
 
@@ -59,30 +74,38 @@ def _slots(hashes: np.ndarray, size: int) -> np.ndarray:
     return hashes.view(np.int64) & (size - 1)
 
 
-def _build_index(items: pa.Table, window_words: int) -> _Index:
-    words = Words.of(items["text"].combine_chunks(), ALPHANUMERIC, lower=True)
-    owners, word_hashes = words.owners(), words.hashes()
-    widths = np.minimum(words.counts(), window_words)[owners]
-    starts = np.flatnonzero(words.remaining() >= widths)
-    distinct_widths = np.unique(widths).tolist()
-    hashes = np.zeros(len(owners), np.uint64)
-    for width in distinct_widths:
-        hashes[widths == width] = window_hashes(word_hashes, width)[widths == width]
+def _words_of(texts: pa.Array) -> Words:
+    return Words.of(texts, ALPHANUMERIC, lower=True)
+
 
+def _item_windows(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the first word and the width of each window of some items, sorted by hash."""
+    word_hashes = words.hashes()
+    widths = np.minimum(words.counts(), window_words)[words.owners()]
+    hashes = np.zeros_like(word_hashes)
+    for width in np.unique(widths).tolist():
+        hashes[widths == width] = window_hashes(word_hashes, width)[widths == width]
+    starts = np.flatnonzero(words.remaining() >= widths)
     starts = starts[np.argsort(hashes[starts])]
-    encoded = words.spelled(np.arange(len(owners))).dictionary_encode()
-    spellings = _spellings(encoded.indices.to_numpy(), starts, widths[starts], window_words)
+    return hashes[starts], starts, widths[starts]
+
+
+def _build_index(items: pa.Table, window_words: int) -> _Index:
+    words = _words_of(items["text"].combine_chunks())
+    hashes, starts, widths = _item_windows(words, window_words)
+    encoded = words.spelled(np.arange(len(words.starts))).dictionary_encode()
+    spellings = _spellings(encoded.indices.to_numpy(), starts, widths, window_words)
     firsts = np.flatnonzero(run_starts(*spellings.T))
     occupied = np.zeros(1 << (_SLOTS_PER_WINDOW * len(firsts)).bit_length(), bool)
-    occupied[_slots(hashes[starts], len(occupied))] = True
+    occupied[_slots(hashes, len(occupied))] = True
     return _Index(
         occupied,
-        hashes[starts[firsts]],
+        hashes[firsts],
         spellings[firsts],
         encoded.dictionary,
-        distinct_widths,
+        np.unique(widths).tolist(),
         np.append(firsts, len(starts)),
-        owners[starts].astype(np.int32),
+        words.owners()[starts].astype(np.int32),
         items["item_id"].combine_chunks(),
     )
 
@@ -152,7 +175,7 @@ def _item_ids(texts: np.ndarray, windows: np.ndarray, index: _Index, earlier: pa
 
 def _scan(texts: pa.Array, earlier: pa.StructArray, index: _Index) -> pa.Array:
     """The overlap of each text with one shard, joined with that from the shards before it."""
-    words = Words.of(texts, ALPHANUMERIC, lower=True)
+    words = _words_of(texts)
     starts, widths, windows = _verified_hits(words, index)
     old_spans = pc.struct_field(earlier, "spans")
     old_starts, old_widths = (
@@ -182,28 +205,61 @@ def _overlap(items: DataFrame, earlier: Column, window_words: int) -> Column:
     return map_texts(scan, _OVERLAP, text_of(), earlier)
 
 
+def _filter_keys(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return hashes.view(np.int64), mix(hashes).view(np.int64)
+
+
+def _words_if_clear(texts: pa.Array, bloom: BlockedBloomFilter, widths: Sequence[int]) -> pa.Array:
+    words = _words_of(texts)
+    word_hashes, remaining, owners = words.hashes(), words.remaining(), words.owners()
+    is_suspect = np.zeros(len(texts), bool)
+    for width in widths:
+        passes = bloom.passes(*_filter_keys(window_hashes(word_hashes, width)))
+        is_suspect[owners[passes & (remaining >= width)]] = True
+    return pa.array(words.counts(), mask=is_suspect)
+
+
+def _screen(items: DataFrame, settings: OverlapSettings) -> Column:
+    """The number of words of a text that surely has no window of `items`, and otherwise null."""
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (batch["text"] for batch in batches):
+            for part in slices_of(texts):
+                hashes, _, widths = _item_windows(_words_of(texts[part]), settings.window_words)
+                yield pa.record_batch([*_filter_keys(hashes), widths], ["place", "bits", "width"])
+
+    windows = items.mapInArrow(hash_windows, "place long, bits long, width long")
+    windows = materialize_as_table(windows, "benchmark_windows")
+    bloom = BlockedBloomFilter.of_hashes(windows, settings.screen)
+    widths = [width for (width,) in windows.select("width").distinct().collect()]
+    return map_texts(lambda texts: _words_if_clear(texts, bloom, widths), "long", text_of())
+
+
 def _with_overlap(
-    documents: DataFrame, benchmark: DataFrame, window_words: int, shard_bytes: int
+    documents: DataFrame, benchmark: DataFrame, settings: OverlapSettings
 ) -> tuple[DataFrame, str]:
     """The documents with their overlap as one more column, and that column's name."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of().alias("text")).distinct()
     (total_bytes,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()
-    shards = math.ceil((total_bytes or 1) / shard_bytes)
-    name = unused_name("overlap", documents)
-    scanned = documents.withColumn(name, F.lit(None).cast(f"struct<{_OVERLAP}>"))
+    shards = math.ceil((total_bytes or 1) / settings.shard_bytes)
+    name, kind = unused_name("overlap", documents), f"struct<{_OVERLAP}>"
+    found, nothing_yet = F.col(name), F.lit(None).cast(kind)
+    if shards == 1:
+        return documents.withColumn(name, _overlap(items, nothing_yet, settings.window_words)), name
+
+    shard_of_item = F.pmod(F.xxhash64(*items.columns), F.lit(shards))
+    items = materialize_as_table(items.withColumn("shard", shard_of_item), "items", ["shard"])
+    screened = documents.withColumn(name, _screen(items, settings))
+    suspects = screened.where(found.isNull()).withColumn(name, nothing_yet)
     for shard in range(shards):
-        if shard:
-            scanned = materialize(scanned)
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard)
-        scanned = scanned.withColumn(name, _overlap(own, F.col(name), window_words))
-    return scanned, name
+        overlap = _overlap(items.where(F.col("shard") == shard), found, settings.window_words)
+        suspects = materialize_as_table(suspects.withColumn(name, overlap), "suspects")
+    no_overlap = F.struct(found, F.lit(0), F.array(), F.array()).cast(kind)
+    return screened.where(found.isNotNull()).withColumn(name, no_overlap).union(suspects), name
 
 
 def find_contamination(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    window_words: int = WINDOW_WORDS,
-    shard_bytes: int = SHARD_BYTES,
+    documents: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
 ) -> DataFrame:
     """Every row with what its whole `text` shares with the `benchmark` (`item_id`, `text`).
 
@@ -216,30 +272,24 @@ def find_contamination(
     - `spans`: the runs of hit words, with `start` and exclusive `end` in code points
 
     Null and empty texts have no words on either side. An item without an id still hits but is not
-    listed. Repeated documents stay repeated. A benchmark of over `shard_bytes` is hashed into
-    shards of about that size, which are broadcast one at a time for one pass each.
+    listed. Repeated documents stay repeated. The documents are never shuffled. They are read once,
+    or twice if the benchmark has several shards, however many those are.
     """
-    scanned, name = _with_overlap(documents, benchmark, window_words, shard_bytes)
+    scanned, name = _with_overlap(documents, benchmark, settings)
     return with_fields(scanned, F.col(name)).drop(name)
 
 
 def drop_contaminated(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    window_words: int = WINDOW_WORDS,
-    shard_bytes: int = SHARD_BYTES,
+    documents: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
 ) -> DataFrame:
     """The rows in which `find_contamination` finds nothing, with their own columns only."""
-    scanned, name = _with_overlap(documents, benchmark, window_words, shard_bytes)
+    scanned, name = _with_overlap(documents, benchmark, settings)
     return scanned.where(F.col(name)["n_hit"] == 0).drop(name)
 
 
 def cut_contamination(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    window_words: int = WINDOW_WORDS,
-    shard_bytes: int = SHARD_BYTES,
+    documents: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
 ) -> DataFrame:
     """All rows, with the spans of `find_contamination` cut out of `text`. Null stays null."""
-    scanned, name = _with_overlap(documents, benchmark, window_words, shard_bytes)
+    scanned, name = _with_overlap(documents, benchmark, settings)
     return scanned.withColumn("text", replace_spans("text", F.col(name)["spans"], "")).drop(name)

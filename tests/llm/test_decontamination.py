@@ -9,7 +9,13 @@ import pyarrow as pa
 import pytest
 
 from pricetide.llm import decontamination
-from pricetide.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
+from pricetide.llm.bloom import BloomSize
+from pricetide.llm.decontamination import (
+    OverlapSettings,
+    cut_contamination,
+    drop_contaminated,
+    find_contamination,
+)
 from tests.llm.corpus import bag, documents, extras_survive, odd_rows, with_extras, words
 from tests.support import rows
 
@@ -34,8 +40,15 @@ def brute_force(corpus, items):
         yield doc_id, len(own), len(hit), tuple(sorted(str(own) for own in ids - {None}))
 
 
-@pytest.mark.parametrize("shard_bytes", [1 << 20, 500])
-def test_overlap_equals_brute_force_however_the_benchmark_is_sharded(spark, shard_bytes):
+SETTINGS = {
+    "one shard": OverlapSettings(),
+    "several shards": OverlapSettings(shard_bytes=500),
+    "overfull screen": OverlapSettings(shard_bytes=500, screen=BloomSize(max_bytes=64)),
+}
+
+
+@pytest.mark.parametrize("settings", SETTINGS.values(), ids=SETTINGS)
+def test_overlap_equals_brute_force_however_the_benchmark_is_sharded(spark, settings):
     rng = random.Random(2)
     passages = [words(rng, count) for count in (30, 10, 9, 3, 25, 12)]
     items = [(number * 5, " ".join(own)) for number, own in enumerate(passages)]
@@ -48,7 +61,7 @@ def test_overlap_equals_brute_force_however_the_benchmark_is_sharded(spark, shar
 
     frame = with_extras(documents(spark, corpus), ["overlap", "new_fields", "n_hit", "Spans"])
     benchmark = documents(spark, items, "item_id")
-    found = find_contamination(frame, benchmark, shard_bytes=shard_bytes).toArrow()
+    found = find_contamination(frame, benchmark, settings).toArrow()
     figures = (
         (row["doc_id"], row["n_words"], row["n_hit"], tuple(row["item_ids"]))
         for row in found.to_pylist()
@@ -57,6 +70,24 @@ def test_overlap_equals_brute_force_however_the_benchmark_is_sharded(spark, shar
     assert extras_survive(found, ["overlap", "new_fields"])
 
 
+def test_only_suspects_are_stored_and_meet_the_shards(spark, monkeypatch):
+    rng, stored, store = random.Random(4), [], decontamination.materialize_as_table
+    items = [(number, " ".join(words(rng, 40))) for number in range(6)]
+    clean = [(number, " ".join(words(rng, 200))) for number in range(100, 600)]
+
+    def count_suspects(frame, purpose, *more):
+        table = store(frame, purpose, *more)
+        if purpose == "suspects":
+            stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(decontamination, "materialize_as_table", count_suspects)
+    benchmark, settings = documents(spark, items, "item_id"), OverlapSettings(shard_bytes=600)
+    assert rows(drop_contaminated(documents(spark, items + clean), benchmark, settings)) == clean
+    assert stored == [len(items)] * 3
+    assert not find_contamination(documents(spark, []), benchmark, settings).collect()
+
+
 def test_equal_hashes_alone_make_no_hit(monkeypatch):
     monkeypatch.setattr(decontamination, "window_hashes", lambda hashes, _: np.zeros_like(hashes))
     items = pa.table({"item_id": ["1", "2"], "text": ["a b c", "c b a"]})
