@@ -22,7 +22,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Paragraphs are set off by an empty line and other blocks by a line break. List items have
     bullets or numbers and are indented, table cells are aligned in columns, and preformatted text
     keeps its spaces. Scripts, templates, closed dialogs and details are left out, as is whatever an
-    attribute, an inline style or a rule of the page for one tag, class or id hides.
+    attribute, an inline style or a rule of the page on tags, classes and ids hides.
 
     Any string is a page, however broken. Null or empty HTML gives an empty text, and a page without
     a title has null. Repeated rows stay repeated. Other columns pass through and may be null; any

@@ -112,7 +112,7 @@ class _Renderer:
     """Its methods yield the generators for nested elements, so depth needs no recursion."""
 
     def __init__(self, page: Page) -> None:
-        self._styles = Styles(page.style_sheets)
+        self._styles = Styles(page)
 
     def element(self, element: Element, context: _Context) -> Iterator[Iterator]:
         style, tag, flow = self._styles.of(element), element.tag, context.flow

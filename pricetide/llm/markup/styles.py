@@ -1,18 +1,65 @@
-"""The styles that decide whether and how an element's text shows."""
+"""The styles that decide whether and how an element's text shows.
+
+A selector such as `nav > ul.menu a` is a chain of *steps*. An element matches a step if it has the
+step's names, and its parent or an ancestor matched the step before. So one walk down the tree
+applies all rules, and no element searches upwards. An element costs as much as the steps that name
+it or those that its ancestors matched, whichever are fewer.
+"""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pricetide.llm.markup.tree import Element
+from pricetide.llm.markup.tree import Element, Page
 
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]+)", re.I)
-_SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]+")
+_DECLARATION = re.compile(
+    r"(?<![\w-])(display|visibility|white-space)\s*+:\s*+([\w-]+)(\s*+!\s*+important)?", re.I
+)
+_NAME = re.compile(r"\*|[.#]?[\w-]++")
+_NAMES = rf"(?:{_NAME.pattern})++"
+_STEP = re.compile(rf"(>\s*+)?({_NAMES})")
+_SELECTOR = re.compile(rf"{_NAMES}(?:(?:\s*+>\s*+|\s++){_NAMES})*+")
 _STYLING_ATTRIBUTE = re.compile("hidden|style", re.I)
 
+# What the first step of each selector follows.
+_ANYWHERE = 0
+_INLINE_SPECIFICITY = (1,)
+
+
+class _Value(NamedTuple):
+    """Of the values that an element gets for a property, the greatest wins."""
+
+    is_important: bool
+    specificity: tuple[int, ...]
+    place: tuple[int, int]
+    keyword: str
+
+
+_Values = dict[str, _Value]
+
+_HIDDEN_BY_ATTRIBUTE = {"display": _Value(False, (), (0, 0), "none")}
+
 
-def _declared(text: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(text.lower()))
+def _strongest(*offers: _Values) -> _Values:
+    winners: _Values = {}
+    for values in offers:
+        for name, value in values.items():
+            winners[name] = max(value, winners.get(name, value))
+    return winners
+
+
+def _declared(text: str, specificity: tuple[int, ...] = (), rule: int = 0) -> _Values:
+    offers = (
+        {name: _Value(bool(important), specificity, (rule, number), keyword)}
+        for number, (name, keyword, important) in enumerate(_DECLARATION.findall(text.lower()))
+    )
+    return _strongest(*offers)
+
+
+def _specificity(selector: str) -> tuple[int, ...]:
+    marks = [name[0] for name in _NAME.findall(selector) if name != "*"]
+    return 0, marks.count("#"), marks.count("."), len(marks)
 
 
 def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:
@@ -28,27 +75,76 @@ def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:
 
 
 class Styles:
-    """Reads the `hidden` and `style` attributes, and a page's rules for one tag, class or id."""
+    """Reads the `hidden` and `style` attributes, and a page's rules on tags, classes and ids.
 
-    def __init__(self, sheets: Iterable[str]) -> None:
-        self._rules: dict[str, dict[str, tuple[int, str]]] = {}
-        relevant = filter(_DECLARATION.search, sheets)
+    Selectors may name ancestors and parents; those with anything else are skipped. Nothing styles
+    the body itself, since a page that hides it does so only until a script has run.
+    """
+
+    def __init__(self, page: Page) -> None:
+        # A step's number by one of its names, the step before (negated if the parent must have
+        # matched that), and all of its names.
+        self._steps: dict[str, dict[int, dict[frozenset[str], int]]] = {}
+        self._values_of_step: list[_Values] = [{}]
+        relevant = filter(_DECLARATION.search, page.style_sheets)
         rules = (rule for sheet in relevant for rule in _top_level_rules(sheet))
-        for place, (selectors, declarations) in enumerate(rules):
-            values = {name: (place, value) for name, value in _declared(declarations).items()}
-            for selector in map(str.strip, selectors.split(",")):
-                if values and _SIMPLE_SELECTOR.fullmatch(selector):
-                    self._rules.setdefault(selector, {}).update(values)
+        for number, (selectors, declarations) in enumerate(rules):
+            if values := _declared(declarations, rule=number):
+                for selector in filter(_SELECTOR.fullmatch, map(str.strip, selectors.split(","))):
+                    self._add_rule(selector, values)
+        self._from_rules = dict(self._apply_rules(page.body)) if self._steps else {}
+        self._from_rules.pop(page.body, None)
 
     def of(self, element: Element) -> dict[str, str]:
         """The element's own `display`, `visibility` and `white-space`, where it has them."""
-        if not self._rules and not _STYLING_ATTRIBUTE.search(element.attribute_text):
-            return {}
+        values = self._from_rules.get(element, {})
+        if _STYLING_ATTRIBUTE.search(element.attribute_text):
+            attributes = element.attributes()
+            hidden = _HIDDEN_BY_ATTRIBUTE if "hidden" in attributes else {}
+            inline = _declared(attributes.get("style", ""), _INLINE_SPECIFICITY)
+            values = _strongest(hidden, values, inline)
+        return {name: value.keyword for name, value in values.items()}
+
+    def _add_rule(self, selector: str, values: _Values) -> None:
+        step = _ANYWHERE
+        for is_child, written in _STEP.findall(selector):
+            names = frozenset(n if n[0] in ".#" else n.lower() for n in _NAME.findall(written))
+            by_earlier = self._steps.setdefault(min(names), {})
+            by_names = by_earlier.setdefault(-step if is_child else step, {})
+            if names not in by_names:
+                by_names[names] = len(self._values_of_step)
+                self._values_of_step.append({})
+            step = by_names[names]
+        rank = _specificity(selector)
+        own = {name: value._replace(specificity=rank) for name, value in values.items()}
+        self._values_of_step[step] = _strongest(self._values_of_step[step], own)
+
+    def _matched(self, element: Element, by_ancestors: set[int], by_parent: set[int]) -> set[int]:
         attributes = element.attributes()
-        style = {"display": "none"} if "hidden" in attributes else {}
-        classes = [f".{name}" for name in attributes.get("class", "").split()]
-        # A more specific selector wins, and among equals the later rule.
-        for selectors in ([element.tag], classes, [f"#{attributes.get('id')}"]):
-            values = (item for own in selectors for item in self._rules.get(own, {}).items())
-            style.update((name, value) for name, (_, value) in sorted(values))
-        return style | _declared(attributes.get("style", ""))
+        classes = (f".{name}" for name in attributes.get("class", "").split())
+        names = {"*", element.tag, f"#{attributes.get('id', '')}", *classes}
+        return {
+            step
+            for by_earlier in filter(None, map(self._steps.get, names))
+            for earlier in (by_earlier.keys() & by_ancestors) | (by_earlier.keys() & by_parent)
+            for needed, step in by_earlier[earlier].items()
+            if needed <= names
+        }
+
+    def _apply_rules(self, body: Element) -> Iterator[tuple[Element, _Values]]:
+        root, by_ancestors = Element("html"), {_ANYWHERE}
+        root.children.append(body)
+        unfinished = [(iter([root]), set(), set())]
+        while unfinished:
+            children, by_parent, first_by_parent = unfinished[-1]
+            child = next(children, None)
+            if child is None:
+                unfinished.pop()
+                by_ancestors -= first_by_parent
+            elif not isinstance(child, str):
+                steps = self._matched(child, by_ancestors, by_parent)
+                if values := _strongest(*(self._values_of_step[step] for step in steps)):
+                    yield child, values
+                negated = {-step for step in steps}
+                unfinished.append((iter(child.children), negated, steps - by_ancestors))
+                by_ancestors |= steps

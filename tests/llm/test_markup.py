@@ -28,6 +28,22 @@ CASES = {
         "<style>#z{display:block} .y,p a{display:none} @media print{u{display:none}}</style>",
         "b\nc",
     ),
+    "compound selector": (
+        "<style>I.x.y{display:none}</style><i class='y x'>a</i><i class=x>b</i><b class='x y'>c",
+        "bc",
+    ),
+    "ancestor and parent": (
+        "<style>html .x i, .x > u, b + u, u:hover{display:none}</style>"
+        "<a class=x><b><i>a</i><u>b</u></b><u>c</u></a><i>d</i><u>e</u>",
+        "bde",
+    ),
+    "cascade": (
+        "<style>b i{display:none} i{display:inline} .x{display:none !important}</style>"
+        "<b><i>a</i></b><i hidden>b</i><u class=x style=display:inline>c</u>"
+        "<b><i style=display:inline>d",
+        "bd",
+    ),
+    "hidden until a script runs": ("<style>html,body{display:none !important}</style>a", "a"),
     "widgets": (
         "<details>a<summary>b</summary></details><details open>c</details><dialog>d</dialog>"
         "<template><p>e</template><svg><title>f</title><path/><text>g</text></svg>",
@@ -85,6 +101,16 @@ def test_deep_and_long_pages_take_linear_time_and_space(piece):
     assert time.process_time() - start < 10
 
 
+@pytest.mark.parametrize(("rules", "end_tag"), [(20_000, "</b>"), (10, "")], ids=["wide", "deep"])
+def test_neither_many_rules_nor_great_depth_alone_slows_matching(rules, end_tag):
+    start = time.process_time()
+    sheet = "".join(f".c{number} > .d{number} i{{display:none}}" for number in range(rules))
+    shown = "".join(f"<b class=c{number}><i>x</i>{end_tag}" for number in range(20_000))
+    hidden = "<b class=c0><b class=d0><i>y"
+    assert render(Page(f"<style>{sheet}</style>{shown}{hidden}")) == "x" * 20_000
+    assert time.process_time() - start < 10
+
+
 def test_every_row_gets_a_text(spark):
     plain = [(key, text) for key, text in odd_rows() if key not in (902, 907)]
     pages = [(key, text and f"<title>A\n&amp;</title><p>{escape(text)}") for key, text in plain]
