@@ -1,35 +1,28 @@
 """From documents to the shingle sets and signatures of their distinct texts.
 
-Signatures need the frequency of every shingle over the whole corpus. Texts are hashed into blocks,
-and shingles into as many buckets. Each block sends each bucket its counts in one packed row, and
-hears back only about the shingles that occur more than once. A shingle that most texts have is thus
-one entry per block, like any other. A shingle costs about four bytes of shuffle while rows hold
-many. From some hundred thousand blocks on they hold few, and it costs as much as a row of its own;
-larger blocks put that point further off.
+Texts are hashed into blocks. A block first counts its shingles, and signs its texts once it has
+heard how frequent those are in the whole corpus.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.columns import slices_of, text_of
+from pricetide.llm.jaccard.frequencies import COUNTS, FrequencyExchange
 from pricetide.llm.jaccard.settings import JoinSettings
 from pricetide.llm.jaccard.signatures import SharedTokens, least_overlap, signatures
-from pricetide.llm.ragged import as_lists, as_structs, owners_of, pack, ranges, run_starts, unpack
+from pricetide.llm.ragged import as_lists, as_structs, owners_of, pack, ranges, run_starts
 from pricetide.llm.words import NON_SPACE, Words, window_hashes
 from pricetide.workspace import materialize_as_table
 
-_COUNTS = "bucket long, block long, fingerprints binary, counts binary"
-_LEVELS = "bucket long, block long, fingerprints binary, levels binary"
 _INDEX = (
     "digest binary, text_id long, size long, commonness float, shared binary, "
     "signatures array<struct<signature: long, largest_partner: long>>"
 )
-_HALF = np.uint64(32)
 
 
 def text_digest() -> Column:
@@ -59,62 +52,18 @@ def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.nda
     return np.concatenate(shingles), np.concatenate(sizes)
 
 
-def _counting_keys(shingles: np.ndarray, buckets: int) -> np.ndarray:
-    """A shingle's bucket, then its 32-bit fingerprint.
-
-    Shingles that agree in both are counted together, which can add candidates but lose none.
-    """
-    bucket = ((shingles >> _HALF) * np.uint64(buckets)) >> _HALF
-    return (bucket << _HALF) | shingles.astype(np.uint32)
-
-
-def _count_block(texts: pa.Table, buckets: int, settings: JoinSettings) -> pa.Table:
+def _count_block(texts: pa.Table, exchange: FrequencyExchange, settings: JoinSettings) -> pa.Table:
     shingles, _ = shingle_sets(texts["text"], settings.shingle_words)
-    keys, counts = np.unique(_counting_keys(shingles, buckets), return_counts=True)
-    firsts = np.flatnonzero(run_starts(keys >> _HALF))
-    bounds = np.append(firsts, len(keys))
-    return pa.table(
-        {
-            "bucket": (keys[firsts] >> _HALF).view(np.int64),
-            "block": np.full(len(firsts), texts["block"][0].as_py()),
-            "fingerprints": pack(keys.astype(np.uint32), bounds),
-            "counts": pack(counts.astype(np.uint32), bounds),
-        }
-    )
-
-
-def _total_bucket(counted: pa.Table) -> pa.Table:
-    """For each block, those of its shingles in this bucket that occur twice or more."""
-    fingerprints, bounds = unpack(counted["fingerprints"], np.uint32)
-    counts, _ = unpack(counted["counts"], np.uint32)
-    shingles = pa.array(fingerprints).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(shingles, counts)[shingles]
-    repeated = np.flatnonzero(totals > 1)
-    bounds = np.searchsorted(repeated, bounds)
-    answers = {
-        "bucket": counted["bucket"],
-        "block": counted["block"],
-        "fingerprints": pack(fingerprints[repeated], bounds),
-        "levels": pack(np.log2(totals[repeated]).astype(np.uint8), bounds),
-    }
-    return pa.table(answers).filter(np.diff(bounds) > 0)
-
-
-def _levels_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """The frequency level of each counting key; 0 for one that occurs only once."""
-    fingerprints, bounds = unpack(answers["fingerprints"], np.uint32)
-    buckets = np.repeat(answers["bucket"].to_numpy().view(np.uint64), np.diff(bounds))
-    places = pc.index_in(keys, value_set=pa.array((buckets << _HALF) | fingerprints))
-    return pa.array(unpack(answers["levels"], np.uint8)[0]).take(places).fill_null(0).to_numpy()
+    return exchange.count(texts["block"][0].as_py(), shingles)
 
 
 def _sign_block(
-    texts: pa.Table, answers: pa.Table, buckets: int, settings: JoinSettings
+    texts: pa.Table, answers: pa.Table, exchange: FrequencyExchange, settings: JoinSettings
 ) -> pa.Table:
     # Sorted, so that a task which runs again gives each text the same number.
     texts = texts.sort_by("digest")
     shingles, sizes = shingle_sets(texts["text"], settings.shingle_words)
-    levels = _levels_of(_counting_keys(shingles, buckets), answers)
+    levels = exchange.levels(shingles, answers)
     shared = SharedTokens(owners_of(sizes), levels, shingles).where(levels > 0)
     can_link = np.bincount(shared.owners, minlength=len(sizes)) >= least_overlap(sizes, settings)
     shared = shared.where(can_link[shared.owners])
@@ -153,16 +102,14 @@ def index_texts(documents: DataFrame, text_bytes: int, settings: JoinSettings) -
         .agg(F.collect_set("text").alias("texts"))
         .select("block", F.explode_outer("texts").alias("text"))
     )
-    answers = (
-        texts.groupBy("block")
-        .applyInArrow(lambda block: _count_block(block, blocks, settings), _COUNTS)
-        .groupBy("bucket")
-        .applyInArrow(_total_bucket, _LEVELS)
+    exchange = FrequencyExchange(blocks, settings.direct_blocks)
+    counts = texts.groupBy("block").applyInArrow(
+        lambda block: _count_block(block, exchange, settings), COUNTS
     )
     signed = (
         texts.withColumn("digest", text_digest())
         .groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda block, own: _sign_block(block, own, blocks, settings), _INDEX)
+        .cogroup(exchange.answer(counts).groupBy("sender"))
+        .applyInArrow(lambda block, own: _sign_block(block, own, exchange, settings), _INDEX)
     )
     return materialize_as_table(signed, "shingle_index")

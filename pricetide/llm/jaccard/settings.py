@@ -10,12 +10,14 @@ class JoinSettings:
     Shingles in fewer texts than the first of `class_floors` are indexed singly, those from there on
     in pairs, those from the second in triples, and so on. A task holds about `block_bytes` of text
     at a time, or two slices of a candidate group, each within `slice_texts` and `slice_shingles`.
+    Beyond `direct_blocks` such blocks of text, shingle counts travel through relays.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     class_floors: tuple[int, ...] = (64, 4096)
     block_bytes: int = 4 << 20
+    direct_blocks: int = 1 << 17
     slice_texts: int = 512
     slice_shingles: int = 500_000
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from pricetide.frames import literal_frame
 from pricetide.llm.components import EDGES, connected_components
+from pricetide.llm.jaccard.frequencies import FrequencyExchange
+from pricetide.llm.jaccard.index import index_texts
 from pricetide.llm.jaccard.join import JaccardJoin
 from pricetide.llm.jaccard.settings import JoinSettings
 from pricetide.llm.jaccard.signatures import SharedTokens, signatures
@@ -111,6 +114,22 @@ def test_a_mass_of_near_copies_is_one_component(spark):
     assert bag(components, "component_id", "component_size") == {(0, 3000): 3000}
 
 
+@pytest.mark.parametrize("corpus", [CORPUS, [(1, "no repeats")]], ids=["repeats", "none"])
+def test_relays_change_nothing_in_the_index(spark, corpus):
+    frame, text_bytes = documents(spark, corpus), 23 * CROWDED.block_bytes
+    direct, relayed = (
+        index_texts(frame, text_bytes, settings).toArrow().sort_by("text_id")
+        for settings in (CROWDED, replace(CROWDED, direct_blocks=1))
+    )
+    assert relayed.num_rows and relayed.equals(direct)
+
+
+def test_rows_of_counts_stay_full_among_millions_of_blocks():
+    shingles = np.random.default_rng(0).integers(1 << 64, size=700_000, dtype=np.uint64)
+    exchange = FrequencyExchange(24_000_000, JoinSettings().direct_blocks)
+    assert exchange.count(0, shingles).num_rows <= 5000
+
+
 def test_no_documents_give_no_rows(spark):
     assert not JaccardJoin(documents(spark, [])).components().collect()
 
