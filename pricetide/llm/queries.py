@@ -2,6 +2,8 @@
 
 import logging
 import os
+from collections.abc import Sequence
+from dataclasses import replace
 from importlib import resources
 from pathlib import Path
 
@@ -42,9 +44,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(DataFolder(spark, data_dir).location(name))
 
 
-def new_ledger(spark: SparkSession) -> secrets.BlobLedger:
+def new_ledger(
+    spark: SparkSession, rules: Sequence[secrets.Rule] = secrets.RULES
+) -> secrets.BlobLedger:
     """An empty ledger in the shared working space."""
-    return secrets.BlobLedger(spark, work_folder(spark, "secret_ledger"))
+    return secrets.BlobLedger(spark, work_folder(spark, "secret_ledger"), rules)
 
 
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -85,8 +89,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: all spans, and the counts and a digest of the generic kinds."""
+    """Each document's secrets: all spans, and the counts and a digest of the generic kinds.
+
+    The span of a generic kind is its whole match, so that of an assignment starts at the name.
+    """
     generic = [rule.kind for rule in secrets.GENERIC_RULES]
+    whole_matches = [replace(rule, whole_match=True) for rule in secrets.GENERIC_RULES]
+    ledger = new_ledger(spark, [*whole_matches, *secrets.FORMAT_RULES])
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
@@ -95,7 +104,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(findings, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
         return F.array_join(spans, ",")
 
-    return secrets.find_secrets(read_table(spark, data_dir, "documents"), new_ledger(spark)).select(
+    return secrets.find_secrets(read_table(spark, data_dir, "documents"), ledger).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),

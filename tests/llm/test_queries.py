@@ -1,5 +1,7 @@
 """The named queries on the sample tables: against their SQL, or against held-out labels."""
 
+import hashlib
+import re
 import zlib
 
 import pandas as pd
@@ -7,6 +9,7 @@ import pytest
 
 from pricetide.llm import queries
 from pricetide.llm.__main__ import main
+from tests.llm import corpus
 from tests.support import assert_same_table, rows, run_sql
 
 
@@ -69,7 +72,25 @@ def test_secret_spans_point_at_the_secrets(spark, sample_folder):
     assert list(both.n_hex) == list(both.text.str.count("[0-9a-f]{24,}")) and both.n_hex.any()
     for row in both[both.n_assign > 0].itertuples():
         kind, start, end = row.spans.split(",")[0].split(":")
-        assert kind == "assign" and f'"{row.text[int(start) : int(end)]}"' in row.text
+        assignment = re.search('token = "[0-9a-f]+(?=")', row.text)
+        assert (kind, int(start), int(end)) == ("assign", *assignment.span())
+
+
+def test_an_assignment_spans_name_and_value_but_only_the_value_must_be_long(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("\U0001f642 PassWord: 'sixsix'", (1, 0, 0), "assign:2:19", ""),
+        ("password = short", (0, 0, 0), "", ""),
+        (f"api_key=AKIA{'0' * 24}", (1, 1, 1), "assign:0:36,access:8:36,hex:12:36", ""),
+        ("token=sixsix db://me:made-up@host", (1, 0, 0), "assign:0:12", ",url_password:21:28"),
+        (None, (0, 0, 0), "", ""),
+    ]
+    texts = corpus.documents(spark, enumerate(text for text, *_ in cases))
+    texts.write.parquet(f"{tmp_path}/documents.parquet")
+    assert rows(queries.secret_findings(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(generic.encode()).hexdigest(), generic + others)
+        for doc_id, (_, counts, generic, others) in enumerate(cases)
+    ]
 
 
 def test_page_texts_hold_the_article_and_no_script(spark, sample_folder):
