@@ -28,6 +28,7 @@ from pricetide.schema import (
     Table,
 )
 from pricetide.session import run_together
+from pricetide.workspace import materialize
 
 MEMBER = ("table_name", "labels")
 SEEN_RANGE = ("first_seen_date", "last_seen_date")
@@ -131,6 +132,15 @@ def _stored_members(warehouse: Mapping[str, DataFrame], tables: Sequence[Table])
     )
 
 
+def _with_stored(seen: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join that always shuffles. Both sides have one row per member, so no key is hot.
+
+    Left to itself, Spark would judge the stored members by their compressed files, and collect and
+    broadcast all of them anew for every refresh.
+    """
+    return seen.join(stored.hint("merge"), list(on), "left")
+
+
 def sightings_ignoring_case(
     seen: DataFrame, warehouse: Mapping[str, DataFrame], tables: Sequence[Table]
 ) -> DataFrame:
@@ -145,10 +155,11 @@ def sightings_ignoring_case(
         .agg(F.min_by("labels", "stored_key").alias("stored_labels"))
     )
     main = F.min_by("labels", F.struct(-F.col("count"), "labels"))
+    merged = seen.groupBy("table_name", folded).agg(
+        *_seen_range(*SEEN_RANGE), *named(labels=main, count=F.sum("count"))
+    )
     return (
-        seen.groupBy("table_name", folded)
-        .agg(*_seen_range(*SEEN_RANGE), *named(labels=main, count=F.sum("count")))
-        .join(stored, ["table_name", "folded"], "left")
+        _with_stored(merged, stored, ["table_name", "folded"])
         .withColumn("labels", F.coalesce("stored_labels", "labels"))
         .select(*seen.columns)
     )
@@ -158,22 +169,24 @@ def _changed_members(stored: DataFrame, seen: DataFrame, used_keys: Mapping[str,
     """Sightings that are new or widen a seen range, with their `member_key`.
 
     New keys continue from the largest stored key in the order of the labels, so they do not depend
-    on row order or partitioning, and gaps among the stored keys are not reused.
+    on row order or partitioning, and gaps among the stored keys are not reused. Only new members
+    are sorted, since a sort collects a sample of its rows.
     """
     is_new = ~present("stored_key")
     widest = _widest(*(f"stored_range.{bound}" for bound in SEEN_RANGE))
     # One row per dimension, whatever the size of the data.
     largest_keys = stored.groupBy("table_name").agg(F.max("stored_key").alias("largest_key"))
-    changed = (
-        seen.join(stored, list(MEMBER), "left")
+    changed = materialize(
+        _with_stored(seen, stored, MEMBER)
         .withColumns({"is_new": is_new, **widest})
         .where(is_new | (F.struct(*SEEN_RANGE) != F.col("stored_range")))
         .join(F.broadcast(largest_keys), "table_name", "left")
     )
-    numbered = number_rows(changed, [F.desc("is_new"), "labels"], "position", within="table_name")
+    numbered = number_rows(changed.where(is_new), ["labels"], "position", within="table_name")
     used_elsewhere = constant(dict(used_keys), "map<string, long>")[F.col("table_name")]
     next_key = F.coalesce(F.greatest("largest_key", used_elsewhere), F.lit(0)) + F.col("position")
-    return numbered.withColumn("member_key", F.coalesce("stored_key", next_key))
+    members = numbered.unionByName(changed.where(~is_new), allowMissingColumns=True)
+    return members.withColumn("member_key", F.coalesce("stored_key", next_key))
 
 
 def _members_of(table: Table, members: DataFrame) -> DataFrame:

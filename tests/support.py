@@ -170,12 +170,23 @@ def scans_of(plans: list[str], path_part: str) -> int:
     return len(re.findall(rf"Location: .*{path_part}", "\n".join(plans)))
 
 
-def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The number of rows that an action's tasks take from files."""
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tracker = spark._jsc.sc(), spark.sparkContext.statusTracker()
     first_job = context.dagScheduler().numTotalJobs()
     action()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    # A long session soon forgets skipped stages, which ran no tasks.
+    known = filter(tracker.getStageInfo, stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in known]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that an action's tasks take from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_collected(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The bytes that an action's tasks send back, as they do for broadcasts and sort samples."""
+    return sum(stage.resultSize() for stage in _stages_of(spark, action))

@@ -3,19 +3,23 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetide.analytics import queries as analytics
 from pricetide.catalog import equivalent_sql, named_queries
 from pricetide.operators.joins import BROADCAST_LIMIT_SETTING
 from pricetide.operators.queries import fact_key_lookup
 from pricetide.plans import reports
-from pricetide.plans.warehouse import load_warehouse
+from pricetide.plans.deliveries import refresh_per_delivery
+from pricetide.plans.warehouse import IGNORES_CASE_NOTE, load_warehouse, refresh_dimensions
 from pricetide.quality import queries as quality
-from pricetide.schema import FACT, HISTORY, RAW
+from pricetide.schema import DIM_PRODUCT, FACT, HISTORY, RAW
 from pricetide.sources.data_folder import DataFolder
 from tests.support import (
     NO_BROADCAST,
+    arrivals,
     assert_same_table,
+    bytes_collected,
     executed_plans,
     physical_plan,
     run_sql,
@@ -86,6 +90,26 @@ def test_a_load_splits_hot_products_without_a_scan_to_find_them(spark, store, sa
     assert shuffled and not any("platform#" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize(
+    ("refresh", "notes"),
+    [(refresh_per_delivery, {}), (refresh_dimensions, {IGNORES_CASE_NOTE: True})],
+)
+def test_a_refresh_does_not_collect_the_stored_products(spark, store, refresh, notes):
+    def delivery(day, products):
+        names = spark.range(products).select(F.sha2(F.hex("id"), 512).alias("model_name"))
+        return names.crossJoin(arrivals(spark, {"date": day}).drop("model_name"))
+
+    stored, name_bytes = 20_000, 128
+    refresh_dimensions(delivery("2021-01-31", stored), store)
+    with store.transaction() as transaction:
+        transaction.notes.update(notes)
+    later = delivery("2021-02-01", stored + 1)
+    collected = bytes_collected(spark, lambda: refresh(later, store))
+    assert collected < stored * name_bytes / 2
+    totals = F.count("*"), F.max(DIM_PRODUCT.key), F.count("updated_at")
+    assert store.read(DIM_PRODUCT.name).agg(*totals).first() == (stored + 1, stored + 1, stored)
+
+
 def test_reports_share_their_scans(spark, store, sample_folder):
     data = DataFolder(spark, sample_folder)
     history, warehouse = data.history(), data.warehouse()
